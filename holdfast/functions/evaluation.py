@@ -1,0 +1,14 @@
+"""Control over when costly expressions are evaluated."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+
+def evaluated_once(columns: Mapping[str, str]) -> str:
+    """Columns that are computed once per row, whatever filters follow.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once per mention.
+    It does not do that with the output of a generator.
+    """
+    return f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})"

@@ -1,0 +1,35 @@
+"""Python values as SQL literals.
+
+Wide projections are built as SQL text, because one parse is far cheaper than thousands of Column calls into the JVM.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable
+
+_PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ ()+,.|%-]*")
+
+
+def text(value: str) -> str:
+    """A string literal. Anything but plain text is given as bytes, out of reach of escapes and variables."""
+    if _PLAIN_TEXT.fullmatch(value):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+
+
+def texts(values: Iterable[str]) -> str:
+    """A comma-separated list of string literals."""
+    return ", ".join(map(text, values))
+
+
+def number(value: float) -> str:
+    """A double literal that reads back bit for bit."""
+    value = float(value)
+    return f"({value!r}D)" if math.isfinite(value) else f"DOUBLE('{value}')"
+
+
+def number_array(values: Iterable[float]) -> str:
+    """An ``array<double>`` literal."""
+    return f"CAST(array({', '.join(map(number, values))}) AS array<double>)"

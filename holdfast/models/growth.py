@@ -1,0 +1,130 @@
+"""Choosing splits from summed histograms, and what forests and boosting each ask a tree to learn.
+
+A split is scored by sum(gradient)^2 / (sum(weight) + penalty) over its two sides. With bootstrap counts as weights
+that is the Gini gain of a random forest; with the log loss's derivatives it is second-order gradient boosting.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from holdfast.models.histograms import UNIT, Bins, Block, scramble
+from holdfast.models.settings import BoostedSettings, ForestSettings
+from holdfast.models.tree import LEAF, Tree
+from holdfast.schema import SEED
+
+# A forest's smallest leaf grows with the training set, so that the model's size does not.
+MAX_LEAVES = 16_384
+MIN_GAIN = 1e-9
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]) * 2.0**64
+
+
+@dataclass(frozen=True)
+class TreeFit:
+    """A forest or boosted model to be fitted on all rows but those of the `held_out` fold."""
+
+    settings: ForestSettings | BoostedSettings
+    held_out: int | None = None
+
+    @property
+    def boosted(self) -> bool:
+        return self.settings.name == "boosted"
+
+    def targets(self, block: Block, tree_no: int, margins: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's gradient and weight for one tree."""
+        if self.boosted:
+            probability = 1 / (1 + np.exp(-margins))
+            gradient = np.rint((block.labels - probability) / UNIT) * UNIT
+            weight = np.maximum(np.rint(probability * (1 - probability) / UNIT), 1) * UNIT
+        else:
+            weight = np.searchsorted(_POISSON_STEPS, scramble(block.keys, tree_no).astype(float)).astype(float)
+            gradient = weight * block.labels
+        if self.held_out is None:
+            return gradient, weight
+        learns = block.folds != self.held_out
+        return gradient * learns, weight * learns
+
+
+class Sapling:
+    """A tree that grows one level at a time. While it grows, its thresholds are bin codes."""
+
+    def __init__(self, fit: TreeFit, tree_no: int, bins: Bins, row_count: int):
+        self.fit, self.tree_no, self.bins = fit, tree_no, bins
+        settings = fit.settings
+        self.penalty, self.step = (settings.l2_penalty, settings.learning_rate) if fit.boosted else (0.0, 1.0)
+        self.min_leaf = 1 if fit.boosted else max(1, row_count // MAX_LEAVES)
+        self.min_split = max(2 * self.min_leaf, 0 if fit.boosted else settings.min_split_rows)
+        self.depth = 0
+        self.cuts = np.full(1, LEAF)
+        self.left = np.zeros(1, np.int32)
+        self.sums = np.zeros((2, 1))
+        self.open_nodes = np.zeros(1, int)
+        # A node's random draws depend on its path alone, so a pruned tree equals one grown with tighter limits.
+        self.open_paths = scramble(np.array([tree_no], np.uint64), SEED)
+
+    def _as_tree(self, thresholds: np.ndarray) -> Tree:
+        gradient, weight = self.sums
+        return Tree(
+            feature=np.append(self.bins.cut_feature, LEAF)[self.cuts].astype(np.int32),
+            threshold=np.append(thresholds, 0)[self.cuts],
+            left=self.left,
+            right=self.left + 1,
+            cover=np.maximum(weight / UNIT if self.fit.boosted else weight, 1),
+            value=self.step * gradient / np.maximum(weight + self.penalty, UNIT),
+        )
+
+    def coded(self) -> Tree:
+        """The tree so far, for binned rows."""
+        return self._as_tree(self.bins.cut_code)
+
+    def finished(self) -> Tree:
+        """The tree for scaled feature values."""
+        return self._as_tree(self.bins.cut_value)
+
+    def _drawn_features(self, allowed: np.ndarray) -> np.ndarray:
+        """Which cuts belong to each node's random sqrt(n) features, drawn among those that can split it."""
+        features, first_cuts, owner = np.unique(self.bins.cut_feature, return_index=True, return_inverse=True)
+        tickets = scramble(self.open_paths, features[:, None] + 2)
+        tickets[~np.logical_or.reduceat(allowed, first_cuts)] = np.iinfo(np.uint64).max
+        drawn = min(math.isqrt(len(self.bins.edges)), len(features))
+        return (tickets <= np.partition(tickets, drawn - 1, axis=0)[drawn - 1])[owner]
+
+    def split(self, histogram: np.ndarray) -> None:
+        """Give each open node its best cut, if any helps, and open the children that may be split further."""
+        totals = histogram[:, -1]
+        self.sums[:, self.open_nodes] = totals
+        if not self.bins.cut_code.size:
+            self.open_nodes = self.open_nodes[:0]
+            return
+        left = self.bins.left_sums(histogram)
+        allowed = (left[1] >= self.min_leaf) & (totals[1] - left[1] >= self.min_leaf) & (totals[1] >= self.min_split)
+        if not self.fit.boosted:
+            allowed &= self._drawn_features(allowed)
+        cut, slot = np.nonzero(allowed)
+        gains = np.zeros(allowed.shape)
+        sides = left[:, cut, slot]
+        gains[cut, slot] = self._score(sides) + self._score(totals[:, slot] - sides) - self._score(totals[:, slot])
+        slots = np.flatnonzero(gains.max(axis=0) > MIN_GAIN)
+        best = gains.argmax(axis=0)[slots]
+        self._add_children(slots, best, left[:, best, slots], totals[:, slots])
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + self.penalty)
+
+    def _add_children(self, slots: np.ndarray, cuts: np.ndarray, left: np.ndarray, totals: np.ndarray) -> None:
+        children = len(self.cuts) + np.arange(2 * len(slots))
+        self.cuts[self.open_nodes[slots]] = cuts
+        self.left[self.open_nodes[slots]] = children[::2]
+        gradient, weight = sums = np.stack([left, totals - left], axis=2).reshape(2, -1)
+        self.cuts = np.concatenate([self.cuts, np.full(len(children), LEAF)])
+        self.left = np.concatenate([self.left, np.zeros(len(children), np.int32)])
+        self.sums = np.hstack([self.sums, sums])
+        self.depth += 1
+        is_open = (weight >= self.min_split) & (self.depth < self.fit.settings.max_depth)
+        if not self.fit.boosted:
+            is_open &= (gradient > 0) & (gradient < weight)
+        self.open_nodes = children[is_open]
+        self.open_paths = scramble(self.open_paths[slots, None], np.arange(2)).ravel()[is_open]

@@ -1,0 +1,118 @@
+"""What a task computes from its training rows: per open tree node, the gradient and weight in each feature bin.
+
+All summed values are multiples of `UNIT`, so their sums are exact in any order. The same rows therefore give the
+same trees however they are partitioned.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from holdfast.models.tree import Tree
+
+UNIT = 2.0**-16
+MAX_BINS = 32
+NO_FOLD = -1
+
+
+def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
+    """Pseudo-random 64-bit numbers that depend only on the arguments (the SplitMix64 finaliser)."""
+    mixed = values + (np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    marks = np.unique(values)
+    if len(marks) > MAX_BINS:
+        marks = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="lower"))
+    return marks[:-1] / 2 + marks[1:] / 2
+
+
+class Bins:
+    """Quantile bins of each feature. Every edge is a candidate cut; cuts and bins are numbered across features.
+
+    Most features are dummies, so a feature's most common bin is never summed: it is what the others leave of the
+    node's total, which has the last line of a histogram.
+    """
+
+    def __init__(self, sample: np.ndarray):
+        self.edges = [_edges(values) for values in sample.T]
+        self.common = np.array([np.bincount(codes).argmax() for codes in self.encode(sample).T], np.uint8)
+        cut_counts = np.array([len(edges) for edges in self.edges])
+        self.first_bin = np.concatenate([[0], np.cumsum(cut_counts + 1)])
+        self.lines = int(self.first_bin[-1]) + 1
+        self.cut_feature = np.repeat(np.arange(len(self.edges)), cut_counts)
+        self.cut_code = np.concatenate([np.arange(count) for count in cut_counts])
+        self.cut_value = np.concatenate(self.edges)
+
+    def encode(self, rows: np.ndarray) -> np.ndarray:
+        """Each value's bin within its feature."""
+        return np.stack([np.searchsorted(edges, values) for edges, values in zip(self.edges, rows.T)], 1).astype(np.uint8)
+
+    def left_sums(self, histogram: np.ndarray) -> np.ndarray:
+        """From sums per bin to the sums on the left of each cut."""
+        running = np.zeros_like(histogram)
+        np.cumsum(histogram[:, :-1], axis=1, out=running[:, 1:])
+        holds_common = self.cut_code >= self.common[self.cut_feature]
+        left = running[:, self.first_bin[self.cut_feature] + self.cut_code + 1]
+        left -= running[:, self.first_bin[self.cut_feature + holds_common]]
+        left[:, holds_common] += histogram[:, -1:]
+        return left
+
+
+@dataclass(frozen=True, eq=False)
+class Block:
+    """Binned training rows. `keys` are hashed row ids, and `margins` has a column per boosted model in training."""
+
+    codes: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    keys: np.ndarray
+    margins: np.ndarray
+
+    def entries(self, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
+        """The (row, histogram line) pairs to be summed."""
+        rows, features = np.nonzero(self.codes != bins.common)
+        lines = bins.first_bin[features] + self.codes[rows, features]
+        everyone = np.arange(len(self.codes))
+        return np.concatenate([rows, everyone]), np.concatenate([lines, np.full(len(everyone), bins.lines - 1)])
+
+
+class Summer:
+    """Sums one tree's histograms over a block, level after level."""
+
+    def __init__(self, block: Block, entries: tuple[np.ndarray, np.ndarray], gradient: np.ndarray, weight: np.ndarray):
+        self.codes = block.codes
+        self.rows, self.lines = entries
+        if not weight.all():
+            weighted = weight[self.rows] > 0
+            self.rows, self.lines = self.rows[weighted], self.lines[weighted]
+        self.values = (gradient[self.rows], weight[self.rows])
+        self.nodes = np.zeros(len(block.codes), np.int32)
+
+    def follow(self, tree: Tree) -> np.ndarray:
+        """Move the rows down to the present leaves of a tree whose thresholds are bin codes."""
+        moving = np.arange(len(self.nodes))
+        while (moving := moving[tree.feature[self.nodes[moving]] >= 0]).size:
+            node = self.nodes[moving]
+            self.nodes[moving] = tree.left[node] + (self.codes[moving, tree.feature[node]] > tree.threshold[node])
+        return self.nodes
+
+    def histogram(self, tree: Tree, open_nodes: np.ndarray, lines: int) -> np.ndarray:
+        """Gradient and weight by histogram line and open node."""
+        closed = len(open_nodes)
+        slots = np.full(len(tree.feature), closed)
+        slots[open_nodes] = np.arange(closed)
+        row_slots = slots[self.follow(tree)]
+        entry_slots = row_slots[self.rows]
+        if np.count_nonzero(entry_slots == closed) > len(entry_slots) // 4:
+            live = entry_slots != closed
+            self.rows, self.lines, entry_slots = self.rows[live], self.lines[live], entry_slots[live]
+            self.values = tuple(values[live] for values in self.values)
+        cells = self.lines * (closed + 1) + entry_slots
+        sums = [np.bincount(cells, values, lines * (closed + 1)) for values in self.values]
+        return np.stack(sums).reshape(2, lines, closed + 1)[:, :, :closed]

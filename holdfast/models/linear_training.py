@@ -1,0 +1,122 @@
+"""Fitting logistic models: minimise C times the summed log loss plus half the squared coefficients.
+
+Dummies such as the six 'No internet service' are nearly identical, which costs Spark ML's L-BFGS hundreds of passes
+over the data for each fit. Newton's method needs about ten, and all candidates and folds share them. Its work per
+row grows with the square of the number of features, so very wide inputs are left to Spark ML.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from holdfast.arrays import to_matrix
+from holdfast.models.linear import LinearModel
+from holdfast.models.passes import sum_over_rows
+from holdfast.schema import LABEL
+from holdfast.session import map_together
+
+MAX_ITERATIONS = 1000
+MAX_NEWTON_WIDTH = 500
+# A fit ends with the step that promises to lower the objective by less than this share of it.
+TOLERANCE = 1e-10
+
+
+@dataclass(frozen=True)
+class LinearFit:
+    """A model to be fitted on the `row_count` rows that are not in the `held_out` fold."""
+
+    c: float
+    row_count: int
+    held_out: int | None = None
+
+
+class _Descent:
+    """Newton steps for one fit. Weights hold the intercept first. A step that does not help is halved."""
+
+    def __init__(self, fit: LinearFit, width: int):
+        self.fit = fit
+        self.accepted, self.step = np.zeros(width + 1), np.zeros(width + 1)
+        self.objective, self.done = np.inf, False
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.accepted + self.step
+
+    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take the sums of the log loss and its derivatives at `trial`, and choose the next trial."""
+        penalised = np.r_[0.0, np.ones(len(gradient) - 1)]
+        objective = self.fit.c * loss + penalised @ self.trial**2 / 2
+        if not objective <= self.objective * (1 + TOLERANCE):
+            self.step = self.step / 2
+            return
+        self.accepted, self.objective = self.trial, objective
+        slope = self.fit.c * gradient + penalised * self.accepted
+        self.step = -np.linalg.lstsq(self.fit.c * hessian + np.diag(penalised), slope, rcond=None)[0]
+        self.done = -slope @ self.step <= TOLERANCE * objective
+
+
+def _newton_pass(rows: DataFrame, width: int, descents: Sequence[_Descent]) -> None:
+    trials = [(descent.fit.held_out, descent.trial) for descent in descents]
+    # Per fit: the Hessian, then a line for the gradient, and a line whose first cell is the loss.
+    shape = (len(trials), width + 3, width + 1)
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        inputs = np.column_stack([np.ones(len(batch)), to_matrix(batch["features"], width)])
+        labels = batch[LABEL].to_numpy()
+        for totals, (held_out, weights) in zip(sums.reshape(shape), trials):
+            learns = slice(None) if held_out is None else batch["fold"].to_numpy() != held_out
+            x, y = inputs[learns], labels[learns]
+            margin = x @ weights
+            log_odds_against = np.logaddexp(0, -margin)
+            probability = np.exp(-log_odds_against)
+            weighted = x * np.sqrt(probability * (1 - probability))[:, None]
+            totals[:-2] += weighted.T @ weighted
+            totals[-2] += (probability - y) @ x
+            totals[-1, 0] += (log_odds_against + (1 - y) * margin).sum()
+
+    for descent, totals in zip(descents, sum_over_rows(rows, int(np.prod(shape)), add).reshape(shape)):
+        descent.advance(totals[-1, 0], totals[-2], totals[:-2])
+
+
+def _fit_by_newton(rows: DataFrame, width: int, fits: Sequence[LinearFit]) -> list[LinearModel]:
+    descents = [_Descent(fit, width) for fit in fits]
+    for _ in range(MAX_ITERATIONS):
+        if not (active := [descent for descent in descents if not descent.done]):
+            break
+        _newton_pass(rows, width, active)
+    return [LinearModel(float(descent.trial[0]), tuple(descent.trial[1:].tolist())) for descent in descents]
+
+
+def _fit_by_lbfgs(rows: DataFrame, fit: LinearFit) -> LinearModel:
+    # Spark ML minimises the mean loss plus regParam times the penalty, which is the same objective over C * n.
+    learner = LogisticRegression(
+        labelCol=LABEL,
+        family="binomial",
+        regParam=1 / (fit.c * fit.row_count),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    )
+    learned = rows if fit.held_out is None else rows.where(f"fold != {fit.held_out}")
+    fitted = learner.fit(learned.withColumn("features", array_to_vector("features")))
+    return LinearModel(float(fitted.intercept), tuple(fitted.coefficients.toArray().tolist()))
+
+
+def fit_linear_models(
+    rows: DataFrame, width: int, fits: Sequence[LinearFit], max_newton_width: int = MAX_NEWTON_WIDTH
+) -> list[LinearModel]:
+    """Fit logistic models on (churn_binary, features), with a ``fold`` column if any fit holds one out."""
+    if width > max_newton_width:
+        return map_together(rows.sparkSession, lambda fit: _fit_by_lbfgs(rows, fit), fits)
+    cached = rows.drop("row_id").persist()
+    try:
+        return _fit_by_newton(cached, width, fits)
+    finally:
+        cached.unpersist()

@@ -1,0 +1,28 @@
+"""The one distributed step of every learner: adding up statistics over all training rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# What one pass may ask for. This bounds the memory of each task and the size of the collected result.
+MAX_SUMS_PER_PASS = 16_000_000
+
+
+def sum_over_rows(rows: DataFrame, size: int, add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+    """`size` sums over all rows. `add` adds one batch's share to them; Spark merges the tasks' partial sums."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            add(batch, sums)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums[cells]})
+
+    merged = rows.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
+    totals = np.zeros(size)
+    totals[merged[0].to_numpy()] = merged[1].to_numpy()
+    return totals

@@ -1,0 +1,207 @@
+"""Training many forests and boosted models together on Spark.
+
+Rows are binned once, to a byte per feature. Trees then grow level by level: every task sums histograms over its
+rows, Spark adds them up, and only the sums are collected to choose splits. One pass serves all trees, candidates and
+folds in training, where a search with Spark ML would scan the data separately for each fit.
+
+When the binned rows are small enough for any task to hold, a pass per level would be mostly scheduling. The work is
+then divided by tree and by fit instead of by row. Both ways give identical trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, fields, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from holdfast.arrays import to_matrix
+from holdfast.models.ensemble import TreeEnsemble
+from holdfast.models.growth import Sapling, TreeFit
+from holdfast.models.histograms import NO_FOLD, Bins, Block, Summer
+from holdfast.models.passes import MAX_SUMS_PER_PASS, sum_over_rows
+from holdfast.models.tree import Tree
+from holdfast.operators.hash_order import hash_sample
+from holdfast.schema import LABEL, SEED
+from holdfast.session import checkpoint
+
+BIN_SAMPLE_ROWS = 20_000
+MAX_COPIED_BYTES = 25_000_000
+BLOCKS_PER_STEP = 32
+# Boosted rows store their margin anew after this many trees, instead of walking all earlier trees in every pass.
+MAX_UNAPPLIED_TREES = 8
+
+_BLOCK_TYPES = {"codes": np.uint8, "labels": np.int8, "folds": np.int8, "keys": np.uint64, "margins": np.float64}
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
+_TREE_COLUMNS = [column.name for column in fields(Tree)]
+_TREE_SCHEMA = (
+    "fit_no bigint, tree_no bigint, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
+    "cover array<double>, value array<double>"
+)
+
+
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _BLOCK_TYPES.items()})
+
+
+def _unpacked(packed: pa.RecordBatch | pa.Table) -> Block:
+    flat = {name: np.frombuffer(b"".join(packed[name].to_pylist()), kind) for name, kind in _BLOCK_TYPES.items()}
+    rows = len(flat["labels"])
+    return Block(**flat | {name: flat[name].reshape(rows, len(flat[name]) // rows) for name in ("codes", "margins")})
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[Block]:
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield _unpacked(batch.slice(start, step))
+
+
+def _binned(rows: DataFrame, bins: Bins, margin_count: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            codes = bins.encode(to_matrix(batch["features"], len(bins.edges)))
+            labels, folds, keys = (batch[name].to_numpy() for name in (LABEL, "fold", "key"))
+            yield _packed(Block(codes, labels, folds, keys, np.zeros((len(batch), margin_count))))
+
+    fold = "fold" if "fold" in rows.columns else f"{NO_FOLD} AS fold"
+    return rows.selectExpr("features", LABEL, fold, f"xxhash64(row_id, {SEED}) AS key").mapInArrow(pack, _BLOCK_SCHEMA)
+
+
+def _grow_in_task(block: Block, bins: Bins, fit: TreeFit, tree_numbers: range, row_count: int) -> Iterator[Sapling]:
+    learns = block.folds != fit.held_out
+    block = Block(*(getattr(block, name)[learns] for name in _BLOCK_TYPES))
+    entries, margins = block.entries(bins), np.zeros(len(block.labels))
+    for tree_no in tree_numbers:
+        sapling = Sapling(fit, tree_no, bins, row_count)
+        summer = Summer(block, entries, *fit.targets(block, tree_no, margins))
+        while sapling.open_nodes.size:
+            sapling.split(summer.histogram(sapling.coded(), sapling.open_nodes, bins.lines))
+        if fit.boosted:
+            tree = sapling.coded()
+            margins = margins + tree.value[summer.follow(tree)]
+        yield sapling
+
+
+def _grow_by_tree(blocks: DataFrame, bins: Bins, fits: Sequence[TreeFit], row_count: int) -> list[list[Tree]]:
+    """One task per boosted fit and per share of a forest's trees, each with a copy of the binned rows."""
+    shares = math.ceil(blocks.sparkSession.sparkContext.defaultParallelism / len(fits))
+    tasks = []
+    for fit_no, fit in enumerate(fits):
+        step = 1 if fit.boosted else min(shares, fit.settings.tree_count)
+        tasks += [(fit_no, range(first, fit.settings.tree_count, step)) for first in range(step)]
+    tasks.sort(key=lambda task: -len(task[1]) * fits[task[0]].settings.max_depth)
+
+    def grow(packed):
+        fit_no, tree_numbers = tasks[packed["task"][0].as_py()]
+        saplings = _grow_in_task(_unpacked(packed), bins, fits[fit_no], tree_numbers, row_count)
+        trees = [sapling.finished() for sapling in saplings]
+        nodes = {name: [getattr(tree, name) for tree in trees] for name in _TREE_COLUMNS}
+        return pa.table({"fit_no": [fit_no] * len(trees), "tree_no": list(tree_numbers), **nodes})
+
+    copies = blocks.selectExpr("*", f"explode(sequence(0, {len(tasks) - 1})) AS task")
+    grown = copies.repartitionById(len(tasks), "task").groupBy("task").applyInArrow(grow, _TREE_SCHEMA).toArrow()
+    grown = grown.sort_by("tree_no")
+    trees = [[] for _ in fits]
+    for row, fit_no in enumerate(grown["fit_no"].to_pylist()):
+        trees[fit_no].append(Tree(**{name: grown[name][row].values.to_numpy() for name in _TREE_COLUMNS}))
+    return trees
+
+
+@dataclass
+class _Progress:
+    """One fit between passes. `unapplied` are its finished boosted trees that the stored margins lack."""
+
+    fit: TreeFit
+    margin_no: int
+    saplings: list[Sapling] = field(default_factory=list)
+    unapplied: list[Tree] = field(default_factory=list)
+
+    def growing(self, bins: Bins, row_count: int) -> list[Sapling]:
+        """The trees with open nodes, after starting those whose turn has come."""
+        while len(self.saplings) < self.fit.settings.tree_count:
+            if self.fit.boosted and self.saplings:
+                if self.saplings[-1].open_nodes.size:
+                    break
+                self.unapplied.append(self.saplings[-1].coded())
+            self.saplings.append(Sapling(self.fit, len(self.saplings), bins, row_count))
+        return [sapling for sapling in self.saplings if sapling.open_nodes.size]
+
+
+def _margins(block: Block, margin_no: int, unapplied: Sequence[Tree]) -> np.ndarray:
+    margins = block.margins[:, margin_no]
+    for tree in unapplied:
+        margins = margins + tree.value[tree.leaves(block.codes)]
+    return margins
+
+
+def _apply_trees(blocks: DataFrame, boosted: Sequence[_Progress]) -> DataFrame:
+    unapplied = [progress.unapplied for progress in boosted]
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, 1):
+            margins = np.column_stack([_margins(block, no, trees) for no, trees in enumerate(unapplied)])
+            yield _packed(replace(block, margins=margins))
+
+    updated = checkpoint(blocks.mapInArrow(update, _BLOCK_SCHEMA)).persist()
+    blocks.unpersist()
+    for progress in boosted:
+        progress.unapplied = []
+    return updated
+
+
+def _histogram_ends(bins: Bins, work: Sequence[tuple[_Progress, Sapling]]) -> np.ndarray:
+    """Where each tree's histogram ends, with those of a pass laid end to end."""
+    return np.cumsum([2 * bins.lines * len(sapling.open_nodes) for _, sapling in work])
+
+
+def _split_level(blocks: DataFrame, bins: Bins, work: Sequence[tuple[_Progress, Sapling]]) -> None:
+    """One pass over the rows, which adds a level to each of the given trees."""
+    ends = _histogram_ends(bins, work)
+    orders = [(p.fit, p.margin_no, p.unapplied, s.tree_no, s.coded(), s.open_nodes) for p, s in work]
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        for block in _blocks([batch], BLOCKS_PER_STEP):
+            entries = block.entries(bins)
+            for part, (fit, margin_no, unapplied, tree_no, tree, open_nodes) in zip(np.split(sums, ends), orders):
+                margins = _margins(block, margin_no, unapplied) if fit.boosted else None
+                summer = Summer(block, entries, *fit.targets(block, tree_no, margins))
+                part += summer.histogram(tree, open_nodes, bins.lines).ravel()
+
+    for part, (_, sapling) in zip(np.split(sum_over_rows(blocks, ends[-1], add), ends), work):
+        sapling.split(part.reshape(2, bins.lines, -1))
+
+
+def _grow_by_row(blocks: DataFrame, bins: Bins, fits: Sequence[TreeFit], row_count: int) -> list[list[Tree]]:
+    """The rows stay where they are, and each pass takes as many open nodes as `MAX_SUMS_PER_PASS` allows."""
+    progress = [_Progress(fit, sum(earlier.boosted for earlier in fits[:no])) for no, fit in enumerate(fits)]
+    boosted = [p for p in progress if p.fit.boosted]
+    blocks = checkpoint(blocks).persist()
+    try:
+        while work := [(p, sapling) for p in progress for sapling in p.growing(bins, row_count)]:
+            if any(len(p.unapplied) >= MAX_UNAPPLIED_TREES for p in boosted):
+                blocks = _apply_trees(blocks, boosted)
+            work.sort(key=lambda item: not item[0].fit.boosted)
+            fitting = np.searchsorted(_histogram_ends(bins, work), MAX_SUMS_PER_PASS, "right")
+            _split_level(blocks, bins, work[: max(1, fitting)])
+    finally:
+        blocks.unpersist()
+    return [[sapling.finished() for sapling in p.saplings] for p in progress]
+
+
+def fit_ensembles(
+    rows: DataFrame, row_count: int, width: int, fits: Sequence[TreeFit], max_copied_bytes: int = MAX_COPIED_BYTES
+) -> list[TreeEnsemble]:
+    """Fit tree models on (row_id, churn_binary, features), with a ``fold`` column if any fit holds one out.
+
+    A bounded sample places the bin edges. Every row takes part in every split and leaf value.
+    """
+    sample = hash_sample(rows, "row_id", row_count, BIN_SAMPLE_ROWS).select("features").toArrow()
+    bins = Bins(to_matrix(sample["features"], width))
+    if row_count * width <= max_copied_bytes:
+        trees = _grow_by_tree(_binned(rows, bins, 0), bins, fits, row_count)
+    else:
+        trees = _grow_by_row(_binned(rows, bins, sum(fit.boosted for fit in fits)), bins, fits, row_count)
+    return [TreeEnsemble(fit.settings.name, grown, width) for fit, grown in zip(fits, trees)]

@@ -1,0 +1,74 @@
+"""A k-d tree with bounding boxes. The neighbour join uses it to cut space into regions, and within a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+
+class BoxTree:
+    """Nodes are numbered parents first. An inner node's children are `child` and `child + 1`."""
+
+    def __init__(self, points: np.ndarray, leaf_rows: int):
+        self.splits: dict[int, tuple[int, float, int]] = {}
+        self.leaf_numbers: dict[int, int] = {}
+        pending = [points]
+        for node, part in enumerate(pending):
+            pending[node] = None
+            if len(part) > leaf_rows:
+                # Absolute deviation favours even cuts, where variance would peel off each rare dummy.
+                centre = part.mean(axis=0)
+                axis = int(np.abs(part - centre).sum(axis=0).argmax())
+                below = part[:, axis] <= centre[axis]
+                if below.any() and not below.all():
+                    self.splits[node] = (axis, centre[axis], len(pending))
+                    pending += [part[below], part[~below]]
+                    continue
+            self.leaf_numbers[node] = len(self.leaf_numbers)
+        self.low = np.empty((len(pending), points.shape[1]))
+        self.high = np.empty_like(self.low)
+
+    def set_boxes(self, leaf_low: np.ndarray, leaf_high: np.ndarray) -> None:
+        """Take the bounding box of each leaf's points, and work out those of the inner nodes."""
+        leaves = list(self.leaf_numbers)
+        self.low[leaves], self.high[leaves] = leaf_low, leaf_high
+        for node, (_, _, child) in reversed(self.splits.items()):
+            self.low[node] = self.low[child : child + 2].min(axis=0)
+            self.high[node] = self.high[child : child + 2].max(axis=0)
+
+    def homes(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the row numbers of the points that fall into it."""
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            if rows.size and node in self.splits:
+                axis, cut, child = self.splits[node]
+                below = points[rows, axis] <= cut
+                pending += [(child + 1, rows[~below]), (child, rows[below])]
+            elif rows.size:
+                yield self.leaf_numbers[node], rows
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls into."""
+        leaves = np.zeros(len(points), np.int32)
+        for leaf, rows in self.homes(points):
+            leaves[rows] = leaf
+        return leaves
+
+    def within(self, points: np.ndarray, reach: np.ndarray, stretch: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the points whose squared distance to its box, times `stretch`, is within their reach.
+
+        The caller may shrink `reach` between leaves.
+        """
+        pending = [(0, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            outside = points[rows]
+            outside -= np.clip(outside, self.low[node], self.high[node])
+            rows = rows[np.einsum("ij,ij->i", outside, outside) * stretch <= reach[rows]]
+            if rows.size and node in self.splits:
+                child = self.splits[node][2]
+                pending += [(child + 1, rows), (child, rows)]
+            elif rows.size:
+                yield self.leaf_numbers[node], rows

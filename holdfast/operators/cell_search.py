@@ -1,0 +1,80 @@
+"""The step of the neighbour join that runs inside a task: a batch of queries against one bounded cell of points."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from holdfast.operators.box_tree import BoxTree
+
+DISTANCE_DIGITS = 6
+LEAF_ROWS = 256
+QUERY_BATCH = 2048
+MAX_PENDING_PAIRS = 250_000
+RELATIVE_ERROR = 1e-12
+
+
+def widened(squared_distance: np.ndarray) -> np.ndarray:
+    """A reach that takes in everything that could tie with this distance after rounding."""
+    return squared_distance * (1 + RELATIVE_ERROR) + 2 * 10.0**-DISTANCE_DIGITS
+
+
+class CellSearch:
+    """Finds each query's `k` nearest points. Ties go to the earlier point."""
+
+    def __init__(self, points: np.ndarray, k: int, stretch: float):
+        self.points, self.k, self.stretch = points, k, stretch
+        self.tree = BoxTree(points, LEAF_ROWS)
+        self.members = [rows for _, rows in sorted(self.tree.homes(points), key=lambda home: home[0])]
+        leaves = [points[rows] for rows in self.members]
+        self.tree.set_boxes([leaf.min(axis=0) for leaf in leaves], [leaf.max(axis=0) for leaf in leaves])
+        self.centres = [leaf.mean(axis=0) for leaf in leaves]
+        self.centred = [leaf - centre for leaf, centre in zip(leaves, self.centres)]
+        self.norms = [np.einsum("ij,ij->i", leaf, leaf) for leaf in self.centred]
+
+    def nearest(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query row, point row, rounded squared distance) within each query's reach, by query and then by rank."""
+        order = np.concatenate([rows for _, rows in self.tree.homes(queries)])
+        found = []
+        for start in range(0, len(order), QUERY_BATCH):
+            batch = order[start : start + QUERY_BATCH]
+            query, point, distance = self._search(queries[batch], reach[batch])
+            found.append((batch[query], point, distance))
+        query, point, distance = map(np.concatenate, zip(*found))
+        by_query = np.argsort(query, kind="stable")
+        return query[by_query], point[by_query], distance[by_query]
+
+    def _visits(self, queries: np.ndarray, reach: np.ndarray):
+        """Each query's own leaf first, which shrinks its reach, and then the other leaves within that."""
+        home = self.tree.leaf_of(queries)
+        yield from self.tree.homes(queries)
+        for leaf, rows in self.tree.within(queries, reach, self.stretch):
+            yield leaf, rows[home[rows] != leaf]
+
+    def _search(self, queries: np.ndarray, reach: np.ndarray):
+        best = np.full((len(queries), self.k), np.inf)
+        pairs, pending = [], 0
+        for leaf, rows in self._visits(queries, reach):
+            # A matrix product estimates the distances. It only shortlists pairs, with room for its error.
+            centred = queries[rows] - self.centres[leaf]
+            norms = np.einsum("ij,ij->i", centred, centred)
+            estimate = self.norms[leaf] - 2 * centred @ self.centred[leaf].T + norms[:, None]
+            error = RELATIVE_ERROR * (norms + self.norms[leaf].max())
+            close = ~(estimate.min(axis=1) - error > reach[rows])
+            rows, estimate, error = rows[close], estimate[close], error[close, None]
+            best[rows] = np.partition(np.hstack([best[rows], estimate + error]), self.k - 1, axis=1)[:, : self.k]
+            reach[rows] = np.fmin(reach[rows], widened(best[rows, -1]))
+            query, member = np.nonzero(~(estimate - error > reach[rows, None]))
+            pairs.append((rows[query], self.members[leaf][member]))
+            pending += len(query)
+            if pending > MAX_PENDING_PAIRS:
+                pairs, pending = [self._top(queries, pairs)[:2]], 0
+        return self._top(queries, pairs)
+
+    def _top(self, queries: np.ndarray, pairs: list):
+        query, point = map(np.concatenate, zip(*pairs))
+        difference = queries[query] - self.points[point]
+        distance = np.round(np.einsum("ij,ij->i", difference, difference), DISTANCE_DIGITS)
+        order = np.lexsort((point, distance, query))
+        query, point, distance = query[order], point[order], distance[order]
+        kept = np.arange(len(query)) - np.searchsorted(query, query) < self.k
+        return query[kept], point[kept], distance[kept]

@@ -1,0 +1,72 @@
+"""Per-feature contributions to customers' scores, and the summaries made from them."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions import risk
+from holdfast.functions.literals import number
+from holdfast.functions.numbers import comparable
+from holdfast.models.ensemble import TreeEnsemble
+from holdfast.models.linear import LinearModel
+from holdfast.operators.scaling import feature_means
+from holdfast.schema import KEY
+
+Explainable = LinearModel | TreeEnsemble
+
+
+def population_background(vectors: DataFrame, width: int) -> tuple[float, ...]:
+    """The rows' own mean, against which each feature's linear contributions average 0."""
+    return feature_means(vectors) or (0.0,) * width
+
+
+def contributions(
+    vectors: DataFrame, models: Mapping[str, Explainable], background: Sequence[float], with_output: bool = False
+) -> DataFrame:
+    """One row per model and customer. Each model is explained in the way that suits its kind.
+
+    With `with_output`, ``base_value`` and ``model_output`` are added: the first plus the contributions is the second.
+    """
+    columns = ["model_name", *(("base_value", "model_output") if with_output else ()), "contributions"]
+    figures, per_model = [], []
+    for no, (name, model) in enumerate(models.items()):
+        figures.append(model.contributions(background).alias(f"c{no}"))
+        if with_output:
+            figures.append(model.output().alias(f"o{no}"))
+        per_model += [f"'{name}'", *((number(model.base_value(background)), f"o{no}") if with_output else ()), f"c{no}"]
+    return (
+        vectors.select(KEY, *figures)
+        .selectExpr(KEY, f"stack({len(models)}, {', '.join(per_model)}) AS ({', '.join(columns)})")
+        .selectExpr("model_name", KEY, *columns[1:])
+    )
+
+
+def top_reasons(explained: DataFrame, names: Sequence[str], count: int = risk.REASON_COUNT) -> DataFrame:
+    """Each customer's strongest contributions, in words."""
+    return explained.selectExpr("model_name", KEY, f"posexplode({risk.strongest(count=count)}) AS (no, entry)").selectExpr(
+        "model_name",
+        KEY,
+        "no + 1 AS reason_rank",
+        f"{risk.feature_name(names, 'entry.position')} AS feature",
+        "entry.contribution",
+        f"{risk.customer_reason(names, 'entry')} AS reason",
+    )
+
+
+def importance(explained: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each model's features ranked by their mean absolute contribution."""
+    order = f"{comparable('mean_abs_contribution', 9)} DESC, position"
+    return (
+        explained.selectExpr("model_name", "posexplode(contributions) AS (position, contribution)")
+        .groupBy("model_name", "position")
+        .agg(F.expr("avg(abs(contribution)) AS mean_abs_contribution"))
+        .selectExpr(
+            "model_name",
+            f"{risk.feature_name(names, 'position')} AS feature",
+            "mean_abs_contribution",
+            f"row_number() OVER (PARTITION BY model_name ORDER BY {order}) AS importance_rank",
+        )
+    )

@@ -1,0 +1,207 @@
+"""The k-nearest-neighbour join, exact or approximate, without comparing all pairs.
+
+1. Copies of a vector are cut down to the k smallest ids, as no other copy can be among anyone's k nearest.
+2. A k-d tree, fitted to a bounded sample, cuts space into regions. A region too large for a task is dealt into
+   several cells, and a cell with many queries is copied to several tasks.
+3. Each query is searched in its own cell, which bounds how far its k-th neighbour can be.
+4. It then visits only the cells whose bounding box is within that bound, and the partial lists are merged.
+
+Both inputs have the columns ``row_id`` (unique text), ``churn_binary`` and ``features``.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.arrays import to_lists, to_matrix
+from holdfast.operators.box_tree import BoxTree
+from holdfast.operators.cell_search import CellSearch, widened
+from holdfast.operators.hash_order import hash_sample
+from holdfast.schema import LABEL
+from holdfast.session import materialize, run_together, small_frame
+
+EXACT = 1.0
+# With this stretch, no returned neighbour's squared distance is over 1.5 times that of the true one of its rank.
+APPROXIMATE = 1.5
+
+ROW_COLUMNS = ("row_id", LABEL, "features")
+NEIGHBORS = f"array<struct<squared_distance double, row_id string, {LABEL} int>>"
+MIN_QUERIES_PER_TASK = 250
+SAMPLE_ROWS_PER_REGION = 32
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Bounds on what one task, and the map of regions that every task gets, may hold."""
+
+    region_points: int = 65_536
+    cell_points: int = 500_000
+    task_queries: int = 100_000
+    regions: int = 16_384
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """The map of space. Region r consists of the cells from ``first_cell[r]`` to before ``first_cell[r + 1]``."""
+
+    tree: BoxTree
+    first_cell: np.ndarray
+
+    def cell_of(self, rows: DataFrame, width: int) -> DataFrame:
+        @F.arrow_udf("int")
+        def cell(features: pa.Array, ticket: pa.Array) -> pa.Array:
+            region = self.tree.leaf_of(to_matrix(features, width))
+            shard = ticket.to_numpy() % np.diff(self.first_cell)[region]
+            return pa.array(self.first_cell[region] + shard, pa.int32())
+
+        return rows.withColumn("cell", cell("features", F.expr("xxhash64(row_id, 'cell')")))
+
+    def other_cells(self, queries: np.ndarray, reach: np.ndarray, stretch: float, own_cell: int) -> pa.ListArray:
+        """For each query, the cells other than its own that may hold a nearer point."""
+        visits = [(np.empty(0, int), np.empty(0, int))]
+        for region, rows in self.tree.within(queries, reach, stretch):
+            cells = range(self.first_cell[region], self.first_cell[region + 1])
+            visits += [(rows, np.full(len(rows), cell)) for cell in cells if cell != own_cell]
+        query, cell = map(np.concatenate, zip(*visits))
+        cells_by_query = pa.array(cell[np.argsort(query, kind="stable")], pa.int32())
+        return to_lists(np.bincount(query, minlength=len(queries)), cells_by_query)
+
+
+def _map_regions(points: DataFrame, point_count: int, width: int, limits: Limits) -> _Regions:
+    wanted = min(math.ceil(point_count / limits.region_points), limits.regions)
+    sample = hash_sample(points, "row_id", point_count, wanted * SAMPLE_ROWS_PER_REGION).toArrow().sort_by("row_id")
+    tree = BoxTree(to_matrix(sample["features"], width), SAMPLE_ROWS_PER_REGION)
+    region_count = len(tree.leaf_numbers)
+    # The boxes must come from all points: a box around the sample alone would hide true neighbours.
+    extents = (
+        _Regions(tree, np.arange(region_count + 1))
+        .cell_of(points, width)
+        .selectExpr("cell", "posexplode(features) AS (axis, x)")
+        .groupBy("cell", "axis")
+        .agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"), F.expr("count(*) AS size"))
+        .toArrow()
+        .sort_by([("cell", "ascending"), ("axis", "ascending")])
+    )
+    low, high, size = (extents[name].to_numpy().reshape(region_count, width) for name in ("low", "high", "size"))
+    tree.set_boxes(low, high)
+    return _Regions(tree, np.concatenate([[0], np.cumsum(-(-size[:, 0] // limits.cell_points))]))
+
+
+@dataclass(frozen=True)
+class _Search:
+    points: DataFrame
+    k: int
+    width: int
+    stretch: float
+    limits: Limits
+
+    def run(self, queries: DataFrame, demand: dict[int, int], regions: _Regions | None = None) -> DataFrame:
+        """Search each query in its ``cell``; `demand` counts them. With `regions`, also say where else to look."""
+        spark = queries.sparkSession
+        share_of_cores = math.ceil(spark.sparkContext.defaultParallelism / max(len(demand), 1))
+        plan, task_count = [], 0
+        for cell, count in sorted(demand.items()):
+            lanes = max(math.ceil(count / self.limits.task_queries), min(share_of_cores, count // MIN_QUERIES_PER_TASK))
+            plan.append((cell, task_count, lanes))
+            task_count += lanes
+        # One row per cell, which is to say per task.
+        tasks = F.broadcast(small_frame(spark, plan, "cell int, first_task int, lanes int"))
+        dealt = queries.join(tasks, "cell").selectExpr(
+            *ROW_COLUMNS, "cell", "reach", "first_task + pmod(hash(row_id), lanes) AS task"
+        )
+        copied = self.points.join(tasks, "cell").selectExpr(
+            *ROW_COLUMNS, "explode(sequence(first_task, first_task + lanes - 1)) AS task"
+        )
+        schema = f"row_id string, {LABEL} int, neighbors {NEIGHBORS}"
+        if regions:
+            schema += ", features array<double>, reach double, other_cells array<int>"
+        left, right = (side.repartitionById(max(task_count, 1), "task").groupBy("task") for side in (dealt, copied))
+        return left.cogroup(right).applyInArrow(_cell_task(self.k, self.width, self.stretch, regions), schema)
+
+
+def _cell_task(k: int, width: int, stretch: float, regions: _Regions | None):
+    def search_cell(queries, points):
+        points = points.sort_by("row_id")
+        vectors, reach = to_matrix(queries["features"], width), queries["reach"].to_numpy().copy()
+        query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        if len(queries) and len(points):
+            query, point, distance = CellSearch(to_matrix(points["features"], width), k, stretch).nearest(vectors, reach)
+        counts = np.bincount(query, minlength=len(queries))
+        fields = [pa.array(distance), *(pc.take(points[name], point).combine_chunks() for name in ("row_id", LABEL))]
+        neighbors = to_lists(counts, pa.StructArray.from_arrays(fields, ["squared_distance", "row_id", LABEL]))
+        result = {"row_id": queries["row_id"], LABEL: queries[LABEL], "neighbors": neighbors}
+        if regions:
+            reach[counts == k] = widened(distance[np.cumsum(counts)[counts == k] - 1])
+            own_cell = queries["cell"][0].as_py() if len(queries) else -1
+            other_cells = regions.other_cells(vectors, reach, stretch, own_cell)
+            result |= {"features": queries["features"], "reach": reach, "other_cells": other_cells}
+        return pa.table(result)
+
+    return search_cell
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    # Spark applies a rank limit in every task before the shuffle, so a hot vector sends k rows per task.
+    copy_no = "row_number() OVER (PARTITION BY xxhash64(features), features ORDER BY row_id)"
+    return points.selectExpr(*ROW_COLUMNS, f"{copy_no} AS copy_no").where(f"copy_no <= {k}").drop("copy_no")
+
+
+def _demand(queries: DataFrame) -> dict[int, int]:
+    return dict(queries.groupBy("cell").count().collect())
+
+
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    return (
+        lists.selectExpr("row_id", LABEL, "explode(neighbors) AS neighbor")
+        .selectExpr("*", "row_number() OVER (PARTITION BY row_id ORDER BY neighbor) AS rank")
+        .where(f"rank <= {k}")
+        .groupBy("row_id", LABEL)
+        .agg(F.expr("sort_array(collect_list(neighbor)) AS neighbors"))
+    )
+
+
+def nearest_neighbors(
+    queries: DataFrame, points: DataFrame, k: int, width: int, stretch: float = EXACT, limits: Limits = Limits()
+) -> DataFrame:
+    """Each query's ``row_id`` and label with ``neighbors``, its `k` nearest points or all if there are fewer.
+
+    They are ordered by squared Euclidean distance, rounded to 6 decimals, and then by id. `width` is the length of
+    the vectors. A `stretch` above 1 skips boxes that could improve a squared distance by less than that factor.
+    """
+
+    def distinct_points() -> tuple[DataFrame, int]:
+        kept = materialize(_without_surplus_copies(points, k))
+        return kept, kept.count()
+
+    (points, point_count), query_count = run_together(points.sparkSession, distinct_points, queries.count)
+    queries = queries.selectExpr(*ROW_COLUMNS, "DOUBLE('inf') AS reach")
+    if point_count <= limits.region_points:
+        search = _Search(points.withColumn("cell", F.lit(0)), k, width, stretch, limits)
+        return search.run(queries.withColumn("cell", F.lit(0)), {0: query_count})
+
+    regions = _map_regions(points, point_count, width, limits)
+    points, queries = run_together(
+        points.sparkSession,
+        lambda: materialize(regions.cell_of(points, width)),
+        lambda: materialize(regions.cell_of(queries, width)),
+    )
+    search = _Search(points, k, width, stretch, limits)
+    at_home = materialize(search.run(queries, _demand(queries), regions))
+    visits = at_home.selectExpr(*ROW_COLUMNS, "reach", "explode(other_cells) AS cell")
+    settled, unsettled = (
+        at_home.where(f"size(other_cells) {test} 0").select("row_id", LABEL, "neighbors") for test in ("=", ">")
+    )
+    return settled.union(_merged(unsettled.union(search.run(visits, _demand(visits))), k))
+
+
+def nearest_others(rows: DataFrame, k: int, width: int, stretch: float = EXACT, limits: Limits = Limits()) -> DataFrame:
+    """`nearest_neighbors` within one set. No row is its own neighbour, but a row with equal features is."""
+    found = nearest_neighbors(rows, rows, k + 1, width, stretch, limits)
+    return found.withColumn("neighbors", F.expr(f"slice(filter(neighbors, other -> other.row_id != row_id), 1, {k})"))

@@ -1,0 +1,100 @@
+"""What the retention team does with the logistic model's scores: whom to call, why, and what is at stake."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.functions import risk
+from holdfast.functions.customer import CHURNED
+from holdfast.functions.numbers import comparable, money_sum
+from holdfast.models.learning import probabilities
+from holdfast.models.linear import LinearModel
+from holdfast.operators import features
+from holdfast.operators.requests import UNASKED_FIELDS
+from holdfast.operators.scaling import Scaler
+from holdfast.schema import KEY
+
+CALLS_PER_CONTRACT = 100
+
+
+def still_active(rows: DataFrame, churn_status: DataFrame) -> DataFrame:
+    """The rows of customers who are not known to have left."""
+    return rows.join(churn_status.where(CHURNED), KEY, "left_anti")
+
+
+def revenue_at_risk(scored: DataFrame) -> DataFrame:
+    """Expected churners and the expected loss of monthly revenue, per contract and risk level."""
+    return scored.groupBy("contract", F.expr(f"{risk.risk_level()} AS risk_level")).agg(
+        F.expr("count(*) AS customer_count"),
+        F.expr("sum(churn_probability) AS expected_churners"),
+        F.expr(f"{money_sum('monthly_charges')} AS monthly_revenue"),
+        F.expr("coalesce(sum(churn_probability * monthly_charges), 0D) AS expected_monthly_loss"),
+    )
+
+
+def call_list(
+    vectors: DataFrame, model: LinearModel, names: Sequence[str], background: Sequence[float], calls: int = CALLS_PER_CONTRACT
+) -> DataFrame:
+    """Per contract, the customers with the greatest expected loss. Only those are explained.
+
+    Spark applies the rank limit in every task before the shuffle, so the most common contract is no hot key.
+    """
+    kept = (KEY, "contract", "monthly_charges", "features")
+    order = f"{comparable('expected_monthly_loss', 6)} DESC, {KEY}"
+    return (
+        probabilities(vectors.where("monthly_charges IS NOT NULL"), {model.name: model}, *kept)
+        .selectExpr("*", "churn_probability * monthly_charges AS expected_monthly_loss")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY contract ORDER BY {order}) AS call_rank")
+        .where(f"call_rank <= {calls}")
+        .withColumn("contributions", model.contributions(background))
+        .selectExpr(
+            "contract",
+            "call_rank",
+            KEY,
+            "expected_monthly_loss",
+            f"{risk.risk_level()} AS risk_level",
+            f"{risk.percent_text()} AS probability_text",
+            f"transform({risk.strongest()}, entry -> {risk.customer_reason(names, 'entry')}) AS top_reasons",
+        )
+    )
+
+
+def leading_causes(vectors: DataFrame, model: LinearModel, names: Sequence[str], background: Sequence[float]) -> DataFrame:
+    """Per contract, how often each feature is the one that raises a high-risk customer's score most."""
+    return (
+        probabilities(vectors, {model.name: model}, "contract", "features")
+        .where(f"{risk.risk_level()} = 'High'")
+        .select("contract", model.contributions(background).alias("contributions"))
+        .selectExpr("*", f"transform(contributions, c -> {comparable('c', 9)} + 0D) AS compared")
+        .selectExpr("contract", "contributions", "INT(array_position(compared, array_max(compared))) - 1 AS position")
+        .groupBy("contract", "position")
+        .agg(F.expr("count(*) AS customer_count"), F.expr("avg(contributions[position]) AS mean_contribution"))
+        .selectExpr(
+            "contract",
+            f"{risk.feature_name(names, 'position')} AS feature",
+            "customer_count",
+            "100D * customer_count / sum(customer_count) OVER (PARTITION BY contract) AS share_pct",
+            "mean_contribution",
+        )
+    )
+
+
+def form_skew(customers: DataFrame, model: LinearModel, scaler: Scaler) -> DataFrame:
+    """How scores move when the attributes that the agents' form does not ask for are taken as unknown."""
+    asked = [name for name in customers.columns if name not in (KEY, *UNASKED_FIELDS)]
+    on_form = f"struct({', '.join(asked)}) AS on_form"
+    vector = f"{features.encode_scaled(scaler)} AS features"
+    full = features.derive(customers, on_form).selectExpr(KEY, "on_form", vector)
+    form = full.select(KEY, "on_form.*", model.probability().alias("full")).selectExpr(
+        "*", *(f"STRING(NULL) AS {name}" for name in UNASKED_FIELDS)
+    )
+    both = probabilities(features.derive(form, "full").selectExpr("full", vector), {model.name: model}, "full")
+    levels = [f"{risk.risk_level('full')} AS full_level", f"{risk.risk_level()} AS form_level"]
+    return both.groupBy(*map(F.expr, levels)).agg(
+        F.expr("count(*) AS customer_count"),
+        F.expr("avg(churn_probability - full) AS mean_shift"),
+        F.expr("max(abs(churn_probability - full)) AS max_abs_shift"),
+    )

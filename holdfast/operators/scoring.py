@@ -1,0 +1,90 @@
+"""Scores for stored customers and answers to requests. The same functions serve batches and streams."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.errors import UnusableDataError
+from holdfast.functions import risk
+from holdfast.models.ensemble import TreeEnsemble
+from holdfast.models.knn import NeighborModel
+from holdfast.models.learning import Model, probabilities
+from holdfast.operators import features, requests
+from holdfast.operators.scaling import Scaler
+from holdfast.schema import KEY
+from holdfast.sources.model_files import ModelBundle
+
+ANSWER_COLUMNS = ("request_id", "churn_probability", "risk_level", "top_reasons")
+RESPONSE_SCHEMA = (
+    "model_name string, request_id bigint, churn_probability double, risk_level string, top_reasons array<string>, "
+    "status string, payload string, outcome string"
+)
+
+
+def customer_vectors(customers: DataFrame, scaler: Scaler, *kept: str) -> DataFrame:
+    """Each customer's id, `kept` columns and scaled ``features``."""
+    # Inside a struct, a kept column cannot clash with the feature of the same name.
+    carried = [f"struct({', '.join(kept)}) AS kept"] if kept else []
+    vectors = features.derive(customers, *carried)
+    return vectors.selectExpr(KEY, *(f"kept.{name}" for name in kept), f"{features.encode_scaled(scaler)} AS features")
+
+
+def score_customers(customers: DataFrame, bundle: ModelBundle, *kept: str) -> DataFrame:
+    """One row per model and customer with ``churn_probability`` and the `kept` columns."""
+    return probabilities(customer_vectors(customers, bundle.scaler, *kept), bundle.models, KEY, *kept)
+
+
+def request_vectors(parsed: DataFrame, scaler: Scaler, *kept: str) -> DataFrame:
+    """Each parsed request's `kept` columns and scaled ``features``."""
+    return requests.derive(parsed).selectExpr(*kept, f"{features.encode_scaled(scaler)} AS features")
+
+
+def score_requests(parsed: DataFrame, bundle: ModelBundle, *kept: str) -> DataFrame:
+    """One row per model and parsed request with the `kept` columns and the unrounded ``churn_probability``."""
+    return probabilities(request_vectors(parsed, bundle.scaler, *kept), bundle.models, *kept)
+
+
+def _lenient_contributions(model: Model, background: Sequence[float]) -> Column:
+    if isinstance(model, NeighborModel):
+        raise UnusableDataError("A nearest-neighbour model cannot explain its scores; answer requests with another model.")
+    return model.contributions(lenient=True) if isinstance(model, TreeEnsemble) else model.contributions(background)
+
+
+def respond(parsed: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Per model, the answer to each valid request; and for each invalid one, its status and payload.
+
+    ``outcome`` says which it is, so that one pass and one commit write both answers and quarantine. A score whose
+    explanation failed is kept, without reasons.
+    """
+    kept = ("request_id", "status", "payload")
+    figures = []
+    for no, model in enumerate(bundle.models.values()):
+        contributions = _lenient_contributions(model, bundle.background)
+        figures += [model.probability().alias(f"p{no}"), contributions.alias(f"c{no}")]
+    per_model = ", ".join(f"'{name}', p{no}, {risk.strongest(f'c{no}')}" for no, name in enumerate(bundle.models))
+    answer = {
+        "model_name": "model_name",
+        "churn_probability": risk.shown_probability(),
+        "risk_level": risk.risk_level(),
+        "top_reasons": f"transform(strongest, entry -> {risk.request_reason(bundle.scaler.names, 'entry')})",
+    }
+    return (
+        request_vectors(parsed, bundle.scaler, *kept)
+        .select(*kept, *figures)
+        .selectExpr(*kept, f"stack({len(bundle.models)}, {per_model}) AS (model_name, churn_probability, strongest)")
+        .selectExpr(
+            "request_id",
+            *(f"if({requests.VALID}, {value}, NULL) AS {name}" for name, value in answer.items()),
+            "nullif(status, 'valid') AS status",
+            "payload",
+            f"if({requests.VALID}, 'answered', 'quarantined') AS outcome",
+        )
+    )
+
+
+def read_responses(spark: SparkSession, path: str, outcome: str = "answered") -> DataFrame:
+    """The JSON records of `respond` that have one outcome."""
+    return spark.read.schema(RESPONSE_SCHEMA).json(path).where(F.col("outcome") == outcome)
