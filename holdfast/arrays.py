@@ -13,6 +13,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def to_columns(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long vectors as a matrix with one line per feature."""
+    return np.ascontiguousarray(to_matrix(vectors, width).T)
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a list column."""
     rows, width = matrix.shape

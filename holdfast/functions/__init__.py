@@ -1 +1 @@
-"""Row-level rules, as Spark SQL expression text for ``selectExpr`` and ``F.expr``."""
+"""Row-level rules, as functions from columns to columns. All of them run inside the JVM."""

@@ -1,56 +1,68 @@
-"""Rules about one customer."""
+"""Rules about one customer, over the store's column names."""
 
 from __future__ import annotations
 
-from holdfast.functions.literals import text, texts
-from holdfast.schema import ADD_ONS, CONTRACTS, MANUAL_PAYMENT_METHODS, MAX_TENURE
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-CHURNED = "(churn <=> 'Yes')"
+from holdfast.functions.columns import count_true, flag
+from holdfast.schema import ADD_ONS, CONTRACTS, LABEL, MANUAL_PAYMENT_METHODS, MAX_TENURE
 
-# Tenure buckets as (last month included, label), and the label of all longer tenures.
+# Tenure buckets as (last month included, label), and the labels of longer and of unknown tenures.
 TENURE_BUCKETS = ((12, "0-12"), (24, "13-24"), (48, "25-48"))
 LONG_TENURE = "49+"
 UNKNOWN_TENURE = "nan"
 NEW_CUSTOMER_MONTHS = 12
 
 
-def flag(condition: str) -> str:
-    """1 if the condition holds, else 0. Null satisfies no condition."""
-    return f"if({condition}, 1, 0)"
+def churned() -> Column:
+    """Whether the customer has left. Null and any text but 'Yes' count as staying."""
+    return F.col("churn").eqNullSafe("Yes")
 
 
-def says_yes(column: str) -> str:
+def label() -> Column:
+    """The 0/1 column that models learn."""
+    return churned().cast("int").alias(LABEL)
+
+
+def says_yes(column: str) -> Column:
     """1 for exactly 'Yes', else 0."""
-    return flag(f"{column} = 'Yes'")
+    return flag(F.col(column) == "Yes")
 
 
-def nearest_tenure_bucket(tenure: str = "tenure") -> str:
+def nearest_tenure_bucket() -> Column:
     """The bucket of any tenure: those out of range go to the first or the last."""
-    cases = " ".join(f"WHEN {tenure} <= {last} THEN {text(label)}" for last, label in TENURE_BUCKETS)
-    return f"CASE {cases} ELSE {text(LONG_TENURE)} END"
+    tenure = F.col("tenure")
+    return F.coalesce(*(F.when(tenure <= last, name) for last, name in TENURE_BUCKETS), F.lit(LONG_TENURE))
 
 
-def tenure_bucket(tenure: str = "tenure") -> str:
+def tenure_bucket() -> Column:
     """The bucket of a tenure, null if it is unknown or out of range."""
-    return f"CASE WHEN {tenure} BETWEEN 0 AND {MAX_TENURE} THEN {nearest_tenure_bucket(tenure)} END"
+    return F.when(F.col("tenure").between(0, MAX_TENURE), nearest_tenure_bucket())
 
 
-def add_on_count() -> str:
+def add_on_count() -> Column:
     """How many of the six add-on services the customer takes."""
-    return f"({' + '.join(map(says_yes, ADD_ONS))})"
+    return count_true(F.col(name) == "Yes" for name in ADD_ONS)
 
 
-def contract_ordinal() -> str:
+def contract_ordinal() -> Column:
     """The contract's rank by length, from 0; null for an undocumented contract."""
-    cases = " ".join(f"WHEN {text(contract)} THEN {rank}" for rank, contract in enumerate(CONTRACTS))
-    return f"CASE contract {cases} END"
+    contract = F.col("contract")
+    return F.coalesce(*(F.when(contract == name, rank) for rank, name in enumerate(CONTRACTS)))
 
 
-def average_spend(total_charges: str = "total_charges") -> str:
+def average_spend(total_charges: Column) -> Column:
     """Charges per month of tenure, or the current bill for a customer who has not been billed yet."""
-    return f"if(tenure > 0, {total_charges} / tenure, monthly_charges)"
+    tenure = F.col("tenure")
+    return F.when(tenure > 0, total_charges / tenure).otherwise(F.col("monthly_charges"))
+
+
+def new_and_unattached(month_to_month: Column, unsupported: Column) -> Column:
+    """1 for a customer in their first year with neither a term nor tech support to hold them."""
+    return flag((F.col("tenure") < NEW_CUSTOMER_MONTHS) & month_to_month & unsupported)
 
 
-def pays_by_hand() -> str:
+def pays_by_hand() -> Column:
     """1 for the payment methods that need an action from the customer every month."""
-    return flag(f"payment_method IN ({texts(MANUAL_PAYMENT_METHODS)})")
+    return flag(F.col("payment_method").isin(*MANUAL_PAYMENT_METHODS))

@@ -2,79 +2,92 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
-from holdfast.functions.literals import number, text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A cast alone would also accept 'NaN', '980d' and hexadecimal numbers.
-_DECIMAL = text(r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z")
-_MAX_EXACT_AMOUNT = "1E15"
+_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_MAX_EXACT_AMOUNT = 1e15
+# Below this magnitude, a value is taken for the floating-point residue of a mathematical 0.
+TINY = 1e-12
 
 
-def read_double(cell: str) -> str:
+def read_double(cell: Column) -> Column:
     """The finite ASCII decimal in a text cell, or null."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"CASE WHEN {cell} RLIKE {_DECIMAL} AND abs({value}) <= {number(sys.float_info.max)} THEN {value} END"
+    value = cell.try_cast("double")
+    return F.when(cell.rlike(_DECIMAL) & (F.abs(value) < math.inf), value)
 
 
-def read_int(cell: str) -> str:
+def read_int(cell: Column) -> Column:
     """The whole number in a text cell ('24.0' counts), or null if there is none that fits 32 bits."""
-    value = f"try_cast({cell} AS DOUBLE)"
-    return f"CASE WHEN {cell} RLIKE {_DECIMAL} AND {value} % 1 = 0 THEN try_cast({value} AS INT) END"
+    value = cell.try_cast("double")
+    return F.when(cell.rlike(_DECIMAL) & (value % 1 == 0), value.try_cast("int"))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def toward_zero(value: Column) -> Column:
+    """A double of any size without its fraction."""
+    return value - value % 1
+
+
+def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient as a double, null for a zero denominator."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), {denominator})"
+    return F.try_divide(numerator.cast("double"), denominator)
 
 
-def ratio_or_zero(numerator: str, denominator: str) -> str:
-    """A quotient as a double, 0 for a zero denominator."""
-    return f"coalesce({ratio(numerator, denominator)}, 0D)"
+def or_zero(value: Column) -> Column:
+    """A number, with 0 for null."""
+    return F.coalesce(value, F.lit(0))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """An unrounded percentage, null for an empty whole."""
-    return ratio(f"100D * ({part})", whole)
+    return F.try_divide(part * 100.0, whole)
 
 
-def rounded_ratio(numerator: str, denominator: str, digits: int) -> str:
-    """A quotient of integers rounded with halves away from zero. Integer arithmetic keeps exact halves exact."""
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """A quotient of two longs, rounded with halves away from zero. Integer arithmetic keeps exact halves exact."""
     scale = 10**digits
-    units = f"({2 * scale}L * abs({numerator}) + ({denominator})) div (2L * nullif({denominator}, 0))"
-    return f"(signum({numerator}) * ({units}) / {scale}D + 0D)"
+    units = F.call_function("div", F.abs(numerator) * (2 * scale) + denominator, F.nullifzero(denominator) * 2)
+    return F.when(numerator < 0, -units).otherwise(units) / float(scale)
 
 
-def rounded_percent(part: str, whole: str) -> str:
+def rounded_percent(part: Column, whole: Column) -> Column:
     """A percentage rounded to two decimals, halves up."""
-    return rounded_ratio(f"100L * ({part})", whole, 2)
+    return rounded_ratio(part * 100, whole, 2)
 
 
-def exact_amount(amount: str) -> str:
+def exact_amount(amount: Column) -> Column:
     """An amount as a decimal, whose sums are exact. Amounts too large for that are left to `oversize_amount`."""
-    return f"CASE WHEN abs({amount}) < {_MAX_EXACT_AMOUNT} THEN CAST({amount} AS DECIMAL(28, 12)) END"
+    return F.when(F.abs(amount) < _MAX_EXACT_AMOUNT, amount.cast("decimal(28, 12)"))
 
 
-def oversize_amount(amount: str) -> str:
+def oversize_amount(amount: Column) -> Column:
     """The amounts that `exact_amount` leaves out."""
-    return f"CASE WHEN abs({amount}) >= {_MAX_EXACT_AMOUNT} THEN {amount} END"
+    return F.when(F.abs(amount) >= _MAX_EXACT_AMOUNT, amount)
 
 
-def combined_amount(exact_total: str, oversize_total: str) -> str:
+def combined_amount(exact_total: Column, oversize_total: Column) -> Column:
     """The two parts of a money total as one double, 0 if both are null."""
-    return f"(coalesce(CAST({exact_total} AS DOUBLE), 0D) + coalesce({oversize_total}, 0D))"
+    return or_zero(exact_total.cast("double")) + or_zero(oversize_total)
 
 
-def money_sum(amount: str, over: str = "") -> str:
-    """An aggregate (or, with an OVER clause, window) sum of money that skips nulls and is 0 without values."""
-    return combined_amount(f"sum({exact_amount(amount)}) {over}", f"sum({oversize_amount(amount)}) {over}")
+def money_sum(amount: Column) -> Column:
+    """An aggregate sum of money that skips nulls and is 0 without values."""
+    return combined_amount(F.sum(exact_amount(amount)), F.sum(oversize_amount(amount)))
 
 
-def comparable(value: str, digits: int) -> str:
+def comparable(value: Column, digits: int) -> Column:
     """A sort key under which values that agree to `digits` decimals tie."""
-    return f"rint(({value}) * 1E{digits})"
+    return F.rint(value * 10.0**digits)
 
 
-def zero_if_tiny(value: str) -> str:
+def zero_if_tiny(value: Column) -> Column:
     """Clear the floating-point residue of a value that is mathematically 0."""
-    return f"if(abs({value}) < 1E-12, 0D, {value})"
+    return F.when(F.abs(value) < TINY, 0.0).otherwise(value)
+
+
+def logistic(log_odds: Column) -> Column:
+    """The probability for given log-odds."""
+    return 1 / (1 + F.exp(-log_odds))

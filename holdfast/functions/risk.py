@@ -4,56 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from holdfast.functions.literals import texts
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from holdfast.functions.columns import flag, let
 from holdfast.functions.numbers import comparable
 
+PROBABILITY = "churn_probability"
 DECISION_THRESHOLD = 0.5
 HIGH_RISK = 0.66
 MEDIUM_RISK = 0.33
 REASON_COUNT = 3
+# Contributions that agree to this many decimals tie, so that floating-point noise decides no ranking.
+COMPARED_DIGITS = 9
 
 
-def predicted(probability: str = "churn_probability") -> str:
+def predicted(probability: str = PROBABILITY) -> Column:
     """The predicted class."""
-    return f"if({probability} > {DECISION_THRESHOLD}D, 1, 0)"
+    return flag(F.col(probability) > DECISION_THRESHOLD)
 
 
-def risk_level(probability: str = "churn_probability", high: float = HIGH_RISK, medium: float = MEDIUM_RISK) -> str:
+def risk_level(probability: str = PROBABILITY, high: float = HIGH_RISK, medium: float = MEDIUM_RISK) -> Column:
     """'High', 'Medium' or 'Low'."""
-    return f"CASE WHEN {probability} >= {high}D THEN 'High' WHEN {probability} >= {medium}D THEN 'Medium' ELSE 'Low' END"
+    value = F.col(probability)
+    return F.when(value >= high, "High").when(value >= medium, "Medium").otherwise("Low")
 
 
-def shown_probability(probability: str = "churn_probability") -> str:
-    """The probability as it is given in an answer."""
-    return f"round({probability}, 4)"
+def shown_score() -> dict[str, Column]:
+    """The probability as it is given in an answer, and the level of the unrounded one."""
+    return {PROBABILITY: F.round(PROBABILITY, 4), "risk_level": risk_level()}
 
 
-def percent_text(probability: str = "churn_probability") -> str:
+def percent_text(probability: str = PROBABILITY) -> Column:
     """The probability as text such as '71.0%'."""
-    return f"format_string('%.1f%%', 100 * {probability})"
+    return F.format_string("%.1f%%", F.col(probability) * 100)
+
+
+def strongest(contributions: Column, count: int = REASON_COUNT) -> Column:
+    """The largest contributions by magnitude as structs with ``position`` and ``contribution``; ties by position.
+
+    Sorting numbers is far cheaper than sorting structs, so the magnitudes alone pick the few contenders first.
+    """
+
+    def entry(position: Column) -> Column:
+        contribution = contributions[position]
+        weakness = -comparable(F.abs(contribution), COMPARED_DIGITS)
+        return F.struct(weakness.alias("weakness"), position.alias("position"), contribution.alias("contribution"))
 
+    def contenders(weakest: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), size - 1), lambda position: F.abs(contributions[position]) >= weakest)
 
-def strongest(contributions: str = "contributions", count: int = REASON_COUNT) -> str:
-    """The largest contributions by magnitude as structs with ``position`` and ``contribution``; ties by position."""
-    entry = f"named_struct('weakness', -{comparable('abs(c)', 9)}, 'position', i, 'contribution', c)"
-    return f"slice(sort_array(transform({contributions}, (c, i) -> {entry})), 1, {count})"
+    size = F.array_size(contributions)
+    cutoff = F.sort_array(F.transform(contributions, lambda value: F.abs(value)))[F.greatest(size - count, F.lit(0))]
+    positions = let(cutoff * (1 - 1e-15) - 2 * 10.0**-COMPARED_DIGITS, contenders)
+    return F.slice(F.sort_array(F.transform(positions, entry)), 1, count)
 
 
-def feature_name(names: Sequence[str], position: str) -> str:
+def feature_name(names: Sequence[str], position: Column) -> Column:
     """The name of the feature at a position that counts from 0."""
-    return f"array({texts(names)})[{position}]"
+    return F.lit(list(names))[position]
 
 
-def _reason(names: Sequence[str], entry: str, subject: str) -> str:
-    direction = f"if({entry}.contribution > 0, 'increases', 'decreases')"
-    return f"concat_ws(' ', {feature_name(names, f'{entry}.position')}, {direction}, '{subject}')"
+def _reason(names: Sequence[str], entry: Column, subject: str) -> Column:
+    effect = F.when(entry["contribution"] > 0, f" increases {subject}").otherwise(f" decreases {subject}")
+    return F.concat(feature_name(names, entry["position"]), effect)
 
 
-def customer_reason(names: Sequence[str], entry: str) -> str:
+def customer_reason(names: Sequence[str], entry: Column) -> Column:
     """An entry of `strongest` in the words of the analyst reports, with the feature's exact name."""
     return _reason(names, entry, "churn risk")
 
 
-def request_reason(names: Sequence[str], entry: str) -> str:
+def request_reason(names: Sequence[str], entry: Column) -> Column:
     """An entry of `strongest` in the words of an answer to an agent."""
     return _reason([name.replace("_", " ") for name in names], entry, "risk")

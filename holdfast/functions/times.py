@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _whole_units(timestamp: str, seconds: int) -> str:
-    return f"floor(unix_seconds({timestamp}) / {seconds})"
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: str) -> Column:
     """The UTC date of a timestamp."""
-    return f"date_from_unix_date(CAST({_whole_units(timestamp, 86400)} AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(timestamp: str) -> str:
+def utc_hour(timestamp: str) -> Column:
     """The start of a timestamp's UTC hour."""
-    return f"timestamp_seconds(3600 * {_whole_units(timestamp, 3600)})"
+    return F.timestamp_seconds(F.floor(F.unix_seconds(timestamp) / _HOUR_SECONDS) * _HOUR_SECONDS)

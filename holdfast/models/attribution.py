@@ -1,67 +1,73 @@
 """Splitting a tree's output among the features, for a batch of rows at a time.
 
-Both methods add to `shares`, a matrix with one line per feature and one column per row. What they add sums to the
-tree's output less its expected value.
+Both methods add to `shares`, which like `columns` has one line per feature and one column per row. What they add
+sums to the tree's output less its expected value.
 """
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
 from holdfast.models.tree import LEAF, Tree
 
+# A leaf with at most this many features on its path has its values worked out in advance for every possible row.
 MAX_TABULATED_FEATURES = 10
+MAX_KEPT_TABLES = 4096
 
 
-def _quadrature(feature_count: int) -> tuple[np.ndarray, np.ndarray]:
-    points, weights = np.polynomial.legendre.leggauss((feature_count + 1) // 2)
-    return (points + 1) / 2, weights / 2
-
-
-def _leaf_shares(misses: np.ndarray, fractions: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The Shapley values of a leaf worth 1, for each pattern of which of its path's features a row fails.
+def _leaf_shares(misses: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    """The Shapley values of a leaf worth 1, for each bit pattern of which of its path's features a row fails.
 
     The leaf's worth to a set of features is a product with one factor per feature: for a feature in the set,
-    whether the row passes its splits; for any other, the share of the cover that does. The Shapley value of such a
-    game is the integral of a polynomial from 0 to 1, which Gauss-Legendre quadrature gives exactly.
+    whether the row passes its splits; for any other, the fraction of the cover that does. The Shapley value of such
+    a game is the integral of a polynomial from 0 to 1, which Gauss-Legendre quadrature gives exactly.
     """
+    points, weights = np.polynomial.legendre.leggauss((len(fractions) + 1) // 2)
     passes = 1 - ((misses >> np.arange(len(fractions))[:, None]) & 1)
     gains = passes - fractions[:, None]
-    factors = fractions[:, None] + gains * points[:, None, None]
-    return gains * (weights[:, None, None] * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+    factors = fractions[:, None] + gains * (points[:, None, None] + 1) / 2
+    return gains * (weights[:, None, None] / 2 * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
 
 
-def add_shapley_values(trees: list[Tree], columns: np.ndarray, shares: np.ndarray) -> None:
+class ShapleyValues:
     """Exact Shapley values, with absent features averaged by cover (the game of Lundberg et al. 2018).
 
-    `columns` has one line per feature. The cost per row is the number of leaves times their depth.
+    The cost per row is the number of leaves times their depth.
     """
-    quadrature = cache(_quadrature)
-    for tree in trees:
-        pending = [(0, {}, np.zeros(columns.shape[1], np.int64))]
+
+    def __init__(self) -> None:
+        self._tables: dict[tuple[float, ...], np.ndarray] = {}
+
+    def _table(self, fractions: tuple[float, ...], misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A leaf's `_leaf_shares`, and each row's place in them."""
+        if len(fractions) > MAX_TABULATED_FEATURES:
+            patterns, places = np.unique(misses, return_inverse=True)
+            return _leaf_shares(patterns, np.array(fractions)), places
+        table = self._tables.get(fractions)
+        if table is None:
+            table = _leaf_shares(np.arange(1 << len(fractions)), np.array(fractions))
+            if len(self._tables) < MAX_KEPT_TABLES:
+                self._tables[fractions] = table
+        return table, misses.astype(np.intp)
+
+    def __call__(self, tree: Tree, columns: np.ndarray, shares: np.ndarray) -> None:
+        pending = [(0, {}, np.zeros(columns.shape[1], np.uint32))]
         while pending:
             node, fractions, misses = pending.pop()
             if (feature := int(tree.feature[node])) != LEAF:
-                bit = [*fractions, feature].index(feature)
+                bit = np.uint32(1 << [*fractions, feature].index(feature))
                 goes_left = columns[feature] <= tree.threshold[node]
                 for child, fails in ((tree.left[node], ~goes_left), (tree.right[node], goes_left)):
                     fraction = fractions.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
-                    pending.append((child, {**fractions, feature: fraction}, misses | (fails * (1 << bit))))
+                    pending.append((child, {**fractions, feature: fraction}, misses | (fails * bit)))
             elif fractions:
-                if len(fractions) <= MAX_TABULATED_FEATURES:
-                    patterns = np.arange(1 << len(fractions))
-                else:
-                    patterns, misses = np.unique(misses, return_inverse=True)
-                table = _leaf_shares(patterns, np.array([*fractions.values()]), *quadrature(len(fractions)))
+                table, places = self._table(tuple(fractions.values()), misses)
                 for path_feature, by_pattern in zip(fractions, tree.value[node] * table):
-                    shares[path_feature] += by_pattern[misses]
+                    shares[path_feature] += by_pattern.take(places, mode="clip")
 
 
-def add_path_changes(trees: list[Tree], columns: np.ndarray, shares: np.ndarray) -> None:
+def path_changes(tree: Tree, columns: np.ndarray, shares: np.ndarray) -> None:
     """Credit each split on a row's own path with the change in expected output. The cost per row is the depth."""
-    for tree in trees:
-        expected = tree.expected_values()
-        for moving, node, entered in tree.steps(columns.T):
-            shares[tree.feature[node], moving] += expected[entered] - expected[node]
+    expected = tree.expected_values()
+    for moving, node, entered in tree.steps(columns):
+        shares[tree.feature[node], moving] += expected[entered] - expected[node]

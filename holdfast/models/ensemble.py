@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.arrays import to_matrix, to_vectors
-from holdfast.models.attribution import add_path_changes, add_shapley_values
-from holdfast.models.linear import logistic
+from holdfast.arrays import to_columns, to_vectors
+from holdfast.functions.numbers import TINY, logistic
+from holdfast.models.attribution import ShapleyValues, path_changes
 from holdfast.models.tree import Tree
 
-# Exact Shapley values visit every leaf for every row, which deeper trees have too many of.
-MAX_SHAPLEY_DEPTH = 10
+TREE_MODELS = ("forest", "boosted")
+# Exact Shapley values visit every leaf for every row. At this many nodes that takes about a millisecond.
+MAX_AFFORDABLE_NODES = 40_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,27 +30,18 @@ class TreeEnsemble:
     trees: list[Tree]
     width: int
     intercept: float = 0.0
+    explains_exactly: bool = True
 
     @property
     def _divisor(self) -> int:
         return len(self.trees) if self.name == "forest" else 1
 
-    def outputs(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows))
-        for tree in self.trees:
-            total += tree.value[tree.leaves(rows)]
-        return self.intercept + total / self._divisor
-
-    def shares(self, rows: np.ndarray, exact: bool) -> np.ndarray:
-        shares = np.zeros((self.width, len(rows)))
-        (add_shapley_values if exact else add_path_changes)(self.trees, np.ascontiguousarray(rows.T), shares)
-        shares /= self._divisor
-        return np.where(np.abs(shares) < 1e-12, 0.0, shares).T
-
     def output(self) -> Column:
         @F.arrow_udf("double")
         def ensemble_output(features: pa.Array) -> pa.Array:
-            return pa.array(self.outputs(to_matrix(features, self.width)))
+            columns = to_columns(features, self.width)
+            total = sum(tree.value[tree.leaves(columns)] for tree in self.trees)
+            return pa.array(self.intercept + total / self._divisor)
 
         return ensemble_output("features")
 
@@ -60,19 +52,26 @@ class TreeEnsemble:
         """The expected output. Trees carry their own background, in their covers."""
         return self.intercept + math.fsum(tree.expected_values()[0] for tree in self.trees) / self._divisor
 
-    def contributions(self, background: Sequence[float] = (), exact: bool | None = None, lenient: bool = False) -> Column:
-        """How far each feature moves the output from `base_value`.
+    def affordably_explained(self) -> TreeEnsemble:
+        """This model, explained by the changes along each row's own paths if it is too large for exact values."""
+        return replace(self, explains_exactly=sum(tree.size for tree in self.trees) <= MAX_AFFORDABLE_NODES)
+
+    def contributions(self, background: Sequence[float] = (), lenient: bool = False) -> Column:
+        """How far each feature moves the output from `base_value`. If `lenient`, a batch that fails gets nulls."""
+        attribute = ShapleyValues() if self.explains_exactly else path_changes
 
-        They are exact Shapley values, or for trees deeper than `MAX_SHAPLEY_DEPTH` the changes along each row's own
-        paths; `exact` overrides that choice. If `lenient`, a batch that cannot be explained gets nulls.
-        """
-        if exact is None:
-            exact = all(len(tree.levels()) <= MAX_SHAPLEY_DEPTH for tree in self.trees)
+        def explain(features: pa.Array) -> pa.Array:
+            columns = to_columns(features, self.width)
+            shares = np.zeros_like(columns)
+            for tree in self.trees:
+                attribute(tree, columns, shares)
+            shares /= self._divisor
+            return to_vectors(np.where(np.abs(shares) < TINY, 0.0, shares).T)
 
         @F.arrow_udf("array<double>")
         def ensemble_contributions(features: pa.Array) -> pa.Array:
             try:
-                return to_vectors(self.shares(to_matrix(features, self.width), exact))
+                return explain(features)
             except Exception:
                 if not lenient:
                     raise

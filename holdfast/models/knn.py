@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from holdfast.functions.risk import PROBABILITY
+from holdfast.models.settings import Fit, KnnSettings
+from holdfast.models.training_set import TrainingSet
 from holdfast.operators.neighbors import EXACT, nearest_neighbors
-from holdfast.schema import LABEL
-
-VOTERS = 15
+from holdfast.schema import LABEL, ROW_COLUMNS
 
 
 @dataclass(frozen=True, eq=False)
@@ -18,13 +21,18 @@ class NeighborModel:
 
     points: DataFrame
     width: int
-    k: int = VOTERS
+    k: int = KnnSettings.k
     stretch: float = EXACT
     name = "knn"
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Each row's id and label with the share of churners among its neighbours, and their ids, nearest first."""
-        share = f"try_divide(size(filter(neighbors, voter -> voter.{LABEL} = 1)), size(neighbors))"
-        return nearest_neighbors(rows, self.points, self.k, self.width, self.stretch).selectExpr(
-            "row_id", LABEL, f"{share} AS churn_probability", "neighbors.row_id AS neighbor_ids"
-        )
+        churners = F.filter("neighbors", lambda voter: voter[LABEL] == 1)
+        share = F.try_divide(F.size(churners), F.size("neighbors"))
+        found = nearest_neighbors(rows, self.points, self.k, self.width, self.stretch)
+        return found.select("row_id", LABEL, share.alias(PROBABILITY), F.col("neighbors.row_id").alias("neighbor_ids"))
+
+
+def fit_neighbor_models(training: TrainingSet, fits: Sequence[Fit]) -> list[NeighborModel]:
+    """There is nothing to learn: each model keeps its rows."""
+    return [NeighborModel(training.without(fold).select(*ROW_COLUMNS), training.width, knn.k) for knn, fold in fits]

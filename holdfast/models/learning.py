@@ -3,137 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.errors import UnusableDataError
+from holdfast.functions.columns import stacked
+from holdfast.functions.risk import PROBABILITY
+from holdfast.models.boosting import fit_boosted_models
 from holdfast.models.ensemble import TreeEnsemble
-from holdfast.models.growth import TreeFit
-from holdfast.models.knn import NeighborModel
-from holdfast.models.linear import LinearModel
-from holdfast.models.linear_training import LinearFit, fit_linear_models
-from holdfast.models.settings import BoostedSettings, ForestSettings, Settings
-from holdfast.models.tree_training import fit_ensembles
-from holdfast.operators.neighbors import ROW_COLUMNS
-from holdfast.operators.splitting import with_folds
+from holdfast.models.forest import fit_forests
+from holdfast.models.knn import NeighborModel, fit_neighbor_models
+from holdfast.models.linear import LinearModel, fit_logistic_models
+from holdfast.models.settings import Fit, Settings
+from holdfast.models.training_set import TrainingSet
 from holdfast.schema import LABEL
-from holdfast.session import materialize, run_together
-
-Model = LinearModel | TreeEnsemble | NeighborModel
-# Settings with the fold to leave out, or None to learn from all rows.
-Fit = tuple[Settings, int | None]
-
-
-@dataclass(frozen=True, eq=False)
-class TrainingSet:
-    """Stored rows of (row_id, churn_binary, features) and perhaps ``fold``, with their counts by fold and class."""
-
-    rows: DataFrame
-    width: int
-    counts: dict[tuple[int | None, int], int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, width: int) -> TrainingSet:
-        """From rows that are cheap to read again."""
-        fold = "fold" if "fold" in rows.columns else F.expr("INT(NULL) AS fold")
-        counts = {(row.fold, row[LABEL]): row["count"] for row in rows.groupBy(fold, LABEL).count().collect()}
-        if len({label for _, label in counts}) < 2:
-            raise UnusableDataError("Training needs customers who left and customers who stayed, but has only one class.")
-        return cls(rows, width, counts)
-
-    @classmethod
-    def of_balanced(cls, balanced: DataFrame, width: int, stored: bool = False) -> TrainingSet:
-        """From real and synthetic rows, whose ids are unique only within their ``subset``."""
-        rows = balanced.selectExpr("concat(subset, ':', row_id) AS row_id", LABEL, "features")
-        return cls.of(rows if stored else materialize(rows), width)
-
-    def folded(self) -> TrainingSet:
-        """The same rows in stratified folds."""
-        return TrainingSet.of(with_folds(self.rows), self.width)
-
-    def size(self, held_out: int | None = None) -> int:
-        return sum(count for (fold, _), count in self.counts.items() if held_out is None or fold != held_out)
-
-    def without(self, held_out: int | None) -> DataFrame:
-        return self.rows if held_out is None else self.rows.where(f"fold != {held_out}")
-
-
-def _fit_logistic_models(training: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Model]:
-    if not fits:
-        return {}
-    linear_fits = [LinearFit(settings.c, training.size(fold), fold) for settings, fold in fits]
-    return dict(zip(fits, fit_linear_models(training.rows, training.width, linear_fits)))
-
-
-def _covering(settings: Settings, others: Sequence[Settings]) -> ForestSettings | BoostedSettings:
-    """The settings of one model from which this one and as many others as possible can be cut."""
-    kin = [other for other in others if other.name == settings.name]
-    if isinstance(settings, BoostedSettings):
-        longer = [other for other in kin if replace(other, tree_count=settings.tree_count) == settings]
-        return max(longer, key=lambda other: other.tree_count)
-    return ForestSettings(
-        max(other.tree_count for other in kin),
-        max(other.max_depth for other in kin),
-        min(other.min_split_rows for other in kin),
-    )
-
-
-def _cut_down(model: TreeEnsemble, settings: ForestSettings | BoostedSettings) -> TreeEnsemble:
-    trees = model.trees[: settings.tree_count]
-    if isinstance(settings, ForestSettings):
-        trees = [tree.pruned(settings.max_depth, settings.min_split_rows) for tree in trees]
-    return replace(model, trees=trees)
-
-
-def _fit_tree_models(training: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Model]:
-    """A shorter boosted model is the start of a longer one, and a smaller forest is a larger one pruned."""
-    if not fits:
-        return {}
-    sources = {
-        (settings, fold): TreeFit(_covering(settings, [other for other, its in fits if its == fold]), fold)
-        for settings, fold in fits
-    }
-    needed = list(dict.fromkeys(sources.values()))
-    grown = dict(zip(needed, fit_ensembles(training.rows, training.size(), training.width, needed)))
-    return {fit: _cut_down(grown[source], fit[0]) for fit, source in sources.items()}
+from holdfast.session import map_together
+
+# A formula scores each row on its own, and can say why. A neighbour model needs a join.
+Formula = LinearModel | TreeEnsemble
+Model = Formula | NeighborModel
+
+LEARNERS = {
+    "logistic": fit_logistic_models,
+    "forest": fit_forests,
+    "boosted": fit_boosted_models,
+    "knn": fit_neighbor_models,
+}
 
 
 def fit_models(training: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Model]:
-    """Fit all of `fits` at the same time."""
-    of_kind = {kind: [fit for fit in fits if fit[0].name == kind] for kind in ("logistic", "forest", "boosted", "knn")}
-    linear, trees = run_together(
-        training.rows.sparkSession,
-        lambda: _fit_logistic_models(training, of_kind["logistic"]),
-        lambda: _fit_tree_models(training, of_kind["forest"] + of_kind["boosted"]),
-    )
-    voters = {
-        (settings, fold): NeighborModel(training.without(fold).select(*ROW_COLUMNS), training.width, settings.k)
-        for settings, fold in of_kind["knn"]
-    }
-    return linear | trees | voters
+    """Fit all of `fits`, the different kinds at the same time."""
+
+    def fit_kind(kind: str) -> list[tuple[Fit, Model]]:
+        own = [fit for fit in fits if fit.settings.name == kind]
+        return list(zip(own, LEARNERS[kind](training, own)))
+
+    kinds = dict.fromkeys(fit.settings.name for fit in fits)
+    return {fit: model for fitted in map_together(training.rows.sparkSession, fit_kind, kinds) for fit, model in fitted}
 
 
 def fit_on_all(training: TrainingSet, candidates: Sequence[Settings]) -> dict[str, Model]:
     """One model per kind, by name, learned from all rows."""
-    return {settings.name: model for (settings, _), model in fit_models(training, [(s, None) for s in candidates]).items()}
+    return {fit.settings.name: model for fit, model in fit_models(training, list(map(Fit, candidates))).items()}
+
+
+def per_model(rows: DataFrame, figures: Mapping[str, Mapping[str, Column]], *kept: str) -> DataFrame:
+    """One row per input row and model: ``model_name``, the `kept` columns and that model's `figures`.
+
+    All models share one pass over the rows, and one transfer of their features to Python.
+    """
+    names = list(next(iter(figures.values())))
+    wide = [own[name].alias(f"{name}_{no}") for no, own in enumerate(figures.values()) for name in names]
+    lines = [(model, *(F.col(f"{name}_{no}") for name in names)) for no, model in enumerate(figures)]
+    long = rows.select(*kept, *wide).select(*kept, stacked(["model_name", *names], lines))
+    return long.select("model_name", *kept, *names)
 
 
-def probabilities(rows: DataFrame, models: Mapping[str, LinearModel | TreeEnsemble], *kept: str) -> DataFrame:
+def probabilities(rows: DataFrame, models: Mapping[str, Formula], *kept: str) -> DataFrame:
     """One row per input row and model: ``model_name``, the `kept` columns and ``churn_probability``."""
-    scored = rows.select(*kept, *(model.probability().alias(f"p{no}") for no, model in enumerate(models.values())))
-    pairs = ", ".join(f"'{name}', p{no}" for no, name in enumerate(models))
-    stacked = scored.selectExpr(*kept, f"stack({len(models)}, {pairs}) AS (model_name, churn_probability)")
-    return stacked.selectExpr("model_name", *kept, "churn_probability")
+    return per_model(rows, {name: {PROBABILITY: model.probability()} for name, model in models.items()}, *kept)
 
 
 def predictions(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """`probabilities` for labelled rows and any kind of model."""
-    voters = {name: model for name, model in models.items() if isinstance(model, NeighborModel)}
-    others = {name: model for name, model in models.items() if name not in voters}
-    parts = [probabilities(rows, others, "row_id", LABEL)] if others else []
-    for name, model in voters.items():
-        parts.append(model.vote(rows).selectExpr(f"'{name}' AS model_name", "row_id", LABEL, "churn_probability"))
+    formulas = {name: model for name, model in models.items() if isinstance(model, Formula)}
+    parts = [probabilities(rows, formulas, "row_id", LABEL)] if formulas else []
+    for name, model in models.items():
+        if name not in formulas:
+            parts.append(model.vote(rows).select(F.lit(name).alias("model_name"), "row_id", LABEL, PROBABILITY))
     return reduce(DataFrame.union, parts)

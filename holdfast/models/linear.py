@@ -1,4 +1,4 @@
-"""The logistic model. Scoring and explaining it is column arithmetic that stays in the JVM."""
+"""The logistic model. Spark ML fits it; scoring and explaining it is column arithmetic that stays in the JVM."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import number, number_array
-from holdfast.functions.numbers import zero_if_tiny
+from holdfast.functions.columns import vector
+from holdfast.functions.numbers import logistic, zero_if_tiny
+from holdfast.models.settings import Fit
+from holdfast.models.training_set import TrainingSet
 
-
-def logistic(output: Column) -> Column:
-    """The probability for given log-odds."""
-    return 1 / (1 + F.exp(-output))
+MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,8 @@ class LinearModel:
     name = "logistic"
 
     def output(self) -> Column:
-        products = f"zip_with(features, {number_array(self.coefficients)}, (x, weight) -> weight * x)"
-        return F.expr(f"{number(self.intercept)} + aggregate({products}, 0D, (total, term) -> total + term)")
+        terms = F.zip_with("features", vector(self.coefficients), lambda value, weight: weight * value)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + self.intercept
 
     def probability(self) -> Column:
         return logistic(self.output())
@@ -39,5 +39,18 @@ class LinearModel:
 
     def contributions(self, background: Sequence[float]) -> Column:
         """How far each feature moves the output from `base_value`. These are the Shapley values of a linear model."""
-        term = f"{number_array(self.coefficients)}[i] * (x - {number_array(background)}[i])"
-        return F.expr(f"transform(transform(features, (x, i) -> {term}), c -> {zero_if_tiny('c')})")
+        weights, means = vector(self.coefficients), vector(background)
+        return F.transform(F.transform("features", lambda value, no: weights[no] * (value - means[no])), zero_if_tiny)
+
+
+def fit_logistic_models(training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
+    """Minimise C times the summed log loss plus half the squared coefficients. The intercept is not penalised."""
+
+    def learn(fit: Fit) -> LinearModel:
+        # Spark ML minimises the mean loss plus regParam times the penalty, which is the same objective over C * n.
+        strength = 1 / (fit.settings.c * training.size(fit.held_out))
+        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=MAX_ITERATIONS)
+        fitted = learner.fit(training.for_spark_ml(fit.held_out))
+        return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
+    return training.map_fits(learn, fits)

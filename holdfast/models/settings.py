@@ -5,8 +5,8 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
-from holdfast.models.knn import VOTERS
 from holdfast.schema import SEED
 
 
@@ -35,7 +35,7 @@ class BoostedSettings:
 
 @dataclass(frozen=True)
 class KnnSettings:
-    k: int = VOTERS
+    k: int = 15
     name = "knn"
 
 
@@ -50,6 +50,13 @@ SEARCH_SPACES = {
 }
 
 
+class Fit(NamedTuple):
+    """A model to be learned from all rows but those of the `held_out` fold."""
+
+    settings: Settings
+    held_out: int | None = None
+
+
 def draw_candidates(model_name: str, seed: int = SEED) -> list[Settings]:
     """Different settings drawn at random from a model's search space, listed in the order of the space."""
     kind, axes, count = SEARCH_SPACES[model_name]

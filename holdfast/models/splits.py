@@ -1,0 +1,70 @@
+"""The step of boosting that runs inside a task: choosing one tree's splits from one shard of rows."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from holdfast.models.tree import LEAF, Tree
+
+MAX_BINS = 32
+MIN_LEAF_CURVATURE = 1.0
+MIN_GAIN = 1e-9
+
+
+def _upper_edges(values: np.ndarray) -> np.ndarray:
+    marks = np.unique(values)
+    if len(marks) > MAX_BINS:
+        marks = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="lower"))
+    return np.append(marks[:-1] / 2 + marks[1:] / 2, np.inf)
+
+
+class BinnedRows:
+    """Rows in quantile bins, which are numbered across all features. `columns` has one line per feature.
+
+    Most features are dummies, so a feature's most common bin is never summed: it has what the others leave over.
+    """
+
+    def __init__(self, columns: np.ndarray):
+        edges = [_upper_edges(values) for values in columns]
+        sizes = [len(own) for own in edges]
+        self.columns, self.edge = columns, np.concatenate(edges)
+        self.feature, self.first_bin = np.repeat(np.arange(len(edges)), sizes), np.cumsum([0, *sizes[:-1]])
+        bins = np.stack(list(map(np.searchsorted, edges, columns))) + self.first_bin[:, None]
+        self.common = np.array([np.bincount(own).argmax() for own in bins])
+        uncommon = bins.T != self.common
+        self.entry_row, self.entry_bin = np.nonzero(uncommon)[0], bins.T[uncommon]
+
+    def _sides(self, slots: np.ndarray, slot_count: int, *row_values: np.ndarray) -> list[np.ndarray]:
+        """Each kind of value's sums to the left and to the right of every bin's edge, by open node."""
+        cells, found = slots[self.entry_row] * len(self.edge) + self.entry_bin, []
+        for values in row_values:
+            total = np.bincount(slots, values, slot_count + 1)[:, None]
+            by_bin = np.bincount(cells, values[self.entry_row], total.size * len(self.edge)).reshape(total.size, -1)
+            by_bin = by_bin.astype(float, copy=False)
+            by_bin[:, self.common] = total - np.add.reduceat(by_bin, self.first_bin, axis=1)
+            left = by_bin.cumsum(axis=1) - total * self.feature
+            found.append(np.stack([left, total - left])[:, 1:])
+        return found
+
+    def best_tree(
+        self, gradient: np.ndarray, curvature: np.ndarray, max_depth: int, penalty: float
+    ) -> tuple[Tree, np.ndarray]:
+        """The tree whose splits lower the loss's second-order estimate most, level by level, and each row's leaf."""
+        features, thresholds, open_count = [], [], 1
+        nodes = np.zeros(len(gradient), int)
+        for _ in range(max_depth):
+            # The open nodes take the slots from 1. Rows that rest in an earlier leaf share slot 0.
+            slots = np.maximum(nodes - len(features) + 1, 0)
+            gradients, curvatures = self._sides(slots, open_count, gradient, curvature)
+            score = gradients**2 / (np.maximum(curvatures, MIN_LEAF_CURVATURE) + penalty)
+            gain = (score.sum(axis=0) - score[0, :, -1:]) * (curvatures.min(axis=0) >= MIN_LEAF_CURVATURE)
+            best, splits = gain.argmax(axis=1), gain.max(axis=1) > MIN_GAIN
+            features += np.where(splits, self.feature[best], LEAF).tolist()
+            thresholds += np.where(splits, self.edge[best], 0.0).tolist()
+            moving = np.flatnonzero(np.append(False, splits)[slots])
+            parent = slots[moving] - 1
+            goes_right = self.columns[self.feature[best][parent], moving] > self.edge[best][parent]
+            nodes[moving] = len(features) + 2 * (np.cumsum(splits) - 1)[parent] + goes_right
+            if not (open_count := 2 * int(splits.sum())):
+                break
+        return Tree.from_splits(features + [LEAF] * open_count, thresholds + [0.0] * open_count), nodes

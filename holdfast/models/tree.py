@@ -1,20 +1,22 @@
-"""One decision tree as flat arrays, evaluated on a batch of rows at a time."""
+"""One decision tree as flat arrays, evaluated on a batch of rows whose `columns` have one line per feature."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
 LEAF = -1
+# Up to this size, node numbers fit a byte, and testing every split on all rows beats following each row's path.
+MAX_SMALL_TREE = 256
 
 
 @dataclass(frozen=True, eq=False)
 class Tree:
     """Node 0 is the root. A row goes left if its value of the node's feature is at most the threshold.
 
-    `cover` is the training weight that reached a node. `value` is a node's output if it is, or were made, a leaf.
+    `cover` counts the training rows that reached a node. `value` is a leaf's output.
     """
 
     feature: np.ndarray
@@ -24,45 +26,73 @@ class Tree:
     cover: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def from_splits(cls, features: Sequence[int], thresholds: Sequence[float]) -> Tree:
+        """A tree without values yet, from its nodes in breadth-first order."""
+        feature = np.array(features, np.int32)
+        left, unknown = 2 * np.cumsum(feature != LEAF, dtype=np.int32) - 1, np.zeros(len(feature))
+        return cls(feature, np.array(thresholds, float), left, left + 1, unknown, unknown)
+
+    @property
+    def size(self) -> int:
+        return len(self.feature)
+
     def levels(self) -> list[np.ndarray]:
-        """The inner nodes that can be reached, depth by depth."""
+        """The inner nodes, depth by depth."""
         levels, nodes = [], np.zeros(1, int)
         while (nodes := nodes[self.feature[nodes] != LEAF]).size:
             levels.append(nodes)
             nodes = np.concatenate([self.left[nodes], self.right[nodes]])
         return levels
 
-    def steps(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def steps(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Move the rows down one level at a time, giving (row numbers, nodes left, nodes entered)."""
-        moving, node = np.arange(len(rows)), np.zeros(len(rows), np.int32)
+        moving, node = np.arange(columns.shape[1]), np.zeros(columns.shape[1], int)
         while True:
             feature = self.feature[node]
             if not (inner := feature != LEAF).all():
                 moving, node, feature = moving[inner], node[inner], feature[inner]
             if not moving.size:
                 return
-            entered = np.where(rows[moving, feature] <= self.threshold[node], self.left[node], self.right[node])
+            entered = np.where(columns[feature, moving] <= self.threshold[node], self.left[node], self.right[node])
             yield moving, node, entered
             node = entered
 
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
+    def _leaves_below(self, node: int, columns: np.ndarray) -> np.ndarray:
+        if self.feature[node] == LEAF:
+            return np.uint8(node)
+        left, right = self._leaves_below(self.left[node], columns), self._leaves_below(self.right[node], columns)
+        goes_left = columns[self.feature[node]] <= self.threshold[node]
+        return left * goes_left + right * ~goes_left
+
+    def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches."""
-        leaf = np.zeros(len(rows), np.int32)
-        for moving, _, entered in self.steps(rows):
-            leaf[moving] = entered
+        leaf = np.zeros(columns.shape[1], int)
+        if self.size <= MAX_SMALL_TREE:
+            leaf[:] = self._leaves_below(0, columns)
+        else:
+            for moving, _, entered in self.steps(columns):
+                leaf[moving] = entered
         return leaf
 
+    def summed_upward(self, leaf_values: np.ndarray) -> np.ndarray:
+        """For each node, the sum of a quantity over the leaves below it."""
+        total = leaf_values.copy()
+        for nodes in reversed(self.levels()):
+            total[nodes] = total[self.left[nodes]] + total[self.right[nodes]]
+        return total
+
     def expected_values(self) -> np.ndarray:
         """For each node, the cover-weighted mean of the leaves below it."""
-        expected = self.value.copy()
-        for nodes in reversed(self.levels()):
-            left, right = self.left[nodes], self.right[nodes]
-            expected[nodes] = (self.cover[left] * expected[left] + self.cover[right] * expected[right]) / self.cover[nodes]
-        return expected
+        return self.summed_upward(self.cover * self.value) / np.maximum(self.cover, 1)
 
     def pruned(self, max_depth: int, min_split_cover: float) -> Tree:
-        """The tree as it would have been grown under tighter limits. It shares all arrays but one."""
-        feature = np.where(self.cover < min_split_cover, LEAF, self.feature).astype(self.feature.dtype)
-        for nodes in self.levels()[max_depth:]:
-            feature[nodes] = LEAF
-        return replace(self, feature=feature)
+        """The tree as it would have been grown under tighter limits. A new leaf gets its node's `value`."""
+        # Covers shrink along a path, so the parent of a node that keeps its split keeps its own.
+        inner = np.concatenate([np.zeros(0, int), *self.levels()[:max_depth]])
+        inner = inner[self.cover[inner] >= min_split_cover]
+        kept = np.concatenate([[0], self.left[inner], self.right[inner]])
+        feature, number = np.full(self.size, LEAF, np.int32), np.zeros(self.size, np.int32)
+        feature[inner], number[kept] = self.feature[inner], np.arange(len(kept))
+        left, right = number[self.left[kept]], number[self.right[kept]]
+        return Tree(feature[kept], self.threshold[kept], left, right, self.cover[kept], self.value[kept])

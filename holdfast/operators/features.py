@@ -10,54 +10,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
 from holdfast.functions import customer
-from holdfast.functions.literals import number, text
-from holdfast.functions.numbers import comparable
-from holdfast.operators.profile import long_values, pearson
-from holdfast.operators.scaling import Scaler
+from holdfast.functions.columns import named
+from holdfast.functions.numbers import comparable, or_zero, ratio
+from holdfast.functions.risk import COMPARED_DIGITS
+from holdfast.operators.profile import long_values, within_one
+from holdfast.operators.scaling import Scaler, feature_statistics
 from holdfast.schema import ADD_ONS, CONTRACTS, KEY, LABEL
 from holdfast.session import small_frame
 
-_BILLED = "coalesce(total_charges, 0D)"
-NUMERIC_FEATURES = {
-    "senior_citizen": "senior_citizen",
-    "partner": customer.says_yes("partner"),
-    "dependents": customer.says_yes("dependents"),
-    "tenure": "tenure",
-    "paperless_billing": customer.says_yes("paperless_billing"),
-    "monthly_charges": "monthly_charges",
-    "total_charges": _BILLED,
-    "phone_service": customer.says_yes("phone_service"),
-    "total_services": customer.add_on_count(),
-    "avg_monthly_spend_ratio": customer.average_spend(_BILLED),
-    "combined_risk_flag": customer.flag(
-        f"tenure < {customer.NEW_CUSTOMER_MONTHS} AND contract = {text(CONTRACTS[0])} AND tech_support = 'No'"
-    ),
-    "payment_risk_flag": customer.pays_by_hand(),
-    "contract_ordinal": customer.contract_ordinal(),
-}
+NUMERIC_FEATURES = (
+    "senior_citizen",
+    "partner",
+    "dependents",
+    "tenure",
+    "paperless_billing",
+    "monthly_charges",
+    "total_charges",
+    "phone_service",
+    "total_services",
+    "avg_monthly_spend_ratio",
+    "combined_risk_flag",
+    "payment_risk_flag",
+    "contract_ordinal",
+)
+YES_NO_ATTRIBUTES = ("partner", "dependents", "phone_service", "paperless_billing")
 TEXT_ATTRIBUTES = ("gender", "multiple_lines", "internet_service", *ADD_ONS, "payment_method")
 CATEGORICAL_FEATURES = (*TEXT_ATTRIBUTES, "tenure_group")
-LABEL_COLUMN = f"{customer.says_yes('churn')} AS {LABEL}"
 
 # The feature list is part of the model and is held in memory. More categories than this point to a column of free text.
 MAX_CATEGORIES = 10_000
 FEATURE_LIST_SCHEMA = "feature_no int, feature string, source_column string, category string"
 
 
-def derive(customers: DataFrame, *kept: str) -> DataFrame:
-    """The numeric and categorical features of each customer, next to the id and the `kept` expressions."""
-    return customers.selectExpr(
-        KEY,
-        *kept,
-        *(f"{rule} AS {name}" for name, rule in NUMERIC_FEATURES.items()),
-        *TEXT_ATTRIBUTES,
-        f"coalesce({customer.tenure_bucket()}, {text(customer.UNKNOWN_TENURE)}) AS tenure_group",
-    )
+def derive(customers: DataFrame, *kept: Column | str) -> DataFrame:
+    """The numeric and categorical features of each customer, next to the id and the `kept` columns."""
+    # Total charges are unknown until the first bill, when the customer has indeed paid nothing.
+    billed = or_zero(F.col("total_charges"))
+    month_to_month, unsupported = F.col("contract") == CONTRACTS[0], F.col("tech_support") == "No"
+    computed = {
+        **{name: customer.says_yes(name) for name in YES_NO_ATTRIBUTES},
+        "total_charges": billed,
+        "total_services": customer.add_on_count(),
+        "avg_monthly_spend_ratio": customer.average_spend(billed),
+        "combined_risk_flag": customer.new_and_unattached(month_to_month, unsupported),
+        "payment_risk_flag": customer.pays_by_hand(),
+        "contract_ordinal": customer.contract_ordinal(),
+        "tenure_group": F.coalesce(customer.tenure_bucket(), F.lit(customer.UNKNOWN_TENURE)),
+    }
+    unchanged = [name for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES) if name not in computed]
+    return customers.select(KEY, *kept, *unchanged, *named(computed))
 
 
 @dataclass(frozen=True)
@@ -78,52 +84,62 @@ class Vocabulary:
         rows = [(no, name, *origin) for no, (name, origin) in enumerate(zip(self.feature_names(), origins), 1)]
         return small_frame(spark, rows, FEATURE_LIST_SCHEMA)
 
-    def set_dummies(self) -> str:
-        """An expression for the names of the dummies that are 1 in a derived row."""
+    def set_dummies(self) -> Column:
+        """The names of the dummies that are 1 in a derived row."""
         names = [
-            f"if({column} != {text(values[0])}, concat('{column}_', {column}), NULL)"
+            F.when(F.col(column) != values[0], F.concat(F.lit(f"{column}_"), column))
             for column, values in self.categories.items()
             if values
         ]
-        return f"array_compact(CAST(array({', '.join(names)}) AS array<string>))"
+        return F.array_compact(F.array(*names).cast("array<string>"))
 
 
-def fit_vocabulary(derived: DataFrame) -> Vocabulary:
+def fit_vocabulary(derived: DataFrame, max_categories: int = MAX_CATEGORIES) -> Vocabulary:
     """Learn the categories of all categorical features in one pass."""
-    found = long_values(derived, CATEGORICAL_FEATURES, "STRING").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise UnusableDataError(f"The categorical columns have over {MAX_CATEGORIES} values; clean them before encoding.")
+    found = long_values(derived, CATEGORICAL_FEATURES).distinct().take(max_categories + 1)
+    if len(found) > max_categories:
+        raise UnusableDataError(f"The categorical columns have over {max_categories} values. Clean them first.")
     return Vocabulary({column: sorted(v for name, v in found if name == column) for column in CATEGORICAL_FEATURES})
 
 
-def _input_value(name: str, mean: float, std: float) -> str:
+def _input_value(name: str, mean: float = 0.0, std: float = 1.0) -> Column:
     if name in NUMERIC_FEATURES:
-        value = f"coalesce(DOUBLE({name}), 0D)"
-        return value if (mean, std) == (0, 1) else f"({value} - {number(mean)}) / {number(std)}"
-    unset = number((0 - mean) / std)
+        value = F.coalesce(name, F.lit(0.0))
+        return value if (mean, std) == (0, 1) else (value - mean) / std
     for column in CATEGORICAL_FEATURES:
         if name.startswith(f"{column}_"):
-            return f"if({column} = {text(name[len(column) + 1 :])}, {number((1 - mean) / std)}, {unset})"
-    return unset
+            is_set = F.col(column) == name.removeprefix(f"{column}_")
+            return F.when(is_set, (1 - mean) / std).otherwise((0 - mean) / std)
+    return F.lit((0 - mean) / std)
 
 
-def encode(names: Sequence[str]) -> str:
-    """An expression for a derived row's vector. Nulls, unknown categories and unknown features give 0."""
-    return f"array({', '.join(_input_value(name, 0, 1) for name in names)})"
+def encode(names: Sequence[str]) -> Column:
+    """The ``features`` vector of a derived row. Nulls, unknown categories and unknown features give 0."""
+    return F.array(*map(_input_value, names)).alias("features")
 
 
-def encode_scaled(scaler: Scaler) -> str:
+def encode_scaled(scaler: Scaler) -> Column:
     """`encode` and standardise in one step."""
-    return f"array({', '.join(map(_input_value, scaler.names, scaler.means, scaler.stds))})"
+    return F.array(*map(_input_value, scaler.names, scaler.means, scaler.stds)).alias("features")
 
 
 def label_correlations(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each feature's correlation with the label, ranked by strength."""
-    found = (
-        matrix.selectExpr("posexplode(features) AS (position, value)", f"DOUBLE({LABEL}) AS label")
-        .groupBy("position")
-        .agg(F.expr(f"{pearson('value', 'label')} AS correlation"))
+    """Each feature's Pearson correlation with the label, ranked by strength; null if either is constant.
+
+    As the label is 0 or 1, the correlation follows from each class's size, mean and variance.
+    """
+
+    def of_class(label: int, figure: str) -> Column:
+        return F.max(F.when(F.col(LABEL) == label, F.col(figure)))
+
+    share = of_class(1, "count") / F.sum("count")
+    between = (of_class(1, "mean") - of_class(0, "mean")) * F.sqrt(share * (1 - share))
+    within = F.sqrt(F.sum(F.col("variance") * F.col("count")) / F.sum("count"))
+    correlation = F.when(F.min("min") < F.max("max"), within_one(ratio(between, F.hypot(between, within))))
+    found = feature_statistics(matrix, LABEL).groupBy("position").agg(correlation.alias("correlation"))
+    by_strength = Window.orderBy(comparable(F.abs("correlation"), COMPARED_DIGITS).desc_nulls_last(), "position")
+    return (
+        small_frame(matrix.sparkSession, enumerate(names), "position int, feature string")
+        .join(found, "position", "left")
+        .select("feature", "correlation", F.row_number().over(by_strength).alias("strength_rank"))
     )
-    listed = small_frame(matrix.sparkSession, enumerate(names), "position int, feature string")
-    rank = f"row_number() OVER (ORDER BY {comparable('abs(correlation)', 9)} DESC NULLS LAST, position)"
-    return listed.join(found, "position", "left").selectExpr("feature", "correlation", f"{rank} AS strength_rank")

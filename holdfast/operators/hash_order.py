@@ -1,7 +1,7 @@
-"""Exact ranks, cuts and samples in a seeded pseudo-random order, without sorting a table in one task.
+"""Exact ranks and cuts in the order of a `hashing.order_key`, without sorting a table in one task.
 
-Rows are ordered by the MD5 digest of a unique id. Digests are uniform whatever the ids, so their leading digits
-cut a table into even, ordered buckets that can be counted instead of sorted.
+Digests are uniform whatever the ids, so their leading digits cut a table into even, ordered buckets that can be
+counted instead of sorted.
 """
 
 from __future__ import annotations
@@ -10,47 +10,34 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import number, text, texts
+from holdfast.functions.columns import count_true
 
 DIGITS_PER_PASS = 3
 DIGEST_DIGITS = 32
 NUMBERING_DIGITS = 4
+MAX_COLLECTED_KEYS = 10_000
 
 
-def order_key(row_id: str, seed: int | str) -> str:
-    """The sort key: the digest of '<seed>|<id>', then the id itself to break ties."""
-    return f"concat(md5(concat({text(f'{seed}|')}, {row_id})), {row_id})"
-
-
-def uniform(*parts: str) -> str:
-    """A number from 0 to below 1 that depends only on `parts`, so a retried task draws it again."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(parts)}), 11) * {number(2.0**-53)})"
-
-
-def hash_sample(rows: DataFrame, row_id: str, row_count: int, wanted: int) -> DataFrame:
-    """About `wanted` of the `row_count` rows: the same ones however the rows are ordered or partitioned."""
-    return rows.where(f"{uniform(row_id, text('sample'))} < {number(wanted / max(row_count, 1))}")
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Cuts:
     """For each class of a table, its size and the sort keys at which its consecutive parts end."""
 
-    key: str
+    key: Column
     group: str
     sizes: dict[int, int]
     last_keys: dict[int, list[str]]
 
-    def part(self) -> str:
-        """The part that a row belongs to, counting from 0. It needs no join and no shuffle."""
-        cases = []
-        for group, last_keys in self.last_keys.items():
-            within = " ".join(f"WHEN {self.key} <= {text(last)} THEN {no}" for no, last in enumerate(last_keys))
-            cases.append(f"WHEN {group} THEN CASE {within} ELSE {len(last_keys)} END")
-        return f"CASE {self.group} {' '.join(cases)} END" if cases else "0"
+    def is_beyond(self, cut_no: int) -> Column:
+        """Whether a row comes after a cut of its class. It needs no join and no shuffle."""
+        own_cut = [F.when(F.col(self.group) == group, keys[cut_no]) for group, keys in self.last_keys.items()]
+        return self.key > F.coalesce(*own_cut, F.lit(""))
+
+    def passed(self, cut_numbers: range) -> Column:
+        """How many of these cuts lie before a row."""
+        return count_true(map(self.is_beyond, cut_numbers))
 
 
 @dataclass
@@ -71,8 +58,8 @@ class _Target:
                 self.rank -= size
 
 
-def _count_prefixes(keys: DataFrame, digits: int) -> dict[int, list[tuple[str, int]]]:
-    counts = keys.groupBy("class", F.expr(f"substring(sort_key, 1, {digits})")).count().toArrow()
+def _count_buckets(keys: DataFrame, bucket: Column) -> dict[int, list[tuple[str, int]]]:
+    counts = keys.groupBy("class", bucket).count().toArrow()
     buckets = defaultdict(list)
     for group, prefix, size in sorted(zip(*(column.to_pylist() for column in counts.columns))):
         buckets[group].append((prefix, size))
@@ -80,43 +67,43 @@ def _count_prefixes(keys: DataFrame, digits: int) -> dict[int, list[tuple[str, i
 
 
 def find_cuts(
-    rows: DataFrame, key: str, group: str, ranks: Callable[[int], Sequence[int]], max_collected: int = 10_000
+    rows: DataFrame,
+    key: Column,
+    group: str,
+    ranks: Callable[[int], Sequence[int]],
+    max_collected: int = MAX_COLLECTED_KEYS,
 ) -> Cuts:
     """Find where to cut each of the few classes in column `group` so that its parts have exact sizes.
 
     `ranks` gives, for a class size, the number of rows before each cut. Every pass counts the next digits of the
-    buckets that hold a cut, until those are small enough to collect. Only counts are shuffled.
+    buckets that hold a cut, until those are small enough to be told apart by their whole keys. Only counts are
+    shuffled, and a trillion rows take four passes.
     """
-    keys = rows.selectExpr(f"{group} AS class", f"{key} AS sort_key")
+    keys = rows.select(F.col(group).alias("class"), key.alias("sort_key"))
     digits = DIGITS_PER_PASS
-    buckets = _count_prefixes(keys, digits)
-    sizes = {group_no: sum(size for _, size in counts) for group_no, counts in buckets.items()}
+    buckets = _count_buckets(keys, F.substring("sort_key", 1, digits))
+    sizes = {no: sum(size for _, size in counts) for no, counts in buckets.items()}
     targets = {no: [_Target(no, rank, size) for rank in ranks(size)] for no, size in sizes.items()}
+    # A cut before the first row keeps the empty key, which every row is beyond.
     sought = [target for found in targets.values() for target in found if target.rank > 0]
-    while sought:
+    for target in sought:
+        target.narrow(buckets)
+    is_last_pass = not sought
+    while not is_last_pass:
+        near = keys.where(F.substring("sort_key", 1, digits).isin(sorted({target.prefix for target in sought})))
+        is_last_pass = max(target.size for target in sought) <= max_collected or digits >= DIGEST_DIGITS
+        digits += DIGITS_PER_PASS
+        buckets = _count_buckets(near, F.col("sort_key") if is_last_pass else F.substring("sort_key", 1, digits))
         for target in sought:
             target.narrow(buckets)
-        near = keys.where(f"substring(sort_key, 1, {digits}) IN ({texts({target.prefix for target in sought})})")
-        if max(target.size for target in sought) <= max_collected or digits >= DIGEST_DIGITS:
-            collected = sorted(map(tuple, near.collect()))
-            break
-        digits += DIGITS_PER_PASS
-        buckets = _count_prefixes(near, digits)
-
-    def last_key(target: _Target) -> str:
-        if target.rank == 0:
-            return ""
-        return [k for no, k in collected if no == target.group and k.startswith(target.prefix)][target.rank - 1]
-
-    return Cuts(key, group, sizes, {no: [last_key(target) for target in found] for no, found in targets.items()})
+    return Cuts(key, group, sizes, {no: [target.prefix for target in found] for no, found in targets.items()})
 
 
-def with_position(rows: DataFrame, key: str) -> DataFrame:
-    """Number the rows from 0 without gaps, in the order of an `order_key`, as ``position``. Reads `rows` twice."""
-    keyed = rows.selectExpr("*", f"{key} AS sort_key")
-    bucketed = keyed.selectExpr("*", f"substring(sort_key, 1, {NUMBERING_DIGITS}) AS bucket")
+def with_position(rows: DataFrame, key: Column) -> DataFrame:
+    """Number the rows from 0 without gaps, in the order of `key`, as ``position``. Reads `rows` twice."""
+    bucketed = rows.withColumn("sort_key", key).withColumn("bucket", F.substring("sort_key", 1, NUMBERING_DIGITS))
     # At most 16 ** NUMBERING_DIGITS rows, whatever the size of the input.
-    offsets = bucketed.groupBy("bucket").count().selectExpr("bucket", "sum(count) OVER (ORDER BY bucket) - count AS offset")
-    return bucketed.join(F.broadcast(offsets), "bucket").selectExpr(
-        *rows.columns, "offset + row_number() OVER (PARTITION BY bucket ORDER BY sort_key) - 1 AS position"
-    )
+    rows_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
+    offsets = bucketed.groupBy("bucket").count().select("bucket", rows_before.alias("offset"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy("bucket").orderBy("sort_key")) - 1
+    return bucketed.join(F.broadcast(offsets), "bucket").select(*rows.columns, position.alias("position"))

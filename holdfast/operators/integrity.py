@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import named
 from holdfast.functions.numbers import percent
+from holdfast.operators.store import Store
 from holdfast.schema import KEY, STORE_TABLES
-from holdfast.sources.store import Store
 
 
-def _ids_by_table(store: Store, tables: list[str]) -> DataFrame:
-    return reduce(DataFrame.union, (store[table].selectExpr(f"'{table}' AS table_name", KEY) for table in tables))
+def _ids_by_table(store: Store, tables: Iterable[str]) -> DataFrame:
+    return reduce(DataFrame.union, (store[table].select(F.lit(table).alias("table_name"), KEY) for table in tables))
 
 
 def orphans(store: Store) -> DataFrame:
     """The account, service and churn rows whose id is not that of a customer."""
-    children = _ids_by_table(store, [table for table in STORE_TABLES if table != "customers"])
+    children = _ids_by_table(store, (table for table in STORE_TABLES if table != "customers"))
     return children.join(store["customers"], KEY, "left_anti").select("table_name", KEY)
 
 
 def coverage(store: Store) -> DataFrame:
-    """How many ids each combination of tables holds, from one shuffle of the ids alone."""
-    flags = {f"in_{table}": f"bool_or(table_name = '{table}')" for table in STORE_TABLES}
+    """How many ids each of the at most 15 combinations of tables holds, from one shuffle of the ids alone."""
+    held = {f"in_{table}": F.bool_or(F.col("table_name") == table) for table in STORE_TABLES}
+    everyone = F.sum("customer_count").over(Window.partitionBy())
     return (
-        _ids_by_table(store, list(STORE_TABLES))
+        _ids_by_table(store, STORE_TABLES)
         .groupBy(KEY)
-        .agg(*(F.expr(f"{held} AS {name}") for name, held in flags.items()))
-        .groupBy(*flags)
-        .agg(F.expr("count(*) AS customer_count"))
-        .selectExpr("*", f"{percent('customer_count', 'sum(customer_count) OVER ()')} AS share_pct")
+        .agg(*named(held))
+        .groupBy(*held)
+        .agg(F.count("*").alias("customer_count"))
+        .withColumn("share_pct", percent(F.col("customer_count"), everyone))
     )

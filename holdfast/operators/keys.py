@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import texts
-from holdfast.session import checkpoint
+from holdfast.functions.hashing import dealt
+from holdfast.session import checkpoint, small_frame
 
 ROWS_PER_TASK = 1_000_000
-# Any further key has at most a thousandth of the facts, and is joined unsplit.
-MAX_HOT_KEYS = 1000
+# Any further key has less than a ten-thousandth of the facts, and is joined unsplit.
+MAX_HOT_KEYS = 10_000
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,15 +21,14 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Every task first reduces its own rows, so a hot key sends one row per task through the shuffle.
     """
-    values = [column for column in rows.columns if column not in keys]
-    newest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest")
+    values = F.struct(*(column for column in rows.columns if column not in keys))
     picked = [column if column in keys else f"newest.{column}" for column in rows.columns]
-    return rows.groupBy(*keys).agg(newest).selectExpr(*picked)
+    return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("newest")).select(*picked)
 
 
 def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict[str | None, int]:
     """The keys with more facts than one task should get, each with the number of lanes that it needs."""
-    counts = facts.groupBy(key).count().where(f"count > {rows_per_task}").orderBy(F.desc("count"))
+    counts = facts.groupBy(key).count().where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
     return {value: math.ceil(count / rows_per_task) for value, count in counts.take(MAX_HOT_KEYS)}
 
 
@@ -41,12 +40,12 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, row_id: str, hot: Mappi
     """
     if not hot:
         return facts.join(table, key, "left")
-    named = {value: lanes for value, lanes in hot.items() if value is not None}
-    position = f"INT(array_position(CAST(array({texts(named)}) AS array<string>), {key}))"
-    lanes = f"if({key} IS NULL, {hot.get(None, 1)}, array({', '.join(map(str, [1, *named.values()]))})[{position}])"
-    dealt = facts.selectExpr("*", f"pmod(hash({row_id}), {lanes}) AS lane")
-    copied = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
-    return dealt.join(copied, [key, "lane"], "left").drop("lane")
+    lane_counts = F.broadcast(small_frame(facts.sparkSession, hot.items(), "hot_key string, lanes int"))
+    is_hot, lanes = F.col(key).eqNullSafe(F.col("hot_key")), F.coalesce("lanes", F.lit(1))
+    own_lane, every_lane = dealt(row_id, "lane", lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    salted = facts.join(lane_counts, is_hot, "left").select(*facts.columns, own_lane.alias("lane"))
+    copied = table.join(lane_counts, is_hot, "left").select(*table.columns, every_lane.alias("lane"))
+    return salted.join(copied, [key, "lane"], "left").drop("lane")
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -56,18 +55,18 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Seque
     (key, order), each range is windowed alone, and its first row is given the last row of the range before it.
     `order` must be unique within a key. `rows` is read twice, once to choose the ranges.
     """
-    ranged = checkpoint(rows.repartitionByRange(key, *order).selectExpr("*", "spark_partition_id() AS range_no"))
-    sort_key = ", ".join([key, *order])
-    carried = f"struct({', '.join([key, *values])})"
+    # The checkpoint fixes the ranges, which a recomputation might choose differently.
+    ranged = checkpoint(rows.repartitionByRange(key, *order).withColumn("range_no", F.spark_partition_id()))
+    carried = F.struct(key, *values)
     # One row per range, that is per shuffle partition, whatever the size of the input.
     handed_over = (
         ranged.groupBy("range_no")
-        .agg(F.expr(f"max_by({carried}, struct({sort_key})) AS last_row"))
-        .selectExpr("range_no", "lag(last_row) OVER (ORDER BY range_no) AS handed_over")
+        .agg(F.max_by(carried, F.struct(key, *order)).alias("last_row"))
+        .select("range_no", F.lag("last_row").over(Window.orderBy("range_no")).alias("handed_over"))
     )
+    before = F.coalesce("within_range", "handed_over")
     return (
-        ranged.selectExpr("*", f"lag({carried}) OVER (PARTITION BY range_no ORDER BY {sort_key}) AS within_range")
+        ranged.withColumn("within_range", F.lag(carried).over(Window.partitionBy("range_no").orderBy(key, *order)))
         .join(F.broadcast(handed_over), "range_no")
-        .selectExpr(*rows.columns, "coalesce(within_range, handed_over) AS before")
-        .selectExpr(*rows.columns, f"if(before.{key} <=> {key}, before, NULL) AS previous")
+        .select(*rows.columns, F.when(before[key].eqNullSafe(F.col(key)), before).alias("previous"))
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import risk
-from holdfast.functions.literals import number_array
+from holdfast.functions.columns import vector
 from holdfast.functions.times import utc_date
 from holdfast.operators import features, requests
 from holdfast.operators.keys import with_previous
 from holdfast.operators.scaling import Scaler
 from holdfast.schema import KEY
+from holdfast.session import materialize, small_frame
 
 # A sketch keeps the 2 ** 14 smallest hashes: exact up to that many customers, and within about 1% beyond.
 SKETCH_BITS = 14
@@ -20,14 +21,14 @@ SKETCH_BITS = 14
 def level_changes(levels: DataFrame) -> DataFrame:
     """The requests whose ``risk_level`` differs from that of the customer's previous request in time."""
     return (
-        with_previous(levels, KEY, ["requested_at", "request_id"], ["request_id", "risk_level"])
-        .where("risk_level != previous.risk_level")
-        .selectExpr(
+        with_previous(materialize(levels), KEY, ["requested_at", "request_id"], ["request_id", "risk_level"])
+        .where(F.col("risk_level") != F.col("previous.risk_level"))
+        .select(
             "request_id",
             KEY,
             "requested_at",
-            "previous.request_id AS previous_request_id",
-            "previous.risk_level AS previous_level",
+            F.col("previous.request_id").alias("previous_request_id"),
+            F.col("previous.risk_level").alias("previous_level"),
             "risk_level",
         )
     )
@@ -35,22 +36,15 @@ def level_changes(levels: DataFrame) -> DataFrame:
 
 def daily_drift(valid: DataFrame, scaler: Scaler) -> DataFrame:
     """Per UTC day and feature, the mean over valid requests and its distance from the scaler's, in deviations."""
-    vectors = requests.derive(valid).selectExpr(
-        "request_id", f"{utc_date('requested_at')} AS request_day", f"{features.encode(scaler.names)} AS features"
-    )
-    shift = f"(mean_value - {number_array(scaler.means)}[position]) / {number_array(scaler.stds)}[position]"
+    day, position = utc_date("requested_at").alias("request_day"), F.col("position")
+    shift = (F.col("mean_value") - vector(scaler.means)[position]) / vector(scaler.stds)[position]
+    feature = risk.feature_name(scaler.names, position)
     return (
-        requests.once_each(vectors)
-        .selectExpr("request_day", "posexplode(features) AS (position, value)")
+        requests.once_each(requests.derive(valid).select("request_id", day, features.encode(scaler.names)))
+        .select("request_day", F.posexplode("features").alias("position", "value"))
         .groupBy("request_day", "position")
-        .agg(F.expr("count(*) AS request_count"), F.expr("avg(value) AS mean_value"))
-        .selectExpr(
-            "request_day",
-            f"{risk.feature_name(scaler.names, 'position')} AS feature",
-            "request_count",
-            "mean_value",
-            f"{shift} AS mean_shift",
-        )
+        .agg(F.count("*").alias("request_count"), F.avg("value").alias("mean_value"))
+        .select("request_day", feature.alias("feature"), "request_count", "mean_value", shift.alias("mean_shift"))
     )
 
 
@@ -59,20 +53,16 @@ def daily_reach(log: DataFrame) -> DataFrame:
 
     The daily sketches are merged for the total, and no customer id is shuffled as a key.
     """
-    narrow = log.selectExpr(
-        "request_id", f"{utc_date('requested_at')} AS day", f"if({KEY} IS NULL, NULL, xxhash64({KEY})) AS customer"
-    )
-    days = (
-        requests.once_each(narrow)
-        .groupBy("day")
-        .agg(F.expr("count(*) AS request_count"), F.expr(f"theta_sketch_agg(customer, {SKETCH_BITS}) AS sketch"))
-        .selectExpr("explode(array(coalesce(STRING(day), 'unknown'), 'all')) AS period", "request_count", "sketch")
-    )
+    customer = F.when(F.col(KEY).isNotNull(), F.xxhash64(KEY))
+    periods = F.array(F.coalesce(F.col("day").cast("string"), F.lit("unknown")), F.lit("all"))
+    empty_total = small_frame(log.sparkSession, [("all", 0)], "period string, request_count bigint")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
-        days.union(log.sparkSession.sql("SELECT 'all', 0L, BINARY(NULL)"))
+        requests.once_each(log.select("request_id", utc_date("requested_at").alias("day"), customer.alias("customer")))
+        .groupBy("day")
+        .agg(F.count("*").alias("request_count"), F.theta_sketch_agg("customer", SKETCH_BITS).alias("sketch"))
+        .withColumn("period", F.explode(periods))
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("period")
-        .agg(
-            F.expr("sum(request_count) AS request_count"),
-            F.expr(f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS})) AS customer_estimate"),
-        )
+        .agg(F.sum("request_count").alias("request_count"), estimate.alias("customer_estimate"))
     )

@@ -17,21 +17,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.arrays import to_lists, to_matrix
+from holdfast.functions.hashing import dealt, uniform
 from holdfast.operators.box_tree import BoxTree
 from holdfast.operators.cell_search import CellSearch, widened
-from holdfast.operators.hash_order import hash_sample
-from holdfast.schema import LABEL
+from holdfast.operators.scaling import feature_statistics
+from holdfast.schema import LABEL, ROW_COLUMNS
 from holdfast.session import materialize, run_together, small_frame
 
 EXACT = 1.0
 # With this stretch, no returned neighbour's squared distance is over 1.5 times that of the true one of its rank.
 APPROXIMATE = 1.5
 
-ROW_COLUMNS = ("row_id", LABEL, "features")
 NEIGHBORS = f"array<struct<squared_distance double, row_id string, {LABEL} int>>"
 MIN_QUERIES_PER_TASK = 250
 SAMPLE_ROWS_PER_REGION = 32
@@ -54,15 +54,6 @@ class _Regions:
     tree: BoxTree
     first_cell: np.ndarray
 
-    def cell_of(self, rows: DataFrame, width: int) -> DataFrame:
-        @F.arrow_udf("int")
-        def cell(features: pa.Array, ticket: pa.Array) -> pa.Array:
-            region = self.tree.leaf_of(to_matrix(features, width))
-            shard = ticket.to_numpy() % np.diff(self.first_cell)[region]
-            return pa.array(self.first_cell[region] + shard, pa.int32())
-
-        return rows.withColumn("cell", cell("features", F.expr("xxhash64(row_id, 'cell')")))
-
     def other_cells(self, queries: np.ndarray, reach: np.ndarray, stretch: float, own_cell: int) -> pa.ListArray:
         """For each query, the cells other than its own that may hold a nearer point."""
         visits = [(np.empty(0, int), np.empty(0, int))]
@@ -74,24 +65,33 @@ class _Regions:
         return to_lists(np.bincount(query, minlength=len(queries)), cells_by_query)
 
 
-def _map_regions(points: DataFrame, point_count: int, width: int, limits: Limits) -> _Regions:
-    wanted = min(math.ceil(point_count / limits.region_points), limits.regions)
-    sample = hash_sample(points, "row_id", point_count, wanted * SAMPLE_ROWS_PER_REGION).toArrow().sort_by("row_id")
-    tree = BoxTree(to_matrix(sample["features"], width), SAMPLE_ROWS_PER_REGION)
-    region_count = len(tree.leaf_numbers)
-    # The boxes must come from all points: a box around the sample alone would hide true neighbours.
-    extents = (
-        _Regions(tree, np.arange(region_count + 1))
-        .cell_of(points, width)
-        .selectExpr("cell", "posexplode(features) AS (axis, x)")
-        .groupBy("cell", "axis")
-        .agg(F.expr("min(x) AS low"), F.expr("max(x) AS high"), F.expr("count(*) AS size"))
-        .toArrow()
-        .sort_by([("cell", "ascending"), ("axis", "ascending")])
-    )
-    low, high, size = (extents[name].to_numpy().reshape(region_count, width) for name in ("low", "high", "size"))
+def _cut_space(points: DataFrame, point_count: int, width: int, limits: Limits) -> BoxTree:
+    wanted = min(math.ceil(point_count / limits.region_points), limits.regions) * SAMPLE_ROWS_PER_REGION
+    sample = points.where(uniform("row_id", "sample") < wanted / point_count).toArrow().sort_by("row_id")
+    return BoxTree(to_matrix(sample["features"], width), SAMPLE_ROWS_PER_REGION)
+
+
+def _region(tree: BoxTree, width: int) -> Column:
+    @F.arrow_udf("int")
+    def region(features: pa.Array) -> pa.Array:
+        return pa.array(tree.leaf_of(to_matrix(features, width)))
+
+    return region("features")
+
+
+def _measure_regions(points: DataFrame, tree: BoxTree, width: int, limits: Limits) -> _Regions:
+    """The boxes must come from all points: a box around the sample alone would hide true neighbours."""
+    order = [("region", "ascending"), ("position", "ascending")]
+    extents = feature_statistics(points, "region").toArrow().sort_by(order)
+    low, high, sizes = (extents[name].to_numpy().reshape(-1, width) for name in ("min", "max", "count"))
     tree.set_boxes(low, high)
-    return _Regions(tree, np.concatenate([[0], np.cumsum(-(-size[:, 0] // limits.cell_points))]))
+    return _Regions(tree, np.concatenate([[0], np.cumsum(-(-sizes[:, 0] // limits.cell_points))]))
+
+
+def _with_cell(rows: DataFrame, regions: _Regions) -> DataFrame:
+    first_cell, region = F.lit(regions.first_cell.astype(np.int32)), F.col("region")
+    cell_count = first_cell[region + 1] - first_cell[region]
+    return rows.withColumn("cell", first_cell[region] + dealt("row_id", "cell", cell_count))
 
 
 @dataclass(frozen=True)
@@ -109,20 +109,21 @@ class _Search:
         plan, task_count = [], 0
         for cell, count in sorted(demand.items()):
             lanes = max(math.ceil(count / self.limits.task_queries), min(share_of_cores, count // MIN_QUERIES_PER_TASK))
-            plan.append((cell, task_count, lanes))
+            plan.append((cell, list(range(task_count, task_count + lanes))))
             task_count += lanes
-        # One row per cell, which is to say per task.
-        tasks = F.broadcast(small_frame(spark, plan, "cell int, first_task int, lanes int"))
-        dealt = queries.join(tasks, "cell").selectExpr(
-            *ROW_COLUMNS, "cell", "reach", "first_task + pmod(hash(row_id), lanes) AS task"
-        )
-        copied = self.points.join(tasks, "cell").selectExpr(
-            *ROW_COLUMNS, "explode(sequence(first_task, first_task + lanes - 1)) AS task"
+        # No larger than the list of the stage's tasks.
+        tasks = F.broadcast(small_frame(spark, plan, "cell int, tasks array<int>"))
+        own_task = F.get("tasks", dealt("row_id", "task", F.size("tasks")))
+        sides = (
+            queries.join(tasks, "cell").select(*ROW_COLUMNS, "cell", "reach", own_task.alias("task")),
+            self.points.join(tasks, "cell").select(*ROW_COLUMNS, F.explode("tasks").alias("task")),
         )
         schema = f"row_id string, {LABEL} int, neighbors {NEIGHBORS}"
         if regions:
             schema += ", features array<double>, reach double, other_cells array<int>"
-        left, right = (side.repartitionById(max(task_count, 1), "task").groupBy("task") for side in (dealt, copied))
+        # Renamed to themselves, the columns of a table that is on both sides are no longer ambiguous.
+        renamed = (side.toDF(*side.columns) for side in sides)
+        left, right = (side.repartitionById(max(task_count, 1), "task").groupBy("task") for side in renamed)
         return left.cogroup(right).applyInArrow(_cell_task(self.k, self.width, self.stretch, regions), schema)
 
 
@@ -132,7 +133,8 @@ def _cell_task(k: int, width: int, stretch: float, regions: _Regions | None):
         vectors, reach = to_matrix(queries["features"], width), queries["reach"].to_numpy().copy()
         query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(queries) and len(points):
-            query, point, distance = CellSearch(to_matrix(points["features"], width), k, stretch).nearest(vectors, reach)
+            cell = CellSearch(to_matrix(points["features"], width), k, stretch)
+            query, point, distance = cell.nearest(vectors, reach)
         counts = np.bincount(query, minlength=len(queries))
         fields = [pa.array(distance), *(pc.take(points[name], point).combine_chunks() for name in ("row_id", LABEL))]
         neighbors = to_lists(counts, pa.StructArray.from_arrays(fields, ["squared_distance", "row_id", LABEL]))
@@ -147,10 +149,9 @@ def _cell_task(k: int, width: int, stretch: float, regions: _Regions | None):
     return search_cell
 
 
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
-    # Spark applies a rank limit in every task before the shuffle, so a hot vector sends k rows per task.
-    copy_no = "row_number() OVER (PARTITION BY xxhash64(features), features ORDER BY row_id)"
-    return points.selectExpr(*ROW_COLUMNS, f"{copy_no} AS copy_no").where(f"copy_no <= {k}").drop("copy_no")
+def _first_per_group(rows: DataFrame, order: WindowSpec, count: int) -> DataFrame:
+    """Spark applies a rank limit in every task before the shuffle, so a hot group sends `count` rows per task."""
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
 def _demand(queries: DataFrame) -> dict[int, int]:
@@ -158,13 +159,9 @@ def _demand(queries: DataFrame) -> dict[int, int]:
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:
-    return (
-        lists.selectExpr("row_id", LABEL, "explode(neighbors) AS neighbor")
-        .selectExpr("*", "row_number() OVER (PARTITION BY row_id ORDER BY neighbor) AS rank")
-        .where(f"rank <= {k}")
-        .groupBy("row_id", LABEL)
-        .agg(F.expr("sort_array(collect_list(neighbor)) AS neighbors"))
-    )
+    found = lists.select("row_id", LABEL, F.explode("neighbors").alias("neighbor"))
+    nearest = _first_per_group(found, Window.partitionBy("row_id").orderBy("neighbor"), k)
+    return nearest.groupBy("row_id", LABEL).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
 
 
 def nearest_neighbors(
@@ -175,33 +172,30 @@ def nearest_neighbors(
     They are ordered by squared Euclidean distance, rounded to 6 decimals, and then by id. `width` is the length of
     the vectors. A `stretch` above 1 skips boxes that could improve a squared distance by less than that factor.
     """
-
-    def distinct_points() -> tuple[DataFrame, int]:
-        kept = materialize(_without_surplus_copies(points, k))
-        return kept, kept.count()
-
-    (points, point_count), query_count = run_together(points.sparkSession, distinct_points, queries.count)
-    queries = queries.selectExpr(*ROW_COLUMNS, "DOUBLE('inf') AS reach")
+    spark = points.sparkSession
+    points, queries = points.select(*ROW_COLUMNS), queries.select(*ROW_COLUMNS, F.lit(math.inf).alias("reach"))
+    point_count, query_count = run_together(spark, points.count, queries.count)
+    useful = _first_per_group(points, Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"), k)
     if point_count <= limits.region_points:
-        search = _Search(points.withColumn("cell", F.lit(0)), k, width, stretch, limits)
+        search = _Search(useful.withColumn("cell", F.lit(0)), k, width, stretch, limits)
         return search.run(queries.withColumn("cell", F.lit(0)), {0: query_count})
 
-    regions = _map_regions(points, point_count, width, limits)
+    tree = _cut_space(points, point_count, width, limits)
     points, queries = run_together(
-        points.sparkSession,
-        lambda: materialize(regions.cell_of(points, width)),
-        lambda: materialize(regions.cell_of(queries, width)),
+        spark,
+        lambda: materialize(useful.withColumn("region", _region(tree, width))),
+        lambda: materialize(queries.withColumn("region", _region(tree, width))),
     )
-    search = _Search(points, k, width, stretch, limits)
+    regions = _measure_regions(points, tree, width, limits)
+    search, queries = _Search(_with_cell(points, regions), k, width, stretch, limits), _with_cell(queries, regions)
     at_home = materialize(search.run(queries, _demand(queries), regions))
-    visits = at_home.selectExpr(*ROW_COLUMNS, "reach", "explode(other_cells) AS cell")
-    settled, unsettled = (
-        at_home.where(f"size(other_cells) {test} 0").select("row_id", LABEL, "neighbors") for test in ("=", ">")
-    )
+    visits = at_home.select(*ROW_COLUMNS, "reach", F.explode("other_cells").alias("cell"))
+    travels = F.size("other_cells") > 0
+    settled, unsettled = (at_home.where(case).select("row_id", LABEL, "neighbors") for case in (~travels, travels))
     return settled.union(_merged(unsettled.union(search.run(visits, _demand(visits))), k))
 
 
 def nearest_others(rows: DataFrame, k: int, width: int, stretch: float = EXACT, limits: Limits = Limits()) -> DataFrame:
     """`nearest_neighbors` within one set. No row is its own neighbour, but a row with equal features is."""
-    found = nearest_neighbors(rows, rows, k + 1, width, stretch, limits)
-    return found.withColumn("neighbors", F.expr(f"slice(filter(neighbors, other -> other.row_id != row_id), 1, {k})"))
+    others = F.filter("neighbors", lambda neighbor: neighbor["row_id"] != F.col("row_id"))
+    return nearest_neighbors(rows, rows, k + 1, width, stretch, limits).withColumn("neighbors", F.slice(others, 1, k))

@@ -5,15 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.operators.hash_order import order_key, uniform, with_position
+from holdfast.functions.hashing import dealt, order_key, uniform
+from holdfast.operators.hash_order import with_position
 from holdfast.operators.keys import ROWS_PER_TASK, hot_keys, lookup
 from holdfast.operators.neighbors import EXACT, nearest_others
 from holdfast.schema import LABEL, SEED
-from holdfast.session import checkpoint, materialize, small_frame
+from holdfast.session import materialize, small_frame
 
 NEIGHBOR_COUNT = 5
-SYNTHETIC_SCHEMA = f"synthetic_no bigint, {LABEL} int, base_id string, neighbor_id string, gap double, features array<double>"
+SYNTHETIC_SCHEMA = (
+    f"synthetic_no bigint, {LABEL} int, base_id string, neighbor_id string, gap double, features array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -23,7 +27,11 @@ class ClassSizes:
 
     @classmethod
     def of(cls, rows: DataFrame) -> ClassSizes:
-        return cls(*rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+        return cls(*rows.select(*(F.count_if(F.col(LABEL) == label) for label in (0, 1))).first())
+
+    @property
+    def total(self) -> int:
+        return self.stayed + self.churned
 
     @property
     def minority(self) -> int:
@@ -46,42 +54,47 @@ class ClassSizes:
 
 def minority_neighbors(training: DataFrame, sizes: ClassSizes, width: int, stretch: float = EXACT) -> DataFrame:
     """For each row of the smaller class, the nearest other rows of that class."""
-    return nearest_others(training.where(f"{LABEL} = {sizes.minority}"), NEIGHBOR_COUNT, width, stretch)
+    return nearest_others(training.where(F.col(LABEL) == sizes.minority), NEIGHBOR_COUNT, width, stretch)
+
+
+def _drawn_pairs(neighbors: DataFrame, sizes: ClassSizes, seed: int) -> DataFrame:
+    """For each ``synthetic_no``, a ``base_id`` and one ``neighbor_id`` of it, both drawn uniformly."""
+    lists = materialize(neighbors.select(F.col("row_id").alias("base_id"), F.col("neighbors.row_id").alias("choices")))
+    position = F.floor(uniform("synthetic_no", f"{seed}|base") * sizes.minority_size)
+    neighbor_id = F.get("choices", dealt("synthetic_no", f"{seed}|neighbor", F.size("choices")))
+    return (
+        neighbors.sparkSession.range(1, sizes.shortfall + 1)
+        .toDF("synthetic_no")
+        .withColumn("position", position)
+        .join(with_position(lists, order_key("base_id", seed)), "position")
+        .select("synthetic_no", "base_id", neighbor_id.alias("neighbor_id"))
+    )
 
 
 def synthetic_rows(
-    training: DataFrame, sizes: ClassSizes, width: int, stretch: float = EXACT, seed: int = SEED
+    training: DataFrame,
+    sizes: ClassSizes,
+    width: int,
+    stretch: float = EXACT,
+    seed: int = SEED,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The rows that make both classes of `training` equally large, each on the line from a row to a neighbour.
 
     Base, neighbour and gap are hashed from the row's number, so neither row order nor a retried task changes them.
     """
-    spark = training.sparkSession
     if not sizes.shortfall:
-        return small_frame(spark, [], SYNTHETIC_SCHEMA)
-    neighbors = minority_neighbors(training, sizes, width, stretch)
-    lists = checkpoint(neighbors.selectExpr("row_id AS base_id", "neighbors.row_id AS choices"))
-    base, choice, gap = (uniform("id", str(seed), f"'{draw}'") for draw in ("base", "neighbor", "gap"))
-    draws = spark.range(1, sizes.shortfall + 1).selectExpr(
-        "id AS synthetic_no", f"floor({base} * {sizes.minority_size}) AS position", f"{choice} AS choice", f"{gap} AS gap"
-    )
-    pairs = draws.join(with_position(lists, order_key("base_id", seed)), "position").selectExpr(
-        "synthetic_no", "base_id", "choices[INT(choice * size(choices))] AS neighbor_id", "gap"
-    )
+        return small_frame(training.sparkSession, [], SYNTHETIC_SCHEMA)
+    pairs = _drawn_pairs(minority_neighbors(training, sizes, width, stretch), sizes, seed)
     # Many copies of one row share the same few neighbours, which makes those ids hot.
     hot = {"base": {}, "neighbor": {}}
-    if sizes.shortfall > ROWS_PER_TASK:
+    if sizes.shortfall > rows_per_task:
         pairs = materialize(pairs)
-        hot = {end: hot_keys(pairs, f"{end}_id") for end in hot}
-    minority = training.where(f"{LABEL} = {sizes.minority}")
+        hot = {end: hot_keys(pairs, f"{end}_id", rows_per_task) for end in hot}
+    minority = training.where(F.col(LABEL) == sizes.minority).select("row_id", "features")
     for end, hot_ids in hot.items():
-        vectors = minority.selectExpr(f"row_id AS {end}_id", f"features AS {end}")
-        pairs = lookup(pairs, vectors, f"{end}_id", "synthetic_no", hot_ids)
-    return pairs.selectExpr(
-        "synthetic_no",
-        f"{sizes.minority} AS {LABEL}",
-        "base_id",
-        "neighbor_id",
-        "gap",
-        "zip_with(base, neighbor, (x, y) -> x + gap * (y - x)) AS features",
+        pairs = lookup(pairs, minority.toDF(f"{end}_id", end), f"{end}_id", "synthetic_no", hot_ids)
+    between = F.zip_with("base", "neighbor", lambda start, end: start + F.col("gap") * (end - start))
+    return pairs.withColumn("gap", uniform("synthetic_no", f"{seed}|gap")).select(
+        "synthetic_no", F.lit(sizes.minority).alias(LABEL), "base_id", "neighbor_id", "gap", between.alias("features")
     )

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import ratio
+from holdfast.functions.columns import stacked
+from holdfast.functions.numbers import or_zero, ratio
 from holdfast.schema import ATTRIBUTES, KEY
+from holdfast.session import small_frame
 
 HISTOGRAM_BINS = 30
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -17,98 +19,98 @@ PERCENTILES = (1, 25, 50, 75, 99)
 QUANTILE_ACCURACY = 10_000
 
 
-def long_values(rows: DataFrame, columns: Sequence[str], value_type: str, *kept: str) -> DataFrame:
+def long_values(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per non-null cell of `columns` as (column_name, value), so that one pass serves all columns."""
-    cells = ", ".join(f"'{column}', CAST({column} AS {value_type})" for column in columns)
-    stacked = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)", *kept)
-    return stacked.where("value IS NOT NULL")
+    return rows.unpivot(list(kept), list(columns), "column_name", "value").where(F.col("value").isNotNull())
 
 
 def quality_report(customers: DataFrame) -> DataFrame:
     """Null counts of the attributes that have any, and the numbers of repeated ids and of brand-new customers."""
-    # Each row is reduced to a bit per finding, so that grouping by id moves one number instead of the record.
-    findings = [("missing", column, f"{column} IS NULL") for column in ATTRIBUTES]
-    findings.append(("zero_tenure", "tenure", "tenure <=> 0"))
-    bits = " + ".join(f"if({condition}, {1 << no}, 0)" for no, (_, _, condition) in enumerate(findings))
-    counted = [(check, column, f"sum(if((bits & {1 << no}) != 0, count, 0))") for no, (check, column, _) in enumerate(findings)]
-    counted.append(("duplicate_ids", KEY, "sum(count) - count_if(is_first)"))
-    report = ", ".join(
-        f"struct('{check}' AS check_name, '{column}' AS column_name, coalesce({count}, 0) AS row_count)"
-        for check, column, count in counted
-    )
+    everyone = F.count("*")
+    findings = {("missing", name): everyone - F.count(name) for name in ATTRIBUTES}
+    findings["zero_tenure", "tenure"] = F.count_if(F.col("tenure") == 0)
+    # Inside a struct, null counts as an id like any other.
+    findings["duplicate_ids", KEY] = everyone - F.count_distinct(F.struct(KEY))
+    counts = F.col("counts")
+    lines = [(check, name, counts[no]) for no, (check, name) in enumerate(findings)]
     return (
-        customers.groupBy(KEY, F.expr(f"{bits} AS bits"))
-        .count()
-        .selectExpr("bits", "count", f"row_number() OVER (PARTITION BY {KEY} ORDER BY bits) = 1 AS is_first")
-        .agg(F.expr(f"array({report}) AS report"))
-        .selectExpr("inline(report)")
-        .where("check_name != 'missing' OR row_count > 0")
+        customers.agg(F.array(*findings.values()).alias("counts"))
+        .select(stacked(["check_name", "column_name", "row_count"], lines))
+        .where((F.col("check_name") != "missing") | (F.col("row_count") > 0))
     )
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms with empty bins included. An edge belongs to the bin above it. Reads `rows` twice."""
-    values = long_values(rows, columns, "DOUBLE")
-    ranges = values.groupBy("column_name").agg(F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-    place = f"coalesce(floor({ratio(f'{bins} * (value - low)', 'high - low')} + 1E-9), 0)"
-    group = ["column_name", "low", "high"]
+    values = long_values(rows, columns).withColumn("value", F.col("value").cast("double"))
+    # One row per column.
+    ranges = values.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    low, span, bin_no = F.col("low"), F.col("high") - F.col("low"), F.col("bin_no")
+    place = or_zero(F.floor(ratio(bins * (F.col("value") - low), span) + 1e-9))
     return (
         values.join(F.broadcast(ranges), "column_name")
-        .groupBy(*group, F.expr(f"INT(least({place}, {bins - 1})) AS bin_no"))
+        .groupBy(*ranges.columns, F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
         .count()
-        .groupBy(*group)
-        .agg(F.expr("map_from_entries(collect_list(struct(bin_no, count))) AS counts"))
-        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
-        .selectExpr(
+        .groupBy(*ranges.columns)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("count_by_bin"))
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
             "column_name",
-            "bin_no",
-            f"low + bin_no * (high - low) / {bins} AS lower_edge",
-            f"low + (bin_no + 1) * (high - low) / {bins} AS upper_edge",
-            "coalesce(counts[bin_no], 0) AS customer_count",
+            bin_no,
+            (low + bin_no * span / bins).alias("lower_edge"),
+            (low + (bin_no + 1) * span / bins).alias("upper_edge"),
+            or_zero(F.col("count_by_bin")[bin_no]).alias("customer_count"),
         )
     )
 
 
-def pearson(first: str, second: str) -> str:
-    """An aggregate correlation of two columns that are null together; null if either is constant."""
-    spread = f"sqrt(var_pop({first})) * sqrt(var_pop({second}))"
-    varies = f"min({first}) < max({first}) AND min({second}) < max({second})"
-    return f"CASE WHEN {varies} AND {spread} > 0 THEN greatest(-1D, least(1D, covar_pop({first}, {second}) / ({spread}))) END"
+def within_one(correlation: Column) -> Column:
+    """Undo the floating-point error that takes a perfect correlation just beyond 1 or -1."""
+    return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The full correlation matrix in long form. Each pair uses the rows where both of its values are known."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    paired = ", ".join(f"{no}, DOUBLE({a}), DOUBLE({b})" for no, (a, b) in enumerate(pairs))
-    cells = ", ".join(
-        f"'{a}', '{b}', {pairs.index((a, b) if (a, b) in pairs else (b, a))}" for a, b in product(columns, repeat=2)
+    """The full Pearson matrix in long form. Each pair uses the rows where both of its values are known.
+
+    A correlation is null if either column is constant in those rows.
+    """
+    pairs = list(enumerate(combinations_with_replacement(columns, 2)))
+    values = {name: F.col(name).cast("double") for name in columns}
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.when(varies, ratio(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")))
+    figures = (
+        rows.select(stacked(["pair_no", "x", "y"], ((no, values[a], values[b]) for no, (a, b) in pairs)))
+        .dropna()
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("pair_count"), pearson.alias("pearson"))
     )
+    cells = [(*cell, no) for no, (a, b) in pairs for cell in dict.fromkeys([(a, b), (b, a)])]
+    on_diagonal = F.col("column_a") == F.col("column_b")
     return (
-        rows.selectExpr(f"stack({len(pairs)}, {paired}) AS (pair_no, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair_no")
-        .agg(F.expr(f"struct(count(*) AS pair_count, {pearson('x', 'y')} AS correlation) AS figures"))
-        .agg(F.expr("map_from_entries(collect_list(struct(pair_no, figures))) AS by_pair"))
-        .selectExpr("by_pair", f"stack({len(columns) ** 2}, {cells}) AS (column_a, column_b, pair_no)")
-        .selectExpr(
+        small_frame(rows.sparkSession, cells, "column_a string, column_b string, pair_no int")
+        .join(figures, "pair_no", "left")
+        .select(
             "column_a",
             "column_b",
-            "coalesce(by_pair[pair_no].pair_count, 0) AS pair_count",
-            "if(column_a = column_b, signum(by_pair[pair_no].correlation), by_pair[pair_no].correlation) AS correlation",
+            or_zero(F.col("pair_count")).alias("pair_count"),
+            F.when(on_diagonal, F.signum("pearson")).otherwise(within_one(F.col("pearson"))).alias("correlation"),
         )
     )
 
 
+def correlations_with(matrix: DataFrame, target: str) -> DataFrame:
+    """One line of a `correlations` matrix, highest first."""
+    line = matrix.where(F.col("column_b") == target).select(F.col("column_a").alias("column_name"), "correlation")
+    return line.orderBy(F.desc("correlation"), "column_name")
+
+
 def quantiles(rows: DataFrame, columns: Sequence[str], by: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles per column and group, from mergeable sketches. Each is one of the column's values."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    found = F.approx_percentile("value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
-        long_values(rows, columns, "DOUBLE", by)
+        long_values(rows, columns, by)
         .groupBy("column_name", by)
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr(f"approx_percentile(value, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percentiles))})) AS (no, percentile)")
-        .selectExpr("column_name", by, "percentile", "value_count", "found[no] AS quantile_value")
+        .agg(F.count("*").alias("value_count"), found.cast("array<double>").alias("found"))
+        .select("*", F.posexplode(F.lit(list(percentiles))).alias("no", "percentile"))
+        .select("column_name", by, "percentile", "value_count", F.get("found", "no").alias("quantile_value"))
     )

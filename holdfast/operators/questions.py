@@ -2,48 +2,28 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions import numbers
-from holdfast.functions.customer import CHURNED, add_on_count
+from holdfast.functions import customer, numbers
+from holdfast.functions.columns import named, stacked, sums
+from holdfast.operators.store import Store
 from holdfast.schema import KEY
 from holdfast.session import checkpoint, small_frame
-from holdfast.sources.store import Store
-
-# Every measure follows from these sums, which can be added up again over any grouping. Listed by source table.
-TALLIES = {
-    "churn_status": {"customers": "count(*)", "churned": f"count_if({CHURNED})"},
-    "customers": {"tenure_sum": "sum(tenure)", "tenure_count": "count(tenure)"},
-    "accounts": {
-        "charges_exact": f"sum({numbers.exact_amount('monthly_charges')})",
-        "charges_oversize": f"sum({numbers.oversize_amount('monthly_charges')})",
-        "charges_count": "count(monthly_charges)",
-    },
-    "services": {},
-}
-_CHARGES = numbers.combined_amount("charges_exact", "charges_oversize")
-_MEAN_CHARGES = numbers.ratio(_CHARGES, "charges_count")
-MEASURES = {
-    "total_customers": "customers",
-    "segment_size": "customers",
-    "churn_rate_pct": numbers.rounded_percent("churned", "customers"),
-    "avg_tenure_months": numbers.rounded_ratio("tenure_sum", "tenure_count", 1),
-    # The nudge lets a mean that binary fractions leave just short of a half cent count as that half.
-    "avg_monthly_charges": f"round({_MEAN_CHARGES} + signum({_MEAN_CHARGES}) * 1E-9, 2)",
-    "monthly_revenue_at_risk": f"if(charges_count > 0, round({_CHARGES}, 2), NULL)",
-}
+
 INTEGER_KEYS = ("senior_citizen", "num_addon_services")
 GROUP_COLUMNS = ("group_1", "group_2")
 
 
 @dataclass(frozen=True)
 class Question:
-    """Measures per group, over the customers found in ``churn_status`` and in all of `tables`."""
+    """Measures per group of `keys`, over the customers in ``churn_status`` and all of `tables` who satisfy `where`."""
 
     name: str
     tables: tuple[str, ...] = ()
@@ -66,7 +46,12 @@ QUESTIONS = (
     Question("tenure_by_churn", ("customers",), ("churn",), ("avg_tenure_months",)),
     Question("monthly_charges_by_churn", ("accounts",), ("churn",), ("avg_monthly_charges",)),
     Question(
-        "top_churn_segments", ("accounts",), ("contract", "payment_method"), riskiest_first=True, min_customers=30, top=5
+        "top_churn_segments",
+        ("accounts",),
+        ("contract", "payment_method"),
+        riskiest_first=True,
+        min_customers=30,
+        top=5,
     ),
     Question("monthly_revenue_at_risk", ("accounts",), measures=("monthly_revenue_at_risk",), where="churn = 'Yes'"),
     Question(
@@ -91,62 +76,95 @@ def find_question(name: str) -> Question:
     raise ValueError(f"Unknown question '{name}'. Choose from: {', '.join(q.name for q in QUESTIONS)}.")
 
 
+def _tallies(tables: Sequence[str]) -> dict[str, Column]:
+    """The sums from which every measure follows, and which can be added up again over any grouping."""
+    tallies = {"customers": F.count("*"), "churned": F.count_if(customer.churned())}
+    if "customers" in tables:
+        tallies |= {"tenure_sum": F.sum("tenure"), "tenure_count": F.count("tenure")}
+    if "accounts" in tables:
+        charges = F.col("monthly_charges")
+        tallies |= {
+            "charges_exact": F.sum(numbers.exact_amount(charges)),
+            "charges_oversize": F.sum(numbers.oversize_amount(charges)),
+            "charges_count": F.count(charges),
+        }
+    return tallies
+
+
+def _total_charges() -> Column:
+    return numbers.combined_amount(F.col("charges_exact"), F.col("charges_oversize"))
+
+
+def _mean_charges() -> Column:
+    mean = numbers.ratio(_total_charges(), F.col("charges_count"))
+    # The nudge lets a mean that binary fractions leave just short of a half cent count as that half.
+    return F.round(mean + F.signum(mean) * 1e-9, 2)
+
+
+MEASURES = {
+    "total_customers": lambda: F.col("customers"),
+    "segment_size": lambda: F.col("customers"),
+    "churn_rate_pct": lambda: numbers.rounded_percent(F.col("churned"), F.col("customers")),
+    "avg_tenure_months": lambda: numbers.rounded_ratio(F.col("tenure_sum"), F.col("tenure_count"), 1),
+    "avg_monthly_charges": _mean_charges,
+    "monthly_revenue_at_risk": lambda: F.when(F.col("charges_count") > 0, F.round(_total_charges(), 2)),
+}
+
+
 def _facts(store: Store, tables: Sequence[str], how: str) -> DataFrame:
     facts = store["churn_status"]
     for table in tables:
-        derived = [f"{add_on_count()} AS num_addon_services"] if table == "services" else []
-        facts = facts.join(store[table].selectExpr("*", f"true AS in_{table}", *derived), KEY, how)
+        derived = {"num_addon_services": customer.add_on_count()} if table == "services" else {}
+        facts = facts.join(store[table].withColumns({f"in_{table}": F.lit(True), **derived}), KEY, how)
     return facts
 
 
-def _tallies(tables: Sequence[str]) -> dict[str, str]:
-    return {name: tally for table in ("churn_status", *tables) for name, tally in TALLIES[table].items()}
-
-
-def _ordered(answer: DataFrame, question: Question) -> DataFrame:
-    order = [F.desc("churn_rate_pct")] * question.riskiest_first + list(question.keys)
-    return answer.orderBy(order) if order else answer
+def _ordered(rows: DataFrame, question: Question) -> DataFrame:
+    order = [F.desc("churn_rate_pct"), *question.keys] if question.riskiest_first else question.keys
+    return rows.orderBy(*order) if order else rows
 
 
 def _measured(tallied: DataFrame, question: Question) -> DataFrame:
-    measures = [f"{MEASURES[name]} AS {name}" for name in question.measures]
-    answer = tallied.where(f"customers >= {question.min_customers}").selectExpr(*question.keys, *measures)
-    return _ordered(answer, question).limit(question.top) if question.top else answer
+    measures = {name: MEASURES[name]() for name in question.measures}
+    rows = tallied.where(F.col("customers") >= question.min_customers).select(*question.keys, *named(measures))
+    return _ordered(rows, question).limit(question.top) if question.top else rows
 
 
 def answer(store: Store, question: Question) -> DataFrame:
     """Answer one question, reading only the tables and columns that it needs."""
-    tallies = [F.expr(f"{tally} AS {name}") for name, tally in _tallies(question.tables).items()]
     facts = _facts(store, question.tables, "inner").where(question.where)
-    return _ordered(_measured(facts.groupBy(*question.keys).agg(*tallies), question), question)
+    tallied = facts.groupBy(*question.keys).agg(*named(_tallies(question.tables)))
+    return _ordered(_measured(tallied, question), question)
+
+
+def _group_texts(question: Question) -> dict[str, Column]:
+    keys = zip_longest(GROUP_COLUMNS, map(F.col, question.keys), fillvalue=F.lit(None))
+    return {name: key.cast("string") for name, key in keys}
+
+
+def _in_scope(question: Question) -> Column:
+    conditions = [F.expr(question.where), *(F.col(f"in_{table}") for table in question.tables)]
+    return reduce(operator.and_, conditions).eqNullSafe(True)
 
 
 def _shared_tallies(store: Store, questions: Sequence[Question]) -> DataFrame:
-    """The tallies of every group of every question, from one join and one pass."""
+    """The tallies of every group of every question. Customers are summed once, and only the sums are fanned out."""
     tables = sorted({table for question in questions for table in question.tables})
     keys = sorted({key for question in questions for key in question.keys})
     tallies = _tallies(tables)
-    scopes, groups = [], []
-    for question in questions:
-        conditions = [f"({question.where})", *(f"in_{table}" for table in question.tables)]
-        scopes.append(f"({' AND '.join(conditions)}) IS TRUE AS asks_{question.number}")
-        values = [*question.keys, "NULL", "NULL"]
-        named = ", ".join(f"STRING({value}) AS {column}" for column, value in zip(GROUP_COLUMNS, values))
-        groups.append(f"struct({question.number} AS question, {named}, asks_{question.number} AS in_scope)")
+    scopes = {f"asks_{q.number}": _in_scope(q) for q in questions}
+    groups = [(q.number, *_group_texts(q).values(), F.col(f"asks_{q.number}")) for q in questions]
     grouped = (
         _facts(store, tables, "left")
-        .groupBy(*keys, *map(F.expr, scopes))
-        .agg(*(F.expr(f"{tally} AS {name}") for name, tally in tallies.items()))
-        .selectExpr(f"inline(array({', '.join(groups)}))", *tallies)
+        .groupBy(*keys, *named(scopes))
+        .agg(*named(tallies))
+        .select(stacked(["question", *GROUP_COLUMNS, "in_scope"], groups), *tallies)
         .where("in_scope")
     )
     # A question without groups has its one row even when no customer is in scope.
     ungrouped = [(question.number, 0) for question in questions if not question.keys]
-    return (
-        grouped.unionByName(small_frame(grouped.sparkSession, ungrouped, "question int, customers bigint"), True)
-        .groupBy("question", *GROUP_COLUMNS)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in tallies))
-    )
+    seeds = small_frame(grouped.sparkSession, ungrouped, "question int, customers bigint")
+    return grouped.unionByName(seeds, allowMissingColumns=True).groupBy("question", *GROUP_COLUMNS).agg(*sums(*tallies))
 
 
 class Answers:
@@ -156,24 +174,21 @@ class Answers:
         tallies = checkpoint(_shared_tallies(store, questions))
         self._answers = {}
         for question in questions:
-            keys = [
-                f"CAST({column} AS {'INT' if key in INTEGER_KEYS else 'STRING'}) AS {key}"
+            keys = {
+                key: F.col(column).cast("int" if key in INTEGER_KEYS else "string")
                 for column, key in zip(GROUP_COLUMNS, question.keys)
-            ]
-            own = tallies.where(f"question = {question.number}").selectExpr("*", *keys)
+            }
+            own = tallies.where(F.col("question") == question.number).withColumns(keys)
             self._answers[question] = _measured(own, question)
 
     def by_name(self) -> dict[str, DataFrame]:
         """Each answer with its own columns and row order."""
-        return {question.name: _ordered(answer, question) for question, answer in self._answers.items()}
+        return {question.name: _ordered(rows, question) for question, rows in self._answers.items()}
 
     def long_form(self) -> DataFrame:
         """All answers in one table, with a row per question, group and measure."""
         parts = []
-        for question, answer in self._answers.items():
-            groups = [f"STRING({key}) AS {c}" for c, key in zip(GROUP_COLUMNS, [*question.keys, "NULL", "NULL"])]
-            figures = ", ".join(f"'{name}', DOUBLE({name})" for name in question.measures)
-            parts.append(
-                answer.selectExpr(f"{question.number} AS question", *groups, f"explode(map({figures})) AS (measure, amount)")
-            )
+        for question, rows in self._answers.items():
+            figures = stacked(["measure", "amount"], ((name, F.col(name).cast("double")) for name in question.measures))
+            parts.append(rows.select(F.lit(question.number).alias("question"), *named(_group_texts(question)), figures))
         return reduce(DataFrame.union, parts)

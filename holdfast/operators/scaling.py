@@ -1,17 +1,20 @@
-"""Standardising feature vectors."""
+"""Statistics of feature vectors, and standardising with them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import number_array
+from holdfast.functions.columns import vector
 from holdfast.session import small_frame
 
 SCALER_SCHEMA = "feature_no int, feature string, scaler_mean double, scaler_std double"
+_FIGURES = ("mean", "variance", "min", "max")
 
 
 @dataclass(frozen=True)
@@ -23,24 +26,38 @@ class Scaler:
     stds: tuple[float, ...]
 
     @classmethod
-    def from_rows(cls, rows: Sequence) -> Scaler:
+    def from_rows(cls, rows: Sequence[Row]) -> Scaler:
         """From collected rows that have the columns of `table`."""
         ordered = sorted(rows, key=lambda row: row.feature_no)
         return cls(*(tuple(row[column] for row in ordered) for column in ("feature", "scaler_mean", "scaler_std")))
 
+    @property
+    def width(self) -> int:
+        return len(self.names)
+
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = zip(range(1, len(self.names) + 1), self.names, self.means, self.stds)
-        return small_frame(spark, rows, SCALER_SCHEMA)
+        return small_frame(spark, zip(range(1, self.width + 1), self.names, self.means, self.stds), SCALER_SCHEMA)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by its scaled values."""
-        scaled = f"(x - {number_array(self.means)}[i]) / {number_array(self.stds)}[i]"
-        return rows.withColumn("features", F.expr(f"transform(features, (x, i) -> {scaled})"))
-
-
-def _per_feature(rows: DataFrame, *figures: str) -> list:
-    values = rows.selectExpr("posexplode(features) AS (position, x)")
-    return sorted(values.groupBy("position").agg(*map(F.expr, figures)).collect())
+        means, stds = vector(self.means), vector(self.stds)
+        return rows.withColumn("features", F.transform("features", lambda value, no: (value - means[no]) / stds[no]))
+
+
+def feature_statistics(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Per group and ``position`` in ``features``: the count, mean, population variance, min and max."""
+    summary = Summarizer.metrics("count", *_FIGURES).summary(array_to_vector(F.col("features")))
+    # Grouping by a constant gives no summary of no rows, which Spark ML refuses to make.
+    group = F.col(by) if by else F.lit(True).alias("everyone")
+    figures = F.arrays_zip(*(vector_to_array(F.col(f"summary.{name}")).alias(name) for name in _FIGURES))
+    count = F.col("count")
+    return (
+        rows.groupBy(group)
+        .agg(summary.alias("summary"))
+        .select("*", "summary.count", F.posexplode(figures).alias("position", "figures"))
+        .select(*([by] if by else []), "position", count, "figures.*")
+        .withColumn("variance", F.col("variance") * (count - 1) / count)
+    )
 
 
 def fit_scaler(training: DataFrame, names: Sequence[str]) -> Scaler:
@@ -48,13 +65,13 @@ def fit_scaler(training: DataFrame, names: Sequence[str]) -> Scaler:
 
     Spark ML's scaler divides by n - 1, which is not what the saved models were fitted with.
     """
-    constant = "min(x) = max(x)"
-    figures = _per_feature(
-        training, f"if({constant}, min(x), avg(x)) AS mean", f"if({constant} OR stddev_pop(x) = 0, 1D, stddev_pop(x)) AS std"
-    )
-    return Scaler(tuple(names) if figures else (), tuple(row.mean for row in figures), tuple(row.std for row in figures))
+    varies = (F.col("min") < F.col("max")) & (F.col("variance") > 0)
+    mean, std = F.when(varies, F.col("mean")).otherwise(F.col("min")), F.when(varies, F.sqrt("variance")).otherwise(1.0)
+    found = sorted(feature_statistics(training).select("position", mean.alias("mean"), std.alias("std")).collect())
+    return Scaler(tuple(names) if found else (), tuple(row.mean for row in found), tuple(row.std for row in found))
 
 
 def feature_means(rows: DataFrame) -> tuple[float, ...]:
     """The mean of each element of ``features``; empty without rows."""
-    return tuple(row.mean for row in _per_feature(rows, "avg(x) AS mean"))
+    means = rows.select(F.posexplode("features").alias("position", "value")).groupBy("position").avg("value")
+    return tuple(mean for _, mean in sorted(means.collect()))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.operators.hash_order import Cuts, find_cuts, order_key
+from holdfast.functions.hashing import order_key
+from holdfast.operators.hash_order import Cuts, find_cuts
 from holdfast.schema import KEY, LABEL, SEED
 
 TEST_SHARE = 0.2
@@ -22,7 +24,7 @@ def _fold_ends(size: int) -> list[int]:
     return [size * fold // FOLDS for fold in range(1, FOLDS)]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Split:
     """Within each class, in hash order, the test customers come first and the training folds follow."""
 
@@ -31,9 +33,9 @@ class Split:
 
     def apply(self, customers: DataFrame) -> DataFrame:
         """Add ``subset`` ('train' or 'test') and ``fold`` (null for test rows)."""
-        return customers.selectExpr("*", f"{self.cuts.part()} AS part").selectExpr(
-            *customers.columns, "if(part = 0, 'test', 'train') AS subset", "nullif(part - 1, -1) AS fold"
-        )
+        trains = self.cuts.is_beyond(0)
+        subset, fold = F.when(trains, "train").otherwise("test"), F.when(trains, self.cuts.passed(range(1, FOLDS)))
+        return customers.withColumns({"subset": subset, "fold": fold})
 
 
 def fit_split(customers: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> Split:
@@ -49,4 +51,4 @@ def fit_split(customers: DataFrame, share: float = TEST_SHARE, seed: int = SEED)
 def with_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a ``fold`` to rows with a unique ``row_id``, keeping the class shares."""
     cuts = find_cuts(rows, order_key("row_id", f"{seed}|fold"), LABEL, _fold_ends)
-    return rows.selectExpr("row_id", LABEL, "features", f"{cuts.part()} AS fold")
+    return rows.withColumn("fold", cuts.passed(range(FOLDS - 1)))

@@ -8,15 +8,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import rounded_ratio
+from holdfast.functions.numbers import TINY, rounded_ratio
 from holdfast.operators import features
-from holdfast.operators.neighbors import EXACT, ROW_COLUMNS
+from holdfast.operators.neighbors import EXACT
 from holdfast.operators.oversampling import ClassSizes, synthetic_rows
 from holdfast.operators.scaling import Scaler, feature_means, fit_scaler
 from holdfast.operators.splitting import TEST_SHARE, Split, fit_split, held_out_size
-from holdfast.schema import KEY, LABEL
-from holdfast.session import materialize, run_together, small_frame
+from holdfast.schema import KEY, LABEL, ROW_COLUMNS
+from holdfast.session import materialize, run_together, small_frame, spread
 
 BACKGROUND_ROWS = 100
 
@@ -31,16 +32,16 @@ def subset_sizes(everyone: ClassSizes, share: float = TEST_SHARE) -> dict[str, C
 def class_balance(spark: SparkSession, sizes: dict[str, ClassSizes]) -> DataFrame:
     """The count and share of each class that has rows in a stage."""
     rows = [
-        (stage, label, count, size.stayed + size.churned)
+        (stage, label, count, size.total)
         for stage, size in sizes.items()
         for label, count in enumerate((size.stayed, size.churned))
         if count
     ]
     counts = small_frame(spark, rows, f"stage string, {LABEL} int, row_count bigint, total bigint")
-    return counts.selectExpr("stage", LABEL, "row_count", f"{rounded_ratio('row_count', 'total', 3)} AS share")
+    return counts.withColumn("share", rounded_ratio(F.col("row_count"), F.col("total"), 3)).drop("total")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SplitMatrix:
     """Unscaled feature vectors as (row_id, churn_binary, features, subset, fold)."""
 
@@ -50,21 +51,20 @@ class SplitMatrix:
 
     @classmethod
     def from_matrix(cls, matrix: DataFrame, names: tuple[str, ...], split: Split) -> SplitMatrix:
-        rows = split.apply(matrix).selectExpr(f"{KEY} AS row_id", LABEL, "features", "subset", "fold")
-        return cls(rows, names, split)
+        return cls(split.apply(matrix).withColumnRenamed(KEY, "row_id"), names, split)
 
     @classmethod
-    def from_customers(cls, customers: DataFrame) -> SplitMatrix:
+    def from_customers(cls, labelled: DataFrame) -> SplitMatrix:
         """Engineer, encode and split labelled customers, who are read once."""
-        derived = materialize(features.derive(customers, features.LABEL_COLUMN))
+        derived = materialize(features.derive(spread(labelled, KEY), LABEL))
         vocabulary, split = run_together(
             derived.sparkSession, lambda: features.fit_vocabulary(derived), lambda: fit_split(derived)
         )
         names = vocabulary.feature_names()
-        return cls.from_matrix(derived.selectExpr(KEY, LABEL, f"{features.encode(names)} AS features"), names, split)
+        return cls.from_matrix(derived.select(KEY, LABEL, features.encode(names)), names, split)
 
     def subset(self, name: str) -> DataFrame:
-        return self.rows.where(f"subset = '{name}'")
+        return self.rows.where(F.col("subset") == name).select(*ROW_COLUMNS)
 
     def sizes(self) -> dict[str, ClassSizes]:
         return subset_sizes(ClassSizes(*(self.split.cuts.sizes.get(label, 0) for label in (0, 1))), self.split.share)
@@ -76,7 +76,7 @@ class SplitMatrix:
         return standardize(self.subset("train"), self.subset("test"), self.names, self.sizes()["train"])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Standardized:
     """Real training and test rows as (row_id, churn_binary, features), scaled by the training rows' figures."""
 
@@ -85,17 +85,18 @@ class Standardized:
     test: DataFrame
     train_sizes: ClassSizes
 
-    @property
-    def width(self) -> int:
-        return len(self.scaler.names)
-
     def synthetic(self, stretch: float = EXACT) -> DataFrame:
-        return synthetic_rows(self.train, self.train_sizes, self.width, stretch)
+        return synthetic_rows(self.train, self.train_sizes, self.scaler.width, stretch)
 
     def balanced(self, stretch: float = EXACT) -> DataFrame:
         """The training rows and the synthetic ones, told apart by ``subset``."""
-        added = self.synthetic(stretch).selectExpr("'synthetic' AS subset", "STRING(synthetic_no) AS row_id", LABEL, "features")
-        return self.train.selectExpr("'train' AS subset", *ROW_COLUMNS).union(added)
+        added = self.synthetic(stretch).withColumn("row_id", F.col("synthetic_no").cast("string"))
+        return in_subset(self.train, "train").union(in_subset(added, "synthetic"))
+
+
+def in_subset(rows: DataFrame, name: str) -> DataFrame:
+    """Rows under the name of their ``subset``."""
+    return rows.select(F.lit(name).alias("subset"), *ROW_COLUMNS)
 
 
 def standardize(train: DataFrame, test: DataFrame, names: tuple[str, ...], train_sizes: ClassSizes) -> Standardized:
@@ -107,4 +108,4 @@ def standardize(train: DataFrame, test: DataFrame, names: tuple[str, ...], train
 def background_means(train: DataFrame) -> tuple[float, ...]:
     """The mean scaled values of the first training customers by id, which explanations are measured against."""
     means = feature_means(train.orderBy("row_id").limit(BACKGROUND_ROWS))
-    return tuple(0.0 if abs(mean) < 1e-12 else mean for mean in means)
+    return tuple(0.0 if abs(mean) < TINY else mean for mean in means)

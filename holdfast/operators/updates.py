@@ -5,44 +5,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.functions.cells import converted, is_blank
-from holdfast.functions.literals import texts
+from holdfast.functions.columns import count_true
+from holdfast.functions.numbers import or_zero
 from holdfast.operators.keys import newest_per_key
+from holdfast.operators.store import Store
 from holdfast.schema import ATTRIBUTES, KEY, RECORD_COLUMNS, STORE_TABLES
-from holdfast.sources.store import Store
+from holdfast.session import small_frame
 
 RECENCY = ("exported_at", "update_id")
 
-# What a readable cell of each documented column is expected to hold.
-EXPECTED = {
-    "senior_citizen": "IN (0, 1)",
-    "tenure": f"BETWEEN 0 AND {schema.MAX_TENURE}",
-    **dict.fromkeys(("partner", "dependents", "paperless_billing", "churn"), f"IN ({texts(schema.YES_NO)})"),
-    "contract": f"IN ({texts(schema.CONTRACTS)})",
-    "internet_service": f"IN ({texts(schema.INTERNET_SERVICES)})",
-    "payment_method": f"IN ({texts(schema.PAYMENT_METHODS)})",
+DOCUMENTED_VALUES = {
+    "senior_citizen": (0, 1),
+    **dict.fromkeys(("partner", "dependents", "paperless_billing", "churn"), schema.YES_NO),
+    "contract": schema.CONTRACTS,
+    "internet_service": schema.INTERNET_SERVICES,
+    "payment_method": schema.PAYMENT_METHODS,
 }
 VERDICTS = ("missing", "unreadable", "unexpected", "ok")
+_MISSING, _UNREADABLE, _UNEXPECTED, _OK = range(len(VERDICTS))
 
 
 def without_id(updates: DataFrame) -> DataFrame:
     """The updates that name no customer, once each."""
-    return updates.where(is_blank(KEY)).dropDuplicates(["update_id"])
+    return updates.where(is_blank(F.col(KEY))).dropDuplicates(["update_id"])
 
 
 def typed_updates(updates: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The updates that name a customer, with their cells converted to the store's types."""
-    cells = [f"{converted(column, column)} AS {column}" for column in attributes]
-    return updates.where(f"NOT {is_blank(KEY)}").selectExpr(KEY, *RECENCY, *cells)
+    typed = [converted(name, F.col(name)).alias(name) for name in attributes]
+    return updates.where(~is_blank(F.col(KEY))).select(KEY, *RECENCY, *typed)
 
 
-def winning_updates(updates: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def winning_updates(updates: DataFrame) -> DataFrame:
     """Each customer's newest record, whatever the order of arrival."""
-    return newest_per_key(typed_updates(updates, attributes), [KEY], RECENCY)
+    return newest_per_key(typed_updates(updates), [KEY], RECENCY)
 
 
 def upserted(store: Store, records: DataFrame) -> Store:
@@ -56,46 +57,67 @@ def merged_rows(store: Store, records: DataFrame) -> DataFrame:
 
     One outer join gives both the report of changes and, through `tables_of`, the new tables.
     """
-    sides = [store[table].selectExpr("*", f"true AS had_{table}") for table in STORE_TABLES]
-    incoming = records.selectExpr(KEY, f"struct({', '.join(ATTRIBUTES)}) AS incoming")
-    joined = reduce(lambda left, right: left.join(right, KEY, "full"), [*sides, incoming])
-    held = [f"had_{table} IS NOT NULL" for table in STORE_TABLES]
-    change_type = f"""CASE
-        WHEN incoming IS NULL THEN 'kept'
-        WHEN NOT ({" OR ".join(held)}) THEN 'inserted'
-        WHEN {" AND ".join(held)} AND incoming <=> struct({", ".join(ATTRIBUTES)}) THEN 'unchanged'
-        ELSE 'updated'
-    END"""
-    return joined.selectExpr(
+    sides = [store[table].withColumn(f"had_{table}", F.lit(True)) for table in STORE_TABLES]
+    record = F.struct(*ATTRIBUTES)
+    joined = outer_joined([*sides, records.select(KEY, record.alias("incoming"))])
+    incoming = F.col("incoming")
+    untouched = incoming.isNull()
+    held = {table: F.col(f"had_{table}").isNotNull() for table in STORE_TABLES}
+    tables_held = count_true(held.values())
+    change_type = (
+        F.when(untouched, "kept")
+        .when(tables_held == 0, "inserted")
+        .when((tables_held == len(held)) & incoming.eqNullSafe(record), "unchanged")
+        .otherwise("updated")
+    )
+    return joined.select(
         KEY,
-        *(f"if(incoming IS NULL, {column}, incoming.{column}) AS {column}" for column in ATTRIBUTES),
-        f"{change_type} AS change_type",
-        *(f"incoming IS NOT NULL OR had_{table} IS NOT NULL AS in_{table}" for table in STORE_TABLES),
+        *(F.when(untouched, F.col(name)).otherwise(incoming[name]).alias(name) for name in ATTRIBUTES),
+        change_type.alias("change_type"),
+        *((~untouched | had).alias(f"in_{table}") for table, had in held.items()),
     )
 
 
+def outer_joined(tables: Sequence[DataFrame]) -> DataFrame:
+    """The full outer join of tables with unique ids, which shuffles each table once.
+
+    A chain of full joins would shuffle its growing result again before every further table.
+    """
+    ids = reduce(DataFrame.union, (table.select(KEY) for table in tables)).distinct()
+    return reduce(lambda left, right: left.join(right, KEY, "left"), tables, ids)
+
+
 def tables_of(merged: DataFrame) -> Store:
     """The four tables that `merged_rows` describes."""
-    return Store(lambda name: merged.where(f"in_{name}").selectExpr(KEY, *STORE_TABLES[name]))
+    return Store(lambda name: merged.where(F.col(f"in_{name}")).select(KEY, *STORE_TABLES[name]))
 
 
-def _verdict(column: str) -> str:
+def _verdict(name: str) -> Column:
     """The position in `VERDICTS` of the first that applies to a cell."""
-    value = converted(column, column)
-    unexpected = f"WHEN NOT (({value}) {EXPECTED[column]}) THEN 2" if column in EXPECTED else ""
-    return f"CASE WHEN {is_blank(column)} THEN 0 WHEN ({value}) IS NULL THEN 1 {unexpected} ELSE 3 END"
+    cell = F.col(name)
+    value = converted(name, cell)
+    verdict = F.when(is_blank(cell), _MISSING)
+    if name in schema.NUMBER_TYPES:
+        verdict = verdict.when(value.isNull(), _UNREADABLE)
+    if name in DOCUMENTED_VALUES:
+        verdict = verdict.when(~value.isin(*DOCUMENTED_VALUES[name]), _UNEXPECTED)
+    elif name == "tenure":
+        verdict = verdict.when(~value.between(0, schema.MAX_TENURE), _UNEXPECTED)
+    return verdict.otherwise(_OK)
 
 
 def validation_report(updates: DataFrame) -> DataFrame:
     """Per column, how many distinct updates have a missing, unreadable, unexpected or good cell."""
-    # Two bits per cell: repeated deliveries are removed by shuffling two numbers instead of whole records.
-    packed = " + ".join(f"shiftleft(BIGINT({_verdict(c)}), {2 * no})" for no, c in enumerate(RECORD_COLUMNS))
-    patterns = updates.selectExpr("update_id", f"{packed} AS verdicts").distinct().groupBy("verdicts").count()
-    no_updates = updates.sparkSession.sql("SELECT 0L AS verdicts, 0L AS count")
-    verdict = "shiftright(verdicts, 2 * column_no) & 3"
-    return (
-        patterns.union(no_updates)
-        .selectExpr("*", f"posexplode(array({texts(RECORD_COLUMNS)})) AS (column_no, column_name)")
-        .groupBy("column_name")
-        .agg(*(F.expr(f"sum(if(({verdict}) = {no}, count, 0)) AS {name}_count") for no, name in enumerate(VERDICTS)))
+    # Repeated deliveries are removed when a record has shrunk to one byte per cell.
+    verdicts = F.array(*map(_verdict, RECORD_COLUMNS)).cast("array<tinyint>").alias("verdicts")
+    patterns = updates.select("update_id", verdicts).distinct().groupBy("verdicts").count()
+    counts = (
+        patterns.select(F.posexplode("verdicts").alias("column_no", "verdict"), "count")
+        .groupBy("column_no")
+        .pivot("verdict", list(range(len(VERDICTS))))
+        .sum("count")
+    )
+    columns = small_frame(updates.sparkSession, enumerate(RECORD_COLUMNS), "column_no int, column_name string")
+    return columns.join(counts, "column_no", "left").select(
+        "column_name", *(or_zero(F.col(str(no))).alias(f"{verdict}_count") for no, verdict in enumerate(VERDICTS))
     )

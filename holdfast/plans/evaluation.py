@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions import risk
 from holdfast.operators import features, metrics
-from holdfast.operators.scoring import score_customers
 from holdfast.schema import KEY, LABEL
+from holdfast.scoring.customers import score_customers
 from holdfast.session import output_folder, spread
 from holdfast.sources.model_files import load_models, load_scaler
 from holdfast.sources.store import read_store
@@ -21,15 +21,16 @@ from holdfast.sources.versions import publishing
 def align_to_saved_columns(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode the customers, unscaled, into exactly the inputs and the order that the saved models were trained on."""
     names = load_scaler(spark, model_dir or data_dir).names
-    return features.derive(read_store(spark, data_dir).unlabelled()).selectExpr(KEY, f"{features.encode(names)} AS features")
+    return features.derive(read_store(spark, data_dir).unlabelled()).select(KEY, features.encode(names))
 
 
 def score_stored_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Publish every customer's probability, predicted class and risk level under each saved model."""
-    scored = score_customers(spread(read_store(spark, data_dir).unlabelled()), load_models(spark, model_dir or data_dir))
-    scores = scored.selectExpr("*", f"{risk.predicted()} AS predicted", f"{risk.risk_level()} AS risk_level")
+    customers = spread(read_store(spark, data_dir).unlabelled(), KEY)
+    scored = score_customers(customers, load_models(spark, model_dir or data_dir))
+    scores = scored.withColumns({"predicted": risk.predicted(), "risk_level": risk.risk_level()})
     with publishing(spark, output_folder(spark, out_dir)) as folder:
         return write_table(scores, folder, "scores")
 
@@ -37,7 +38,7 @@ def score_stored_customers(
 def _outcomes(spark: SparkSession, data_dir: str, model_dir: str | None, *kept: str) -> tuple[DataFrame, list[str]]:
     """The labelled customers' scores, and the models' names."""
     bundle = load_models(spark, model_dir or data_dir)
-    customers = spread(read_store(spark, data_dir).joined()).selectExpr("*", features.LABEL_COLUMN)
+    customers = spread(read_store(spark, data_dir).labelled(), KEY)
     return score_customers(customers, bundle, LABEL, *kept), list(bundle.models)
 
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.operators import features, oversampling, segments, training_data
-from holdfast.operators.neighbors import APPROXIMATE, EXACT, ROW_COLUMNS
+from holdfast.operators.neighbors import APPROXIMATE, EXACT
 from holdfast.operators.splitting import fit_split
 from holdfast.operators.training_data import BACKGROUND_ROWS, SplitMatrix, Standardized
 from holdfast.schema import KEY, LABEL
-from holdfast.session import materialize, output_folder, run_together, small_frame
+from holdfast.session import materialize, output_folder, run_together, small_frame, spread
 from holdfast.sources.prepared_sets import PreparedSets
 from holdfast.sources.store import read_store
-from holdfast.sources.tables import write_csv, write_table
+from holdfast.sources.tables import in_one_file, read_csv, write_csv, write_table
 from holdfast.sources.versions import publishing
 
 log = logging.getLogger(__name__)
@@ -22,17 +23,23 @@ log = logging.getLogger(__name__)
 ENGINEERED = ("tenure_group", "total_services", "combined_risk_flag", "payment_risk_flag", "contract_ordinal")
 
 
-def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.derive(read_store(spark, data_dir).joined(), features.LABEL_COLUMN)
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_store(spark, data_dir).labelled()
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(read_store(spark, data_dir).joined().selectExpr(KEY, features.LABEL_COLUMN))
+def _derived_with_vocabulary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.Vocabulary]:
+    derived = materialize(features.derive(spread(_labelled(spark, data_dir), KEY), LABEL))
+    return derived, features.fit_vocabulary(derived)
+
+
+def _split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = materialize(_labelled(spark, data_dir).select(KEY, LABEL))
+    return fit_split(labels).apply(labels)
 
 
 def split_matrix(spark: SparkSession, data_dir: str) -> SplitMatrix:
     """The store's customers, encoded and split."""
-    return SplitMatrix.from_customers(read_store(spark, data_dir).joined())
+    return SplitMatrix.from_customers(_labelled(spark, data_dir))
 
 
 def standardized(spark: SparkSession, data_dir: str) -> Standardized:
@@ -46,76 +53,95 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     In the published ``matrix``, ``features`` holds a number for every listed feature, with nulls as 0. The result
     instead names the dummies that are set, and leaves unknown numbers null.
     """
-    derived = materialize(_derived(spark, data_dir))
-    vocabulary = features.fit_vocabulary(derived)
+    derived, vocabulary = _derived_with_vocabulary(spark, data_dir)
     names = vocabulary.feature_names()
     with publishing(spark, output_folder(spark, out_dir)) as folder:
-        matrix, _ = run_together(
+        row_count, *_ = run_together(
             spark,
-            lambda: write_table(derived.selectExpr(KEY, LABEL, f"{features.encode(names)} AS features"), folder, "matrix"),
-            lambda: write_table(vocabulary.table(spark).coalesce(1), folder, "feature_list"),
+            derived.count,
+            lambda: write_table(derived.select(KEY, LABEL, features.encode(names)), folder, "matrix"),
+            lambda: write_table(in_one_file(vocabulary.table(spark)), folder, "feature_list"),
         )
-    log.info("Wrote a matrix of %d customers and %d features to %s.", matrix.count(), len(names), folder)
-    return derived.selectExpr(KEY, *features.NUMERIC_FEATURES, "tenure_group", f"{vocabulary.set_dummies()} AS dummies", LABEL)
+    log.info("Wrote a matrix of %d customers and %d features to %s.", row_count, len(names), folder)
+    dummies = vocabulary.set_dummies().alias("dummies")
+    return derived.select(KEY, *features.NUMERIC_FEATURES, "tenure_group", dummies, LABEL)
+
+
+def export_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the feature matrix as CSV with a column per feature, for other tools, and return it as read back.
+
+    A feature's header starts with its number, as most tools take names that differ only in case for the same.
+    """
+    derived, vocabulary = _derived_with_vocabulary(spark, data_dir)
+    names = vocabulary.feature_names()
+    columns = [F.get("features", no).alias(f"{no + 1} {name}") for no, name in enumerate(names)]
+    with publishing(spark, output_folder(spark, out_dir)) as folder:
+        write_csv(derived.select(KEY, LABEL, features.encode(names)).select(KEY, LABEL, *columns), folder, "matrix")
+    values = [f"value_{no}" for no in range(len(names))]
+    schema = ", ".join([f"{KEY} string", f"{LABEL} int", *(f"{value} double" for value in values)])
+    return read_csv(spark, folder, "matrix", schema).select(KEY, LABEL, F.array(*values).alias("features"))
 
 
 def fit_feature_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ordered list of model inputs: the numeric features, then a dummy per category but the first."""
-    listed = features.fit_vocabulary(_derived(spark, data_dir)).table(spark)
+    listed = features.fit_vocabulary(features.derive(_labelled(spark, data_dir))).table(spark)
     with publishing(spark, output_folder(spark, out_dir)) as folder:
-        write_table(listed.coalesce(1), folder, "feature_list")
-    return listed
+        return write_table(in_one_file(listed), folder, "feature_list")
 
 
 def engineered_feature_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate and lift for each value of the engineered features, to see whether they separate the classes."""
-    return segments.lift_by_feature(_derived(spark, data_dir), ENGINEERED)
+    return segments.lift_by_feature(features.derive(_labelled(spark, data_dir), LABEL), ENGINEERED)
 
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all model inputs by their correlation with churn. A very strong one suggests that the label leaks."""
-    derived = materialize(_derived(spark, data_dir))
-    names = features.fit_vocabulary(derived).feature_names()
-    return features.label_correlations(derived.selectExpr(LABEL, f"{features.encode(names)} AS features"), names)
+    derived, vocabulary = _derived_with_vocabulary(spark, data_dir)
+    names = vocabulary.feature_names()
+    return features.label_correlations(derived.select(LABEL, features.encode(names)), names)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put exactly a fifth of each churn class, chosen by a seeded hash of the id, into the test set."""
-    labels = _labels(spark, data_dir)
-    return fit_split(labels).apply(labels).drop("fold")
+    return _split_labels(spark, data_dir).drop("fold")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal each class of the training customers into three equally large folds."""
-    labels = _labels(spark, data_dir)
-    return fit_split(labels).apply(labels).where("subset = 'train'").drop("subset")
+    return _split_labels(spark, data_dir).where(F.col("subset") == "train").drop("subset")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's share of the test set, and of the training set before and after balancing."""
-    labels = read_store(spark, data_dir).joined().selectExpr(features.LABEL_COLUMN)
-    return training_data.class_balance(spark, training_data.subset_sizes(oversampling.ClassSizes.of(labels)))
+    everyone = oversampling.ClassSizes.of(_labelled(spark, data_dir))
+    return training_data.class_balance(spark, training_data.subset_sizes(everyone))
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each feature's mean and standard deviation over the training rows."""
-    scaler = split_matrix(spark, data_dir).fit_scaler().table(spark)
+    scaler = split_matrix(spark, data_dir).fit_scaler()
     with publishing(spark, output_folder(spark, out_dir)) as folder:
-        write_table(scaler.coalesce(1), folder, "scaler")
-    return scaler
+        return write_table(in_one_file(scaler.table(spark)), folder, "scaler")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale training and test rows alike with the training rows' figures."""
     matrix = split_matrix(spark, data_dir)
-    return matrix.fit_scaler().apply(matrix.rows).selectExpr(f"row_id AS {KEY}", "subset", LABEL, "features")
+    return matrix.fit_scaler().apply(matrix.rows).select(F.col("row_id").alias(KEY), "subset", LABEL, "features")
+
+
+def unscaled_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test customers' feature vectors in their own units, for checking predictions by eye."""
+    return split_matrix(spark, data_dir).subset("test").withColumnRenamed("row_id", KEY)
 
 
 def _minority_pairs(data: Standardized, stretch: float) -> DataFrame:
-    return (
-        oversampling.minority_neighbors(data.train, data.train_sizes, data.width, stretch)
-        .selectExpr("row_id", "posexplode(neighbors) AS (no, neighbor)")
-        .selectExpr(f"row_id AS {KEY}", "no + 1 AS neighbor_rank", "neighbor.row_id AS neighbor_id", "neighbor.squared_distance")
+    lists = oversampling.minority_neighbors(data.train, data.train_sizes, data.scaler.width, stretch)
+    return lists.select("row_id", F.posexplode("neighbors").alias("no", "neighbor")).select(
+        F.col("row_id").alias(KEY),
+        (F.col("no") + 1).alias("neighbor_rank"),
+        F.col("neighbor.row_id").alias("neighbor_id"),
+        "neighbor.squared_distance",
     )
 
 
@@ -137,7 +163,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean scaled values of the first 100 training customers, which a request's reasons are measured against."""
     data = standardized(spark, data_dir)
-    size = min(BACKGROUND_ROWS, data.train_sizes.stayed + data.train_sizes.churned)
+    size = min(BACKGROUND_ROWS, data.train_sizes.total)
     means = zip(data.scaler.names, training_data.background_means(data.train))
     rows = [(no, name, size, mean) for no, (name, mean) in enumerate(means, 1)]
     return small_frame(spark, rows, "feature_no int, feature string, sample_size int, background double")
@@ -146,16 +172,15 @@ def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_prepared(matrix: SplitMatrix, root: str) -> PreparedSets:
     """Scale and balance a split matrix, and publish everything that training needs."""
     spark = matrix.rows.sparkSession
-    data = matrix.standardized()
-    sizes = matrix.sizes()
+    data, sizes = matrix.standardized(), matrix.sizes()
     with publishing(spark, root) as folder:
         train, test, *_ = run_together(
             spark,
             lambda: write_table(data.balanced(), folder, "train"),
             lambda: write_table(data.test, folder, "test"),
-            lambda: write_table(matrix.subset("test").select(*ROW_COLUMNS), folder, "test_unscaled"),
-            lambda: write_table(data.scaler.table(spark).coalesce(1), folder, "scaler"),
-            lambda: write_csv(training_data.class_balance(spark, sizes).coalesce(1), folder, "class_balance"),
+            lambda: write_table(matrix.subset("test"), folder, "test_unscaled"),
+            lambda: write_table(in_one_file(data.scaler.table(spark)), folder, "scaler"),
+            lambda: write_csv(in_one_file(training_data.class_balance(spark, sizes)), folder, "class_balance"),
         )
     log.info("Training classes were %s and are now %s.", sizes["train"], sizes["balanced"])
     return PreparedSets(data.scaler, train, test)
@@ -164,4 +189,4 @@ def publish_prepared(matrix: SplitMatrix, root: str) -> PreparedSets:
 def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, scale and balance the customers, publish the sets with their scaler, and return all their rows."""
     prepared = publish_prepared(split_matrix(spark, data_dir), output_folder(spark, out_dir))
-    return prepared.train.union(prepared.test.selectExpr("'test' AS subset", *ROW_COLUMNS))
+    return prepared.train.union(training_data.in_subset(prepared.test, "test"))

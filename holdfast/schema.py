@@ -25,6 +25,35 @@ STORE_TABLES = {
 ATTRIBUTES = tuple(column for columns in STORE_TABLES.values() for column in columns)
 RECORD_COLUMNS = (KEY, *ATTRIBUTES)
 
+# What a CSV export's header calls the id and the attributes, in the order of RECORD_COLUMNS.
+EXPORT_HEADER = (
+    "customerID",
+    "gender",
+    "SeniorCitizen",
+    "Partner",
+    "Dependents",
+    "tenure",
+    "Contract",
+    "PaperlessBilling",
+    "PaymentMethod",
+    "MonthlyCharges",
+    "TotalCharges",
+    "PhoneService",
+    "MultipleLines",
+    "InternetService",
+    "OnlineSecurity",
+    "OnlineBackup",
+    "DeviceProtection",
+    "TechSupport",
+    "StreamingTV",
+    "StreamingMovies",
+    "Churn",
+)
+
+# A row that models learn from or are tested on. Its id is unique text.
+ROW_COLUMNS = ("row_id", LABEL, "features")
+ROW_SCHEMA = f"row_id string, {LABEL} int, features array<double>"
+
 NUMBER_TYPES = {"senior_citizen": "int", "tenure": "int", "monthly_charges": "double", "total_charges": "double"}
 
 # The documented values of the text columns. Contracts are listed shortest first.

@@ -20,6 +20,8 @@ R = TypeVar("R")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
+# The usual size of a Parquet row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,19 +72,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the files behind a frame. PySpark has no public call for it."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(no).stats().sizeInBytes())) for no in range(scans.size()))
+
+
+def spread(frame: DataFrame, *row_id: str) -> DataFrame:
     """Prepare for costly per-row work by shuffling an input that is too small to occupy every core.
 
     Larger inputs already arrive in enough splits, and are returned as they are.
     """
-    spark = frame.sparkSession
-    if frame.isStreaming:
-        return frame
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-    return frame.repartition(cores) if input_bytes < cores * split_bytes else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *row_id) if _input_bytes(frame) < cores * ROW_GROUP_BYTES else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -92,13 +94,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run one Spark action per item at the same time, so that small jobs share the cluster."""
+def map_together(
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[R]:
+    """Run one Spark action per item, up to `at_once` at the same time, so that small jobs share the cluster."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
     scratch_root(spark)
-    with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_ACTIONS)) as pool:
+    with ThreadPoolExecutor(min(len(items), at_once)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

@@ -8,38 +8,28 @@ on the models' settings and not on the number of customers, so they are loaded w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.arrays import to_lists
 from holdfast.errors import MissingInputError
-from holdfast.models.ensemble import TreeEnsemble
+from holdfast.models.bundle import ModelBundle
+from holdfast.models.ensemble import TREE_MODELS, TreeEnsemble
 from holdfast.models.knn import NeighborModel
 from holdfast.models.learning import Model
 from holdfast.models.linear import LinearModel
 from holdfast.models.tree import LEAF, Tree
 from holdfast.operators.scaling import Scaler
-from holdfast.schema import LABEL, SCHEMAS
+from holdfast.schema import ROW_SCHEMA, SCHEMAS
 from holdfast.session import map_together, run_together, small_frame
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import in_one_file, read_table, write_table
 from holdfast.sources.versions import table_folder
 
-TREE_MODELS = ("forest", "boosted")
-_POINTS_SCHEMA = f"row_id string, {LABEL} int, features array<double>, voters int"
-
-
-@dataclass(frozen=True, eq=False)
-class ModelBundle:
-    """Everything that scoring needs. `background` holds the mean scaled values that explanations start from."""
-
-    scaler: Scaler
-    background: tuple[float, ...]
-    models: dict[str, Model]
-
 
 def _tree_from_nodes(nodes: pa.StructArray, names: pa.Array) -> Tree:
     def column(name: str, missing: float) -> np.ndarray:
@@ -85,22 +75,25 @@ def _tree_table(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
 def write_models(spark: SparkSession, bundle: ModelBundle, folder: str) -> None:
     """Write a bundle into a version that is being published."""
     scaler, models = bundle.scaler, bundle.models
-    coefficients = models["logistic"].coefficients if "logistic" in models else [0.0] * len(scaler.names)
-    numbers = range(1, len(scaler.names) + 1)
+    coefficients = models["logistic"].coefficients if "logistic" in models else [0.0] * scaler.width
+    numbers = range(1, scaler.width + 1)
     rows = {
         "saved_models": [(name, getattr(model, "intercept", 0.0)) for name, model in models.items()],
         "model_features": zip(scaler.names, numbers, scaler.means, scaler.stds, bundle.background, coefficients),
     }
-    tables = {name: small_frame(spark, values, SCHEMAS[name]).coalesce(1) for name, values in rows.items()}
+    tables = {name: in_one_file(small_frame(spark, values, SCHEMAS[name])) for name, values in rows.items()}
     if any(name in TREE_MODELS for name in models):
         tables["model_trees"] = _tree_table(spark, bundle)
     if "knn" in models:
-        tables["model_points"] = models["knn"].points.selectExpr("*", f"{models['knn'].k} AS voters")
+        tables["model_points"] = models["knn"].points.withColumn("voters", F.lit(models["knn"].k))
     map_together(spark, lambda name: write_table(tables[name], folder, name), tables)
 
 
-def _feature_rows(spark: SparkSession, folder: str) -> list:
-    return sorted(read_table(spark, folder, "model_features").collect(), key=lambda row: row.feature_no)
+def _feature_rows(spark: SparkSession, folder: str) -> list[Row]:
+    rows = sorted(read_table(spark, folder, "model_features").collect(), key=lambda row: row.feature_no)
+    if not rows:
+        raise MissingInputError(f"The feature list in {folder} is empty.")
+    return rows
 
 
 def load_scaler(spark: SparkSession, root: str) -> Scaler:
@@ -114,26 +107,31 @@ def load_models(spark: SparkSession, root: str, names: Sequence[str] | None = No
     saved, inputs = run_together(
         spark, read_table(spark, folder, "saved_models").collect, lambda: _feature_rows(spark, folder)
     )
-    intercepts = dict(saved)
+    intercepts, scaler = dict(saved), Scaler.from_rows(inputs)
     names = sorted(intercepts) if names is None else names
     if not names or not set(names) <= set(intercepts):
         raise MissingInputError(f"Wanted the models {list(names)}, but {folder} holds {sorted(intercepts)}.")
-    if not inputs:
-        raise MissingInputError(f"The feature list in {folder} is empty.")
-    scaler, width = Scaler.from_rows(inputs), len(inputs)
-    if any(name in TREE_MODELS for name in names):
-        tree_rows = read_table(spark, folder, "model_trees").toArrow().sort_by("tree_id")
+
+    @cache
+    def tree_rows() -> pa.Table:
+        return read_table(spark, folder, "model_trees").toArrow().sort_by("tree_id")
 
     def build(name: str) -> Model:
         if name == "logistic":
             return LinearModel(intercepts[name], tuple(row.coefficient for row in inputs))
         if name == "knn":
-            points = read_table(spark, folder, "model_points", _POINTS_SCHEMA)
-            return NeighborModel(points.drop("voters"), width, points.first().voters)
-        own = tree_rows.filter(pc.field("model_name") == name)["nodes"] if name in TREE_MODELS else []
+            points = read_table(spark, folder, "model_points", f"{ROW_SCHEMA}, voters int")
+            return NeighborModel(points.drop("voters"), scaler.width, points.first().voters)
+        own = tree_rows().filter(pc.field("model_name") == name)["nodes"] if name in TREE_MODELS else []
         if not len(own):
             raise MissingInputError(f"{folder} has no trees for the model '{name}'.")
         feature_names = pa.array(scaler.names, pa.string())
-        return TreeEnsemble(name, [_tree_from_nodes(nodes.values, feature_names) for nodes in own], width, intercepts[name])
+        trees = [_tree_from_nodes(nodes.values, feature_names) for nodes in own]
+        return TreeEnsemble(name, trees, scaler.width, intercepts[name])
 
     return ModelBundle(scaler, tuple(row.background for row in inputs), {name: build(name) for name in names})
+
+
+def load_logistic(spark: SparkSession, root: str) -> ModelBundle:
+    """The logistic model alone, which is the one that answers agents."""
+    return load_models(spark, root, [LinearModel.name])

@@ -1,44 +1,16 @@
-"""The customer store: four tables with one row per customer each."""
+"""The customer store on disk."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from holdfast.schema import KEY, STORE_TABLES
+from holdfast.operators.store import Store
+from holdfast.schema import STORE_TABLES
 from holdfast.session import map_together
 from holdfast.sources.tables import read_table, write_table
 from holdfast.sources.versions import table_folder
 
 
-class Store:
-    """The store's tables by name. A table is opened when first used, so a job needs only those that it reads."""
-
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
-        self._tables: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._open_table(name)
-        return self._tables[name]
-
-    @classmethod
-    def from_records(cls, records: DataFrame) -> Store:
-        """Normalise whole customer records into the four tables."""
-        return cls(lambda name: records.selectExpr(KEY, *STORE_TABLES[name]))
-
-    def joined(self, *names: str, how: str = "inner") -> DataFrame:
-        """The named tables, or all four, side by side. Ids are unique in each, so no join key can be hot."""
-        return reduce(lambda left, right: left.join(right, KEY, how), (self[name] for name in names or STORE_TABLES))
-
-    def unlabelled(self) -> DataFrame:
-        """The customers who can be scored, whether or not their outcome is known."""
-        return self.joined("customers", "accounts", "services")
-
-
 def read_store(spark: SparkSession, root: str) -> Store:
     """Open a published store, or a plain folder that holds the four tables."""
     folder = table_folder(spark, root)

@@ -36,6 +36,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def in_one_file(few_rows: DataFrame) -> DataFrame:
+    """Keep a `small_frame`, such as a feature list, from being written as a file per core."""
+    return few_rows.coalesce(1)
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>.parquet`` and return the written table."""
     path = f"{folder}/{name}.parquet"
@@ -50,6 +55,11 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> None:
     )
 
 
+def read_csv(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read what `write_csv` wrote, by the position of the columns."""
+    return spark.read.csv(f"{folder}/{name}.csv", schema, header=True, escape='"', multiLine=True, lineSep="\n")
+
+
 def write_report(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Compute a report once, write it as CSV in its row order, and return it for further use."""
     report = checkpoint(frame)

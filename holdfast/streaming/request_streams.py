@@ -1,4 +1,4 @@
-"""Streams over the scoring requests, answered with the saved logistic model.
+"""Streams over the scoring requests.
 
 No result depends on the order of arrival, on how the stream is cut into batches, or on restarts.
 """
@@ -9,56 +9,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import risk
+from holdfast.functions.risk import PROBABILITY
 from holdfast.functions.times import utc_hour
-from holdfast.operators import requests, scoring
-from holdfast.operators.requests import ENVELOPE, VALID, once_each
+from holdfast.operators import requests
+from holdfast.operators.requests import ENVELOPE, once_each
 from holdfast.schema import KEY
-from holdfast.session import output_folder
-from holdfast.sources.model_files import load_models
+from holdfast.scoring.answers import ANSWER_COLUMNS, respond, score_requests
+from holdfast.session import output_folder, spread
+from holdfast.sources.model_files import load_logistic, load_models
+from holdfast.sources.responses import read_responses, response_sink
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.runner import Pace, run
 from holdfast.streaming.tables import UpsertTable
 
-LOGISTIC = ("logistic",)
+
+def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
 
 
 def score_request_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "logistic",
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each request exactly once as it arrives, and return all answers so far.
 
     Answers and quarantined requests are appended to ``responses/`` as JSON records, in one commit per batch.
     """
     root = output_folder(spark, out_dir)
-    bundle = load_models(spark, model_dir or data_dir, LOGISTIC)
-    arrivals = once_each(stream_table(spark, data_dir, "score_requests", pace.files_per_batch))
-    responses = scoring.respond(requests.parse(arrivals), bundle)
-    run(spark, responses.writeStream.format("json").partitionBy("outcome").option("path", f"{root}/responses"), root, pace)
-    return scoring.read_responses(spark, f"{root}/responses").select(*scoring.ANSWER_COLUMNS)
+    bundle = load_models(spark, model_dir or data_dir, [model_name])
+    responses = respond(requests.parse(once_each(_arrivals(spark, data_dir, pace))), bundle)
+    run(spark, response_sink(responses, f"{root}/responses"), root, pace)
+    return read_responses(spark, f"{root}/responses").select(*ANSWER_COLUMNS)
 
 
 def latest_risk_table(spark: SparkSession, root: str) -> UpsertTable:
     """The table that `stream_latest_risk` keeps in its output folder."""
-    schema = f"{KEY} string, request_id bigint, requested_at timestamp, churn_probability double, risk_level string"
+    schema = f"{KEY} string, request_id bigint, requested_at timestamp, {PROBABILITY} double, risk_level string"
     return UpsertTable(spark, f"{root}/latest_risk", schema, [KEY], ["requested_at", "request_id"])
 
 
 def stream_latest_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each customer's newest score up to date, and return the table. It needs no stream state."""
+    """Keep each customer's newest logistic score up to date, and return the table. It needs no stream state."""
     root = output_folder(spark, out_dir)
-    bundle = load_models(spark, model_dir or data_dir, LOGISTIC)
-    table = latest_risk_table(spark, root)
-    answer = (f"{risk.shown_probability()} AS churn_probability", f"{risk.risk_level()} AS risk_level")
+    bundle, table = load_logistic(spark, model_dir or data_dir), latest_risk_table(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score_requests(requests.parse(batch).where(VALID), bundle, *ENVELOPE)
-        table.upsert(batch_id, scored.selectExpr(KEY, "request_id", "requested_at", *answer))
+        valid = requests.parse(spread(batch, "request_id")).where(requests.is_valid())
+        scored = score_requests(valid, bundle, *ENVELOPE).drop("model_name")
+        table.upsert(batch_id, scored.withColumns(risk.shown_score()))
         table.compact(pace.batches_per_compaction)
 
-    arrivals = stream_table(spark, data_dir, "score_requests", pace.files_per_batch).dropna(subset=KEY)
-    run(spark, arrivals.writeStream.foreachBatch(apply), root, pace)
+    run(spark, _arrivals(spark, data_dir, pace).dropna(subset=KEY).writeStream.foreachBatch(apply), root, pace)
     return table.read()
 
 
@@ -73,16 +80,13 @@ def stream_hourly_risk_counts(
 ) -> DataFrame:
     """Keep the requests per UTC hour and risk level counted, invalid and late ones too, and return the counts."""
     root = output_folder(spark, out_dir)
-    bundle = load_models(spark, model_dir or data_dir, LOGISTIC)
-    table = hourly_counts_table(spark, root)
-    arrivals = once_each(stream_table(spark, data_dir, "score_requests", pace.files_per_batch))
+    bundle, table = load_logistic(spark, model_dir or data_dir), hourly_counts_table(spark, root)
+    parsed, valid = requests.parse(once_each(_arrivals(spark, data_dir, pace))), requests.is_valid()
+    outcome = F.when(valid, risk.risk_level()).otherwise("Invalid")
     counts = (
-        scoring.score_requests(requests.parse(arrivals), bundle, "requested_at", "status")
-        .groupBy(
-            F.expr(f"{utc_hour('requested_at')} AS hour_start"),
-            F.expr(f"if({VALID}, {risk.risk_level()}, 'Invalid') AS outcome"),
-        )
-        .agg(F.expr("count(*) AS request_count"), F.expr(f"avg(if({VALID}, churn_probability, NULL)) AS mean_probability"))
+        score_requests(parsed, bundle, "requested_at", "status")
+        .groupBy(utc_hour("requested_at").alias("hour_start"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("request_count"), F.avg(F.when(valid, F.col(PROBABILITY))).alias("mean_probability"))
     )
 
     def apply(changed: DataFrame, batch_id: int) -> None:

@@ -7,7 +7,7 @@ readers take one version per number.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +27,13 @@ class BatchLog:
     schema: str
 
     def folders(self, through: float = LATEST) -> dict[int, str]:
-        return {version.number: version.folder for version in versions(self.spark, self.root) if version.number <= through}
+        """The folder of each version up to a number, oldest first."""
+        return {found.number: found.folder for found in versions(self.spark, self.root) if found.number <= through}
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else small_frame(self.spark, [], self.schema)
+        if not folders:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Publish `rows` under a number and return them as written."""
@@ -56,27 +59,36 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]):
         self.snapshots = BatchLog(spark, f"{root}/snapshots", schema)
-        self.changes = BatchLog(spark, f"{root}/changes", schema)
-        self.keys, self.order = keys, order
+        self.root, self.keys, self.order = root, keys, order
 
-    def _pending(self, through: float = LATEST) -> dict[int, str]:
-        folded = max(self.snapshots.folders(through), default=0)
-        return {number: folder for number, folder in self.changes.folders(through).items() if number > folded}
+    def _changes_after(self, snapshots: dict[int, str]) -> BatchLog:
+        """Each snapshot starts a new log, so listing the changes costs the same however long the stream has run."""
+        return replace(self.snapshots, root=f"{self.root}/changes/after-{max(snapshots, default=0):08d}")
+
+    def _parts(self, through: float = LATEST) -> dict[int, str]:
+        snapshots = self.snapshots.folders(through)
+        return dict(list(snapshots.items())[-1:]) | self._changes_after(snapshots).folders(through)
+
+    def version(self) -> int:
+        """The number of the newest change or snapshot, 0 if there is none."""
+        return max(self._parts(), default=0)
 
     def candidates(self, through: float = LATEST) -> DataFrame:
         """The rows from which each key's winner, as of a version, is to be picked."""
-        return self.snapshots.last(through).union(self.changes.scan(list(self._pending(through).values())))
+        return self.snapshots.scan(list(self._parts(through).values()))
 
     def read(self) -> DataFrame:
         return newest_per_key(self.candidates(), self.keys, self.order)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write a batch's own winners and return them."""
-        return self.changes.write(batch_id + 1, newest_per_key(rows, self.keys, self.order))
+        changes = self._changes_after(self.snapshots.folders(through=batch_id))
+        return changes.write(batch_id + 1, newest_per_key(rows, self.keys, self.order))
 
     def compact(self, min_pending: int) -> bool:
         """Fold the changes into a new snapshot if there are enough of them, and say whether that was so."""
-        pending = self._pending()
-        if len(pending) >= min_pending:
-            self.snapshots.write(max(pending), self.read())
-        return len(pending) >= min_pending
+        pending = self._changes_after(self.snapshots.folders()).folders()
+        if len(pending) < min_pending:
+            return False
+        self.snapshots.write(max(pending), self.read())
+        return True

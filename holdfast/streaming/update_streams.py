@@ -8,22 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions import numbers, risk
-from holdfast.functions.customer import CHURNED, says_yes
-from holdfast.operators import updates
+from holdfast.functions import customer, risk
+from holdfast.functions.risk import PROBABILITY
+from holdfast.operators import running_totals, updates
 from holdfast.operators.keys import hot_keys, lookup
-from holdfast.operators.scoring import score_customers
+from holdfast.operators.store import Store
 from holdfast.operators.updates import RECENCY
-from holdfast.schema import ATTRIBUTES, KEY, SCHEMAS, typed_columns
-from holdfast.session import checkpoint, output_folder
-from holdfast.sources.model_files import load_models
-from holdfast.sources.store import Store, read_store, write_store
+from holdfast.schema import ATTRIBUTES, KEY, SCHEMAS, STORE_TABLES, typed_columns
+from holdfast.scoring.customers import score_customers
+from holdfast.session import checkpoint, materialize, output_folder, run_together, spread
+from holdfast.sources.model_files import load_logistic
+from holdfast.sources.store import read_store, write_store
 from holdfast.sources.tables import stream_table
 from holdfast.sources.versions import newest_version, publishing
 from holdfast.streaming.runner import Pace, run
 from holdfast.streaming.tables import BatchLog, UpsertTable
 
-REVENUE_ATTRIBUTES = ("contract", "monthly_charges", "churn")
+# What a stream starts from is published before the first batch's version.
 SEED_VERSION = 0
 
 
@@ -36,123 +37,95 @@ def _winners(spark: SparkSession, root: str, attributes: tuple[str, ...]) -> Ups
     return UpsertTable(spark, f"{root}/winners", schema, [KEY], RECENCY)
 
 
+def _quarantine(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/quarantine", SCHEMAS["customer_updates"])
+
+
 def read_live_store(spark: SparkSession, root: str) -> Store:
     """The four tables that `stream_updates_into_store` keeps in `root`, with every finished batch applied."""
     return updates.upserted(read_store(spark, f"{root}/store"), _winners(spark, root, ATTRIBUTES).read())
 
 
-def stream_updates_into_store(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def read_quarantined_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The updates without an id that `stream_updates_into_store` has set aside in `root`, once each."""
+    return updates.without_id(_quarantine(spark, root).read())
+
+
+def stream_updates_into_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep a copy of the store current, and return every id that is in any of its tables, with its attributes.
 
     A batch commits whole records at once, so the four tables of `read_live_store` are always in step. The plain
-    tables in ``store/`` catch up at each compaction and when the stream ends. Updates without an id go to
-    ``quarantine/``.
+    tables in ``store/`` catch up at each compaction and when the stream ends.
     """
     root = output_folder(spark, out_dir)
-    winners = _winners(spark, root, ATTRIBUTES)
-    quarantine = BatchLog(spark, f"{root}/quarantine", SCHEMAS["customer_updates"])
+    store_dir, winners = f"{root}/store", _winners(spark, root, ATTRIBUTES)
 
-    def publish(store: Store) -> Store:
-        with publishing(spark, f"{root}/store") as folder:
-            return write_store(store, folder)
+    def publish(store: Store, number: int) -> None:
+        with publishing(spark, store_dir, number) as folder:
+            write_store(store, folder)
 
-    def catch_up() -> Store:
-        return publish(updates.upserted(read_store(spark, f"{root}/store"), checkpoint(winners.read())))
+    def catch_up() -> None:
+        if winners.version() > newest_version(spark, store_dir).number:
+            publish(updates.upserted(read_store(spark, store_dir), materialize(winners.read())), winners.version())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(batch_id + 1, updates.without_id(batch))
-        winners.upsert(batch_id, updates.typed_updates(batch))
+        run_together(
+            spark,
+            lambda: _quarantine(spark, root).write(batch_id + 1, updates.without_id(batch)),
+            lambda: winners.upsert(batch_id, updates.typed_updates(batch)),
+        )
         if winners.compact(pace.batches_per_compaction):
             catch_up()
 
-    if newest_version(spark, f"{root}/store") is None:
-        publish(read_store(spark, data_dir))
+    if newest_version(spark, store_dir) is None:
+        publish(read_store(spark, data_dir), SEED_VERSION)
     run(spark, _feed(spark, data_dir, pace).writeStream.foreachBatch(apply), root, pace)
-    return catch_up().joined(how="full")
-
-
-_TALLIES = {
-    "customers": "1L",
-    "churned": says_yes("churn"),
-    "lost_exact": numbers.exact_amount(f"if({CHURNED}, monthly_charges, NULL)"),
-    "lost_oversize": numbers.oversize_amount(f"if({CHURNED}, monthly_charges, NULL)"),
-}
-_TALLY_SCHEMA = "contract string, customers bigint, churned bigint, lost_exact decimal(38, 12), lost_oversize double"
-
+    catch_up()
+    store = read_store(spark, store_dir)
+    return updates.outer_joined([store[name] for name in STORE_TABLES])
 
-def _signed_tallies(rows: DataFrame) -> DataFrame:
-    """What each row adds to (``sign`` 1) or takes from (``sign`` -1) its contract's figures."""
-    return rows.selectExpr("contract", *(f"if(sign > 0, {value}, -({value})) AS {name}" for name, value in _TALLIES.items()))
 
-
-def _totals(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("contract").agg(*(F.expr(f"sum({name}) AS {name}") for name in _TALLIES)).where("customers > 0")
-
-
-def _replacements(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each customer of a batch, the winning record before it with ``sign`` -1 and after it with ``sign`` 1."""
-    record, recency = f"struct({', '.join(REVENUE_ATTRIBUTES)})", f"struct({', '.join(RECENCY)})"
-    touched = known.join(incoming, KEY, "left_semi").selectExpr("*", "true AS was_known")
-    return (
-        touched.unionByName(incoming.selectExpr("*", "false AS was_known"))
-        .groupBy(KEY)
-        .agg(
-            F.expr(f"max_by({record}, {recency}) FILTER (WHERE was_known) AS before"),
-            F.expr(f"max_by({record}, {recency}) AS after"),
-        )
-        .selectExpr("stack(2, -1, before, 1, after) AS (sign, record)")
-        .where("record IS NOT NULL")
-        .select("sign", "record.*")
-    )
-
-
-def _tally_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/contract_figures", _TALLY_SCHEMA)
+def _totals_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/contract_totals", running_totals.SCHEMA)
 
 
 def read_contract_figures(spark: SparkSession, root: str) -> DataFrame:
     """The figures that `stream_churn_by_contract` keeps in `root`."""
-    return (
-        _tally_log(spark, root)
-        .last()
-        .selectExpr(
-            "contract",
-            "customers AS total_customers",
-            f"{numbers.rounded_percent('churned', 'customers')} AS churn_rate_pct",
-            f"round({numbers.combined_amount('lost_exact', 'lost_oversize')}, 2) AS lost_monthly_revenue",
-        )
-    )
+    return running_totals.figures(_totals_log(spark, root).last())
 
 
-def stream_churn_by_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_churn_by_contract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each contract's churn rate and lost revenue current, and return them.
 
-    A batch takes its customers' former records out of the figures and puts the new ones in. Money is kept as exact
-    decimals, so the figures do not drift however long the stream runs.
+    A batch takes its customers' former records out of the totals and puts the new ones in.
     """
     root = output_folder(spark, out_dir)
-    winners, figures = _winners(spark, root, REVENUE_ATTRIBUTES), _tally_log(spark, root)
+    winners, totals = _winners(spark, root, running_totals.ATTRIBUTES), _totals_log(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Version `batch_id` is the state before this batch, even if a stopped run got further.
-        incoming = winners.upsert(batch_id, updates.typed_updates(batch, REVENUE_ATTRIBUTES))
-        changes = _signed_tallies(_replacements(winners.candidates(through=batch_id), incoming))
-        figures.write(batch_id + 1, _totals(figures.last(through=batch_id).union(changes)))
+        incoming = winners.upsert(batch_id, updates.typed_updates(batch, running_totals.ATTRIBUTES))
+        changes = running_totals.replacements(winners.candidates(through=batch_id), incoming)
+        totals.write(batch_id + 1, running_totals.adjusted(totals.last(through=batch_id), changes))
         winners.compact(pace.batches_per_compaction)
 
-    if not figures.folders():
-        # Without a time or an update id, a stored record loses to any update.
+    if not totals.folders():
+        # Read back without a time or an update id, a stored record loses to any update.
         stored = read_store(spark, data_dir).joined("accounts", "churn_status")
-        undated = stored.selectExpr(KEY, "TIMESTAMP(NULL) AS exported_at", "BIGINT(NULL) AS update_id", *REVENUE_ATTRIBUTES)
-        seed = winners.snapshots.write(SEED_VERSION, undated)
-        figures.write(SEED_VERSION, _totals(_signed_tallies(seed.withColumn("sign", F.lit(1)))))
+        seed = winners.snapshots.write(SEED_VERSION, stored.select(KEY, *running_totals.ATTRIBUTES))
+        totals.write(SEED_VERSION, running_totals.adjusted(totals.last(), seed.withColumn("sign", F.lit(1))))
     run(spark, _feed(spark, data_dir, pace).writeStream.foreachBatch(apply), root, pace)
     return read_contract_figures(spark, root)
 
 
 def alert_log(spark: SparkSession, root: str) -> BatchLog:
     """The alerts that `stream_high_risk_alerts` appends in `root`."""
-    return BatchLog(spark, f"{root}/alerts", f"update_id bigint, {KEY} string, previous_level string, churn_probability double")
+    schema = f"update_id bigint, {KEY} string, previous_level string, {PROBABILITY} double"
+    return BatchLog(spark, f"{root}/alerts", schema)
 
 
 def stream_high_risk_alerts(
@@ -163,21 +136,21 @@ def stream_high_risk_alerts(
     The stored customers' levels are fixed at the first start. Returns all alerts so far.
     """
     root = output_folder(spark, out_dir)
-    bundle = load_models(spark, model_dir or data_dir, ["logistic"])
-    stored_levels, alerts = BatchLog(spark, f"{root}/stored_levels", f"{KEY} string, previous_level string"), alert_log(spark, root)
+    bundle, alerts = load_logistic(spark, model_dir or data_dir), alert_log(spark, root)
+    stored_levels = BatchLog(spark, f"{root}/stored_levels", f"{KEY} string, previous_level string")
     if not stored_levels.folders():
-        scored = score_customers(read_store(spark, data_dir).unlabelled(), bundle)
-        stored_levels.write(SEED_VERSION, scored.selectExpr(KEY, f"{risk.risk_level()} AS previous_level"))
+        scored = score_customers(spread(read_store(spark, data_dir).unlabelled(), KEY), bundle)
+        stored_levels.write(SEED_VERSION, scored.select(KEY, risk.risk_level().alias("previous_level")))
     levels = stored_levels.last()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         risky = checkpoint(batch)
-        raised = lookup(risky, levels, KEY, "update_id", hot_keys(risky, KEY)).where("NOT previous_level <=> 'High'")
-        shown = f"{risk.shown_probability()} AS churn_probability"
-        alerts.write(batch_id + 1, raised.selectExpr("update_id", KEY, "previous_level", shown))
+        with_level = lookup(risky, levels, KEY, "update_id", hot_keys(risky, KEY))
+        raised = with_level.where(~F.col("previous_level").eqNullSafe("High")).withColumns(risk.shown_score())
+        alerts.write(batch_id + 1, raised.select("update_id", KEY, "previous_level", PROBABILITY))
 
-    active = updates.typed_updates(_feed(spark, data_dir, pace)).where(f"NOT {CHURNED}")
+    active = updates.typed_updates(_feed(spark, data_dir, pace)).where(~customer.churned())
     # Only the few high-risk updates reach the state that remembers which were seen.
-    high_risk = score_customers(active, bundle, "update_id").where(f"{risk.risk_level()} = 'High'").drop("model_name")
+    high_risk = score_customers(active, bundle, "update_id").where(F.col(PROBABILITY) >= risk.HIGH_RISK)
     run(spark, high_risk.dropDuplicates(["update_id"]).writeStream.foreachBatch(apply), root, pace)
     return alerts.read()
