@@ -6,7 +6,6 @@ import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +30,6 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return reduce(operator.add, map(flag, conditions))
 
 
-def vector(values: Sequence[float]) -> Column:
-    """An ``array<double>`` constant."""
-    return F.lit(np.asarray(values, dtype=float))
-
-
 def stacked(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
     """A generator that makes the given `rows` of each input row. Cells that are not columns are constants."""
     rows = list(rows)
@@ -47,6 +41,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def compiled_apart(wide: Column) -> Column:
+    """An expression with hundreds of terms, kept out of whole-stage code generation.
+
+    There it would become one method too long for the JVM to compile, and run several times slower. A projection that
+    contains a lambda, even this empty one, is generated on its own and in short methods.
+    """
+    return F.when(F.expr("forall(array(), _ -> true)"), wide)
+
+
 def kept_below_filters(value: Column) -> Column:
     """A costly column that later filters read instead of computing it again.
 
@@ -54,3 +57,11 @@ def kept_below_filters(value: Column) -> Column:
     the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def each_element(never_empty: str) -> Column:
+    """A generator of (position, element) for a costly array column.
+
+    Before a plain ``posexplode``, Spark would filter out empty arrays, and compute them all once more to do so.
+    """
+    return F.posexplode_outer(never_empty)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import flag, let
-from holdfast.functions.numbers import comparable
+from holdfast.functions.columns import flag
 
 PROBABILITY = "churn_probability"
 DECISION_THRESHOLD = 0.5
@@ -40,26 +39,6 @@ def percent_text(probability: str = PROBABILITY) -> Column:
     return F.format_string("%.1f%%", F.col(probability) * 100)
 
 
-def strongest(contributions: Column, count: int = REASON_COUNT) -> Column:
-    """The largest contributions by magnitude as structs with ``position`` and ``contribution``; ties by position.
-
-    Sorting numbers is far cheaper than sorting structs, so the magnitudes alone pick the few contenders first.
-    """
-
-    def entry(position: Column) -> Column:
-        contribution = contributions[position]
-        weakness = -comparable(F.abs(contribution), COMPARED_DIGITS)
-        return F.struct(weakness.alias("weakness"), position.alias("position"), contribution.alias("contribution"))
-
-    def contenders(weakest: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), size - 1), lambda position: F.abs(contributions[position]) >= weakest)
-
-    size = F.array_size(contributions)
-    cutoff = F.sort_array(F.transform(contributions, lambda value: F.abs(value)))[F.greatest(size - count, F.lit(0))]
-    positions = let(cutoff * (1 - 1e-15) - 2 * 10.0**-COMPARED_DIGITS, contenders)
-    return F.slice(F.sort_array(F.transform(positions, entry)), 1, count)
-
-
 def feature_name(names: Sequence[str], position: Column) -> Column:
     """The name of the feature at a position that counts from 0."""
     return F.lit(list(names))[position]
@@ -71,10 +50,10 @@ def _reason(names: Sequence[str], entry: Column, subject: str) -> Column:
 
 
 def customer_reason(names: Sequence[str], entry: Column) -> Column:
-    """An entry of `strongest` in the words of the analyst reports, with the feature's exact name."""
+    """A (position, contribution) struct in the words of the analyst reports, with the feature's exact name."""
     return _reason(names, entry, "churn risk")
 
 
 def request_reason(names: Sequence[str], entry: Column) -> Column:
-    """An entry of `strongest` in the words of an answer to an agent."""
+    """A (position, contribution) struct in the words of an answer to an agent."""
     return _reason([name.replace("_", " ") for name in names], entry, "risk")

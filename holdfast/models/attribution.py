@@ -13,6 +13,9 @@ from holdfast.models.tree import LEAF, Tree
 # A leaf with at most this many features on its path has its values worked out in advance for every possible row.
 MAX_TABULATED_FEATURES = 10
 MAX_KEPT_TABLES = 4096
+# A row's fate at the features of a path is kept in the bits of one 32-bit number.
+MAX_PATH_FEATURES = 32
+_QUADRATURES = {count: np.polynomial.legendre.leggauss(count) for count in range(1, MAX_PATH_FEATURES // 2 + 1)}
 
 
 def _leaf_shares(misses: np.ndarray, fractions: np.ndarray) -> np.ndarray:
@@ -22,7 +25,7 @@ def _leaf_shares(misses: np.ndarray, fractions: np.ndarray) -> np.ndarray:
     whether the row passes its splits; for any other, the fraction of the cover that does. The Shapley value of such
     a game is the integral of a polynomial from 0 to 1, which Gauss-Legendre quadrature gives exactly.
     """
-    points, weights = np.polynomial.legendre.leggauss((len(fractions) + 1) // 2)
+    points, weights = _QUADRATURES[(len(fractions) + 1) // 2]
     passes = 1 - ((misses >> np.arange(len(fractions))[:, None]) & 1)
     gains = passes - fractions[:, None]
     factors = fractions[:, None] + gains * (points[:, None, None] + 1) / 2

@@ -24,7 +24,7 @@ class ModelBundle:
     @classmethod
     def of(cls, model: Model, scaler: Scaler, real_training_rows: DataFrame) -> ModelBundle:
         """The bundle of a newly trained model."""
-        return cls(scaler, background_means(real_training_rows), {model.name: model})
+        return cls(scaler, background_means(real_training_rows, scaler.width), {model.name: model})
 
     def formulas(self) -> dict[str, Formula]:
         """The models, for work that scores each row on its own or explains it."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.arrays import to_columns, to_vectors
-from holdfast.functions.numbers import TINY, logistic
+from holdfast.functions.numbers import logistic
 from holdfast.models.attribution import ShapleyValues, path_changes
 from holdfast.models.tree import Tree
 
@@ -65,8 +65,7 @@ class TreeEnsemble:
             shares = np.zeros_like(columns)
             for tree in self.trees:
                 attribute(tree, columns, shares)
-            shares /= self._divisor
-            return to_vectors(np.where(np.abs(shares) < TINY, 0.0, shares).T)
+            return to_vectors(shares.T / self._divisor)
 
         @F.arrow_udf("array<double>")
         def ensemble_contributions(features: pa.Array) -> pa.Array:

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from holdfast.functions.columns import vector
-from holdfast.functions.numbers import logistic, zero_if_tiny
+from holdfast.functions import vectors
+from holdfast.functions.numbers import logistic
 from holdfast.models.settings import Fit
 from holdfast.models.training_set import TrainingSet
 
 MAX_ITERATIONS = 1000
+# This leaves the objective within a few millionths of its minimum. Every further digit costs some twenty passes.
+TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,7 @@ class LinearModel:
     name = "logistic"
 
     def output(self) -> Column:
-        terms = F.zip_with("features", vector(self.coefficients), lambda value, weight: weight * value)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + self.intercept
+        return vectors.dot("features", self.coefficients) + self.intercept
 
     def probability(self) -> Column:
         return logistic(self.output())
@@ -39,18 +39,18 @@ class LinearModel:
 
     def contributions(self, background: Sequence[float]) -> Column:
         """How far each feature moves the output from `base_value`. These are the Shapley values of a linear model."""
-        weights, means = vector(self.coefficients), vector(background)
-        return F.transform(F.transform("features", lambda value, no: weights[no] * (value - means[no])), zero_if_tiny)
+        return vectors.weighted_differences("features", background, self.coefficients).cast("array<double>")
 
 
 def fit_logistic_models(training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
     """Minimise C times the summed log loss plus half the squared coefficients. The intercept is not penalised."""
+    inputs = training.for_spark_ml(fits)
 
     def learn(fit: Fit) -> LinearModel:
         # Spark ML minimises the mean loss plus regParam times the penalty, which is the same objective over C * n.
         strength = 1 / (fit.settings.c * training.size(fit.held_out))
-        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=MAX_ITERATIONS)
-        fitted = learner.fit(training.for_spark_ml(fit.held_out))
+        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+        fitted = learner.fit(inputs[fit.held_out])
         return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     return training.map_fits(learn, fits)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import UnusableDataError
 from holdfast.functions import customer
-from holdfast.functions.columns import named
+from holdfast.functions.columns import compiled_apart, named
 from holdfast.functions.numbers import comparable, or_zero, ratio
 from holdfast.functions.risk import COMPARED_DIGITS
 from holdfast.operators.profile import long_values, within_one
@@ -115,12 +115,12 @@ def _input_value(name: str, mean: float = 0.0, std: float = 1.0) -> Column:
 
 def encode(names: Sequence[str]) -> Column:
     """The ``features`` vector of a derived row. Nulls, unknown categories and unknown features give 0."""
-    return F.array(*map(_input_value, names)).alias("features")
+    return compiled_apart(F.array(*map(_input_value, names))).alias("features")
 
 
 def encode_scaled(scaler: Scaler) -> Column:
     """`encode` and standardise in one step."""
-    return F.array(*map(_input_value, scaler.names, scaler.means, scaler.stds)).alias("features")
+    return compiled_apart(F.array(*map(_input_value, scaler.names, scaler.means, scaler.stds))).alias("features")
 
 
 def label_correlations(matrix: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions import risk
-from holdfast.functions.columns import vector
+from holdfast.functions import risk, vectors
 from holdfast.functions.times import utc_date
 from holdfast.operators import features, requests
 from holdfast.operators.keys import with_previous
@@ -37,13 +36,13 @@ def level_changes(levels: DataFrame) -> DataFrame:
 def daily_drift(valid: DataFrame, scaler: Scaler) -> DataFrame:
     """Per UTC day and feature, the mean over valid requests and its distance from the scaler's, in deviations."""
     day, position = utc_date("requested_at").alias("request_day"), F.col("position")
-    shift = (F.col("mean_value") - vector(scaler.means)[position]) / vector(scaler.stds)[position]
+    shift = (F.col("mean_value") - vectors.constant(scaler.means)[position]) / vectors.constant(scaler.stds)[position]
     feature = risk.feature_name(scaler.names, position)
     return (
         requests.once_each(requests.derive(valid).select("request_id", day, features.encode(scaler.names)))
-        .select("request_day", F.posexplode("features").alias("position", "value"))
-        .groupBy("request_day", "position")
-        .agg(F.count("*").alias("request_count"), F.avg("value").alias("mean_value"))
+        .groupBy("request_day")
+        .agg(F.count("*").alias("request_count"), vectors.mean("features", scaler.width).alias("means"))
+        .select("*", F.posexplode("means").alias("position", "mean_value"))
         .select("request_day", feature.alias("feature"), "request_count", "mean_value", shift.alias("mean_shift"))
     )
 

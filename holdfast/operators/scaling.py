@@ -10,7 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import vector
+from holdfast.functions import vectors
 from holdfast.session import small_frame
 
 SCALER_SCHEMA = "feature_no int, feature string, scaler_mean double, scaler_std double"
@@ -40,8 +40,7 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by its scaled values."""
-        means, stds = vector(self.means), vector(self.stds)
-        return rows.withColumn("features", F.transform("features", lambda value, no: (value - means[no]) / stds[no]))
+        return rows.withColumn("features", vectors.standardized("features", self.means, self.stds))
 
 
 def feature_statistics(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ def fit_scaler(training: DataFrame, names: Sequence[str]) -> Scaler:
     return Scaler(tuple(names) if found else (), tuple(row.mean for row in found), tuple(row.std for row in found))
 
 
-def feature_means(rows: DataFrame) -> tuple[float, ...]:
-    """The mean of each element of ``features``; empty without rows."""
-    means = rows.select(F.posexplode("features").alias("position", "value")).groupBy("position").avg("value")
-    return tuple(mean for _, mean in sorted(means.collect()))
+def feature_means(rows: DataFrame, width: int) -> tuple[float, ...]:
+    """The mean of each element of ``features``; 0 without rows."""
+    means = rows.agg(vectors.mean("features", width)).first()[0]
+    return tuple(mean or 0.0 for mean in means)

@@ -12,10 +12,14 @@ from holdfast.schema import KEY, STORE_TABLES
 
 
 class Store:
-    """The store's tables by name. A table is opened when first used, so a job needs only those that it reads."""
+    """The store's tables by name, and the number of buckets that they are kept in, if any.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    A table is opened when first used, so a job needs only those that it reads.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], buckets: int | None = None):
         self._open_table = cache(open_table)
+        self.buckets = buckets
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

@@ -105,7 +105,7 @@ def standardize(train: DataFrame, test: DataFrame, names: tuple[str, ...], train
     return Standardized(scaler, *(scaler.apply(rows.select(*ROW_COLUMNS)) for rows in (train, test)), train_sizes)
 
 
-def background_means(train: DataFrame) -> tuple[float, ...]:
+def background_means(train: DataFrame, width: int) -> tuple[float, ...]:
     """The mean scaled values of the first training customers by id, which explanations are measured against."""
-    means = feature_means(train.orderBy("row_id").limit(BACKGROUND_ROWS))
+    means = feature_means(train.orderBy("row_id").limit(BACKGROUND_ROWS), width)
     return tuple(0.0 if abs(mean) < TINY else mean for mean in means)

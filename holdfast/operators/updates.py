@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.functions.cells import converted, is_blank
-from holdfast.functions.columns import count_true
+from holdfast.functions.columns import compiled_apart, count_true, each_element
 from holdfast.functions.numbers import or_zero
 from holdfast.operators.keys import newest_per_key
 from holdfast.operators.store import Store
@@ -49,7 +49,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def upserted(store: Store, records: DataFrame) -> Store:
     """The store with one record per customer replacing, or added to, the rows of each table."""
     replacements = Store.from_records(records)
-    return Store(lambda name: store[name].join(records, KEY, "left_anti").unionByName(replacements[name]))
+    return Store(lambda name: store[name].join(records, KEY, "left_anti").union(replacements[name]), store.buckets)
 
 
 def merged_rows(store: Store, records: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ def _verdict(name: str) -> Column:
 def validation_report(updates: DataFrame) -> DataFrame:
     """Per column, how many distinct updates have a missing, unreadable, unexpected or good cell."""
     # Repeated deliveries are removed when a record has shrunk to one byte per cell.
-    verdicts = F.array(*map(_verdict, RECORD_COLUMNS)).cast("array<tinyint>").alias("verdicts")
+    verdicts = compiled_apart(F.array(*map(_verdict, RECORD_COLUMNS)).cast("array<tinyint>")).alias("verdicts")
     patterns = updates.select("update_id", verdicts).distinct().groupBy("verdicts").count()
     counts = (
-        patterns.select(F.posexplode("verdicts").alias("column_no", "verdict"), "count")
+        patterns.select(each_element("verdicts").alias("column_no", "verdict"), "count")
         .groupBy("column_no")
         .pivot("verdict", list(range(len(VERDICTS))))
         .sum("count")

@@ -164,7 +164,7 @@ def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean scaled values of the first 100 training customers, which a request's reasons are measured against."""
     data = standardized(spark, data_dir)
     size = min(BACKGROUND_ROWS, data.train_sizes.total)
-    means = zip(data.scaler.names, training_data.background_means(data.train))
+    means = zip(data.scaler.names, training_data.background_means(data.train, data.scaler.width))
     rows = [(no, name, size, mean) for no, (name, mean) in enumerate(means, 1)]
     return small_frame(spark, rows, "feature_no int, feature string, sample_size int, background double")
 

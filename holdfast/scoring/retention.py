@@ -16,6 +16,7 @@ from holdfast.operators.requests import UNASKED_FIELDS
 from holdfast.operators.scaling import Scaler
 from holdfast.schema import KEY
 from holdfast.scoring.customers import customer_vectors
+from holdfast.scoring.explanations import with_strongest
 
 CALLS_PER_CONTRACT = 100
 LOSS_DIGITS = 6
@@ -50,22 +51,21 @@ def call_list(
     """
     billed = vectors.dropna(subset="monthly_charges")
     by_loss = Window.partitionBy("contract").orderBy(comparable(F.col("loss"), LOSS_DIGITS).desc(), KEY)
-    reasons = F.transform(risk.strongest(F.col("contributions")), lambda entry: risk.customer_reason(names, entry))
-    return (
+    chosen = (
         probabilities(billed, {model.name: model}, KEY, "contract", "monthly_charges", "features")
         .withColumn("loss", F.col(PROBABILITY) * F.col("monthly_charges"))
         .withColumn("call_rank", F.row_number().over(by_loss))
         .where(F.col("call_rank") <= calls)
         .withColumn("contributions", model.contributions(background))
-        .select(
-            "contract",
-            "call_rank",
-            KEY,
-            F.col("loss").alias("expected_monthly_loss"),
-            risk.risk_level().alias("risk_level"),
-            risk.percent_text().alias("probability_text"),
-            reasons.alias("top_reasons"),
-        )
+    )
+    return with_strongest(chosen, len(names)).select(
+        "contract",
+        "call_rank",
+        KEY,
+        F.col("loss").alias("expected_monthly_loss"),
+        risk.risk_level().alias("risk_level"),
+        risk.percent_text().alias("probability_text"),
+        F.transform("strongest", lambda entry: risk.customer_reason(names, entry)).alias("top_reasons"),
     )
 
 

@@ -78,13 +78,14 @@ def _input_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(no).stats().sizeInBytes())) for no in range(scans.size()))
 
 
-def spread(frame: DataFrame, *row_id: str) -> DataFrame:
+def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     """Prepare for costly per-row work by shuffling an input that is too small to occupy every core.
 
-    Larger inputs already arrive in enough splits, and are returned as they are.
+    Larger inputs already arrive in enough splits, and are returned as they are. Rows are dealt out by their
+    `unique_key` or, if they may repeat, in turn.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *row_id) if _input_bytes(frame) < cores * ROW_GROUP_BYTES else frame
+    return frame.repartition(cores, *unique_key) if _input_bytes(frame) < cores * ROW_GROUP_BYTES else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,24 +1,67 @@
-"""The customer store on disk."""
+"""The customer store on disk.
+
+Nearly every job joins the store's tables on the customer id. A store that is written in buckets of that id pays for
+the shuffle once, and is joined without one from then on.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.store import Store
-from holdfast.schema import STORE_TABLES
+from holdfast.schema import KEY, SCHEMAS, STORE_TABLES
 from holdfast.session import map_together
+from holdfast.sources import files
 from holdfast.sources.tables import read_table, write_table
 from holdfast.sources.versions import table_folder
 
+_BUCKET_MARKER = "_buckets-"
+
+
+def _via_catalog(spark: SparkSession, register: Callable[[str], object]) -> DataFrame:
+    """Spark knows of buckets only through its catalog. The entry is an external table: dropping it keeps the files."""
+    entry = f"holdfast_{uuid.uuid4().hex}"
+    try:
+        register(entry)
+        return spark.table(entry).alias("stored")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+
+def _read_buckets(spark: SparkSession, folder: str, name: str, buckets: int) -> DataFrame:
+    location = files.qualified(spark, f"{folder}/{name}.parquet").replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"USING parquet CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    return _via_catalog(spark, lambda entry: spark.sql(f"CREATE TABLE {entry} ({SCHEMAS[name]}) {layout}"))
+
+
+def _write_buckets(table: DataFrame, folder: str, name: str, buckets: int) -> DataFrame:
+    spark = table.sparkSession
+    # With a task per bucket, each bucket is one file.
+    writer = table.repartition(buckets, KEY).write.bucketBy(buckets, KEY).sortBy(KEY)
+    path = files.qualified(spark, f"{folder}/{name}.parquet")
+    return _via_catalog(spark, lambda entry: writer.saveAsTable(entry, "parquet", path=path))
+
 
 def read_store(spark: SparkSession, root: str) -> Store:
     """Open a published store, or a plain folder that holds the four tables."""
     folder = table_folder(spark, root)
+    if marker := next(iter(files.markers(spark, folder, _BUCKET_MARKER)), None):
+        buckets = int(marker.removeprefix(_BUCKET_MARKER))
+        return Store(lambda name: _read_buckets(spark, folder, name, buckets), buckets)
     return Store(lambda name: read_table(spark, folder, name))
 
 
-def write_store(store: Store, folder: str) -> Store:
-    """Write the four tables into a version that is being published, and return the written store."""
+def write_store(store: Store, folder: str, buckets: int | None = None) -> Store:
+    """Write the four tables, in so many buckets if given, into a version that is being published, and return them."""
     spark = store["customers"].sparkSession
-    written = map_together(spark, lambda name: write_table(store[name], folder, name), STORE_TABLES)
-    return Store(dict(zip(STORE_TABLES, written)).__getitem__)
+
+    def write(name: str) -> DataFrame:
+        return _write_buckets(store[name], folder, name, buckets) if buckets else write_table(store[name], folder, name)
+
+    written = dict(zip(STORE_TABLES, map_together(spark, write, STORE_TABLES)))
+    if buckets:
+        files.mark(spark, folder, f"{_BUCKET_MARKER}{buckets}")
+    return Store(written.__getitem__, buckets)

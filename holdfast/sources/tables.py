@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.errors import MissingInputError
 from holdfast.schema import SCHEMAS
 from holdfast.session import checkpoint
-from holdfast.sources.versions import exists
+from holdfast.sources.files import exists
 
 
 def _missing(name: str, folder: str) -> MissingInputError:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from holdfast.errors import MissingInputError
+from holdfast.sources import files
 
 _MARKER = re.compile(r"_(v(\d{8})-[0-9a-f]{8})\.complete")
 
@@ -27,25 +28,13 @@ class Version:
     folder: str
 
 
-def _hadoop_path(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder is there."""
-    files, path = _hadoop_path(spark, location)
-    return files.exists(path)
-
-
 def versions(spark: SparkSession, root: str) -> list[Version]:
     """The complete versions under `root`, oldest first."""
-    files, pattern = _hadoop_path(spark, f"{root}/_v*.complete")
-    found = []
-    for status in files.globStatus(pattern) or ():
-        if match := _MARKER.fullmatch(status.getPath().getName()):
-            found.append(Version(int(match[2]), status.getModificationTime(), f"{root}/{match[1]}"))
-    return sorted(found)
+    return sorted(
+        Version(int(match[2]), completed_at, f"{root}/{match[1]}")
+        for name, completed_at in files.markers(spark, root, "_v").items()
+        if (match := _MARKER.fullmatch(name))
+    )
 
 
 def newest_version(spark: SparkSession, root: str) -> Version | None:
@@ -75,5 +64,4 @@ def publishing(spark: SparkSession, root: str, number: int | None = None) -> Ite
         number = previous.number + 1 if previous else 1
     name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield f"{root}/{name}"
-    files, marker = _hadoop_path(spark, f"{root}/_{name}.complete")
-    files.create(marker, False).close()
+    files.mark(spark, root, f"_{name}.complete")

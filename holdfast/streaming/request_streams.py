@@ -12,13 +12,14 @@ from holdfast.functions import risk
 from holdfast.functions.risk import PROBABILITY
 from holdfast.functions.times import utc_hour
 from holdfast.operators import requests
-from holdfast.operators.requests import ENVELOPE, once_each
+from holdfast.operators.requests import ENVELOPE
 from holdfast.schema import KEY
 from holdfast.scoring.answers import ANSWER_COLUMNS, respond, score_requests
 from holdfast.session import output_folder, spread
 from holdfast.sources.model_files import load_logistic, load_models
 from holdfast.sources.responses import read_responses, response_sink
 from holdfast.sources.tables import stream_table
+from holdfast.streaming.deliveries import first_deliveries
 from holdfast.streaming.runner import Pace, run
 from holdfast.streaming.tables import UpsertTable
 
@@ -27,6 +28,10 @@ def _arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "score_requests", pace.files_per_batch)
 
 
+def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return first_deliveries(_arrivals(spark, data_dir, pace), "request_id")
+
+
 def score_request_stream(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +46,7 @@ def score_request_stream(
     """
     root = output_folder(spark, out_dir)
     bundle = load_models(spark, model_dir or data_dir, [model_name])
-    responses = respond(requests.parse(once_each(_arrivals(spark, data_dir, pace))), bundle)
+    responses = respond(requests.parse(_new_requests(spark, data_dir, pace)), bundle)
     run(spark, response_sink(responses, f"{root}/responses"), root, pace)
     return read_responses(spark, f"{root}/responses").select(*ANSWER_COLUMNS)
 
@@ -60,7 +65,7 @@ def stream_latest_risk(
     bundle, table = load_logistic(spark, model_dir or data_dir), latest_risk_table(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = requests.parse(spread(batch, "request_id")).where(requests.is_valid())
+        valid = requests.parse(spread(batch)).where(requests.is_valid())
         scored = score_requests(valid, bundle, *ENVELOPE).drop("model_name")
         table.upsert(batch_id, scored.withColumns(risk.shown_score()))
         table.compact(pace.batches_per_compaction)
@@ -81,7 +86,7 @@ def stream_hourly_risk_counts(
     """Keep the requests per UTC hour and risk level counted, invalid and late ones too, and return the counts."""
     root = output_folder(spark, out_dir)
     bundle, table = load_logistic(spark, model_dir or data_dir), hourly_counts_table(spark, root)
-    parsed, valid = requests.parse(once_each(_arrivals(spark, data_dir, pace))), requests.is_valid()
+    parsed, valid = requests.parse(_new_requests(spark, data_dir, pace)), requests.is_valid()
     outcome = F.when(valid, risk.risk_level()).otherwise("Invalid")
     counts = (
         score_requests(parsed, bundle, "requested_at", "status")

@@ -21,6 +21,7 @@ from holdfast.sources.model_files import load_logistic
 from holdfast.sources.store import read_store, write_store
 from holdfast.sources.tables import stream_table
 from holdfast.sources.versions import newest_version, publishing
+from holdfast.streaming.deliveries import first_deliveries
 from holdfast.streaming.runner import Pace, run
 from holdfast.streaming.tables import BatchLog, UpsertTable
 
@@ -64,7 +65,7 @@ def stream_updates_into_store(
 
     def publish(store: Store, number: int) -> None:
         with publishing(spark, store_dir, number) as folder:
-            write_store(store, folder)
+            write_store(store, folder, store.buckets)
 
     def catch_up() -> None:
         if winners.version() > newest_version(spark, store_dir).number:
@@ -152,5 +153,5 @@ def stream_high_risk_alerts(
     active = updates.typed_updates(_feed(spark, data_dir, pace)).where(~customer.churned())
     # Only the few high-risk updates reach the state that remembers which were seen.
     high_risk = score_customers(active, bundle, "update_id").where(F.col(PROBABILITY) >= risk.HIGH_RISK)
-    run(spark, high_risk.dropDuplicates(["update_id"]).writeStream.foreachBatch(apply), root, pace)
+    run(spark, first_deliveries(high_risk, "update_id").writeStream.foreachBatch(apply), root, pace)
     return alerts.read()

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 from datetime import UTC, datetime
+from functools import cache
+from typing import NamedTuple
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,6 +27,20 @@ def defined_result(job_name: str, data_dir: str) -> pa.Table:
     return run_sql(definition(job_name), data_dir)
 
 
+class Subset(NamedTuple):
+    ids: np.ndarray
+    points: np.ndarray
+    labels: np.ndarray
+
+
+@cache
+def standardized_sets(data_dir: str) -> tuple[Subset, Subset]:
+    """The training and test rows as their SQL definition gives them, in the order of their ids."""
+    rows = defined_result("standardize_features", data_dir).to_pandas().sort_values("customer_id")
+    parts = (rows[rows.subset == name] for name in ("train", "test"))
+    return tuple(Subset(p.customer_id.to_numpy(), np.stack(p.features), p.churn_binary.to_numpy()) for p in parts)
+
+
 def _sort_key(value):
     if isinstance(value, list):
         return (2, tuple(map(_sort_key, value)))
