@@ -22,14 +22,14 @@ class NeighborModel:
     points: DataFrame
     width: int
     k: int = KnnSettings.k
-    stretch: float = EXACT
+    recall: float = EXACT
     name = "knn"
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Each row's id and label with the share of churners among its neighbours, and their ids, nearest first."""
         churners = F.filter("neighbors", lambda voter: voter[LABEL] == 1)
         share = F.try_divide(F.size(churners), F.size("neighbors"))
-        found = nearest_neighbors(rows, self.points, self.k, self.width, self.stretch)
+        found = nearest_neighbors(rows, self.points, self.k, self.width, self.recall)
         return found.select("row_id", LABEL, share.alias(PROBABILITY), F.col("neighbors.row_id").alias("neighbor_ids"))
 
 

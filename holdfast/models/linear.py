@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions import vectors
 from holdfast.functions.numbers import logistic
 from holdfast.models.settings import Fit
 from holdfast.models.training_set import TrainingSet
+from holdfast.session import small_frame
 
 MAX_ITERATIONS = 1000
-# This leaves the objective within a few millionths of its minimum. Every further digit costs some twenty passes.
-TOLERANCE = 1e-5
+# Reweighted least squares needs about ten passes over the rows, where near-identical dummies cost L-BFGS about a
+# hundred. Its work per row grows with the square of the number of features, though.
+MAX_IRLS_FEATURES = 300
+MAX_IRLS_ITERATIONS = 50
+IRLS_TOLERANCE = 1e-4
+# The smaller this is, the closer the log loss of a penalty row comes to a square.
+PENALTY_SCALE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -42,15 +52,41 @@ class LinearModel:
         return vectors.weighted_differences("features", background, self.coefficients).cast("array<double>")
 
 
+def _penalty_rows(spark: SparkSession, width: int, c: float) -> DataFrame:
+    """A row per feature whose log loss is a constant plus coefficient ** 2 / (2 * c) (Greenland and Christensen 2001).
+
+    The solver's own penalty cannot be used, as it is relative to weights that change from pass to pass.
+    """
+    rows = [(0.5, inputs, 4 / (c * PENALTY_SCALE**2)) for inputs in (PENALTY_SCALE * np.eye(width + 1)[1:]).tolist()]
+    frame = small_frame(spark, rows, "label double, features array<double>, weight double")
+    return frame.withColumn("features", array_to_vector(F.col("features"))).coalesce(1)
+
+
+def _by_irls(rows: DataFrame, width: int, c: float) -> list[float] | None:
+    """The intercept and the coefficients, or None if they do not settle."""
+    learner = GeneralizedLinearRegression(
+        family="binomial", fitIntercept=False, weightCol="weight", maxIter=MAX_IRLS_ITERATIONS, tol=IRLS_TOLERANCE
+    )
+    fitted = learner.fit(rows.withColumn("weight", F.lit(1.0)).union(_penalty_rows(rows.sparkSession, width, c)))
+    return fitted.coefficients.toArray().tolist() if fitted.summary.numIterations < MAX_IRLS_ITERATIONS else None
+
+
+def _by_lbfgs(rows: DataFrame, row_count: int, c: float) -> list[float]:
+    # It minimises the mean loss plus regParam times the penalty, which is the same objective over C * n.
+    learner = LogisticRegression(regParam=1 / (c * row_count), standardization=False, maxIter=MAX_ITERATIONS)
+    fitted = learner.fit(rows)
+    return [fitted.intercept, *fitted.coefficients.toArray().tolist()[1:]]
+
+
 def fit_logistic_models(training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
     """Minimise C times the summed log loss plus half the squared coefficients. The intercept is not penalised."""
-    inputs = training.for_spark_ml(fits)
+    with_constant = training.rows.withColumn("features", F.array_prepend("features", 1.0))
+    inputs = replace(training, rows=with_constant, width=training.width + 1).for_spark_ml(fits)
 
     def learn(fit: Fit) -> LinearModel:
-        # Spark ML minimises the mean loss plus regParam times the penalty, which is the same objective over C * n.
-        strength = 1 / (fit.settings.c * training.size(fit.held_out))
-        learner = LogisticRegression(regParam=strength, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        fitted = learner.fit(inputs[fit.held_out])
-        return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        rows, c = inputs[fit.held_out], fit.settings.c
+        weights = _by_irls(rows, training.width, c) if training.width <= MAX_IRLS_FEATURES else None
+        intercept, *coefficients = weights or _by_lbfgs(rows, training.size(fit.held_out), c)
+        return LinearModel(intercept, tuple(coefficients))
 
     return training.map_fits(learn, fits)

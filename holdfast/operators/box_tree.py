@@ -56,8 +56,8 @@ class BoxTree:
             leaves[rows] = leaf
         return leaves
 
-    def within(self, points: np.ndarray, reach: np.ndarray, stretch: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the points whose squared distance to its box, times `stretch`, is within their reach.
+    def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each leaf with the points whose squared distance to its box is within their reach, and those distances.
 
         The caller may shrink `reach` between leaves.
         """
@@ -66,9 +66,10 @@ class BoxTree:
             node, rows = pending.pop()
             outside = points[rows]
             outside -= np.clip(outside, self.low[node], self.high[node])
-            rows = rows[np.einsum("ij,ij->i", outside, outside) * stretch <= reach[rows]]
-            if rows.size and node in self.splits:
+            distance = np.einsum("ij,ij->i", outside, outside)
+            near = distance <= reach[rows]
+            if near.any() and node in self.splits:
                 child = self.splits[node][2]
-                pending += [(child + 1, rows), (child, rows)]
-            elif rows.size:
-                yield self.leaf_numbers[node], rows
+                pending += [(child + 1, rows[near]), (child, rows[near])]
+            elif near.any():
+                yield self.leaf_numbers[node], rows[near], distance[near]

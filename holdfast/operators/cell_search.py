@@ -21,8 +21,8 @@ def widened(squared_distance: np.ndarray) -> np.ndarray:
 class CellSearch:
     """Finds each query's `k` nearest points. Ties go to the earlier point."""
 
-    def __init__(self, points: np.ndarray, k: int, stretch: float):
-        self.points, self.k, self.stretch = points, k, stretch
+    def __init__(self, points: np.ndarray, k: int):
+        self.points, self.k = points, k
         self.tree = BoxTree(points, LEAF_ROWS)
         self.members = [rows for _, rows in sorted(self.tree.homes(points), key=lambda home: home[0])]
         leaves = [points[rows] for rows in self.members]
@@ -47,7 +47,7 @@ class CellSearch:
         """Each query's own leaf first, which shrinks its reach, and then the other leaves within that."""
         home = self.tree.leaf_of(queries)
         yield from self.tree.homes(queries)
-        for leaf, rows in self.tree.within(queries, reach, self.stretch):
+        for leaf, rows, _ in self.tree.within(queries, reach):
             yield leaf, rows[home[rows] != leaf]
 
     def _search(self, queries: np.ndarray, reach: np.ndarray):

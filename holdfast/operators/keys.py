@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.hashing import dealt
 from holdfast.session import checkpoint, small_frame
 
-ROWS_PER_TASK = 1_000_000
+# A hot key is split into lanes, each a fraction of what an average task gets, but within these sizes.
+LANES_PER_TASK = 8
+MIN_LANE_ROWS = 1000
+MAX_LANE_ROWS = 1_000_000
 # Any further key has less than a ten-thousandth of the facts, and is joined unsplit.
 MAX_HOT_KEYS = 10_000
 
@@ -26,10 +29,16 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("newest")).select(*picked)
 
 
-def hot_keys(facts: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> dict[str | None, int]:
-    """The keys with more facts than one task should get, each with the number of lanes that it needs."""
-    counts = facts.groupBy(key).count().where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-    return {value: math.ceil(count / rows_per_task) for value, count in counts.take(MAX_HOT_KEYS)}
+def _usual_lane_rows(facts: DataFrame) -> int:
+    lanes = LANES_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(facts.count() // lanes, MIN_LANE_ROWS), MAX_LANE_ROWS)
+
+
+def hot_keys(facts: DataFrame, key: str, lane_rows: int | None = None) -> dict[str | None, int]:
+    """The keys with more facts than fit into one lane, each with the number of lanes that it needs."""
+    lane_rows = lane_rows or _usual_lane_rows(facts)
+    counts = facts.groupBy(key).count().where(F.col("count") > lane_rows).orderBy(F.desc("count"))
+    return {value: math.ceil(count / lane_rows) for value, count in counts.take(MAX_HOT_KEYS)}
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, row_id: str, hot: Mapping[str | None, int]) -> DataFrame:

@@ -6,6 +6,9 @@
 3. Each query is searched in its own cell, which bounds how far its k-th neighbour can be.
 4. It then visits only the cells whose bounding box is within that bound, and the partial lists are merged.
 
+The visits are what grows fastest with the data. An approximate join leaves out the costliest of them, as far as it can
+prove that a given share of all listed neighbours are true ones.
+
 Both inputs have the columns ``row_id`` (unique text), ``churn_binary`` and ``features``.
 """
 
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +32,13 @@ from holdfast.operators.scaling import feature_statistics
 from holdfast.schema import LABEL, ROW_COLUMNS
 from holdfast.session import materialize, run_together, small_frame
 
+# Values of `recall`.
 EXACT = 1.0
-# With this stretch, no returned neighbour's squared distance is over 1.5 times that of the true one of its rank.
-APPROXIMATE = 1.5
+APPROXIMATE = 0.9
 
 NEIGHBORS = f"array<struct<squared_distance double, row_id string, {LABEL} int>>"
+# A join of few cells still runs in MIN_TASKS tasks, as long as each gets MIN_QUERIES_PER_TASK.
+MIN_TASKS = 8
 MIN_QUERIES_PER_TASK = 250
 SAMPLE_ROWS_PER_REGION = 32
 
@@ -54,15 +60,17 @@ class _Regions:
     tree: BoxTree
     first_cell: np.ndarray
 
-    def other_cells(self, queries: np.ndarray, reach: np.ndarray, stretch: float, own_cell: int) -> pa.ListArray:
-        """For each query, the cells other than its own that may hold a nearer point."""
-        visits = [(np.empty(0, int), np.empty(0, int))]
-        for region, rows in self.tree.within(queries, reach, stretch):
-            cells = range(self.first_cell[region], self.first_cell[region + 1])
-            visits += [(rows, np.full(len(rows), cell)) for cell in cells if cell != own_cell]
-        query, cell = map(np.concatenate, zip(*visits))
-        cells_by_query = pa.array(cell[np.argsort(query, kind="stable")], pa.int32())
-        return to_lists(np.bincount(query, minlength=len(queries)), cells_by_query)
+    def visits(self, queries: np.ndarray, reach: np.ndarray, own_cell: int) -> tuple[np.ndarray, ...]:
+        """The (query, other cell) pairs within reach, by query; and each query's squared distance to the nearest."""
+        pairs, clearance = [(np.empty(0, int), np.empty(0, np.int32))], np.full(len(queries), np.inf)
+        for region, rows, distance in self.tree.within(queries, reach):
+            for cell in range(self.first_cell[region], self.first_cell[region + 1]):
+                if cell != own_cell:
+                    pairs.append((rows, np.full(len(rows), cell, np.int32)))
+                    clearance[rows] = np.minimum(clearance[rows], distance)
+        query, cell = map(np.concatenate, zip(*pairs))
+        by_query = np.argsort(query, kind="stable")
+        return query[by_query], cell[by_query], clearance
 
 
 def _cut_space(points: DataFrame, point_count: int, width: int, limits: Limits) -> BoxTree:
@@ -96,23 +104,24 @@ def _with_cell(rows: DataFrame, regions: _Regions) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
+    """`slack` is the average number of neighbours per query that may be wrong."""
+
     points: DataFrame
     k: int
     width: int
-    stretch: float
+    slack: float
     limits: Limits
 
     def run(self, queries: DataFrame, demand: dict[int, int], regions: _Regions | None = None) -> DataFrame:
         """Search each query in its ``cell``; `demand` counts them. With `regions`, also say where else to look."""
-        spark = queries.sparkSession
-        share_of_cores = math.ceil(spark.sparkContext.defaultParallelism / max(len(demand), 1))
+        usual_lanes = math.ceil(MIN_TASKS / max(len(demand), 1))
         plan, task_count = [], 0
         for cell, count in sorted(demand.items()):
-            lanes = max(math.ceil(count / self.limits.task_queries), min(share_of_cores, count // MIN_QUERIES_PER_TASK))
+            lanes = max(math.ceil(count / self.limits.task_queries), min(usual_lanes, count // MIN_QUERIES_PER_TASK))
             plan.append((cell, list(range(task_count, task_count + lanes))))
             task_count += lanes
         # No larger than the list of the stage's tasks.
-        tasks = F.broadcast(small_frame(spark, plan, "cell int, tasks array<int>"))
+        tasks = F.broadcast(small_frame(queries.sparkSession, plan, "cell int, tasks array<int>"))
         own_task = F.get("tasks", dealt("row_id", "task", F.size("tasks")))
         sides = (
             queries.join(tasks, "cell").select(*ROW_COLUMNS, "cell", "reach", own_task.alias("task")),
@@ -124,25 +133,35 @@ class _Search:
         # Renamed to themselves, the columns of a table that is on both sides are no longer ambiguous.
         renamed = (side.toDF(*side.columns) for side in sides)
         left, right = (side.repartitionById(max(task_count, 1), "task").groupBy("task") for side in renamed)
-        return left.cogroup(right).applyInArrow(_cell_task(self.k, self.width, self.stretch, regions), schema)
+        return left.cogroup(right).applyInArrow(_cell_task(self.k, self.width, self.slack, regions), schema)
+
 
+def _excused(visit_counts: np.ndarray, doubtful: np.ndarray, budget: float) -> np.ndarray:
+    """The queries that keep their list as it is: those with the most visits per doubtful neighbour, within a budget."""
+    order = np.argsort(doubtful / np.maximum(visit_counts, 1), kind="stable")
+    return order[np.cumsum(doubtful[order]) < budget]
 
-def _cell_task(k: int, width: int, stretch: float, regions: _Regions | None):
+
+def _cell_task(k: int, width: int, slack: float, regions: _Regions | None):
     def search_cell(queries, points):
-        points = points.sort_by("row_id")
+        queries, points = queries.sort_by("row_id"), points.sort_by("row_id")
         vectors, reach = to_matrix(queries["features"], width), queries["reach"].to_numpy().copy()
+        per_query = partial(np.bincount, minlength=len(queries))
         query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(queries) and len(points):
-            cell = CellSearch(to_matrix(points["features"], width), k, stretch)
-            query, point, distance = cell.nearest(vectors, reach)
-        counts = np.bincount(query, minlength=len(queries))
+            query, point, distance = CellSearch(to_matrix(points["features"], width), k).nearest(vectors, reach)
+        counts = per_query(query)
         fields = [pa.array(distance), *(pc.take(points[name], point).combine_chunks() for name in ("row_id", LABEL))]
         neighbors = to_lists(counts, pa.StructArray.from_arrays(fields, ["squared_distance", "row_id", LABEL]))
         result = {"row_id": queries["row_id"], LABEL: queries[LABEL], "neighbors": neighbors}
         if regions:
-            reach[counts == k] = widened(distance[np.cumsum(counts)[counts == k] - 1])
-            own_cell = queries["cell"][0].as_py() if len(queries) else -1
-            other_cells = regions.other_cells(vectors, reach, stretch, own_cell)
+            is_full = counts == k
+            reach[is_full] = widened(distance[np.cumsum(counts)[is_full] - 1])
+            visitor, cell, clearance = regions.visits(vectors, reach, pc.first(queries["cell"]).as_py())
+            # A neighbour that is nearer than every other cell is a true one. A short list must always be filled.
+            doubtful = np.where(is_full, per_query(query[distance > clearance[query]]), np.inf)
+            made = ~np.isin(visitor, _excused(per_query(visitor), doubtful, slack * len(queries)))
+            other_cells = to_lists(per_query(visitor[made]), pa.array(cell[made]))
             result |= {"features": queries["features"], "reach": reach, "other_cells": other_cells}
         return pa.table(result)
 
@@ -164,20 +183,13 @@ def _merged(lists: DataFrame, k: int) -> DataFrame:
     return nearest.groupBy("row_id", LABEL).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
 
 
-def nearest_neighbors(
-    queries: DataFrame, points: DataFrame, k: int, width: int, stretch: float = EXACT, limits: Limits = Limits()
-) -> DataFrame:
-    """Each query's ``row_id`` and label with ``neighbors``, its `k` nearest points or all if there are fewer.
-
-    They are ordered by squared Euclidean distance, rounded to 6 decimals, and then by id. `width` is the length of
-    the vectors. A `stretch` above 1 skips boxes that could improve a squared distance by less than that factor.
-    """
+def _join(queries: DataFrame, points: DataFrame, k: int, width: int, slack: float, limits: Limits) -> DataFrame:
     spark = points.sparkSession
     points, queries = points.select(*ROW_COLUMNS), queries.select(*ROW_COLUMNS, F.lit(math.inf).alias("reach"))
     point_count, query_count = run_together(spark, points.count, queries.count)
     useful = _first_per_group(points, Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"), k)
     if point_count <= limits.region_points:
-        search = _Search(useful.withColumn("cell", F.lit(0)), k, width, stretch, limits)
+        search = _Search(useful.withColumn("cell", F.lit(0)), k, width, slack, limits)
         return search.run(queries.withColumn("cell", F.lit(0)), {0: query_count})
 
     tree = _cut_space(points, point_count, width, limits)
@@ -187,15 +199,27 @@ def nearest_neighbors(
         lambda: materialize(queries.withColumn("region", _region(tree, width))),
     )
     regions = _measure_regions(points, tree, width, limits)
-    search, queries = _Search(_with_cell(points, regions), k, width, stretch, limits), _with_cell(queries, regions)
-    at_home = materialize(search.run(queries, _demand(queries), regions))
-    visits = at_home.select(*ROW_COLUMNS, "reach", F.explode("other_cells").alias("cell"))
+    search, queries = _Search(_with_cell(points, regions), k, width, slack, limits), _with_cell(queries, regions)
     travels = F.size("other_cells") > 0
+    at_home = search.run(queries, _demand(queries), regions)
+    at_home = materialize(at_home.withColumn("features", F.when(travels, F.col("features"))))
+    visits = at_home.select(*ROW_COLUMNS, "reach", F.explode("other_cells").alias("cell"))
     settled, unsettled = (at_home.where(case).select("row_id", LABEL, "neighbors") for case in (~travels, travels))
     return settled.union(_merged(unsettled.union(search.run(visits, _demand(visits))), k))
 
 
-def nearest_others(rows: DataFrame, k: int, width: int, stretch: float = EXACT, limits: Limits = Limits()) -> DataFrame:
+def nearest_neighbors(
+    queries: DataFrame, points: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits = Limits()
+) -> DataFrame:
+    """Each query's ``row_id`` and label with ``neighbors``, its `k` nearest points or all if there are fewer.
+
+    They are ordered by squared Euclidean distance, rounded to 6 decimals, and then by id. `width` is the length of
+    the vectors. At least the share `recall` of all neighbours are no farther than their query's last true one.
+    """
+    return _join(queries, points, k, width, (1 - recall) * k, limits)
+
+
+def nearest_others(rows: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits = Limits()) -> DataFrame:
     """`nearest_neighbors` within one set. No row is its own neighbour, but a row with equal features is."""
     others = F.filter("neighbors", lambda neighbor: neighbor["row_id"] != F.col("row_id"))
-    return nearest_neighbors(rows, rows, k + 1, width, stretch, limits).withColumn("neighbors", F.slice(others, 1, k))
+    return _join(rows, rows, k + 1, width, (1 - recall) * k, limits).withColumn("neighbors", F.slice(others, 1, k))

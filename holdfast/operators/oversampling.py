@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import dealt, order_key, uniform
 from holdfast.operators.hash_order import with_position
-from holdfast.operators.keys import ROWS_PER_TASK, hot_keys, lookup
+from holdfast.operators.keys import hot_keys, lookup
 from holdfast.operators.neighbors import EXACT, nearest_others
 from holdfast.schema import LABEL, SEED
 from holdfast.session import materialize, small_frame
 
 NEIGHBOR_COUNT = 5
+# A row that is drawn more often than this is looked up in several tasks.
+LANE_ROWS = 50_000
 SYNTHETIC_SCHEMA = (
     f"synthetic_no bigint, {LABEL} int, base_id string, neighbor_id string, gap double, features array<double>"
 )
@@ -52,9 +54,9 @@ class ClassSizes:
         return ClassSizes(larger, larger) if self.shortfall else self
 
 
-def minority_neighbors(training: DataFrame, sizes: ClassSizes, width: int, stretch: float = EXACT) -> DataFrame:
+def minority_neighbors(training: DataFrame, sizes: ClassSizes, width: int, recall: float = EXACT) -> DataFrame:
     """For each row of the smaller class, the nearest other rows of that class."""
-    return nearest_others(training.where(F.col(LABEL) == sizes.minority), NEIGHBOR_COUNT, width, stretch)
+    return nearest_others(training.where(F.col(LABEL) == sizes.minority), NEIGHBOR_COUNT, width, recall)
 
 
 def _drawn_pairs(neighbors: DataFrame, sizes: ClassSizes, seed: int) -> DataFrame:
@@ -75,9 +77,9 @@ def synthetic_rows(
     training: DataFrame,
     sizes: ClassSizes,
     width: int,
-    stretch: float = EXACT,
+    recall: float = EXACT,
     seed: int = SEED,
-    rows_per_task: int = ROWS_PER_TASK,
+    lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """The rows that make both classes of `training` equally large, each on the line from a row to a neighbour.
 
@@ -85,12 +87,12 @@ def synthetic_rows(
     """
     if not sizes.shortfall:
         return small_frame(training.sparkSession, [], SYNTHETIC_SCHEMA)
-    pairs = _drawn_pairs(minority_neighbors(training, sizes, width, stretch), sizes, seed)
+    pairs = _drawn_pairs(minority_neighbors(training, sizes, width, recall), sizes, seed)
     # Many copies of one row share the same few neighbours, which makes those ids hot.
     hot = {"base": {}, "neighbor": {}}
-    if sizes.shortfall > rows_per_task:
+    if sizes.shortfall > lane_rows:
         pairs = materialize(pairs)
-        hot = {end: hot_keys(pairs, f"{end}_id", rows_per_task) for end in hot}
+        hot = {end: hot_keys(pairs, f"{end}_id", lane_rows) for end in hot}
     minority = training.where(F.col(LABEL) == sizes.minority).select("row_id", "features")
     for end, hot_ids in hot.items():
         pairs = lookup(pairs, minority.toDF(f"{end}_id", end), f"{end}_id", "synthetic_no", hot_ids)

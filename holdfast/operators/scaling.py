@@ -71,6 +71,6 @@ def fit_scaler(training: DataFrame, names: Sequence[str]) -> Scaler:
 
 
 def feature_means(rows: DataFrame, width: int) -> tuple[float, ...]:
-    """The mean of each element of ``features``; 0 without rows."""
-    means = rows.agg(vectors.mean("features", width)).first()[0]
-    return tuple(mean or 0.0 for mean in means)
+    """The mean of each element of ``features``, 0 without rows. Unlike ``avg``, it is exact for a constant."""
+    found = dict(feature_statistics(rows).select("position", "mean").collect())
+    return tuple(found.get(position, 0.0) for position in range(width))

@@ -85,12 +85,12 @@ class Standardized:
     test: DataFrame
     train_sizes: ClassSizes
 
-    def synthetic(self, stretch: float = EXACT) -> DataFrame:
-        return synthetic_rows(self.train, self.train_sizes, self.scaler.width, stretch)
+    def synthetic(self, recall: float = EXACT) -> DataFrame:
+        return synthetic_rows(self.train, self.train_sizes, self.scaler.width, recall)
 
-    def balanced(self, stretch: float = EXACT) -> DataFrame:
+    def balanced(self, recall: float = EXACT) -> DataFrame:
         """The training rows and the synthetic ones, told apart by ``subset``."""
-        added = self.synthetic(stretch).withColumn("row_id", F.col("synthetic_no").cast("string"))
+        added = self.synthetic(recall).withColumn("row_id", F.col("synthetic_no").cast("string"))
         return in_subset(self.train, "train").union(in_subset(added, "synthetic"))
 
 

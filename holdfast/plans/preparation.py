@@ -135,8 +135,8 @@ def unscaled_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_matrix(spark, data_dir).subset("test").withColumnRenamed("row_id", KEY)
 
 
-def _minority_pairs(data: Standardized, stretch: float) -> DataFrame:
-    lists = oversampling.minority_neighbors(data.train, data.train_sizes, data.scaler.width, stretch)
+def _minority_pairs(data: Standardized, recall: float) -> DataFrame:
+    lists = oversampling.minority_neighbors(data.train, data.train_sizes, data.scaler.width, recall)
     return lists.select("row_id", F.posexplode("neighbors").alias("no", "neighbor")).select(
         F.col("row_id").alias(KEY),
         (F.col("no") + 1).alias("neighbor_rank"),
@@ -151,7 +151,7 @@ def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the five nearest neighbours within the smaller class, found by visiting fewer regions."""
+    """Five near neighbours within the smaller class, at least 90% of them the true ones, with less shuffling."""
     return _minority_pairs(standardized(spark, data_dir), APPROXIMATE)
 
 

@@ -29,7 +29,8 @@ def test_newest_per_key_takes_null_for_oldest_and_keeps_null_values(spark):
 def test_lookup_equals_a_left_join_and_splits_the_hot_keys(spark):
     facts = skewed_facts(spark)
     table = small_frame(spark, [("hot", -1), *((f"k{no}", no) for no in range(200))], "key string, value int")
-    hot = hot_keys(facts, "key", rows_per_task=100)
+    assert hot_keys(facts, "key") == {"hot": 3, None: 2}
+    hot = hot_keys(facts, "key", lane_rows=100)
     assert hot == {"hot": 30, None: 15}
     with session_settings(spark, AS_ON_LARGE_TABLES):
         joined = lookup(facts, table, "key", "id", hot)

@@ -4,7 +4,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from holdfast.errors import UnusableDataError
-from holdfast.models import forest
+from holdfast.models import forest, linear
 from holdfast.models.boosting import fit_boosted_models
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.models.learning import fit_models
@@ -50,7 +50,10 @@ def spark_ml_rows(training):
     return training.for_spark_ml([Fit(ForestSettings())])[None]
 
 
-def test_logistic_fits_reach_the_minimum_for_each_strength(training):
+@pytest.mark.parametrize("exceeded_limit", [None, "MAX_IRLS_FEATURES", "MAX_IRLS_ITERATIONS"])
+def test_logistic_fits_reach_the_minimum_with_either_solver(training, monkeypatch, exceeded_limit):
+    if exceeded_limit:
+        monkeypatch.setattr(linear, exceeded_limit, 1)
     for (settings, _), model in fit_models(training, [Fit(LogisticSettings(c)) for c in (0.001, 1.0, 100.0)]).items():
         found, best = np.array([model.intercept, *model.coefficients]), brute_force.logistic_minimum(*TRAIN, settings.c)
         reached, least = (brute_force.logistic_objective(weights, *TRAIN, settings.c) for weights in (found, best))

@@ -54,12 +54,14 @@ def test_fewer_points_than_asked_for_are_all_returned(spark, count):
     assert_same_lists(lists_of(found), brute_force.nearest(queries, points, 15))
 
 
-def test_approximate_distances_stay_within_the_stretch(spark):
-    queries, points = awkward_points(300, 6), awkward_points(4000, 7)
-    limits = Limits(region_points=1000)
-    found = nearest_neighbors(vector_rows(spark, queries), vector_rows(spark, points), 15, 5, APPROXIMATE, limits)
-    true = np.array(brute_force.nearest(queries, points, 15))[:, :, 0]
-    assert (np.array(lists_of(found))[:, :, 0] <= APPROXIMATE * true + 1e-5).all()
+@pytest.mark.parametrize("recall", [APPROXIMATE, 0.5])
+def test_an_approximate_join_keeps_its_recall_where_cells_separate_nothing(spark, recall):
+    points = np.random.default_rng(6).normal(size=(1500, 20))
+    rows, limits = vector_rows(spark, points), Limits(region_points=100)
+    found = lists_of(nearest_others(rows, 5, 20, recall, limits))
+    last_true = np.array(brute_force.nearest(points, points, 5, skip_self=True))[:, -1:, 0]
+    assert recall <= np.mean(np.array(found)[:, :, 0] <= last_true) < 1
+    assert found == lists_of(nearest_others(rows.repartition(3), 5, 20, recall, limits))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])

@@ -39,7 +39,7 @@ def test_splitting_hot_neighbors_changes_no_row(spark):
     points[:150] = 0.5
     rows = vector_rows(spark, points, [1] * 200 + [0] * 700)
     sizes = ClassSizes.of(rows)
-    assert_same_rows(synthetic_rows(rows, sizes, 3, rows_per_task=20), synthetic_rows(rows, sizes, 3))
+    assert_same_rows(synthetic_rows(rows, sizes, 3, lane_rows=20), synthetic_rows(rows, sizes, 3))
 
 
 def test_prepared_sets_are_balanced_published_and_independent_of_row_order(spark, odd_dir, tmp_path, out_dir):
