@@ -38,17 +38,16 @@ AREAS = {
 }
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation.startswith("DataFrame")
+
+
 def jobs_of(module: ModuleType) -> dict[str, Job]:
-    """A module's own public functions from ``(spark, data_dir, ...)`` to a DataFrame."""
-    return {
-        name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(function.__annotations__)[:2] == ["spark", "data_dir"]
-        and function.__annotations__["return"].startswith("DataFrame")
-    }
+    """A module's own public functions that make a DataFrame from a session and a data folder alone."""
+    own = [value for value in vars(module).values() if inspect.isfunction(value) and inspect.getmodule(value) is module]
+    return {function.__name__: function for function in own if function.__name__[0] != "_" and _is_job(function)}
 
 
 JOBS = {name: job for module in AREAS.values() for name, job in jobs_of(module).items()}

@@ -24,13 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.arrays import to_lists, to_matrix
+from holdfast.arrays import run_starts, to_lists, to_matrix
 from holdfast.functions.hashing import dealt, uniform
 from holdfast.operators.box_tree import BoxTree
 from holdfast.operators.cell_search import CellSearch, widened
 from holdfast.operators.scaling import feature_statistics
 from holdfast.schema import LABEL, ROW_COLUMNS
-from holdfast.session import materialize, run_together, small_frame
+from holdfast.session import materialize, run_together
 
 # Values of `recall`.
 EXACT = 1.0
@@ -93,13 +93,18 @@ def _measure_regions(points: DataFrame, tree: BoxTree, width: int, limits: Limit
     extents = feature_statistics(points, "region").toArrow().sort_by(order)
     low, high, sizes = (extents[name].to_numpy().reshape(-1, width) for name in ("min", "max", "count"))
     tree.set_boxes(low, high)
-    return _Regions(tree, np.concatenate([[0], np.cumsum(-(-sizes[:, 0] // limits.cell_points))]))
+    return _Regions(tree, run_starts(-(-sizes[:, 0] // limits.cell_points)))
 
 
-def _with_cell(rows: DataFrame, regions: _Regions) -> DataFrame:
-    first_cell, region = F.lit(regions.first_cell.astype(np.int32)), F.col("region")
-    cell_count = first_cell[region + 1] - first_cell[region]
-    return rows.withColumn("cell", first_cell[region] + dealt("row_id", "cell", cell_count))
+def _run_of(starts: np.ndarray, owner: str) -> Column:
+    """The consecutive numbers that belong to a row's `owner`: a region's cells, or a cell's tasks. Null if none."""
+    first = F.lit(starts.astype(np.int32))
+    start, end = first[F.col(owner)], first[F.col(owner) + 1]
+    return F.when(start < end, F.sequence(start, end - 1))
+
+
+def _one_of(numbers: Column, name: str) -> Column:
+    return F.get(numbers, dealt("row_id", name, F.size(numbers))).alias(name)
 
 
 @dataclass(frozen=True)
@@ -112,27 +117,26 @@ class _Search:
     slack: float
     limits: Limits
 
-    def run(self, queries: DataFrame, demand: dict[int, int], regions: _Regions | None = None) -> DataFrame:
+    def _tasks(self, demand: np.ndarray) -> tuple[Column, int]:
+        """The tasks that share the queries of a row's cell, and how many tasks there are in all."""
+        usual_lanes = math.ceil(MIN_TASKS / max(np.count_nonzero(demand), 1))
+        needed_lanes = -(-demand // self.limits.task_queries)
+        starts = run_starts(np.maximum(needed_lanes, np.minimum(usual_lanes, demand // MIN_QUERIES_PER_TASK)))
+        return _run_of(starts, "cell"), max(int(starts[-1]), 1)
+
+    def run(self, queries: DataFrame, demand: np.ndarray, regions: _Regions | None = None) -> DataFrame:
         """Search each query in its ``cell``; `demand` counts them. With `regions`, also say where else to look."""
-        usual_lanes = math.ceil(MIN_TASKS / max(len(demand), 1))
-        plan, task_count = [], 0
-        for cell, count in sorted(demand.items()):
-            lanes = max(math.ceil(count / self.limits.task_queries), min(usual_lanes, count // MIN_QUERIES_PER_TASK))
-            plan.append((cell, list(range(task_count, task_count + lanes))))
-            task_count += lanes
-        # No larger than the list of the stage's tasks.
-        tasks = F.broadcast(small_frame(queries.sparkSession, plan, "cell int, tasks array<int>"))
-        own_task = F.get("tasks", dealt("row_id", "task", F.size("tasks")))
+        tasks, task_count = self._tasks(demand)
         sides = (
-            queries.join(tasks, "cell").select(*ROW_COLUMNS, "cell", "reach", own_task.alias("task")),
-            self.points.join(tasks, "cell").select(*ROW_COLUMNS, F.explode("tasks").alias("task")),
+            queries.select(*ROW_COLUMNS, "cell", "reach", _one_of(tasks, "task")),
+            self.points.select(*ROW_COLUMNS, F.explode(tasks).alias("task")),
         )
         schema = f"row_id string, {LABEL} int, neighbors {NEIGHBORS}"
         if regions:
             schema += ", features array<double>, reach double, other_cells array<int>"
         # Renamed to themselves, the columns of a table that is on both sides are no longer ambiguous.
         renamed = (side.toDF(*side.columns) for side in sides)
-        left, right = (side.repartitionById(max(task_count, 1), "task").groupBy("task") for side in renamed)
+        left, right = (side.repartitionById(task_count, "task").groupBy("task") for side in renamed)
         return left.cogroup(right).applyInArrow(_cell_task(self.k, self.width, self.slack, regions), schema)
 
 
@@ -173,8 +177,9 @@ def _first_per_group(rows: DataFrame, order: WindowSpec, count: int) -> DataFram
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
-def _demand(queries: DataFrame) -> dict[int, int]:
-    return dict(queries.groupBy("cell").count().collect())
+def _demand(queries: DataFrame, regions: _Regions) -> np.ndarray:
+    counts = queries.groupBy("cell").count().toArrow()
+    return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), regions.first_cell[-1]).astype(int)
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:
@@ -190,22 +195,23 @@ def _join(queries: DataFrame, points: DataFrame, k: int, width: int, slack: floa
     useful = _first_per_group(points, Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"), k)
     if point_count <= limits.region_points:
         search = _Search(useful.withColumn("cell", F.lit(0)), k, width, slack, limits)
-        return search.run(queries.withColumn("cell", F.lit(0)), {0: query_count})
+        return search.run(queries.withColumn("cell", F.lit(0)), np.array([query_count]))
 
     tree = _cut_space(points, point_count, width, limits)
-    points, queries = run_together(
+    placed = run_together(
         spark,
         lambda: materialize(useful.withColumn("region", _region(tree, width))),
         lambda: materialize(queries.withColumn("region", _region(tree, width))),
     )
-    regions = _measure_regions(points, tree, width, limits)
-    search, queries = _Search(_with_cell(points, regions), k, width, slack, limits), _with_cell(queries, regions)
+    regions = _measure_regions(placed[0], tree, width, limits)
+    points, queries = (rows.select("*", _one_of(_run_of(regions.first_cell, "region"), "cell")) for rows in placed)
+    search = _Search(points, k, width, slack, limits)
     travels = F.size("other_cells") > 0
-    at_home = search.run(queries, _demand(queries), regions)
+    at_home = search.run(queries, _demand(queries, regions), regions)
     at_home = materialize(at_home.withColumn("features", F.when(travels, F.col("features"))))
     visits = at_home.select(*ROW_COLUMNS, "reach", F.explode("other_cells").alias("cell"))
     settled, unsettled = (at_home.where(case).select("row_id", LABEL, "neighbors") for case in (~travels, travels))
-    return settled.union(_merged(unsettled.union(search.run(visits, _demand(visits))), k))
+    return settled.union(_merged(unsettled.union(search.run(visits, _demand(visits, regions))), k))
 
 
 def nearest_neighbors(

@@ -78,6 +78,11 @@ def test_all_tree_models_share_one_transfer_to_python(spark, small_dir, plan_of,
     assert re.findall(r"\w*Python\w*", plan_of(JOBS[name](spark, small_dir))) == ["ArrowEvalPython"]
 
 
+@pytest.mark.parametrize("name", ["minority_neighbors", "knn_classify", "numeric_histograms", "threshold_tradeoff"])
+def test_no_join_compares_all_pairs(spark, small_dir, plan_of, name):
+    assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[name](spark, small_dir)))
+
+
 def test_only_a_small_input_is_shuffled_to_occupy_the_cores(spark, plan_of):
     small, large = (spark.range(count).select(F.col("id").cast("string")) for count in (10, 10**13))
     assert "Exchange" in plan_of(spread(small, "id"))
