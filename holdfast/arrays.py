@@ -26,9 +26,9 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 def run_starts(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths)])
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
 def to_lists(lengths: np.ndarray, values: pa.Array) -> pa.ListArray:
     """Consecutive runs of `values` as a list column."""
-    return pa.ListArray.from_arrays(run_starts(lengths).astype(np.int32), values)
+    return pa.ListArray.from_arrays(run_starts(lengths), values)

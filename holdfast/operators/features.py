@@ -137,6 +137,7 @@ def label_correlations(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     within = F.sqrt(F.sum(F.col("variance") * F.col("count")) / F.sum("count"))
     correlation = F.when(F.min("min") < F.max("max"), within_one(ratio(between, F.hypot(between, within))))
     found = feature_statistics(matrix, LABEL).groupBy("position").agg(correlation.alias("correlation"))
+    # One row per feature.
     by_strength = Window.orderBy(comparable(F.abs("correlation"), COMPARED_DIGITS).desc_nulls_last(), "position")
     return (
         small_frame(matrix.sparkSession, enumerate(names), "position int, feature string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from holdfast.operators.box_tree import BoxTree
+from holdfast.operators.neighbors.box_tree import BoxTree
 
 DISTANCE_DIGITS = 6
 LEAF_ROWS = 256

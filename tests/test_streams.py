@@ -1,5 +1,7 @@
 """Streams give their defined results whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -90,6 +92,25 @@ def test_an_upsert_table_keeps_earlier_versions_readable_after_compaction(spark,
     assert table.candidates(through=1).collect() == [("a", 5)]
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, odd_dir, tmp_path, out_dir):
+    feed, arrivals = pq.read_table(f"{odd_dir}/score_requests.parquet"), tmp_path / "score_requests.parquet"
+    arrivals.mkdir()
+    pq.write_table(feed.slice(0, 50), arrivals / "1.parquet")
+    pq.write_table(feed.slice(50), tmp_path / "2.parquet")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_latest_risk"], spark, str(tmp_path), out_dir, odd_dir, Pace("1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                (tmp_path / "2.parquet").rename(arrivals / "2.parquet")
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), defined_result("stream_latest_risk", odd_dir))
+
+
 def test_a_flood_of_retries_is_thinned_before_any_shuffle(spark):
     rows = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS id")
     kept = [row.id for row in thinned(rows, "id").collect()]
