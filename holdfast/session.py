@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources import files
+
+P = ParamSpec("P")
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -23,6 +28,9 @@ MAX_CONCURRENT_ACTIONS = 16
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 2**20
 
+# The scratch folders that the innermost running `releases_scratch` function has made, each with its session.
+_own_folders: ContextVar[dict[str, SparkSession]] = ContextVar("own_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit the library. Any other session works as well."""
@@ -48,14 +56,19 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _owned(spark: SparkSession, folder: str) -> str:
+    _own_folders.get({})[folder] = spark
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _owned(spark, f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or a new one in the scratch space."""
-    return out_dir.rstrip("/") if out_dir else scratch_folder(spark, "output")
+    """The caller's output folder, or a new one in the scratch space, which is never released."""
+    return out_dir.rstrip("/") if out_dir else f"{scratch_root(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -69,13 +82,63 @@ def materialize(frame: DataFrame) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint, keeping its partitions and their row order."""
     scratch_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    stored = frame.checkpoint(eager=True)
+    for folder in _checkpoint_folders(stored):
+        _owned(frame.sparkSession, folder)
+    return stored
 
 
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the files behind a frame. PySpark has no public call for it."""
+def _leaves(frame: DataFrame) -> list:
+    """The scans at the bottom of a frame's plan. PySpark has no public call for them."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(no).stats().sizeInBytes())) for no in range(scans.size()))
+    return [scans.apply(no) for no in range(scans.size())]
+
+
+def _checkpoint_folders(frame: DataFrame) -> list[str]:
+    found = [leaf.rdd().getCheckpointFile() for leaf in _leaves(frame) if leaf.nodeName() == "LogicalRDD"]
+    return [folder.get() for folder in found if folder.isDefined()]
+
+
+def _read_by(frame: DataFrame, folders: Iterable[str]) -> list[str]:
+    """Those scratch folders that a frame reads. Their last names are unique, however the scheme is spelled."""
+    names = {file.split("/")[-2] for file in frame.inputFiles()}
+    names |= {folder.split("/")[-1] for folder in _checkpoint_folders(frame)}
+    return [folder for folder in folders if folder.split("/")[-1] in names]
+
+
+def release(frame: DataFrame) -> None:
+    """Remove at once the intermediate results behind a frame, as far as the running `releases_scratch` made them."""
+    own = _own_folders.get({})
+    for folder in _read_by(frame, list(own)):
+        files.remove(own.pop(folder), folder)
+
+
+def releases_scratch(function: Callable[P, R]) -> Callable[P, R]:
+    """Make a function remove the intermediate results that it made, except those that a returned DataFrame reads.
+
+    These pass to the calling function that releases scratch, if there is one. Nothing else is ever removed.
+    """
+
+    @wraps(function)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        own, result = {}, None
+        token = _own_folders.set(own)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _own_folders.reset(token)
+            for folder in _read_by(result, own) if own and isinstance(result, DataFrame) else ():
+                _owned(own.pop(folder), folder)
+            for folder, spark in own.items():
+                files.remove(spark, folder)
+
+    return run
+
+
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of the files behind a frame."""
+    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in _leaves(frame))
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
@@ -104,7 +167,7 @@ def map_together(
         return [action(item) for item in items]
     scratch_root(spark)
     with ThreadPoolExecutor(min(len(items), at_once)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

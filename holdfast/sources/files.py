@@ -32,3 +32,9 @@ def markers(spark: SparkSession, folder: str, prefix: str) -> dict[str, int]:
     """The names in a folder that start with `prefix`, each with the time in milliseconds at which it was written."""
     system, pattern = _resolve(spark, f"{folder}/{prefix}*")
     return {found.getPath().getName(): found.getModificationTime() for found in system.globStatus(pattern) or ()}
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Delete a scratch folder that this run has made, with all that is in it."""
+    system, path = _resolve(spark, own_folder)
+    system.delete(path, True)
