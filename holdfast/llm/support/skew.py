@@ -1,0 +1,39 @@
+"""A join that stays balanced when one key holds a large share of the rows, in DataFrame functions alone."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is dealt over one lane for so many rows, and over at most so many lanes per shuffle partition.
+LANE_ROWS = 128
+LANES_PER_PARTITION = 4
+# Bounds the broadcast. Any further key has less than a ten-thousandth of the rows and needs no lanes.
+MAX_HOT_KEYS = 10_000
+# Key sizes are estimated from one row in so many. They decide where rows are joined, never which.
+COUNT_EVERY = 16
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """``facts.join(table, keys, how)`` for a table with few rows per key, as an inner or a left join.
+
+    The facts of a hot key are dealt over lanes by their `row_id` column, and the key's table rows are copied to each
+    lane. `facts` is read twice, so it should be cheap to compute.
+    """
+    most_lanes = LANES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(
+        facts.where(F.pmod(F.xxhash64(row_id, *keys), F.lit(COUNT_EVERY)) == 0)
+        .groupBy(F.xxhash64(*keys).alias("hot_key"))
+        .agg((F.count("*") * COUNT_EVERY).alias("rows"))
+        .where(F.col("rows") > LANE_ROWS)
+        .orderBy(F.desc("rows"), "hot_key")
+        .limit(MAX_HOT_KEYS)
+        .select("hot_key", F.least(F.ceil(F.col("rows") / LANE_ROWS), F.lit(most_lanes)).alias("lanes"))
+    )
+    is_hot, lanes = F.xxhash64(*keys) == F.col("hot_key"), F.coalesce("lanes", F.lit(1))
+    own_lane, every_lane = F.pmod(F.xxhash64(row_id), lanes), F.explode(F.sequence(F.lit(0), lanes - 1))
+    salted = facts.join(hot, is_hot, "left").select(*facts.columns, own_lane.alias("lane"))
+    copied = table.join(hot, is_hot, "left").select(*table.columns, every_lane.alias("lane"))
+    return salted.join(copied, [*keys, "lane"], how).drop("lane")
