@@ -38,3 +38,9 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     """Delete a scratch folder that this run has made, with all that is in it."""
     system, path = _resolve(spark, own_folder)
     system.delete(path, True)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below a path."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()

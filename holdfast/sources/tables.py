@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError
 from holdfast.schema import SCHEMAS
@@ -15,6 +16,13 @@ def _missing(name: str, folder: str) -> MissingInputError:
     return MissingInputError(f"Table '{name}' is missing: expected {folder}/{name}.parquet.")
 
 
+def table_location(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table, which must be there."""
+    if not exists(spark, f"{folder}/{name}.parquet"):
+        raise _missing(name, folder)
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
     try:
@@ -27,8 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that it has now and that are added later."""
-    if not exists(spark, f"{folder}/{name}.parquet"):
-        raise _missing(name, folder)
+    table_location(spark, folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -65,3 +72,9 @@ def write_report(frame: DataFrame, folder: str, name: str) -> DataFrame:
     report = checkpoint(frame)
     write_csv(report, folder, name)
     return report
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A text that changes with the path, size or time of any file at or below `location`. No file is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    return str(tuple(listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()))
