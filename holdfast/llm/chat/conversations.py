@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.chat.quotes import leveled_lines, own_text, passages_at
 from holdfast.llm.chat.reply_order import ORDER, reply_positions
-from holdfast.llm.support.skew import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
 MESSAGE_FORMAT = "<|%s|>\n%s\n"

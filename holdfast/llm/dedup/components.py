@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import stacked
-from holdfast.llm.support.skew import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, release, releases_scratch
 
 

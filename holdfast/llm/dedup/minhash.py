@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.dedup.components import connected_components
 from holdfast.llm.dedup.sketches import MinHashSettings, sketch
 from holdfast.llm.dedup.verification import links_across_sides
-from holdfast.llm.support.skew import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.arrays import to_lists
 from holdfast.llm.dedup.sketches import CHUNK_BYTES, MinHashSettings, shingle_sets
 from holdfast.llm.support.groups import whole_groups
-from holdfast.llm.support.skew import salted_join
 from holdfast.llm.support.texts import byte_sequences, text_chunks
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize
 
 # A tile holds two blocks of a group, each of about so many documents.

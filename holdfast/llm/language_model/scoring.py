@@ -17,12 +17,12 @@ from holdfast.llm.language_model import training
 from holdfast.llm.language_model.training import AttentionModel, IdColumn, TrainingSettings
 from holdfast.llm.language_model.word_counts import CHUNK_BYTES, SMOOTHING, WordCounts
 from holdfast.llm.support.ragged import Ragged
-from holdfast.llm.support.skew import salted_join
 from holdfast.llm.support.tables import whole_text
 from holdfast.llm.support.texts import split_words, text_chunks
 from holdfast.llm.tokens.files import PIECE_MODEL, tokenizer_file
 from holdfast.llm.tokens.memo import WordMemo
 from holdfast.llm.tokens.pieces import PieceEncoder
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
 # How many of the most frequent words tasks look up on their own. The others are joined, with the same result.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import named
 from holdfast.llm.licenses.matching import Templates, best_templates, legal_passages
 from holdfast.llm.licenses.templates import TEMPLATES
-from holdfast.llm.support.skew import salted_join
+from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
 MIN_SIMILARITY = 0.7

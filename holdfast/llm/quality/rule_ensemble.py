@@ -19,7 +19,7 @@ from holdfast.functions.columns import compiled_apart
 from holdfast.functions.numbers import logistic
 from holdfast.llm.quality.rules import MAX_EXAMPLES, Condition, Rule, labelled_statistics
 from holdfast.llm.quality.statistics import FEATURES, keep_where, text_statistics
-from holdfast.models.forest import plain_trees
+from holdfast.models.spark_trees import plain_trees
 from holdfast.models.tree import LEAF, Tree
 from holdfast.session import materialize, releases_scratch
 

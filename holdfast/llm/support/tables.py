@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import MissingInputError
-from holdfast.sources.files import exists
+from holdfast.sources.tables import table_location
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with all the columns that it has."""
-    if not exists(spark, f"{folder}/{name}.parquet"):
-        raise MissingInputError(f"Table '{name}' is missing: expected {folder}/{name}.parquet.")
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_location(spark, folder, name))
 
 
 def whole_text() -> Column:
