@@ -86,7 +86,7 @@ class Network:
     def _attend(self, symbols: np.ndarray) -> _Attended:
         inputs = self._parts["embedding"].take(symbols, axis=0)
         queries, keys, values = (inputs @ self._parts[name] for name in ("query", "key", "value"))
-        attention = _exponentials(queries @ np.ascontiguousarray(keys.mT))
+        attention = _exponentials(queries @ (keys.mT / math.sqrt(self._shape.width)))
         # The causal mask and the learned bias for each distance are one factor.
         attention *= np.exp(self._parts["distance_bias"])[self._distances] * (self._distances >= 0)
         attention *= 1 / _row_sums(attention)
@@ -94,7 +94,7 @@ class Network:
 
     def _head(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hidden layer, and each class's odds as two factors: one per token and one from the class's bias."""
-        hidden = np.tanh(states @ self._parts["hidden"])
+        hidden = (states @ self._parts["hidden"]).clip(0, np.inf)
         return hidden, _exponentials(hidden @ self._parts["output"]), np.exp(self._parts["class_bias"])
 
     def log_probabilities(self, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -122,13 +122,14 @@ class Network:
         d_scores.ravel()[np.arange(classes.size) * len(prior) + classes.ravel()] -= shares
         slopes["class_bias"][:] = np.ones_like(shares) @ _rows(d_scores)
         d_hidden = through("output", hidden, d_scores)
-        d_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_hidden *= hidden > 0
         d_states = through("hidden", states, d_hidden)
 
         d_affinities = d_states @ np.ascontiguousarray(values.mT)
         d_affinities -= _row_sums(d_states * context)
         d_affinities *= attention
         slopes["distance_bias"][:] = np.bincount(np.abs(self._distances).ravel(), d_affinities.sum(axis=0).ravel())
+        d_affinities /= math.sqrt(self._shape.width)
         d_inputs = d_states + through("value", inputs, attention.mT @ d_states)
         d_inputs += through("query", inputs, d_affinities @ keys)
         d_inputs += through("key", inputs, d_affinities.mT @ queries)
