@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import let, stacked
+from holdfast.functions.columns import constant_array, let, stacked
 
 Templates = Mapping[str, Sequence[str]]
 
 # Words of which a paragraph needs one to be compared at all.
-LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|redistribut|warrant|public domain|creative commons"
+LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights\W+reserved|redistribut|warrant|public\W+domain|creative\W+commons"
 # A line break before a line that is empty but for comment marks.
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
 # Parts that differ between copies of one notice: addresses, and the statement of who holds the copyright.
@@ -86,7 +86,7 @@ def best_templates(passages: DataFrame, templates: Templates) -> DataFrame:
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("total"))
         .groupBy("digest")
         .agg(
-            F.lit(list(names))[-best["rank"]].alias("license"),
+            F.get(constant_array(names, "string"), -best["rank"]).alias("license"),
             F.round(best["total"] / F.sqrt(F.max(F.when(template == OWN_LENGTH, total))), 6).alias("similarity"),
             best["total"].alias("evidence"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import named
 from holdfast.llm.licenses.matching import Templates, best_templates, legal_passages
-from holdfast.llm.licenses.templates import TEMPLATES
+from holdfast.llm.licenses.templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
@@ -33,13 +33,17 @@ def _described(files: DataFrame) -> DataFrame:
 
 
 def _stated_licenses(described: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
-    """By file_no, the ``stated`` licence with the most evidence. A passage is compared once for all its copies."""
+    """By file_no, the ``stated`` licence with the most evidence. A passage is compared once for all its copies.
+
+    "All rights reserved" often stands before a grant, and so counts only where there is none.
+    """
     passages = described.select("file_no", F.explode("passages").alias("passage"))
     passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
     matches = best_templates(passages.drop("file_no").dropDuplicates(["digest"]), templates)
     matches = materialize(matches.where(F.col("similarity") >= min_similarity))
     found = salted_join(passages.drop("passage"), matches, ["digest"], "file_no")
-    return found.groupBy("file_no").agg(F.max(F.struct("evidence", "license", "similarity")).alias("stated"))
+    grants = F.col("license") != ALL_RIGHTS_RESERVED
+    return found.groupBy("file_no").agg(F.max(F.struct(grants, "evidence", "license", "similarity")).alias("stated"))
 
 
 def _inherited_licenses(files: DataFrame) -> DataFrame:
