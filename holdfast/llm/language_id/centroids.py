@@ -18,6 +18,7 @@ from holdfast.llm.support.ragged import Ragged, bounds_of
 from holdfast.llm.support.sums import sum_over_tasks
 from holdfast.llm.support.tables import whole_text
 from holdfast.llm.support.texts import text_chunks
+from holdfast.schema import SEED
 from holdfast.session import materialize, releases_scratch
 
 # Bounds the model that is sent to tasks. It has room for a thousand languages with four centroids each.
@@ -53,9 +54,20 @@ def _vectors_of(rows: pa.RecordBatch) -> SparseRows:
     return SparseRows(Ragged(rows["features"].flatten().to_numpy(), bounds), rows["weights"].flatten().to_numpy())
 
 
+def _first_clusters(vectors: SparseRows, count: int) -> np.ndarray:
+    """Each vector's nearest of `count` seeds, which are drawn with odds that grow with their distance (k-means++)."""
+    numbers, random = np.arange(len(vectors.features.lengths)), np.random.default_rng(SEED)
+    cosines = np.zeros((len(numbers), 0))
+    for _ in range(count):
+        odds = (1 - cosines.max(axis=1, initial=0)) ** 2 + 1e-12
+        seed = random.choice(numbers, p=odds / odds.sum())
+        cosines = np.hstack([cosines, vectors.dot(vectors.total(numbers == seed)[None])])
+    return cosines.argmax(axis=1)
+
+
 def spherical_k_means(vectors: SparseRows, count: int) -> np.ndarray:
-    """Up to `count` centroids of vectors that come in random order, from the largest cluster to the smallest."""
-    clusters = np.arange(len(vectors.features.lengths)) % count
+    """Up to `count` centroids, from the largest cluster to the smallest."""
+    clusters = _first_clusters(vectors, count)
     for _ in range(CLUSTERING_STEPS):
         sizes = np.bincount(clusters)
         totals = np.array([vectors.total(clusters == no) for no in np.argsort(-sizes, kind="stable") if sizes[no]])
