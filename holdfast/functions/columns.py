@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -20,6 +21,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """The same array in every row. It is one literal in the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def flag(condition: Column) -> Column:
     """1 if the condition holds, else 0. Null satisfies no condition."""
     return F.when(condition, 1).otherwise(0)
