@@ -1,76 +1,115 @@
-"""Splitting a tree's output among the features, for a batch of rows at a time.
+"""Exact Shapley values of a tree, with absent features averaged by cover (the game of Lundberg et al. 2018).
 
-Both methods add to `shares`, which like `columns` has one line per feature and one column per row. What they add
-sums to the tree's output less its expected value.
+A leaf's worth to a set of features is a product with one factor per feature on its path: for a feature in the set,
+whether the row passes its splits; for any other, the fraction of the cover that does. The Shapley value of such a
+game is the integral of a polynomial from 0 to 1, which Gauss-Legendre quadrature gives exactly. Leaves share the
+factors of their common path, so one pass down and one pass up the tree serve them all (Yu et al. 2022). Each pass
+takes a whole level of the tree and a block of rows at a time.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from holdfast.models.tree import LEAF, Tree
 
-# A leaf with at most this many features on its path has its values worked out in advance for every possible row.
-MAX_TABULATED_FEATURES = 10
-MAX_KEPT_TABLES = 4096
-# A row's fate at the features of a path is kept in the bits of one 32-bit number.
-MAX_PATH_FEATURES = 32
-_QUADRATURES = {count: np.polynomial.legendre.leggauss(count) for count in range(1, MAX_PATH_FEATURES // 2 + 1)}
+# Rows go through a tree in blocks whose polynomials have about so many values, which then stay in the cache.
+BLOCK_VALUES = 2**17
+MIN_BLOCK_ROWS = 32
+# A row's three fates at an edge, as whether it passes the feature's splits before the edge and up to its end.
+_PASSES_BEFORE, _PASSES_AFTER = np.array([0.0, 1.0, 1.0]), np.array([0.0, 0.0, 1.0])
 
 
-def _leaf_shares(misses: np.ndarray, fractions: np.ndarray) -> np.ndarray:
-    """The Shapley values of a leaf worth 1, for each bit pattern of which of its path's features a row fails.
+class _Limits(NamedTuple):
+    """What a path demands of one feature: a value above `low`, unless NaN, and at most `high`."""
 
-    The leaf's worth to a set of features is a product with one factor per feature: for a feature in the set,
-    whether the row passes its splits; for any other, the fraction of the cover that does. The Shapley value of such
-    a game is the integral of a polynomial from 0 to 1, which Gauss-Legendre quadrature gives exactly.
-    """
-    points, weights = _QUADRATURES[(len(fractions) + 1) // 2]
-    passes = 1 - ((misses >> np.arange(len(fractions))[:, None]) & 1)
-    gains = passes - fractions[:, None]
-    factors = fractions[:, None] + gains * (points[:, None, None] + 1) / 2
-    return gains * (weights[:, None, None] / 2 * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+    low: np.ndarray
+    high: np.ndarray
+    cover_share: np.ndarray
 
+    def passed_by(self, values: np.ndarray) -> np.ndarray:
+        return ~(values <= self.low[:, None]) & (values <= self.high[:, None])
 
-class ShapleyValues:
-    """Exact Shapley values, with absent features averaged by cover (the game of Lundberg et al. 2018).
+    def factors(self, passes: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By edge, quadrature point and fate: the feature's factor, and what joining the set gains, relative to it."""
+        gains = passes - self.cover_share[:, None, None]
+        factors = self.cover_share[:, None, None] + gains * points[:, None]
+        return factors, gains / factors
 
-    The cost per row is the number of leaves times their depth.
-    """
 
-    def __init__(self) -> None:
-        self._tables: dict[tuple[float, ...], np.ndarray] = {}
-
-    def _table(self, fractions: tuple[float, ...], misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A leaf's `_leaf_shares`, and each row's place in them."""
-        if len(fractions) > MAX_TABULATED_FEATURES:
-            patterns, places = np.unique(misses, return_inverse=True)
-            return _leaf_shares(patterns, np.array(fractions)), places
-        table = self._tables.get(fractions)
-        if table is None:
-            table = _leaf_shares(np.arange(1 << len(fractions)), np.array(fractions))
-            if len(self._tables) < MAX_KEPT_TABLES:
-                self._tables[fractions] = table
-        return table, misses.astype(np.intp)
-
-    def __call__(self, tree: Tree, columns: np.ndarray, shares: np.ndarray) -> None:
-        pending = [(0, {}, np.zeros(columns.shape[1], np.uint32))]
-        while pending:
-            node, fractions, misses = pending.pop()
-            if (feature := int(tree.feature[node])) != LEAF:
-                bit = np.uint32(1 << [*fractions, feature].index(feature))
-                goes_left = columns[feature] <= tree.threshold[node]
-                for child, fails in ((tree.left[node], ~goes_left), (tree.right[node], goes_left)):
-                    fraction = fractions.get(feature, 1.0) * tree.cover[child] / tree.cover[node]
-                    pending.append((child, {**fractions, feature: fraction}, misses | (fails * bit)))
-            elif fractions:
-                table, places = self._table(tuple(fractions.values()), misses)
-                for path_feature, by_pattern in zip(fractions, tree.value[node] * table):
-                    shares[path_feature] += by_pattern.take(places, mode="clip")
-
-
-def path_changes(tree: Tree, columns: np.ndarray, shares: np.ndarray) -> None:
-    """Credit each split on a row's own path with the change in expected output. The cost per row is the depth."""
-    expected = tree.expected_values()
-    for moving, node, entered in tree.steps(columns):
-        shares[tree.feature[node], moving] += expected[entered] - expected[node]
+def _edges(tree: Tree, levels: list[np.ndarray]) -> tuple[np.ndarray, _Limits, _Limits, int]:
+    """The nodes that edges lead to, level by level in pairs, and the limits on each edge's feature before and after.
+
+    The last result is the most different features that any path has.
+    """
+    children, before, after, most_features = [], [], [], 0
+    # For each inner node of a level, the feature and the limits of every edge above it. The first is a stand-in.
+    path_features, path_limits, counts = np.full((1, 1), LEAF), np.array([[[np.nan, np.inf, 1.0]]]), np.zeros(1, int)
+    for nodes in levels:
+        same_feature = (path_features == tree.feature[nodes, None]) * np.arange(path_features.shape[1])
+        latest = same_feature.max(axis=1)
+        owner, child = np.repeat(np.arange(len(nodes)), 2), tree.children(nodes)
+        earlier = path_limits[owner, latest[owner]]
+        limits = earlier.copy()
+        limits[::2, 1] = np.fmin(limits[::2, 1], tree.threshold[nodes])
+        limits[1::2, 0] = np.fmax(limits[1::2, 0], tree.threshold[nodes])
+        limits[:, 2] *= tree.cover[child] / tree.cover[nodes[owner]]
+        for found, own in ((children, child), (before, earlier), (after, limits)):
+            found.append(own)
+        counts = counts + (latest == 0)
+        most_features, is_inner = max(most_features, counts.max()), tree.feature[child] != LEAF
+        going_on = owner[is_inner]
+        path_features = np.column_stack([path_features[going_on], tree.feature[nodes[going_on]]])
+        path_limits, counts = np.hstack([path_limits[going_on], limits[is_inner, None]]), counts[going_on]
+    return np.concatenate(children), _Limits(*np.vstack(before).T), _Limits(*np.vstack(after).T), most_features
+
+
+class TreeExplainer:
+    """The tables that explain a tree with at least one split. They do not depend on the rows."""
+
+    def __init__(self, tree: Tree):
+        levels = tree.levels()
+        children, self._before, self._after, most_features = _edges(tree, levels)
+        self._features, self._values = np.repeat(tree.feature[np.concatenate(levels)], 2), tree.value[children]
+        ends = 2 * np.cumsum([len(nodes) for nodes in levels])
+        self._levels = [slice(end - 2 * len(nodes), end) for nodes, end in zip(levels, ends)]
+        self._inner = [np.flatnonzero(tree.feature[children[level]] != LEAF) for level in self._levels]
+        self._used = np.unique(self._features)
+        self._by_feature = (self._used[:, None] == self._features).astype(float)
+
+        points, weights = np.polynomial.legendre.leggauss((most_features + 1) // 2)
+        old_factors, old_gains = self._before.factors(_PASSES_BEFORE, (points + 1) / 2)
+        new_factors, new_gains = self._after.factors(_PASSES_AFTER, (points + 1) / 2)
+        # An edge replaces its feature's factor, and takes back what an earlier edge credited the feature with.
+        self._growth = new_factors / old_factors
+        self._credit = np.ascontiguousarray((weights[:, None] / 2 * (new_gains - old_gains)).mT)
+        self._block_rows = max(BLOCK_VALUES // (len(children) * len(points)), MIN_BLOCK_ROWS)
+
+    def _shares(self, columns: np.ndarray) -> np.ndarray:
+        values = columns[self._features]
+        before, after = self._before.passed_by(values), self._after.passed_by(values)
+        fates = np.stack([~before, before & ~after, after], axis=1).astype(float)
+        products, above = [], np.ones((1, 1, 1))
+        for level, inner in zip(self._levels, self._inner):
+            product = self._growth[level] @ fates[level]
+            product.reshape(-1, 2, *product.shape[1:])[:] *= above[:, None]
+            products.append(product)
+            above = product[inner]
+        credits, below = np.empty_like(fates), 0.0
+        for level, inner, worth in zip(self._levels[::-1], self._inner[::-1], products[::-1]):
+            worth *= self._values[level, None, None]
+            worth[inner] = below
+            np.matmul(self._credit[level], worth, out=credits[level])
+            below = worth[::2] + worth[1::2]
+        return self._by_feature @ np.einsum("efr,efr->er", credits, fates)
+
+    def add_shares(self, columns: np.ndarray, shares: np.ndarray) -> None:
+        """Add to `shares`, which like `columns` has a line per feature and a column per row. No value may be NaN.
+
+        What a row gets sums to the tree's output less its expected value.
+        """
+        for start in range(0, columns.shape[1], self._block_rows):
+            block = slice(start, start + self._block_rows)
+            shares[self._used, block] += self._shares(columns[:, block])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from holdfast.errors import UnusableDataError
-from holdfast.models.ensemble import TreeEnsemble
 from holdfast.models.learning import Formula, Model
 from holdfast.operators.scaling import Scaler
 from holdfast.operators.training_data import background_means
@@ -33,7 +32,7 @@ class ModelBundle:
                 raise UnusableDataError(f"The '{name}' model can only vote on prepared rows. Use another model here.")
         return self.models
 
-    def affordably_explained(self) -> ModelBundle:
-        """The bundle with `TreeEnsemble.affordably_explained` applied to its tree models."""
-        trees = {name: model for name, model in self.models.items() if isinstance(model, TreeEnsemble)}
-        return replace(self, models=self.models | {name: model.affordably_explained() for name, model in trees.items()})
+    def only(self) -> Formula:
+        """The model of a bundle that was loaded for serving."""
+        (model,) = self.formulas().values()
+        return model

@@ -5,21 +5,19 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.arrays import to_columns, to_vectors
+from holdfast.arrays import to_columns, to_matrix, to_vectors
 from holdfast.functions.numbers import logistic
-from holdfast.models.attribution import ShapleyValues, path_changes
-from holdfast.models.tree import Tree
+from holdfast.models.attribution import TreeExplainer
+from holdfast.models.tree import LEAF, Tree
 
 TREE_MODELS = ("forest", "boosted")
-# Exact Shapley values visit every leaf for every row. At this many nodes that takes about a millisecond.
-MAX_AFFORDABLE_NODES = 40_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,7 +28,6 @@ class TreeEnsemble:
     trees: list[Tree]
     width: int
     intercept: float = 0.0
-    explains_exactly: bool = True
 
     @property
     def _divisor(self) -> int:
@@ -52,29 +49,35 @@ class TreeEnsemble:
         """The expected output. Trees carry their own background, in their covers."""
         return self.intercept + math.fsum(tree.expected_values()[0] for tree in self.trees) / self._divisor
 
-    def affordably_explained(self) -> TreeEnsemble:
-        """This model, explained by the changes along each row's own paths if it is too large for exact values."""
-        return replace(self, explains_exactly=sum(tree.size for tree in self.trees) <= MAX_AFFORDABLE_NODES)
+    def shapley_values(self, vectors: np.ndarray) -> np.ndarray:
+        """The exact contribution of each feature to each row of `vectors`. Equal rows are explained once."""
+        # NaN goes right at every split, as infinity does.
+        vectors = np.where(np.isnan(vectors), np.inf, vectors)
+        as_bytes = vectors.view(f"V{vectors.itemsize * self.width}").ravel()
+        _, distinct, places = np.unique(as_bytes, return_index=True, return_inverse=True)
+        columns = np.ascontiguousarray(vectors[distinct].T)
+        shares = np.zeros_like(columns)
+        for tree in self.trees:
+            if tree.feature[0] != LEAF:
+                TreeExplainer(tree).add_shares(columns, shares)
+        return shares.T[places] / self._divisor
+
+    def _explained_or_null(self, vectors: np.ndarray) -> pa.Array:
+        """A batch that fails is tried again in halves, until only the rows at fault are left."""
+        try:
+            return to_vectors(self.shapley_values(vectors))
+        except (ArithmeticError, IndexError, MemoryError, ValueError):
+            if len(vectors) > 1:
+                return pa.concat_arrays([self._explained_or_null(half) for half in np.array_split(vectors, 2)])
+            logging.getLogger("holdfast").exception("Could not explain a %s score.", self.name)
+            return pa.nulls(len(vectors), pa.list_(pa.float64()))
 
     def contributions(self, background: Sequence[float] = (), lenient: bool = False) -> Column:
-        """How far each feature moves the output from `base_value`. If `lenient`, a batch that fails gets nulls."""
-        attribute = ShapleyValues() if self.explains_exactly else path_changes
-
-        def explain(features: pa.Array) -> pa.Array:
-            columns = to_columns(features, self.width)
-            shares = np.zeros_like(columns)
-            for tree in self.trees:
-                attribute(tree, columns, shares)
-            return to_vectors(shares.T / self._divisor)
+        """How far each feature moves the output from `base_value`. If `lenient`, a row that fails gets null."""
 
         @F.arrow_udf("array<double>")
         def ensemble_contributions(features: pa.Array) -> pa.Array:
-            try:
-                return explain(features)
-            except Exception:
-                if not lenient:
-                    raise
-                logging.getLogger("holdfast").exception("Could not explain %d %s scores.", len(features), self.name)
-                return pa.nulls(len(features), pa.list_(pa.float64()))
+            vectors = to_matrix(features, self.width)
+            return self._explained_or_null(vectors) if lenient else to_vectors(self.shapley_values(vectors))
 
         return ensemble_contributions("features")

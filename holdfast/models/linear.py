@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -80,11 +80,9 @@ def _by_lbfgs(rows: DataFrame, row_count: int, c: float) -> list[float]:
 
 def fit_logistic_models(training: TrainingSet, fits: Sequence[Fit]) -> list[LinearModel]:
     """Minimise C times the summed log loss plus half the squared coefficients. The intercept is not penalised."""
-    with_constant = training.rows.withColumn("features", F.array_prepend("features", 1.0))
-    inputs = replace(training, rows=with_constant, width=training.width + 1).for_spark_ml(fits)
 
     def learn(fit: Fit) -> LinearModel:
-        rows, c = inputs[fit.held_out], fit.settings.c
+        rows, c = training.for_spark_ml(fit.held_out, with_constant=True), fit.settings.c
         weights = _by_irls(rows, training.width, c) if training.width <= MAX_IRLS_FEATURES else None
         intercept, *coefficients = weights or _by_lbfgs(rows, training.size(fit.held_out), c)
         return LinearModel(intercept, tuple(coefficients))

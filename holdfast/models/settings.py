@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import dataclass
 from itertools import product
@@ -29,7 +30,6 @@ class BoostedSettings:
     tree_count: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    l2_penalty: float = 1.0
     name = "boosted"
 
 
@@ -46,7 +46,7 @@ BASELINES = (LogisticSettings(), ForestSettings(), BoostedSettings(), KnnSetting
 SEARCH_SPACES = {
     "logistic": (LogisticSettings, [(0.01, 0.1, 1.0, 10.0, 100.0)], 5),
     "forest": (ForestSettings, [(50, 100), (10, 20), (2, 5)], 4),
-    "boosted": (BoostedSettings, [(100, 200, 300), (3, 5, 7), (0.01, 0.05, 0.1), (1.0, 5.0, 10.0)], 10),
+    "boosted": (BoostedSettings, [(100, 200, 300), (3, 5, 7), (0.01, 0.05, 0.1)], 10),
 }
 
 
@@ -58,6 +58,15 @@ class Fit(NamedTuple):
 
 
 def draw_candidates(model_name: str, seed: int = SEED) -> list[Settings]:
-    """Different settings drawn at random from a model's search space, listed in the order of the space."""
+    """Different settings drawn at random from a model's search space, listed in the order of the space.
+
+    For boosting, a depth and a rate are drawn together with all tree counts, which one run of the learner gives.
+    """
     kind, axes, count = SEARCH_SPACES[model_name]
-    return [kind(*values) for values in sorted(random.Random(seed).sample(list(product(*axes)), count))]
+    draw = random.Random(seed)
+    if kind is BoostedSettings:
+        runs = draw.sample(list(product(*axes[1:])), math.ceil(count / len(axes[0])))
+        drawn = [(tree_count, *run) for run in runs for tree_count in axes[0]][:count]
+    else:
+        drawn = draw.sample(list(product(*axes)), count)
+    return [kind(*values) for values in sorted(drawn)]

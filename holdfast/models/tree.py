@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,23 +26,20 @@ class Tree:
     cover: np.ndarray
     value: np.ndarray
 
-    @classmethod
-    def from_splits(cls, features: Sequence[int], thresholds: Sequence[float]) -> Tree:
-        """A tree without values yet, from its nodes in breadth-first order."""
-        feature = np.array(features, np.int32)
-        left, unknown = 2 * np.cumsum(feature != LEAF, dtype=np.int32) - 1, np.zeros(len(feature))
-        return cls(feature, np.array(thresholds, float), left, left + 1, unknown, unknown)
-
     @property
     def size(self) -> int:
         return len(self.feature)
 
+    def children(self, nodes: np.ndarray) -> np.ndarray:
+        """The left and then the right child of each of some inner nodes."""
+        return np.column_stack([self.left[nodes], self.right[nodes]]).ravel()
+
     def levels(self) -> list[np.ndarray]:
         """The inner nodes, depth by depth."""
         levels, nodes = [], np.zeros(1, int)
         while (nodes := nodes[self.feature[nodes] != LEAF]).size:
             levels.append(nodes)
-            nodes = np.concatenate([self.left[nodes], self.right[nodes]])
+            nodes = self.children(nodes)
         return levels
 
     def steps(self, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

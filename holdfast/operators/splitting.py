@@ -52,3 +52,9 @@ def with_folds(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a ``fold`` to rows with a unique ``row_id``, keeping the class shares."""
     cuts = find_cuts(rows, order_key("row_id", f"{seed}|fold"), LABEL, _fold_ends)
     return rows.withColumn("fold", cuts.passed(range(FOLDS - 1)))
+
+
+def stratified_sample(rows: DataFrame, share: float, seed: int = SEED) -> DataFrame:
+    """That share of each class, rounded down, of rows with a unique ``row_id``."""
+    cuts = find_cuts(rows, order_key("row_id", f"{seed}|sample"), LABEL, lambda size: [int(size * share)])
+    return rows.where(~cuts.is_beyond(0))

@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -48,13 +46,15 @@ def random_forest(spark, small_dir, tmp_path_factory):
 
 
 def explain(spark, model, points):
-    found = sorted(vector_rows(spark, points).select("row_id", model.output(), model.contributions()).collect())
+    rows = vector_rows(spark, points).coalesce(1)
+    found = sorted(rows.select("row_id", model.output(), model.contributions()).collect())
     return np.array([row[1] for row in found]), np.array([row[2] for row in found])
 
 
-@pytest.mark.parametrize("max_tabulated", [10, 2])
-def test_tree_contributions_are_the_shapley_values(spark, random_forest, monkeypatch, max_tabulated):
-    monkeypatch.setattr(attribution, "MAX_TABULATED_FEATURES", max_tabulated)
+@pytest.mark.parametrize("block_rows", [1000, 5])
+def test_tree_contributions_are_the_shapley_values(spark, random_forest, monkeypatch, block_rows):
+    monkeypatch.setattr(attribution, "BLOCK_VALUES", 0)
+    monkeypatch.setattr(attribution, "MIN_BLOCK_ROWS", block_rows)
     trees, bundle, points = random_forest
     model, names = bundle.models["forest"], bundle.scaler.names
     assert model.base_value() == pytest.approx(np.mean([brute_force.tree_worth(nodes, {}, set()) for nodes in trees]))
@@ -66,13 +66,12 @@ def test_tree_contributions_are_the_shapley_values(spark, random_forest, monkeyp
         np.testing.assert_allclose(shares, expected, atol=1e-12)
 
 
-def test_path_changes_also_add_up_to_the_output(spark, random_forest):
+def test_repeated_and_infinite_rows_are_explained_up_to_their_output(spark, random_forest):
     _, bundle, points = random_forest
-    small = bundle.models["forest"]
-    large = replace(small, trees=small.trees * 400).affordably_explained()
-    assert small.affordably_explained().explains_exactly and not large.explains_exactly
-    outputs, shares = explain(spark, large, points)
-    np.testing.assert_allclose(large.base_value() + shares.sum(axis=1), outputs)
+    model, extremes = bundle.models["forest"], np.outer([np.inf, -np.inf, np.nan], np.ones(points.shape[1]))
+    outputs, shares = explain(spark, model, np.vstack([points, points, extremes]))
+    np.testing.assert_allclose(model.base_value() + shares.sum(axis=1), outputs)
+    np.testing.assert_array_equal(shares[:12], shares[12:24])
     assert not shares[:, 6:].any()
 
 

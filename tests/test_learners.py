@@ -1,16 +1,15 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from holdfast.errors import UnusableDataError
-from holdfast.models import forest, linear
-from holdfast.models.boosting import fit_boosted_models
+from holdfast.models import boosting, linear
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.models.learning import fit_models
 from holdfast.models.selection import cross_validate
 from holdfast.models.settings import BoostedSettings, Fit, ForestSettings, LogisticSettings, draw_candidates
-from holdfast.models.splits import BinnedRows
+from holdfast.models.spark_trees import plain_trees
 from holdfast.models.training_set import TrainingSet
 from holdfast.models.tree import LEAF
 from tests import brute_force
@@ -46,10 +45,6 @@ def spark_ml_scores(spark, model):
     return np.array([row[1][1] for row in sorted(scored.select("row_id", vector_to_array("probability")).collect())])
 
 
-def spark_ml_rows(training):
-    return training.for_spark_ml([Fit(ForestSettings())])[None]
-
-
 @pytest.mark.parametrize("exceeded_limit", [None, "MAX_IRLS_FEATURES", "MAX_IRLS_ITERATIONS"])
 def test_logistic_fits_reach_the_minimum_with_either_solver(training, monkeypatch, exceeded_limit):
     if exceeded_limit:
@@ -66,8 +61,8 @@ def test_training_refuses_a_single_class(spark):
 
 
 def test_plain_trees_score_as_the_spark_ml_forest_does(spark, training):
-    grown = RandomForestClassifier(numTrees=4, maxDepth=12, seed=1).fit(spark_ml_rows(training))
-    plain = TreeEnsemble("forest", forest.plain_trees(spark, grown), WIDTH)
+    grown = RandomForestClassifier(numTrees=4, maxDepth=12, seed=1).fit(training.for_spark_ml())
+    plain = TreeEnsemble("forest", plain_trees(spark, grown), WIDTH)
     np.testing.assert_allclose(scores(spark, plain), spark_ml_scores(spark, grown), atol=1e-12)
 
 
@@ -80,49 +75,33 @@ def test_forests_keep_their_limits_and_learn(spark, training):
         assert brute_force.auc(TEST[1], scores(spark, model)) > 0.85
 
 
-def test_a_shard_picks_the_best_split_of_every_node():
-    draw = np.random.default_rng(0)
-    columns = draw.integers(0, 5, (3, 300)).astype(float)
-    gradient, curvature = draw.normal(size=300), np.full(300, 0.25)
-    tree, leaves = BinnedRows(columns).best_tree(gradient, curvature, 3, 2.0)
-    np.testing.assert_array_equal(leaves, tree.leaves(columns))
-
-    def worth(rows, goes_left):
-        sides = (rows[goes_left[rows]], rows[~goes_left[rows]])
-        return sum(gradient[s].sum() ** 2 / (curvature[s].sum() + 2) for s in sides) * (min(map(len, sides)) >= 4)
+def test_forests_on_many_rows_still_split_the_smallest_nodes_that_they_may(spark):
+    large = TrainingSet.of(vector_rows(spark, *problem(21_000, 3)).checkpoint(), WIDTH)
+    forests = fit_models(large, [Fit(ForestSettings(2, 20, min_split_rows)) for min_split_rows in (2, 5)]).values()
+    assert [min(tree.cover[tree.feature != LEAF].min() for tree in model.trees) for model in forests] == [2, 5]
 
-    for moving, nodes, _ in tree.steps(columns):
-        for node in set(nodes):
-            rows = moving[nodes == node]
-            best = max(worth(rows, values <= cut) for values in columns for cut in range(4))
-            assert worth(rows, columns[tree.feature[node]] <= tree.threshold[node]) == pytest.approx(best)
 
+def test_a_forest_learns_from_a_bounded_sample_with_the_same_class_shares(training):
+    bounded = TrainingSet.of(training.rows, WIDTH, max_forest_rows=600)
+    sample = bounded.sample(600).rows.collect()
+    assert np.bincount([row.churn_binary for row in sample]).tolist() == (np.bincount(TRAIN[1]) // 10).tolist()
+    (model,) = fit_models(bounded, [Fit(ForestSettings(1, 3))]).values()
+    # A tree draws each row a random number of times, once on average.
+    assert model.trees[0].cover[0] == pytest.approx(len(sample), rel=0.15)
 
-def test_the_first_boosted_tree_takes_a_newton_step_over_all_rows(training):
-    (model,) = fit_boosted_models(training, [Fit(BoostedSettings(2, 3, 0.3, 7.0))], shards=9)
-    tree = model.trees[0]
-    leaves = tree.leaves(TRAIN[0].T)
-    assert tree.cover[0] == len(leaves)
-    for leaf in set(leaves):
-        own = TRAIN[1][leaves == leaf]
-        assert tree.cover[leaf] == len(own)
-        assert tree.value[leaf] == pytest.approx(0.3 * (own - 0.5).sum() / (len(own) / 4 + 7))
 
-
-def test_sharded_boosting_is_as_good_as_unsharded_and_as_spark_ml(spark, training):
-    fit = Fit(BoostedSettings(tree_count=60))
-    loss = {
-        shards: brute_force.log_loss(TEST[1], scores(spark, fit_boosted_models(training, [fit], shards)[0]))
-        for shards in (1, 4, 8)
-    }
-    rival = GBTClassifier(maxIter=30, maxDepth=3, seed=1).fit(spark_ml_rows(training))
-    assert max(loss.values()) < loss[1] + 0.01
-    assert max(loss.values()) < brute_force.log_loss(TEST[1], spark_ml_scores(spark, rival)) + 0.01
+def test_boosted_trees_learn_from_all_rows_and_score_as_spark_ml_does(spark, training):
+    fits = [Fit(BoostedSettings(12, 3, 0.2)), Fit(BoostedSettings(5, 3, 0.2)), Fit(BoostedSettings(5, 2, 0.05))]
+    for (settings, _), model in fit_models(training, fits).items():
+        assert [tree.cover[0] for tree in model.trees] == [len(TRAIN[1])] * settings.tree_count
+        alone = boosting.learner(settings).fit(training.for_spark_ml())
+        np.testing.assert_allclose(scores(spark, model), spark_ml_scores(spark, alone), atol=1e-9, rtol=0)
+        assert brute_force.auc(TEST[1], scores(spark, model)) > 0.85
 
 
-def test_boosting_copes_with_more_shards_than_rows(spark):
+def test_boosting_copes_with_rows_that_no_split_tells_apart(spark):
     tiny = TrainingSet.of(vector_rows(spark, np.zeros((3, WIDTH)), [0, 1, 1]), WIDTH)
-    (model,) = fit_boosted_models(tiny, [Fit(BoostedSettings(tree_count=10))], shards=8)
+    (model,) = fit_models(tiny, [Fit(BoostedSettings(tree_count=10))]).values()
     (probability,) = set(scores(spark, model))
     assert len(model.trees) == 10 and 0.5 < probability < 2 / 3
 
