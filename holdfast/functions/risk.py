@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import flag
+from holdfast.functions.columns import constant_array, flag
 
 PROBABILITY = "churn_probability"
 DECISION_THRESHOLD = 0.5
@@ -41,7 +41,7 @@ def percent_text(probability: str = PROBABILITY) -> Column:
 
 def feature_name(names: Sequence[str], position: Column) -> Column:
     """The name of the feature at a position that counts from 0."""
-    return F.lit(list(names))[position]
+    return constant_array(names, "string")[position]
 
 
 def _reason(names: Sequence[str], entry: Column, subject: str) -> Column:

@@ -2,17 +2,21 @@
 
 Spark interprets the lambdas of ``transform`` and ``aggregate``, which costs several times as much as compiled code.
 So the hot expressions are written out with a term per element. They are given as SQL text, because one parse is
-far cheaper than hundreds of Column calls into the JVM.
+far cheaper than hundreds of Column calls into the JVM. Vectors too wide to compile take the lambdas after all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import compiled_apart
+from holdfast.functions.columns import compiled_apart, constant_array
+
+MAX_WRITTEN_OUT = 200
 
 
 def _double(value: float) -> str:
@@ -32,36 +36,53 @@ def _sum(terms: Sequence[str]) -> str:
 
 def constant(values: Iterable[float]) -> Column:
     """The same vector in every row."""
-    return _array(map(_double, values))
+    return constant_array(map(float, values), "double")
+
+
+def _shifted(column: str, origins: Sequence[float]) -> Column:
+    return F.zip_with(column, constant(origins), lambda value, origin: value - origin)
 
 
 def dot(column: str, weights: Sequence[float]) -> Column:
     """The weighted sum of the elements."""
+    if len(weights) > MAX_WRITTEN_OUT:
+        products = F.zip_with(column, constant(weights), lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     return compiled_apart(F.expr(_sum([f"{column}[{no}] * {_double(weight)}" for no, weight in enumerate(weights)])))
 
 
 def weighted_differences(column: str, origins: Sequence[float], weights: Sequence[float]) -> Column:
     """(element - origin) * weight."""
+    if len(weights) > MAX_WRITTEN_OUT:
+        return F.zip_with(_shifted(column, origins), constant(weights), lambda value, weight: value * weight)
     terms = (f"({column}[{no}] - {_double(origins[no])}) * {_double(weight)}" for no, weight in enumerate(weights))
     return compiled_apart(_array(terms))
 
 
 def standardized(column: str, means: Sequence[float], stds: Sequence[float]) -> Column:
     """(element - mean) / std."""
+    if len(stds) > MAX_WRITTEN_OUT:
+        return F.zip_with(_shifted(column, means), constant(stds), lambda value, std: value / std)
     terms = (f"({column}[{no}] - {_double(means[no])}) / {_double(std)}" for no, std in enumerate(stds))
     return compiled_apart(_array(terms))
 
 
 def magnitude_keys(column: str, width: int, digits: int) -> Column:
     """Sort keys under which elements whose magnitudes agree to `digits` decimals tie. No key is null."""
+    if width > MAX_WRITTEN_OUT:
+        return F.transform(column, lambda value: F.coalesce(F.rint(F.abs(value) * 10.0**digits), F.lit(0.0)))
     return compiled_apart(_array(f"coalesce(rint(abs({column}[{no}]) * 1E{digits}), 0D)" for no in range(width)))
 
 
 def mean(column: str, width: int) -> Column:
-    """The aggregate mean of each element. Without rows, the elements are null."""
+    """The aggregate mean of each element, over a group that has rows."""
+    if width > MAX_WRITTEN_OUT:
+        return vector_to_array(Summarizer.mean(array_to_vector(F.col(column))))
     return _array(f"try_divide(sum({column}[{no}]), count(*))" for no in range(width))
 
 
 def mean_magnitude(column: str, width: int) -> Column:
     """`mean` of the absolute values."""
+    if width > MAX_WRITTEN_OUT:
+        return vector_to_array(Summarizer.mean(array_to_vector(F.transform(column, lambda value: F.abs(value)))))
     return _array(f"try_divide(sum(abs({column}[{no}])), count(*))" for no in range(width))

@@ -2,20 +2,22 @@
 
 `derive` gives the numeric features and the categories of a customer. `encode` turns any such row, whether it came
 from the store or from a scoring request, into the vector of a given feature list. A vector rather than one column
-per dummy keeps apart categories that differ only in case or white space.
+per dummy keeps apart categories that differ only in case or white space. Jobs store and shuffle the derived rows,
+which hold a category as one value, and encode them only as they are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.errors import UnusableDataError
-from holdfast.functions import customer
-from holdfast.functions.columns import compiled_apart, named
+from holdfast.functions import customer, vectors
+from holdfast.functions.columns import compiled_apart, constant_array, let, named
 from holdfast.functions.numbers import comparable, or_zero, ratio
 from holdfast.functions.risk import COMPARED_DIGITS
 from holdfast.operators.profile import long_values, within_one
@@ -42,8 +44,8 @@ YES_NO_ATTRIBUTES = ("partner", "dependents", "phone_service", "paperless_billin
 TEXT_ATTRIBUTES = ("gender", "multiple_lines", "internet_service", *ADD_ONS, "payment_method")
 CATEGORICAL_FEATURES = (*TEXT_ATTRIBUTES, "tenure_group")
 
-# The feature list is part of the model and is held in memory. More categories than this point to a column of free text.
-MAX_CATEGORIES = 10_000
+# Up to so many dummies of a column are each tested on their own, which is faster than one lookup among them.
+MAX_TESTED_DUMMIES = 16
 FEATURE_LIST_SCHEMA = "feature_no int, feature string, source_column string, category string"
 
 
@@ -84,6 +86,21 @@ class Vocabulary:
         rows = [(no, name, *origin) for no, (name, origin) in enumerate(zip(self.feature_names(), origins), 1)]
         return small_frame(spark, rows, FEATURE_LIST_SCHEMA)
 
+    def sparse_features(self) -> Column:
+        """A derived row's whole vector in the layout of Spark ML's sparse vectors, by one lookup per column."""
+        indices, first = [*map(F.lit, range(len(NUMERIC_FEATURES)))], len(NUMERIC_FEATURES)
+        for column in CATEGORICAL_FEATURES:
+            place = F.array_position(constant_array(self.categories[column][1:], "string"), F.col(column))
+            indices.append(first + F.nullifzero(place).cast("int") - 1)
+            first += len(self.categories[column][1:])
+        values = F.array(*(_Input(name).value() for name in NUMERIC_FEATURES), *[F.lit(1.0)] * len(self.categories))
+
+        def vector(present: Column) -> Column:
+            parts = {"type": F.lit(0).cast("byte"), "size": F.lit(first), "indices": present}
+            return F.struct(*named(parts), F.slice(values, 1, F.size(present)).alias("values"))
+
+        return let(F.array_compact(F.array(*indices)), vector).alias("features")
+
     def set_dummies(self) -> Column:
         """The names of the dummies that are 1 in a derived row."""
         names = [
@@ -94,33 +111,65 @@ class Vocabulary:
         return F.array_compact(F.array(*names).cast("array<string>"))
 
 
-def fit_vocabulary(derived: DataFrame, max_categories: int = MAX_CATEGORIES) -> Vocabulary:
-    """Learn the categories of all categorical features in one pass."""
-    found = long_values(derived, CATEGORICAL_FEATURES).distinct().take(max_categories + 1)
-    if len(found) > max_categories:
-        raise UnusableDataError(f"The categorical columns have over {max_categories} values. Clean them first.")
+def fit_vocabulary(derived: DataFrame) -> Vocabulary:
+    """Learn the categories of all categorical features in one pass. They become part of the model, however many."""
+    found = long_values(derived, CATEGORICAL_FEATURES).distinct().collect()
     return Vocabulary({column: sorted(v for name, v in found if name == column) for column in CATEGORICAL_FEATURES})
 
 
-def _input_value(name: str, mean: float = 0.0, std: float = 1.0) -> Column:
-    if name in NUMERIC_FEATURES:
-        value = F.coalesce(name, F.lit(0.0))
-        return value if (mean, std) == (0, 1) else (value - mean) / std
-    for column in CATEGORICAL_FEATURES:
-        if name.startswith(f"{column}_"):
-            is_set = F.col(column) == name.removeprefix(f"{column}_")
-            return F.when(is_set, (1 - mean) / std).otherwise((0 - mean) / std)
-    return F.lit((0 - mean) / std)
+class _Input(NamedTuple):
+    name: str
+    mean: float = 0.0
+    std: float = 1.0
+
+    @property
+    def source(self) -> str | None:
+        """The column that this is a dummy of, if any."""
+        return next((column for column in CATEGORICAL_FEATURES if self.name.startswith(f"{column}_")), None)
+
+    @property
+    def category(self) -> str:
+        return self.name.removeprefix(f"{self.source}_")
+
+    def scaled(self, value: Column | float) -> Column | float:
+        return value if (self.mean, self.std) == (0, 1) else (value - self.mean) / self.std
+
+    def value(self) -> Column:
+        if self.source:
+            return F.when(F.col(self.source) == self.category, self.scaled(1.0)).otherwise(self.scaled(0.0))
+        return F.lit(self.scaled(F.coalesce(self.name, F.lit(0.0)) if self.name in NUMERIC_FEATURES else 0.0))
+
+
+def _looked_up(column: str, dummies: Sequence[_Input]) -> Column:
+    """The values of a column's dummies, in an expression whose size does not depend on their number."""
+    unset, is_set = (vectors.constant(dummy.scaled(value) for dummy in dummies) for value in (0.0, 1.0))
+
+    def with_one_set(place: Column) -> Column:
+        parts = F.slice(unset, 1, place - 1), F.slice(is_set, place, 1), F.slice(unset, place + 1, len(dummies))
+        return F.when(place > 0, F.concat(*parts)).otherwise(unset)
+
+    categories = constant_array((dummy.category for dummy in dummies), "string")
+    return let(F.array_position(categories, F.col(column)).cast("int"), with_one_set)
+
+
+def _vector(inputs: Sequence[_Input]) -> Column:
+    parts, tested = [], []
+    for column, run in groupby(inputs, lambda feature: feature.source):
+        if len(run := list(run)) > MAX_TESTED_DUMMIES and column:
+            parts, tested = [*parts, F.array(*tested), _looked_up(column, run)], []
+        else:
+            tested += [feature.value() for feature in run]
+    return compiled_apart(F.concat(*parts, F.array(*tested)) if parts else F.array(*tested)).alias("features")
 
 
 def encode(names: Sequence[str]) -> Column:
     """The ``features`` vector of a derived row. Nulls, unknown categories and unknown features give 0."""
-    return compiled_apart(F.array(*map(_input_value, names))).alias("features")
+    return _vector(list(map(_Input, names)))
 
 
 def encode_scaled(scaler: Scaler) -> Column:
     """`encode` and standardise in one step."""
-    return compiled_apart(F.array(*map(_input_value, scaler.names, scaler.means, scaler.stds))).alias("features")
+    return _vector(list(map(_Input, scaler.names, scaler.means, scaler.stds)))
 
 
 def label_correlations(matrix: DataFrame, names: Sequence[str]) -> DataFrame:

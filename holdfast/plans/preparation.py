@@ -12,7 +12,7 @@ from holdfast.operators.neighbors import APPROXIMATE, EXACT
 from holdfast.operators.splitting import fit_split
 from holdfast.operators.training_data import BACKGROUND_ROWS, SplitMatrix, Standardized
 from holdfast.schema import KEY, LABEL
-from holdfast.session import materialize, output_folder, run_together, small_frame, spread
+from holdfast.session import materialize, output_folder, releases_scratch, run_together, small_frame, spread
 from holdfast.sources.prepared_sets import PreparedSets
 from holdfast.sources.store import read_store
 from holdfast.sources.tables import in_one_file, read_csv, write_csv, write_table
@@ -50,8 +50,8 @@ def standardized(spark: SparkSession, data_dir: str) -> Standardized:
 def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the numeric feature matrix with its feature list, and return it in readable form.
 
-    In the published ``matrix``, ``features`` holds a number for every listed feature, with nulls as 0. The result
-    instead names the dummies that are set, and leaves unknown numbers null.
+    In the published ``matrix``, ``features`` is a sparse vector with a number for every listed feature, and nulls
+    as 0. The result instead names the dummies that are set, and leaves unknown numbers null.
     """
     derived, vocabulary = _derived_with_vocabulary(spark, data_dir)
     names = vocabulary.feature_names()
@@ -59,7 +59,7 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
         row_count, *_ = run_together(
             spark,
             derived.count,
-            lambda: write_table(derived.select(KEY, LABEL, features.encode(names)), folder, "matrix"),
+            lambda: write_table(derived.select(KEY, LABEL, vocabulary.sparse_features()), folder, "matrix"),
             lambda: write_table(in_one_file(vocabulary.table(spark)), folder, "feature_list"),
         )
     log.info("Wrote a matrix of %d customers and %d features to %s.", row_count, len(names), folder)
@@ -67,6 +67,7 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return derived.select(KEY, *features.NUMERIC_FEATURES, "tenure_group", dummies, LABEL)
 
 
+@releases_scratch
 def export_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the feature matrix as CSV with a column per feature, for other tools, and return it as read back.
 
@@ -117,6 +118,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_data.class_balance(spark, training_data.subset_sizes(everyone))
 
 
+@releases_scratch
 def fit_scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each feature's mean and standard deviation over the training rows."""
     scaler = split_matrix(spark, data_dir).fit_scaler()
@@ -145,21 +147,25 @@ def _minority_pairs(data: Standardized, recall: float) -> DataFrame:
     )
 
 
+@releases_scratch
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true five nearest neighbours of each training customer within the smaller class."""
     return _minority_pairs(standardized(spark, data_dir), EXACT)
 
 
+@releases_scratch
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours within the smaller class, at least 90% of them the true ones, with less shuffling."""
     return _minority_pairs(standardized(spark, data_dir), APPROXIMATE)
 
 
+@releases_scratch
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows that make both training classes equally large, each with the two rows that it lies between."""
     return standardized(spark, data_dir).synthetic()
 
 
+@releases_scratch
 def explanation_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean scaled values of the first 100 training customers, which a request's reasons are measured against."""
     data = standardized(spark, data_dir)
@@ -186,6 +192,7 @@ def publish_prepared(matrix: SplitMatrix, root: str) -> PreparedSets:
     return PreparedSets(data.scaler, train, test)
 
 
+@releases_scratch
 def prepare_training_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, scale and balance the customers, publish the sets with their scaler, and return all their rows."""
     prepared = publish_prepared(split_matrix(spark, data_dir), output_folder(spark, out_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.errors import MissingInputError
 from holdfast.schema import SCHEMAS
@@ -23,7 +24,7 @@ def table_location(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | StructType | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
     try:
         return spark.read.schema(schema or SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

@@ -1,15 +1,12 @@
 import numpy as np
-import pytest
 
-from holdfast.errors import UnusableDataError
 from holdfast.functions import customer as rules
-from holdfast.operators import features
+from holdfast.functions import vectors
 from holdfast.plans import preparation
 from holdfast.session import small_frame
 from holdfast.sources.prepared_sets import read_matrix
-from holdfast.sources.store import read_store
 from tests.compare import assert_same_rows, defined_result
-from tests.tables import customer, write_customers
+from tests.tables import customer, vector_rows, write_customers
 
 
 def test_tenure_buckets_include_their_last_month(spark):
@@ -35,5 +32,33 @@ def test_hundreds_of_rare_categories_are_encoded_and_scaled(spark, tmp_path):
     assert scaled.shape == (320, 13 + 299)
     np.testing.assert_allclose(scaled.mean(axis=0), 0, atol=1e-12)
     np.testing.assert_allclose(scaled.std(axis=0), scaled.any(axis=0), atol=1e-12)
-    with pytest.raises(UnusableDataError, match="over 100 values"):
-        features.fit_vocabulary(features.derive(read_store(spark, data_dir).joined()), max_categories=100)
+
+
+def test_twelve_thousand_categories_each_get_their_dummy(spark, tmp_path, out_dir):
+    records = [customer(str(no), payment_method=f"Wallet {no:05d}") for no in range(12_000)]
+    data_dir = write_customers(tmp_path / "data", [*records, customer("-1", payment_method=None)])
+    listed = sorted(preparation.fit_feature_columns(spark, data_dir).collect())
+    assert [row.category for row in listed[13:]] == [record["payment_method"] for record in records[1:]]
+    engineered = preparation.engineer_features(spark, data_dir, out_dir)
+    assert engineered.where("customer_id = '11999'").first().dummies == ["payment_method_Wallet 11999"]
+    matrix, names = read_matrix(spark, out_dir)
+    dummies = matrix.selectExpr("int(customer_id) AS no", "slice(features, 14, 20000) AS dummies")
+    found = dummies.selectExpr("no", "size(dummies)", "array_position(dummies, 1D)", "array_remove(dummies, 0D)")
+    assert len(names) == 13 + 11_999
+    assert sorted(found.collect()) == [(no, 11_999, max(no, 0), [1.0] * (no > 0)) for no in range(-1, 12_000)]
+
+
+def test_vectors_too_wide_to_write_out_give_the_same_values(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    rows, (first, second) = vector_rows(spark, draw.normal(size=(5, 7))), draw.random((2, 7)) + 1
+
+    def results():
+        pairwise = (step("features", first, second) for step in (vectors.weighted_differences, vectors.standardized))
+        by_row = rows.select(vectors.dot("features", first), vectors.magnitude_keys("features", 7, 9), *pairwise)
+        overall = rows.agg(vectors.mean("features", 7), vectors.mean_magnitude("features", 7))
+        return by_row.toDF(*"abcd"), overall.toDF(*"ab")
+
+    written_out = results()
+    monkeypatch.setattr(vectors, "MAX_WRITTEN_OUT", 3)
+    for found, expected in zip(results(), written_out):
+        assert_same_rows(found, expected)
