@@ -1,10 +1,13 @@
 """The k-nearest-neighbour join, exact or approximate, without comparing all pairs.
 
 1. Copies of a vector are cut down to the k smallest ids, as no other copy can be among anyone's k nearest.
-2. A k-d tree, fitted to a bounded sample, cuts space into regions. A region too large for a task is dealt into
-   several cells, and a cell with many queries is copied to several tasks.
-3. Each query is searched in its own cell, which bounds how far its k-th neighbour can be.
-4. It then visits only the cells whose bounding box is within that bound, and the partial lists are merged.
+2. A k-d tree, fitted to a sample of bounded bytes, cuts space into regions. A region that turns out too large for a
+   task is cut again, and one with many queries is copied to several tasks.
+3. Each query is searched in its own region, which bounds how far its k-th neighbour can be.
+4. It visits the few nearest regions within that bound, which tightens it, and then those that are still within it.
+
+If one sample cannot place all regions, space is first cut into provinces, each with a map of its own, and the same
+steps are taken among provinces and within each. So neither a map nor a region grows with the data.
 
 Where regions separate the rows badly, the visits outgrow everything else. An approximate join leaves out the costliest
 of them, as far as it can prove that a given share of all listed neighbours are true ones.

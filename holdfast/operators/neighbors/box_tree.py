@@ -10,27 +10,32 @@ import numpy as np
 class BoxTree:
     """Nodes are numbered parents first. An inner node's children are `child` and `child + 1`."""
 
-    def __init__(self, points: np.ndarray, leaf_rows: int):
+    def __init__(self, width: int):
+        self.width = width
         self.splits: dict[int, tuple[int, float, int]] = {}
-        self.leaf_numbers: dict[int, int] = {}
-        pending = [points]
-        for node, part in enumerate(pending):
-            pending[node] = None
-            if len(part) > leaf_rows:
+        self.leaf_numbers = {0: 0}
+        self.low = self.high = np.empty((0, width))
+
+    def grow(self, points: np.ndarray, leaf_rows: int) -> None:
+        """Split leaves until none has over `leaf_rows` of these points, or only equal ones. Leaves are renumbered."""
+        leaves = list(self.leaf_numbers)
+        pending = [(leaves[leaf], points[rows]) for leaf, rows in self.homes(points)]
+        while pending:
+            node, part = pending.pop()
+            if len(part) > leaf_rows and (varies := (part != part[0]).any(axis=0)).any():
                 # Absolute deviation favours even cuts, where variance would peel off each rare dummy.
                 centre = part.mean(axis=0)
-                axis = int(np.abs(part - centre).sum(axis=0).argmax())
-                below = part[:, axis] <= centre[axis]
+                axis = int((np.abs(part - centre).sum(axis=0) * varies).argmax())
+                below, child = part[:, axis] <= centre[axis], 2 * len(self.splits) + 1
                 if below.any() and not below.all():
-                    self.splits[node] = (axis, centre[axis], len(pending))
-                    pending += [part[below], part[~below]]
-                    continue
-            self.leaf_numbers[node] = len(self.leaf_numbers)
-        self.low = np.empty((len(pending), points.shape[1]))
-        self.high = np.empty_like(self.low)
+                    self.splits[node] = (axis, centre[axis], child)
+                    pending += [(child, part[below]), (child + 1, part[~below])]
+        leaves = (node for node in range(2 * len(self.splits) + 1) if node not in self.splits)
+        self.leaf_numbers = {node: number for number, node in enumerate(leaves)}
 
     def set_boxes(self, leaf_low: np.ndarray, leaf_high: np.ndarray) -> None:
         """Take the bounding box of each leaf's points, and work out those of the inner nodes."""
+        self.low, self.high = np.empty((2, 2 * len(self.splits) + 1, self.width))
         leaves = list(self.leaf_numbers)
         self.low[leaves], self.high[leaves] = leaf_low, leaf_high
         for node, (_, _, child) in reversed(self.splits.items()):

@@ -23,7 +23,8 @@ class CellSearch:
 
     def __init__(self, points: np.ndarray, k: int):
         self.points, self.k = points, k
-        self.tree = BoxTree(points, LEAF_ROWS)
+        self.tree = BoxTree(points.shape[1])
+        self.tree.grow(points, LEAF_ROWS)
         self.members = [rows for _, rows in sorted(self.tree.homes(points), key=lambda home: home[0])]
         leaves = [points[rows] for rows in self.members]
         self.tree.set_boxes([leaf.min(axis=0) for leaf in leaves], [leaf.max(axis=0) for leaf in leaves])

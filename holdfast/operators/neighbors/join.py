@@ -1,38 +1,29 @@
-"""The Spark side of the neighbour join: routing rows to cells and tasks, and merging what the tasks find."""
+"""The rounds of the neighbour join: searching at home, visiting other regions, and merging what is found."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.arrays import run_starts
-from holdfast.functions.hashing import dealt
-from holdfast.operators.neighbors.regions import Limits, Regions, cut_space, measure_regions, with_region
-from holdfast.operators.neighbors.task import CellTask
+from holdfast.operators.neighbors.regions import Limits, Regions, cut_space, with_region
+from holdfast.operators.neighbors.routing import with_visits
+from holdfast.operators.neighbors.task import QUERY_COLUMNS, search_regions
 from holdfast.schema import LABEL, ROW_COLUMNS
-from holdfast.session import map_together, materialize, run_together
+from holdfast.session import materialize, releases_scratch
 
 # Values of `recall`.
 EXACT = 1.0
 APPROXIMATE = 0.9
 
-# A join of few cells still runs in MIN_TASKS tasks, as long as each gets MIN_QUERIES_PER_TASK.
-MIN_TASKS = 8
-MIN_QUERIES_PER_TASK = 250
-
-
-def _run_of(starts: np.ndarray, owner: str) -> Column:
-    """The consecutive numbers that belong to a row's `owner`: a region's cells, or a cell's tasks. Null if none."""
-    first = F.lit(starts)
-    start, end = first[F.col(owner)], first[F.col(owner) + 1]
-    return F.when(start < end, F.sequence(start, end - 1))
-
-
-def _one_of(numbers: Column, name: str) -> Column:
-    return F.get(numbers, dealt("row_id", name, F.size(numbers))).alias(name)
+# Which of a query's other regions, by distance, it visits in each round.
+ROUNDS = (slice(0, 4), slice(4, math.inf))
+# An approximate join cuts even a small set into so many regions, so that it behaves alike at every size.
+MIN_APPROXIMATE_REGIONS = 8
 
 
 def _first_per_group(rows: DataFrame, order: WindowSpec, count: int) -> DataFrame:
@@ -40,59 +31,75 @@ def _first_per_group(rows: DataFrame, order: WindowSpec, count: int) -> DataFram
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank")
 
 
-def _demand(queries: DataFrame, regions: Regions) -> np.ndarray:
-    counts = queries.groupBy("cell").count().toArrow()
-    return np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), regions.cell_count)
-
-
-def _search(queries: DataFrame, points: DataFrame, demand: np.ndarray, task: CellTask, limits: Limits) -> DataFrame:
-    """Search each query among the points of its ``cell``. `demand` is the number of queries in each cell."""
-    usual_lanes = np.minimum(math.ceil(MIN_TASKS / max(np.count_nonzero(demand), 1)), demand // MIN_QUERIES_PER_TASK)
-    first_task = run_starts(np.maximum(usual_lanes, np.ceil(demand / limits.task_queries)))
-    tasks, task_count = _run_of(first_task, "cell"), max(int(first_task[-1]), 1)
-    sides = (
-        queries.select(*ROW_COLUMNS, "cell", "reach", _one_of(tasks, "task")),
-        points.select(*ROW_COLUMNS, F.explode(tasks).alias("task")),
-    )
-    # Renamed to themselves, the columns of a table that is on both sides are no longer ambiguous.
-    left, right = (side.toDF(*side.columns).repartitionById(task_count, "task").groupBy("task") for side in sides)
-    return left.cogroup(right).applyInArrow(lambda asking, asked: task.run(asking, asked), task.schema)
-
-
-def _merged(lists: DataFrame, k: int) -> DataFrame:
-    found = lists.select("row_id", LABEL, F.explode("neighbors").alias("neighbor"))
+def _merged(lists: DataFrame, further: DataFrame, k: int) -> DataFrame:
+    """The queries of `lists` with the `k` nearest of their own neighbours and of their `further` lists."""
+    found = lists.unionByName(further).select("row_id", F.explode("neighbors").alias("neighbor"))
     nearest = _first_per_group(found, Window.partitionBy("row_id").orderBy("neighbor"), k)
-    return nearest.groupBy("row_id", LABEL).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
-
-
-def _search_regions(queries: DataFrame, points: DataFrame, task: CellTask, limits: Limits) -> DataFrame:
-    """Search each query in a cell of its own ``region``, and then in the other cells that `task` sends it to."""
-    own_cell, travels = _one_of(_run_of(task.regions.first_cell, "region"), "cell"), F.size("other_cells") > 0
-    queries, points = queries.select("*", own_cell), points.select("*", own_cell)
-    at_home = _search(queries, points, _demand(queries, task.regions), task, limits)
-    at_home = materialize(at_home.withColumn("features", F.when(travels, F.col("features"))))
-    visits = at_home.select(*ROW_COLUMNS, "reach", F.explode("other_cells").alias("cell"))
-    abroad = _search(visits, points, _demand(visits, task.regions), CellTask(task.k, task.width), limits)
-    settled, unsettled = (at_home.where(case).select(*abroad.columns) for case in (~travels, travels))
-    return settled.union(_merged(unsettled.union(abroad), task.k))
-
-
-def _join(queries: DataFrame, points: DataFrame, k: int, width: int, slack: float, limits: Limits) -> DataFrame:
-    spark = points.sparkSession
+    merged = nearest.groupBy("row_id").agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
+    joined = lists.drop("neighbors").join(merged, "row_id", "left")
+    return joined.withColumn("neighbors", F.coalesce("neighbors", F.array()))
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    width: int
+    region_points: int
+    limits: Limits
+
+    def _in_tasks(self, queries: DataFrame, points: DataFrame, demand: np.ndarray) -> DataFrame:
+        task_queries = self.limits.task_rows(self.limits.task_queries, self.width)
+        return search_regions(queries, points, demand, self.k, self.width, task_queries)
+
+    @releases_scratch
+    def _in_province(self, queries: DataFrame, provinces: Regions, number: int, slack: float) -> DataFrame:
+        own_queries, own_points = (rows.where(F.col("region") == number) for rows in (queries, provinces.points))
+        return materialize(self.among(own_queries, own_points, int(provinces.sizes[number]), slack))
+
+    def _in_own_regions(self, queries: DataFrame, regions: Regions, are_provinces: bool, slack: float) -> DataFrame:
+        counts = queries.groupBy("region").count().toArrow()
+        demand = np.bincount(counts["region"].to_numpy(), counts["count"].to_numpy(), len(regions.sizes))
+        if not (are_provinces and demand.any()):
+            return self._in_tasks(queries, regions.points, demand)
+        found = (self._in_province(queries, regions, number, slack) for number in np.flatnonzero(demand).tolist())
+        return reduce(DataFrame.union, found)
+
+    def among(self, queries: DataFrame, points: DataFrame, point_count: int, slack: float) -> DataFrame:
+        """Each query with its nearest points within its reach, from at most `point_count` points."""
+        if point_count <= self.region_points:
+            in_one_region = (rows.withColumn("region", F.lit(0)) for rows in (queries, points))
+            return self._in_tasks(*in_one_region, np.array([queries.count()]))
+        part_points = self.region_points
+        while point_count > part_points * self.limits.map_regions(self.width):
+            part_points *= self.limits.map_regions(self.width)
+        regions = cut_space(points, point_count, self.width, min(part_points, math.ceil(point_count / 2)))
+        are_provinces = part_points > self.region_points and len(regions.sizes) > 1
+
+        # The slack is spent once: within a query's own province, or else on its first visits.
+        lists = self._in_own_regions(materialize(with_region(queries, regions.tree)), regions, are_provinces, slack)
+        settled, slack = [], 0.0 if are_provinces else slack
+        for turns in ROUNDS:
+            routed, slack = materialize(with_visits(lists, regions.tree, self.k, turns, slack)), 0.0
+            settled.append(routed.where(F.size("visits") == 0).drop("visits"))
+            visits = routed.select(*QUERY_COLUMNS, F.explode("visits").alias("region"))
+            further = self._in_own_regions(visits, regions, are_provinces, 0.0)
+            lists = _merged(routed.where(F.size("visits") > 0).drop("visits"), further, self.k)
+        return reduce(DataFrame.union, settled, lists)
+
+
+def _join(queries: DataFrame, points: DataFrame, k: int, width: int, slack: float, limits: Limits | None) -> DataFrame:
+    limits, point_count = limits or Limits.of(points.sparkSession), points.count()
+    region_points = limits.task_rows(limits.region_points, max(width, 1))
+    if slack:
+        region_points = min(region_points, max(math.ceil(point_count / MIN_APPROXIMATE_REGIONS), k))
     queries, points = queries.select(*ROW_COLUMNS, F.lit(math.inf).alias("reach")), points.select(*ROW_COLUMNS)
-    query_count, point_count = run_together(spark, queries.count, points.count)
     useful = _first_per_group(points, Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"), k)
-    if point_count <= limits.region_points:
-        in_one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (queries, useful))
-        return _search(*in_one_cell, np.array([query_count]), CellTask(k, width), limits)
-    tree = cut_space(points, point_count, width, limits)
-    queries, useful = map_together(spark, lambda rows: materialize(with_region(rows, tree, width)), (queries, useful))
-    regions = measure_regions(useful, tree, width, limits)
-    return _search_regions(queries, useful, CellTask(k, width, regions, slack), limits)
+    lists = _Search(k, max(width, 1), region_points, limits).among(queries, useful, point_count, slack)
+    return lists.select("row_id", LABEL, "neighbors")
 
 
 def nearest_neighbors(
-    queries: DataFrame, points: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits = Limits()
+    queries: DataFrame, points: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits | None = None
 ) -> DataFrame:
     """Each query's ``row_id`` and label with ``neighbors``, its `k` nearest points or all if there are fewer.
 
@@ -102,7 +109,9 @@ def nearest_neighbors(
     return _join(queries, points, k, width, (1 - recall) * k, limits)
 
 
-def nearest_others(rows: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits = Limits()) -> DataFrame:
+def nearest_others(
+    rows: DataFrame, k: int, width: int, recall: float = EXACT, limits: Limits | None = None
+) -> DataFrame:
     """`nearest_neighbors` within one set. No row is its own neighbour, but a row with equal features is."""
     others = F.filter("neighbors", lambda neighbor: neighbor["row_id"] != F.col("row_id"))
     return _join(rows, rows, k + 1, width, (1 - recall) * k, limits).withColumn("neighbors", F.slice(others, 1, k))

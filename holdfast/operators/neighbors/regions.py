@@ -3,76 +3,92 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.arrays import run_starts, to_matrix
+from holdfast.arrays import to_matrix
+from holdfast.functions import vectors
 from holdfast.functions.hashing import uniform
 from holdfast.operators.neighbors.box_tree import BoxTree
 from holdfast.operators.scaling import feature_statistics
+from holdfast.session import materialize
 
 SAMPLE_ROWS_PER_REGION = 32
+# A region is cut again if it has so many times the points that it was meant to have.
+OVERSIZE = 2
+SETTING_PREFIX = "spark.holdfast.neighbors."
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Bounds on what one task, and the map of regions that every task gets, may hold."""
+    """Bounds on what one task, and the sample behind one map, may hold. They never change an exact result."""
 
     region_points: int = 65_536
-    cell_points: int = 500_000
     task_queries: int = 100_000
-    regions: int = 16_384
+    task_bytes: int = 64 * 2**20
+    sample_bytes: int = 128 * 2**20
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Limits:
+        """The defaults, unless the session sets ``spark.holdfast.neighbors.<name>``."""
+        return cls(*(int(spark.conf.get(SETTING_PREFIX + field.name, str(field.default))) for field in fields(cls)))
 
-@dataclass(frozen=True, eq=False)
-class Regions:
-    """Region r is leaf r of the tree, and consists of the cells from ``first_cell[r]`` up to the next region's."""
-
-    tree: BoxTree
-    first_cell: np.ndarray
+    def task_rows(self, usual_rows: int, width: int) -> int:
+        """So many points or queries per task, or fewer if the vectors are wide."""
+        return max(min(usual_rows, self.task_bytes // (8 * width)), 1)
 
-    @property
-    def cell_count(self) -> int:
-        return int(self.first_cell[-1])
+    def map_regions(self, width: int) -> int:
+        """How many regions one sample can place."""
+        return max(self.sample_bytes // (8 * width * SAMPLE_ROWS_PER_REGION), 2)
 
-    def visits(self, queries: np.ndarray, reach: np.ndarray, own_cell: int) -> tuple[np.ndarray, ...]:
-        """The (query, other cell) pairs within reach, by query; and each query's squared distance to the nearest."""
-        pairs, clearance = [(np.empty(0, int), np.empty(0, np.int32))], np.full(len(queries), np.inf)
-        for region, rows, distance in self.tree.within(queries, reach):
-            for cell in range(self.first_cell[region], self.first_cell[region + 1]):
-                if cell != own_cell:
-                    pairs.append((rows, np.full(len(rows), cell, np.int32)))
-                    clearance[rows] = np.minimum(clearance[rows], distance)
-        query, cell = map(np.concatenate, zip(*pairs))
-        by_query = np.argsort(query, kind="stable")
-        return query[by_query], cell[by_query], clearance
 
+@dataclass(frozen=True, eq=False)
+class Regions:
+    """Stored points with their ``region``, a leaf of the tree, and the number of points in each."""
 
-def cut_space(points: DataFrame, point_count: int, width: int, limits: Limits) -> BoxTree:
-    """Place the cuts between regions by a sample. It decides only how the work is divided, never what is found."""
-    wanted = min(math.ceil(point_count / limits.region_points), limits.regions) * SAMPLE_ROWS_PER_REGION
-    sample = points.where(uniform("row_id", "sample") < wanted / point_count).toArrow().sort_by("row_id")
-    return BoxTree(to_matrix(sample["features"], width), SAMPLE_ROWS_PER_REGION)
+    tree: BoxTree
+    points: DataFrame
+    sizes: np.ndarray
 
 
-def with_region(rows: DataFrame, tree: BoxTree, width: int) -> DataFrame:
-    """Add the ``region`` that each row falls into."""
+def with_region(rows: DataFrame, tree: BoxTree) -> DataFrame:
+    """Set the ``region`` that each row falls into."""
 
     @F.arrow_udf("int")
     def region(features: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(to_matrix(features, width)))
+        return pa.array(tree.leaf_of(to_matrix(features, tree.width)))
 
     return rows.withColumn("region", region("features"))
 
 
-def measure_regions(points: DataFrame, tree: BoxTree, width: int, limits: Limits) -> Regions:
+def _measured(points: DataFrame, tree: BoxTree) -> Regions:
     """Find each region's box and size from all its points: a box around the sample would hide true neighbours."""
+    points = materialize(with_region(points, tree))
     order = [("region", "ascending"), ("position", "ascending")]
     extents = feature_statistics(points, "region").toArrow().sort_by(order)
-    low, high, sizes = (extents[name].to_numpy().reshape(-1, width) for name in ("min", "max", "count"))
+    low, high, sizes = (extents[name].to_numpy().reshape(-1, tree.width) for name in ("min", "max", "count"))
     tree.set_boxes(low, high)
-    return Regions(tree, run_starts(np.ceil(sizes[:, 0] / limits.cell_points)))
+    return Regions(tree, points, sizes[:, 0])
+
+
+def cut_space(points: DataFrame, point_count: int, width: int, region_points: int) -> Regions:
+    """Cut space, and then again each region that is oversize, into regions of about `region_points`.
+
+    The cuts are placed by samples of the regions to be cut. They decide how work is divided, never what is found.
+    """
+    tree, sizes, placed = BoxTree(width), np.array([point_count]), points.withColumn("region", F.lit(0))
+    share = min(SAMPLE_ROWS_PER_REGION / region_points, 1)
+    to_cut = np.array([True])
+    while to_cut.any():
+        drawn = uniform("row_id", f"sample {len(sizes)}") < vectors.constant(share * to_cut)[F.col("region")]
+        sample = placed.where(drawn).select("row_id", "features").toArrow().sort_by("row_id")
+        tree.grow(to_matrix(sample["features"], width), math.ceil(share * region_points))
+        regions = _measured(points, tree)
+        # What no sample can cut consists of copies of a few vectors.
+        to_cut = (regions.sizes > OVERSIZE * region_points) & (len(regions.sizes) > len(sizes))
+        sizes, placed = regions.sizes, regions.points
+    return regions

@@ -1,71 +1,61 @@
-"""What one task of the neighbour join does with a cell's points and a share of its queries."""
+"""Searching queries in the regions that they are sent to, a bounded share of one region's queries per task."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+import logging
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from holdfast.arrays import to_lists, to_matrix
-from holdfast.operators.neighbors.cell_search import CellSearch, widened
-from holdfast.operators.neighbors.regions import Regions
-from holdfast.schema import LABEL
-
-_LISTS = f"row_id string, {LABEL} int, neighbors array<struct<squared_distance double, row_id string, {LABEL} int>>"
-_ONWARD = "features array<double>, reach double, other_cells array<int>"
-
-
-def _excused(visit_counts: np.ndarray, doubtful: np.ndarray, budget: float) -> np.ndarray:
-    """The queries that keep their list as it is: those with the most visits per doubtful neighbour, within a budget."""
-    order = np.argsort(doubtful / np.maximum(visit_counts, 1), kind="stable")
-    return order[np.cumsum(doubtful[order]) < budget]
-
-
-@dataclass(frozen=True)
-class CellTask:
-    """Lists each query's `k` nearest points in the cell. With `regions`, it also says where else to look.
-
-    `slack` is the average number of neighbours per query that may be left wrong.
-    """
-
-    k: int
-    width: int
-    regions: Regions | None = None
-    slack: float = 0.0
-
-    @property
-    def schema(self) -> str:
-        return f"{_LISTS}, {_ONWARD}" if self.regions else _LISTS
-
-    def run(self, queries: pa.Table, points: pa.Table) -> pa.Table:
-        queries, points = queries.sort_by("row_id"), points.sort_by("row_id")
-        vectors = to_matrix(queries["features"], self.width)
-        query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(queries) and len(points):
-            cell = CellSearch(to_matrix(points["features"], self.width), self.k)
-            query, point, distance = cell.nearest(vectors, queries["reach"].to_numpy())
-        fields = [pa.array(distance), *(pc.take(points[name], point).combine_chunks() for name in ("row_id", LABEL))]
-        found = pa.StructArray.from_arrays(fields, ["squared_distance", "row_id", LABEL])
-        neighbors = to_lists(np.bincount(query, minlength=len(queries)), found)
-        result = {"row_id": queries["row_id"], LABEL: queries[LABEL], "neighbors": neighbors}
-        if self.regions:
-            reach, other_cells = self._onward(vectors, pc.first(queries["cell"]).as_py(), query, distance)
-            result |= {"features": queries["features"], "reach": reach, "other_cells": other_cells}
-        return pa.table(result)
-
-    def _onward(
-        self, vectors: np.ndarray, own_cell: int, query: np.ndarray, distance: np.ndarray
-    ) -> tuple[np.ndarray, pa.ListArray]:
-        """How far each query still has to look, and in which cells, given the neighbours found in its own."""
-        per_query = partial(np.bincount, minlength=len(vectors))
-        counts = per_query(query)
-        is_full, reach = counts == self.k, np.full(len(vectors), np.inf)
-        reach[is_full] = widened(distance[np.cumsum(counts)[is_full] - 1])
-        visitor, cell, clearance = self.regions.visits(vectors, reach, own_cell)
-        # A neighbour that is nearer than every other cell is a true one. A short list must always be filled.
-        doubtful = np.where(is_full, per_query(query[distance > clearance[query]]), np.inf)
-        made = ~np.isin(visitor, _excused(per_query(visitor), doubtful, self.slack * len(vectors)))
-        return reach, to_lists(per_query(visitor[made]), pa.array(cell[made]))
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.arrays import run_starts, to_lists, to_matrix
+from holdfast.functions.columns import constant_array
+from holdfast.functions.hashing import dealt
+from holdfast.operators.neighbors.cell_search import CellSearch
+from holdfast.schema import LABEL, ROW_COLUMNS, ROW_SCHEMA
+
+log = logging.getLogger(__name__)
+
+QUERY_COLUMNS = (*ROW_COLUMNS, "reach")
+_NEIGHBOR = f"struct<squared_distance double, row_id string, {LABEL} int>"
+LIST_SCHEMA = f"{ROW_SCHEMA}, reach double, neighbors array<{_NEIGHBOR}>"
+# A search of few regions still runs in MIN_TASKS tasks, as long as each gets MIN_QUERIES_PER_TASK.
+MIN_TASKS = 8
+MIN_QUERIES_PER_TASK = 250
+
+
+def _nearest_in_region(queries: pa.Table, points: pa.Table, k: int, width: int) -> pa.Table:
+    queries, points = queries.sort_by("row_id"), points.sort_by("row_id")
+    query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+    if len(queries) and len(points):
+        cell = CellSearch(to_matrix(points["features"], width), k)
+        query, point, distance = cell.nearest(to_matrix(queries["features"], width), queries["reach"].to_numpy())
+    fields = [pa.array(distance), *(pc.take(points[name], point).combine_chunks() for name in ("row_id", LABEL))]
+    found = pa.StructArray.from_arrays(fields, ["squared_distance", "row_id", LABEL])
+    neighbors = to_lists(np.bincount(query, minlength=len(queries)), found)
+    return queries.select(QUERY_COLUMNS).append_column("neighbors", neighbors)
+
+
+def search_regions(
+    queries: DataFrame, points: DataFrame, demand: np.ndarray, k: int, width: int, task_queries: int
+) -> DataFrame:
+    """Each query with its `k` nearest points in its ``region`` and its reach. `demand` counts the queries by region."""
+    log.info("Searching %d queries in %d regions.", demand.sum(), len(demand))
+    usual_lanes = np.minimum(math.ceil(MIN_TASKS / max(np.count_nonzero(demand), 1)), demand // MIN_QUERIES_PER_TASK)
+    first_task = run_starts(np.maximum(usual_lanes, np.ceil(demand / task_queries)))
+    start, end = (constant_array(first_task.tolist(), "int")[F.col("region") + step] for step in (0, 1))
+    sides = (
+        queries.select(*QUERY_COLUMNS, (start + dealt("row_id", "task", end - start)).alias("task")),
+        points.select(*ROW_COLUMNS, F.explode(F.when(start < end, F.sequence(start, end - 1))).alias("task")),
+    )
+
+    def nearest(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        return _nearest_in_region(asking, asked, k, width)
+
+    task_count = max(int(first_task[-1]), 1)
+    # Renamed to themselves, the columns of a table that is on both sides are no longer ambiguous.
+    left, right = (side.toDF(*side.columns).repartitionById(task_count, "task").groupBy("task") for side in sides)
+    return left.cogroup(right).applyInArrow(nearest, LIST_SCHEMA)

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 
 from holdfast.operators.neighbors import APPROXIMATE, Limits, nearest_neighbors, nearest_others
+from holdfast.operators.neighbors import regions as space
 from holdfast.plans import preparation, training
+from holdfast.session import session_settings
 from tests import brute_force
 from tests.compare import standardized_sets
 from tests.tables import vector_rows
@@ -10,10 +12,17 @@ from tests.tables import vector_rows
 LIMITS = {
     "one cell": Limits(),
     "many regions": Limits(region_points=100, task_queries=60),
-    "oversize regions": Limits(region_points=50, cell_points=70, regions=3),
+    "provinces": Limits(region_points=200, sample_bytes=1),
 }
 
 
+@pytest.fixture(params=["odd_dir", "medium_dir", "medium_dir in many regions"])
+def data_dir(spark, request):
+    settings = {"spark.holdfast.neighbors.region_points": "100"} if "regions" in request.param else {}
+    with session_settings(spark, settings):
+        yield request.getfixturevalue(request.param.split()[0])
+
+
 def awkward_points(count, seed):
     """Clusters, a grid full of ties, a third of the rows in one place, and far outliers."""
     draw = np.random.default_rng(seed)
@@ -47,6 +56,12 @@ def test_a_row_is_not_its_own_neighbor_but_its_copies_are(spark, limits):
     assert_same_lists(lists_of(found), brute_force.nearest(points, points, 5, skip_self=True))
 
 
+def test_a_region_that_its_sample_underrated_is_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(space, "SAMPLE_ROWS_PER_REGION", 4)
+    regions = space.cut_space(vector_rows(spark, np.random.default_rng(1).normal(size=(4000, 3))), 4000, 3, 20)
+    assert regions.sizes.sum() == 4000 and regions.sizes.max() <= space.OVERSIZE * 20
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_points_than_asked_for_are_all_returned(spark, count):
     queries, points = awkward_points(4, 4), awkward_points(count, 5)
@@ -64,9 +79,7 @@ def test_an_approximate_join_keeps_its_recall_where_cells_separate_nothing(spark
     assert found == lists_of(nearest_others(rows.repartition(3), 5, 20, recall, limits))
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_minority_neighbor_jobs(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_minority_neighbor_jobs(spark, data_dir):
     train, _ = standardized_sets(data_dir)
     ids, points = train.ids[train.labels == 1], train.points[train.labels == 1]
     true = brute_force.nearest(points, points, 5, skip_self=True)
@@ -83,9 +96,7 @@ def test_minority_neighbor_jobs(spark, request, tables):
     assert np.mean(distances <= np.array(true)[own, -1, 0] + 1e-6) >= 0.9
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
-def test_voting_jobs(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_voting_jobs(spark, data_dir):
     train, test = standardized_sets(data_dir)
     true = np.array(brute_force.nearest(test.points, train.points, 15))
     shares = train.labels[true[:, :, 1].astype(int)].mean(axis=1)
