@@ -1,7 +1,8 @@
 """What each job's result means, stated in plain DuckDB SQL over the input tables.
 
 The definitions lie in the ``sql`` folders beside the jobs. They ignore scale, so that they are easy to read, and the
-tests hold each job to its definition. A line ``-- uses: a, b`` makes other definitions available as tables.
+tests hold each job to its definition. A line ``-- uses: a, b`` makes other definitions available as tables, and
+a line ``-- includes: a`` stands for the text of another.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDES = re.compile(r"-- includes: (\w+)")
 
 
 def defined_jobs() -> list[str]:
@@ -18,10 +20,14 @@ def defined_jobs() -> list[str]:
     return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
 
 
+def _text(name: str) -> str:
+    (path,) = _PACKAGE.glob(f"*/sql/**/{name}.sql")
+    return _INCLUDES.sub(lambda line: _text(line[1]), path.read_text(encoding="utf-8"))
+
+
 def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
-        (path,) = _PACKAGE.glob(f"*/sql/**/{name}.sql")
-        body = path.read_text(encoding="utf-8")
+        body = _text(name)
         for line in _USES.findall(body):
             for used in line.split(", "):
                 _with_dependencies(used, found)

@@ -57,6 +57,12 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, row_id: str, hot: Mappi
     return salted.join(copied, [key, "lane"], "left").drop("lane")
 
 
+def _in_ranges(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows cut into even ranges of (key, order), numbered as ``range_no``. There is one per shuffle partition."""
+    # The checkpoint fixes the ranges, which a recomputation might choose differently.
+    return checkpoint(rows.repartitionByRange(key, *order).withColumn("range_no", F.spark_partition_id()))
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of `values` from the row just before with the same key; null for a key's first row.
 
@@ -64,10 +70,7 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Seque
     (key, order), each range is windowed alone, and its first row is given the last row of the range before it.
     `order` must be unique within a key. `rows` is read twice, once to choose the ranges.
     """
-    # The checkpoint fixes the ranges, which a recomputation might choose differently.
-    ranged = checkpoint(rows.repartitionByRange(key, *order).withColumn("range_no", F.spark_partition_id()))
-    carried = F.struct(key, *values)
-    # One row per range, that is per shuffle partition, whatever the size of the input.
+    ranged, carried = _in_ranges(rows, key, order), F.struct(key, *values)
     handed_over = (
         ranged.groupBy("range_no")
         .agg(F.max_by(carried, F.struct(key, *order)).alias("last_row"))
@@ -79,3 +82,15 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Seque
         .join(F.broadcast(handed_over), "range_no")
         .select(*rows.columns, F.when(before[key].eqNullSafe(F.col(key)), before).alias("previous"))
     )
+
+
+def with_rank(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` from 0 among the ``key_rows`` rows of its key, for a few keys with many rows each.
+
+    As in `with_previous`, each range is numbered alone. It starts after the key's rows in the ranges before it.
+    """
+    ranged, own_key = _in_ranges(rows, key, order), Window.partitionBy(key)
+    before, everyone = F.sum("count").over(own_key.orderBy("range_no")) - F.col("count"), F.sum("count").over(own_key)
+    offsets = ranged.groupBy(key, "range_no").count().withColumns({"before": before, "key_rows": everyone})
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(key, "range_no").orderBy(*order)) - 1
+    return ranged.join(F.broadcast(offsets), [key, "range_no"]).select(*rows.columns, rank.alias("rank"), "key_rows")

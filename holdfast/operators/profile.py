@@ -29,8 +29,8 @@ def quality_report(customers: DataFrame) -> DataFrame:
     everyone = F.count("*")
     findings = {("missing", name): everyone - F.count(name) for name in ATTRIBUTES}
     findings["zero_tenure", "tenure"] = F.count_if(F.col("tenure") == 0)
-    # Inside a struct, null counts as an id like any other.
-    findings["duplicate_ids", KEY] = everyone - F.count_distinct(F.struct(KEY))
+    # Null counts as an id like any other. It is counted apart, as the plain id keeps the partitioning of a join.
+    findings["duplicate_ids", KEY] = everyone - F.count_distinct(KEY) - F.least(everyone - F.count(KEY), F.lit(1))
     counts = F.col("counts")
     lines = [(check, name, counts[no]) for no, (check, name) in enumerate(findings)]
     return (

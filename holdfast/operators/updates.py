@@ -52,18 +52,39 @@ def upserted(store: Store, records: DataFrame) -> Store:
     return Store(lambda name: store[name].join(records, KEY, "left_anti").union(replacements[name]), store.buckets)
 
 
+def _side_by_side(store: Store, records: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Every id's stored attributes next to its ``incoming`` record, if any; and by table, whether that has the id."""
+    sides = [store[table].withColumn(f"had_{table}", F.lit(True)) for table in STORE_TABLES]
+    joined = outer_joined([*sides, records.select(KEY, F.struct(*ATTRIBUTES).alias("incoming"))])
+    return joined, {table: F.col(f"had_{table}").isNotNull() for table in STORE_TABLES}
+
+
+def differences(store: Store, records: DataFrame) -> DataFrame:
+    """What replacing the store by `records` would do to each id that it affects, and to which attributes.
+
+    An attribute whose table lacks the id counts as null. Nothing is listed for an id that is added or dropped.
+    """
+    joined, held = _side_by_side(store, records)
+    incoming, tables_held = F.col("incoming"), count_true(held.values())
+    changed = F.array_compact(F.array(*(F.when(~incoming[name].eqNullSafe(F.col(name)), name) for name in ATTRIBUTES)))
+    change_type = (
+        F.when(tables_held == 0, "added")
+        .when(incoming.isNull(), "dropped")
+        .when(tables_held < len(held), "completed")
+        .when(F.size(changed) > 0, "changed")
+    )
+    listed = F.when((tables_held > 0) & incoming.isNotNull(), changed).otherwise(F.array()).alias("changed_columns")
+    return joined.select(KEY, change_type.alias("change_type"), listed).dropna(subset="change_type")
+
+
 def merged_rows(store: Store, records: DataFrame) -> DataFrame:
     """Every id of the store or the records with its merged attributes, its ``change_type`` and ``in_<table>`` flags.
 
     One outer join gives both the report of changes and, through `tables_of`, the new tables.
     """
-    sides = [store[table].withColumn(f"had_{table}", F.lit(True)) for table in STORE_TABLES]
-    record = F.struct(*ATTRIBUTES)
-    joined = outer_joined([*sides, records.select(KEY, record.alias("incoming"))])
-    incoming = F.col("incoming")
-    untouched = incoming.isNull()
-    held = {table: F.col(f"had_{table}").isNotNull() for table in STORE_TABLES}
-    tables_held = count_true(held.values())
+    joined, held = _side_by_side(store, records)
+    record, incoming = F.struct(*ATTRIBUTES), F.col("incoming")
+    untouched, tables_held = incoming.isNull(), count_true(held.values())
     change_type = (
         F.when(untouched, "kept")
         .when(tables_held == 0, "inserted")

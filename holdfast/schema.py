@@ -74,7 +74,7 @@ TREE_NODE = "struct<feature string, threshold double, left_node int, right_node
 
 SCHEMAS = {
     **{table: typed_columns((KEY, *columns)) for table, columns in STORE_TABLES.items()},
-    "export_lines": "file_name string, line_no bigint, line_text string",
+    **dict.fromkeys(("export_lines", "branch_export_lines"), "file_name string, line_no bigint, line_text string"),
     "customer_updates": "update_id bigint, exported_at timestamp, " + ", ".join(f"{c} string" for c in RECORD_COLUMNS),
     "score_requests": "request_id bigint, requested_at timestamp, customer_id string, payload string",
     "saved_models": "model_name string, intercept double",

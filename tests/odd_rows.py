@@ -6,7 +6,16 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 
-from holdfast.schema import ADD_ONS, ATTRIBUTES, CONTRACTS, EXPORT_HEADER, KEY, PAYMENT_METHODS, STORE_TABLES
+from holdfast.schema import (
+    ADD_ONS,
+    ATTRIBUTES,
+    CONTRACTS,
+    EXPORT_HEADER,
+    KEY,
+    PAYMENT_METHODS,
+    RECORD_COLUMNS,
+    STORE_TABLES,
+)
 from tests.tables import csv_line, customer
 
 _YES_NO = ["Yes", "Yes", "No", "No", "No", "yes", "No ", None]
@@ -59,6 +68,14 @@ def _store(draw: random.Random, ids: list[str]) -> dict[str, list[dict]]:
     }
 
 
+def numbered_lines(files: dict[str, list[str]]) -> list[dict]:
+    return [
+        {"file_name": name, "line_no": no, "line_text": text}
+        for name, lines in files.items()
+        for no, text in enumerate(lines, 1)
+    ]
+
+
 def _export(draw: random.Random, ids: list[str]) -> list[dict]:
     header, plain = ",".join(EXPORT_HEADER), csv_line(customer("C-1"))
     quoted = ",".join(f'"{cell}"' for cell in plain.split(","))
@@ -73,11 +90,29 @@ def _export(draw: random.Random, ids: list[str]) -> list[dict]:
             *(csv_line(customer(name)) for name in ("", "  ", '""', 'A"B', '"A"B', "c-1", "C-1 ")),
         ],
     }
-    return [
-        {"file_name": name, "line_no": no, "line_text": text}
-        for name, lines in files.items()
-        for no, text in enumerate(lines, 1)
-    ]
+    return numbered_lines(files)
+
+
+def _branch_export(draw: random.Random, ids: list[str]) -> list[dict]:
+    extra = {"note": '"Note, internal"', "nameless": "", "lower": "churn", "again": "tenure"}
+    names, filler = dict(zip(RECORD_COLUMNS, EXPORT_HEADER)) | extra, dict.fromkeys(extra, "7")
+
+    def file(order: list[str], **renamed: str) -> list[str]:
+        records = [_record(draw, draw.choice([*ids[:40], "", " "])) | filler for _ in range(15)]
+        lines = [csv_line(record, order) for record in (names | renamed, *records)]
+        return [*lines, "", lines[1][:30], f"{lines[2]},", f'"{lines[3]}']
+
+    mixed = draw.sample(RECORD_COLUMNS, len(RECORD_COLUMNS))
+    windows = [f"{line}\r" for line in file(mixed, **{name: f'"{names[name]}"' for name in mixed})]
+    files = {
+        "a.csv": file(["lower", "note", *reversed(RECORD_COLUMNS), "nameless", "again"]),
+        "B.csv": [f"\N{BYTE ORDER MARK}{windows[0]}", *windows[1:]],
+        "c.csv": file(mixed)[:1],
+        "w.csv": file(mixed, tenure="Tenure", contract="Contract "),
+        "x.csv": file(mixed, gender='"gender'),
+        "y.csv": file(mixed)[1:],
+    }
+    return [*numbered_lines(files), *numbered_lines({"z.csv": file(mixed)})[1:]]
 
 
 def _updates(draw: random.Random, ids: list[str]) -> list[dict]:
@@ -116,4 +151,5 @@ def tables() -> dict[str, list[dict]]:
         "export_lines": _export(draw, ids),
         "customer_updates": _updates(draw, ids),
         "score_requests": _requests(draw, ids),
+        "branch_export_lines": _branch_export(draw, ids),
     }

@@ -1,6 +1,7 @@
 import csv
 import io
 import logging
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,21 +9,22 @@ from pyspark.sql import functions as F
 from holdfast.errors import MissingInputError, UnusableDataError
 from holdfast.functions import cells
 from holdfast.functions.numbers import read_double, read_int
+from holdfast.operators import ingest
 from holdfast.plans import store
 from holdfast.schema import EXPORT_HEADER, RECORD_COLUMNS, SCHEMAS, STORE_TABLES
 from holdfast.session import session_settings, small_frame
 from holdfast.sources.export_files import read_lines
 from holdfast.sources.store import read_store
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, defined_result
 from tests.tables import copy_tables, csv_line, customer, published
 
 HEADERS = dict(zip(RECORD_COLUMNS, EXPORT_HEADER))
 
 
-def write_export(folder, **files):
-    (folder / "export").mkdir(parents=True)
+def write_export(folder, export="export", **files):
+    (folder / export).mkdir(parents=True)
     for name, lines in files.items():
-        (folder / "export" / f"{name}.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
+        (folder / export / f"{name}.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 
 
@@ -50,9 +52,9 @@ def test_cells_survive_a_csv_writer(spark, quoting):
         csv.writer(buffer := io.StringIO(), quoting=quoting).writerow(record)
         lines.append((buffer.getvalue().removesuffix("\n"),))
     body = cells.without_final_return(F.col("line"))
-    checks = (cells.is_record(body, 3), cells.is_record(body, 4), cells.first_cell(body), cells.all_cells(body))
-    found = small_frame(spark, lines, "line string").select(*checks).collect()
-    assert found == [(True, False, record[0], record) for record in records]
+    broken = [('a,"b',), ('a"b,c',), ('"a"b,c',), ("a\rb,c",)]
+    found = small_frame(spark, lines + broken, "line string").select(cells.all_cells(body)).collect()
+    assert [row[0] for row in found] == records + [None] * len(broken)
 
 
 def test_load_publishes_the_four_tables_and_accounts_for_every_line(spark, odd_dir, out_dir, caplog):
@@ -84,9 +86,9 @@ def test_csv_files_are_read_by_their_header(spark, tmp_path):
     order = ["note", *reversed(RECORD_COLUMNS)]
     header = csv_line(HEADERS | {"note": "Note"}, order)
     old, new, other = customer("A", tenure=1), customer("A", tenure=2), customer("B", total_charges=None)
-    lines = [csv_line(record | {"note": "x"}, order) for record in (old, new, other)]
-    from_windows = [f"\N{BYTE ORDER MARK}{header}\r", f"{lines[0]}\r", f"{lines[2]}\r"]
-    data_dir = write_export(tmp_path, a=from_windows, b=[header, lines[1]])
+    lines = [csv_line(record | {"note": "x"}, order) for record in (old, other)]
+    from_windows = [f"\N{BYTE ORDER MARK}{header}\r", f"{lines[0]}\r", f"{lines[1]}\r"]
+    data_dir = write_export(tmp_path, a=from_windows, b=[",".join(EXPORT_HEADER), csv_line(new)])
     assert [row.asDict() for row in sorted(store.load_customer_store(spark, data_dir).collect())] == [new, other]
 
 
@@ -103,9 +105,37 @@ def test_a_missing_or_foreign_export_stops_the_load(spark, tmp_path):
         store.load_customer_store(spark, str(tmp_path))
     with pytest.raises(UnusableDataError, match="lacks the columns Churn"):
         store.load_customer_store(spark, write_export(tmp_path / "short", a=[",".join(EXPORT_HEADER[:-1])]))
-    mixed = write_export(tmp_path / "mixed", a=[",".join(EXPORT_HEADER)], b=[",".join(reversed(EXPORT_HEADER))])
-    with pytest.raises(UnusableDataError, match="different headers"):
-        store.load_customer_store(spark, mixed)
+    with pytest.raises(MissingInputError, match="branch_export"):
+        store.load_export_files(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("max_broadcast_files", [100, 0])
+def test_branch_files_with_unusable_headers_are_reported(spark, odd_dir, out_dir, monkeypatch, max_broadcast_files):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_FILES", max_broadcast_files)
+    loaded = store.load_export_files(spark, odd_dir, out_dir).count()
+    folder = published(spark, out_dir)
+    assert sorted(spark.read.parquet(f"{folder}/rejected_files.parquet").collect()) == [
+        ("w.csv", "missing_columns", ["tenure", "Contract"]),
+        ("x.csv", "malformed_header", list(EXPORT_HEADER)),
+        ("y.csv", "missing_columns", list(EXPORT_HEADER)),
+        ("z.csv", "no_header", list(EXPORT_HEADER)),
+    ]
+    reasons = Counter(row.reason for row in spark.read.parquet(f"{folder}/quarantine.parquet").collect())
+    assert (reasons["rejected_file"], reasons["malformed"]) == (3 * 18 + 17, 2 * 3)
+    assert loaded + reasons["missing_id"] + reasons["superseded"] == 2 * 15
+
+
+def test_a_folder_of_branch_files_loads_like_the_table_of_their_lines(spark, small_dir, tmp_path):
+    files = defaultdict(list)
+    for line in sorted(spark.read.parquet(f"{small_dir}/branch_export_lines.parquet").collect()):
+        files[line.file_name.removesuffix(".csv")].append(line.line_text)
+    loaded = store.load_export_files(spark, write_export(tmp_path, "branch_export", **files))
+    assert_same_rows(loaded, defined_result("load_export_files", small_dir))
+
+
+def test_a_store_loaded_from_an_export_does_not_differ_from_it(spark, odd_dir, out_dir):
+    store.load_customer_store(spark, odd_dir, out_dir)
+    assert store.reconcile_export_with_store(spark, copy_tables(odd_dir, out_dir, ["export_lines"])).collect() == []
 
 
 def test_merging_a_feed_twice_changes_nothing(spark, odd_dir, tmp_path):

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.keys import hot_keys, lookup, newest_per_key, with_previous
+from holdfast.operators.keys import hot_keys, lookup, newest_per_key, with_previous, with_rank
 from holdfast.session import session_settings, small_frame
 from tests.compare import assert_same_rows
 
@@ -44,3 +44,11 @@ def test_with_previous_equals_a_window_when_a_key_spans_several_tasks(spark):
         found = with_previous(facts, "key", ["time", "id"], ["id"]).select("id", F.col("previous.id").alias("before"))
         before = F.lag("id").over(Window.partitionBy("key").orderBy("time", "id"))
         assert_same_rows(found, facts.select("id", before.alias("before")))
+
+
+def test_with_rank_equals_a_window_when_a_key_spans_several_tasks(spark):
+    facts, own_key = skewed_facts(spark).dropna(), Window.partitionBy("key")
+    rank = (F.row_number().over(own_key.orderBy("time", "id")) - 1).cast("long")
+    with session_settings(spark, AS_ON_LARGE_TABLES):
+        expected = facts.withColumns({"rank": rank, "key_rows": F.count("*").over(own_key)})
+        assert_same_rows(with_rank(facts, "key", ["time", "id"]), expected)
