@@ -22,7 +22,9 @@ from holdfast.streaming.runner import Pace
 OPTIONS = {
     "out_dir": ("--out", {"help": "where to publish; by default a new folder in spark.checkpoint.dir"}),
     "model_dir": ("--models", {"help": "where the saved models are; by default the data folder"}),
-    "model_name": ("--model", {"help": "which saved model answers; by default the logistic one"}),
+    "model_name": ("--model", {"help": "which saved model answers; by default the only one, or the logistic"}),
+    "reason_count": ("--reasons", {"type": int, "help": "how many reasons to give for each score"}),
+    "max_forest_rows": ("--max-forest-rows", {"type": int, "help": "the most rows that a forest learns from"}),
     "buckets": ("--buckets", {"type": int, "help": "keep the store in so many buckets, to join it without shuffles"}),
     "names": ("--question", {"action": "append", "choices": [question.name for question in QUESTIONS]}),
     "stage": ("--stage", {"choices": list(STAGES), "help": "run only this stage"}),

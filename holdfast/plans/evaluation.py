@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions import risk
-from holdfast.operators import features, metrics
+from holdfast.functions import customer, risk
+from holdfast.operators import features, ingest, metrics
 from holdfast.schema import KEY, LABEL
+from holdfast.scoring import backtest, retention
 from holdfast.scoring.customers import score_customers
-from holdfast.session import output_folder, spread
-from holdfast.sources.model_files import load_models, load_scaler
+from holdfast.session import output_folder, releases_scratch, spread
+from holdfast.sources.export_files import read_export
+from holdfast.sources.model_files import load_models, load_scaler, write_models
 from holdfast.sources.store import read_store
 from holdfast.sources.tables import write_report, write_table
 from holdfast.sources.versions import publishing
@@ -56,6 +58,14 @@ def model_leaderboard(
         return write_report(board, folder, "model_comparison")
 
 
+def publish_best_model(spark: SparkSession, data_dir: str, root: str, model_dir: str | None = None) -> None:
+    """Publish the leaderboard's first model alone, with its scaler, feature list and background."""
+    board = metrics.leaderboard(metrics.summary(*_outcomes(spark, data_dir, model_dir)))
+    best = board.where("f1_rank = 1").first().model_name
+    with publishing(spark, root) as folder:
+        write_models(spark, load_models(spark, model_dir or data_dir, [best]), folder)
+
+
 def classification_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Precision, recall and F1 of each saved model, per class and averaged."""
     return metrics.classification_report(*_outcomes(spark, data_dir, model_dir))
@@ -79,3 +89,15 @@ def threshold_tradeoff(spark: SparkSession, data_dir: str, model_dir: str | None
 def risk_level_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Compare predicted and observed churn within the High, Medium and Low risk levels."""
     return metrics.outcomes_by_level(_outcomes(spark, data_dir, model_dir)[0])
+
+
+@releases_scratch
+def backtest_risk_ranking(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How many of those who left by the newer export each tenth of a model's risk order would have reached.
+
+    Only stored values enter the scores. The export gives the outcome, and customers that it lacks are left out.
+    """
+    store, bundle = read_store(spark, data_dir), load_models(spark, model_dir or data_dir)
+    later = ingest.load(read_export(spark, data_dir), attributes=("churn",)).records.select(KEY, customer.label())
+    followed = spread(retention.still_active(store.unlabelled(), store["churn_status"]).join(later, KEY), KEY)
+    return backtest.reach_by_decile(score_customers(followed, bundle, LABEL, "monthly_charges"))

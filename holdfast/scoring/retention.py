@@ -1,4 +1,4 @@
-"""What the retention team does with the logistic model's scores: whom to call, why, and what is at stake."""
+"""What the retention team does with a model's scores: whom to call, why, and what is at stake."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import customer, risk
 from holdfast.functions.numbers import comparable, money_sum, or_zero, percent
 from holdfast.functions.risk import PROBABILITY
-from holdfast.models.learning import probabilities
-from holdfast.models.linear import LinearModel
+from holdfast.models.learning import Formula, probabilities
 from holdfast.operators.requests import UNASKED_FIELDS
 from holdfast.operators.scaling import Scaler
 from holdfast.schema import KEY
@@ -40,9 +39,10 @@ def revenue_at_risk(scored: DataFrame) -> DataFrame:
 
 def call_list(
     vectors: DataFrame,
-    model: LinearModel,
+    model: Formula,
     names: Sequence[str],
     background: Sequence[float],
+    reason_count: int = risk.REASON_COUNT,
     calls: int = CALLS_PER_CONTRACT,
 ) -> DataFrame:
     """Per contract, the customers with the greatest expected loss. Only those are explained.
@@ -58,7 +58,7 @@ def call_list(
         .where(F.col("call_rank") <= calls)
         .withColumn("contributions", model.contributions(background))
     )
-    return with_strongest(chosen, len(names)).select(
+    return with_strongest(chosen, len(names), reason_count).select(
         "contract",
         "call_rank",
         KEY,
@@ -69,9 +69,7 @@ def call_list(
     )
 
 
-def leading_causes(
-    vectors: DataFrame, model: LinearModel, names: Sequence[str], background: Sequence[float]
-) -> DataFrame:
+def leading_causes(vectors: DataFrame, model: Formula, names: Sequence[str], background: Sequence[float]) -> DataFrame:
     """Per contract, how often each feature is the one that raises a high-risk customer's score most."""
     compared, count = F.col("compared"), F.col("customer_count")
     return (
@@ -92,7 +90,7 @@ def leading_causes(
     )
 
 
-def form_skew(customers: DataFrame, model: LinearModel, scaler: Scaler) -> DataFrame:
+def form_skew(customers: DataFrame, model: Formula, scaler: Scaler) -> DataFrame:
     """How scores move when the attributes that the agents' form does not ask for are taken as unknown."""
     asked = [name for name in customers.columns if name not in (KEY, *UNASKED_FIELDS)]
     in_full = customer_vectors(customers, scaler, *asked).withColumn("full", model.probability())

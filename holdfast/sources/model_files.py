@@ -7,7 +7,7 @@ on the models' settings and not on the number of customers, so they are loaded w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import numpy as np
@@ -101,14 +101,13 @@ def load_scaler(spark: SparkSession, root: str) -> Scaler:
     return Scaler.from_rows(_feature_rows(spark, table_folder(spark, root)))
 
 
-def load_models(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> ModelBundle:
-    """Load the named models, or all, from a published bundle or a plain folder of model tables."""
+def _load(spark: SparkSession, root: str, choose: Callable[[list[str]], Sequence[str]]) -> ModelBundle:
     folder = table_folder(spark, root)
     saved, inputs = run_together(
         spark, read_table(spark, folder, "saved_models").collect, lambda: _feature_rows(spark, folder)
     )
     intercepts, scaler = dict(saved), Scaler.from_rows(inputs)
-    names = sorted(intercepts) if names is None else names
+    names = choose(sorted(intercepts))
     if not names or not set(names) <= set(intercepts):
         raise MissingInputError(f"Wanted the models {list(names)}, but {folder} holds {sorted(intercepts)}.")
 
@@ -132,6 +131,18 @@ def load_models(spark: SparkSession, root: str, names: Sequence[str] | None = No
     return ModelBundle(scaler, tuple(row.background for row in inputs), {name: build(name) for name in names})
 
 
+def load_models(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> ModelBundle:
+    """Load the named models, or all, from a published bundle or a plain folder of model tables."""
+    return _load(spark, root, lambda saved: saved if names is None else names)
+
+
 def load_logistic(spark: SparkSession, root: str) -> ModelBundle:
-    """The logistic model alone, which is the one that answers agents."""
+    """The logistic model alone."""
     return load_models(spark, root, [LinearModel.name])
+
+
+def load_served(spark: SparkSession, root: str, name: str | None = None) -> ModelBundle:
+    """The one model that answers: the named one, else the only one saved, else the logistic one of several."""
+    if name:
+        return load_models(spark, root, [name])
+    return _load(spark, root, lambda saved: saved if len(saved) == 1 else [LinearModel.name])

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import risk
-from holdfast.functions.risk import PROBABILITY
+from holdfast.functions.risk import PROBABILITY, REASON_COUNT
 from holdfast.functions.times import utc_hour
 from holdfast.operators import requests
 from holdfast.operators.requests import ENVELOPE
 from holdfast.schema import KEY
 from holdfast.scoring.answers import ANSWER_COLUMNS, respond, score_requests
 from holdfast.session import output_folder, spread
-from holdfast.sources.model_files import load_logistic, load_models
+from holdfast.sources.model_files import load_served
 from holdfast.sources.responses import read_responses, response_sink
 from holdfast.sources.tables import stream_table
 from holdfast.streaming.deliveries import first_deliveries
@@ -37,16 +37,17 @@ def score_request_stream(
     data_dir: str,
     out_dir: str | None = None,
     model_dir: str | None = None,
-    model_name: str = "logistic",
+    model_name: str | None = None,
     pace: Pace = Pace(),
+    reason_count: int = REASON_COUNT,
 ) -> DataFrame:
     """Answer each request exactly once as it arrives, and return all answers so far.
 
     Answers and quarantined requests are appended to ``responses/`` as JSON records, in one commit per batch.
     """
     root = output_folder(spark, out_dir)
-    bundle = load_models(spark, model_dir or data_dir, [model_name])
-    responses = respond(requests.parse(_new_requests(spark, data_dir, pace)), bundle)
+    bundle = load_served(spark, model_dir or data_dir, model_name)
+    responses = respond(requests.parse(_new_requests(spark, data_dir, pace)), bundle, reason_count)
     run(spark, response_sink(responses, f"{root}/responses"), root, pace)
     return read_responses(spark, f"{root}/responses").select(*ANSWER_COLUMNS)
 
@@ -58,11 +59,16 @@ def latest_risk_table(spark: SparkSession, root: str) -> UpsertTable:
 
 
 def stream_latest_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_name: str | None = None,
 ) -> DataFrame:
-    """Keep each customer's newest logistic score up to date, and return the table. It needs no stream state."""
+    """Keep each customer's newest score up to date, and return the table. It needs no stream state."""
     root = output_folder(spark, out_dir)
-    bundle, table = load_logistic(spark, model_dir or data_dir), latest_risk_table(spark, root)
+    bundle, table = load_served(spark, model_dir or data_dir, model_name), latest_risk_table(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid = requests.parse(spread(batch)).where(requests.is_valid())
@@ -81,11 +87,16 @@ def hourly_counts_table(spark: SparkSession, root: str) -> UpsertTable:
 
 
 def stream_hourly_risk_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_name: str | None = None,
 ) -> DataFrame:
     """Keep the requests per UTC hour and risk level counted, invalid and late ones too, and return the counts."""
     root = output_folder(spark, out_dir)
-    bundle, table = load_logistic(spark, model_dir or data_dir), hourly_counts_table(spark, root)
+    bundle, table = load_served(spark, model_dir or data_dir, model_name), hourly_counts_table(spark, root)
     parsed, valid = requests.parse(_new_requests(spark, data_dir, pace)), requests.is_valid()
     outcome = F.when(valid, risk.risk_level()).otherwise("Invalid")
     counts = (

@@ -1,15 +1,22 @@
 """Properties of the physical plans that results on small tables cannot show."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.catalog import JOBS
-from holdfast.operators import updates
+from holdfast.models.ensemble import TreeEnsemble
+from holdfast.operators import requests, updates
+from holdfast.plans.explanation import publish_explanations
 from holdfast.schema import STORE_TABLES
+from holdfast.scoring.answers import respond
+from holdfast.scoring.customers import customer_vectors
 from holdfast.session import session_settings, spread
+from holdfast.sources.model_files import load_served
 from holdfast.sources.store import read_store
+from holdfast.sources.tables import read_table
 from tests.compare import assert_same_rows, defined_result
 from tests.tables import copy_tables
 
@@ -43,6 +50,30 @@ def test_joining_the_store_shuffles_each_table_once(spark, small_dir, plan_of):
     assert plan_of(updates.outer_joined([store[name] for name in STORE_TABLES])).count("Exchange") == 5
 
 
+def test_the_quality_report_counts_ids_without_shuffling_them_again(spark, small_dir, plan_of):
+    assert plan_of(JOBS["data_quality_report"](spark, small_dir)).count("Exchange hashpartitioning") == 4
+
+
+def test_repeated_requests_are_removed_without_a_sort(spark, small_dir, plan_of):
+    parsed = requests.parse(read_table(spark, small_dir, "score_requests"))
+    plan = plan_of(respond(parsed, load_served(spark, small_dir), has_repeats=True))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_importance_and_reasons_come_from_one_pass_of_shapley_values(spark, small_dir, out_dir):
+    bundle, rows_explained = load_served(spark, small_dir, "forest"), spark.sparkContext.accumulator(0)
+
+    class Counting(TreeEnsemble):
+        def shapley_values(self, vectors):
+            rows_explained.add(len(vectors))
+            return TreeEnsemble.shapley_values(self, vectors)
+
+    counting = replace(bundle, models={"forest": Counting("forest", bundle.only().trees, bundle.scaler.width)})
+    vectors = customer_vectors(read_store(spark, small_dir).unlabelled(), bundle.scaler)
+    publish_explanations(vectors, (), counting, out_dir)
+    assert rows_explained.value == vectors.count()
+
+
 def test_a_bucketed_store_is_joined_without_a_shuffle_and_stays_so(spark, odd_dir, tmp_path, plan_of):
     loaded, merged, streamed = (str(tmp_path / name) for name in ("it's loaded", "merged", "streamed"))
     JOBS["load_customer_store"](spark, odd_dir, loaded, buckets=3)
