@@ -10,26 +10,15 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import customer, numbers
 from holdfast.functions.columns import named, stacked, sums
-from holdfast.operators.updates import RECENCY
-from holdfast.schema import KEY
 
 ATTRIBUTES = ("contract", "monthly_charges", "churn")
 SCHEMA = "contract string, customers bigint, churned bigint, lost_exact decimal(38, 12), lost_oversize double"
 
 
-def replacements(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """For each incoming customer, the winning record before with ``sign`` -1 and the one after with ``sign`` 1."""
-    record, recency, was_known = F.struct(*ATTRIBUTES), F.struct(*RECENCY), F.col("was_known")
-    return (
-        known.join(incoming, KEY, "left_semi")
-        .withColumn("was_known", F.lit(True))
-        .unionByName(incoming.withColumn("was_known", F.lit(False)))
-        .groupBy(KEY)
-        .agg(F.max_by(record, F.when(was_known, recency)).alias("before"), F.max_by(record, recency).alias("after"))
-        .select(stacked(["sign", "record"], [(-1, F.col("before")), (1, F.col("after"))]))
-        .dropna(subset="record")
-        .select("sign", "record.*")
-    )
+def replacements(changes: DataFrame) -> DataFrame:
+    """Each customer's record ``before`` a change with ``sign`` -1, and the one ``after`` it with ``sign`` 1."""
+    signed = changes.select(stacked(["sign", "record"], [(-1, F.col("before")), (1, F.col("after"))]))
+    return signed.dropna(subset="record").select("sign", "record.*")
 
 
 def adjusted(totals: DataFrame, records: DataFrame) -> DataFrame:
@@ -42,7 +31,7 @@ def adjusted(totals: DataFrame, records: DataFrame) -> DataFrame:
         "lost_exact": numbers.exact_amount(lost),
         "lost_oversize": numbers.oversize_amount(lost),
     }
-    combined = totals.unionByName(records.select("contract", *named(changes)))
+    combined = records.select("contract", *named(changes)).unionByName(totals)
     return combined.groupBy("contract").agg(*sums(*changes)).where(F.col("customers") > 0)
 
 

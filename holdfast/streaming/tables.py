@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.keys import newest_per_key
 from holdfast.session import small_frame
+from holdfast.sources import files
 from holdfast.sources.versions import publishing, versions
 
 LATEST = float("inf")
+# Stored rows are rewritten only together with newer ones that are at least this share of their size.
+REWRITE_SHARE = 0.25
+_BUILDS_ON = "_builds-on-"
 
 
 @dataclass(frozen=True)
@@ -49,46 +53,75 @@ class BatchLog:
         """The rows of the newest version alone."""
         return self.scan(list(self.folders(through).values())[-1:])
 
+    def stream(self, number: int) -> DataFrame:
+        """The rows of one version as a stream, all of them in its first batch."""
+        return self.spark.readStream.schema(self.schema).parquet(self.folders()[number])
+
 
 class UpsertTable:
     """A table with one row per key, the one with the greatest `order`.
 
-    A batch writes only its own winners. Readers lay those over the last snapshot, and `compact` makes a new snapshot.
-    As the order decides and not the arrival, a late or repeated row never undoes a change.
+    A batch writes only its own winners. `compact` folds those into a layer, and takes in older layers only while
+    they are not much larger, so a row is rewritten a logarithmic number of times. Readers lay all parts over each
+    other. As the order decides and not the arrival, a late or repeated row never undoes a change.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], order: Sequence[str]):
-        self.snapshots = BatchLog(spark, f"{root}/snapshots", schema)
-        self.root, self.keys, self.order = root, keys, order
+        self._layer_log = BatchLog(spark, f"{root}/snapshots", schema)
+        self._spark, self._root, self._keys, self._order = spark, root, list(keys), order
+
+    def _changes_after(self, layers: dict[int, str]) -> BatchLog:
+        """Each layer starts a new log, so listing the changes costs the same however long the stream has run."""
+        return replace(self._layer_log, root=f"{self._root}/changes/after-{max(layers, default=0):08d}")
+
+    def _layers(self) -> dict[int, str]:
+        """The layers in force, oldest first. Each names the one that it builds on."""
+        written, layers = self._layer_log.folders(), {}
+        number = max(written, default=0)
+        while number:
+            layers = {number: written[number]} | layers
+            markers = files.markers(self._spark, written[number], _BUILDS_ON)
+            number = max((int(name.removeprefix(_BUILDS_ON)) for name in markers), default=0)
+        return layers
 
-    def _changes_after(self, snapshots: dict[int, str]) -> BatchLog:
-        """Each snapshot starts a new log, so listing the changes costs the same however long the stream has run."""
-        return replace(self.snapshots, root=f"{self.root}/changes/after-{max(snapshots, default=0):08d}")
+    def _parts(self, since: int = 0) -> dict[int, str]:
+        layers = self._layers()
+        return {no: folder for no, folder in (layers | self._changes_after(layers).folders()).items() if no > since}
 
-    def _parts(self, through: float = LATEST) -> dict[int, str]:
-        snapshots = self.snapshots.folders(through)
-        return dict(list(snapshots.items())[-1:]) | self._changes_after(snapshots).folders(through)
+    def _size(self, parts: dict[int, str]) -> int:
+        return sum(files.size(self._spark, folder) for folder in parts.values())
+
+    def _rows(self, parts: dict[int, str]) -> DataFrame:
+        return self._layer_log.scan(list(parts.values()))
 
     def version(self) -> int:
-        """The number of the newest change or snapshot, 0 if there is none."""
+        """The number of the newest change or layer, 0 if there is none."""
         return max(self._parts(), default=0)
 
-    def candidates(self, through: float = LATEST) -> DataFrame:
-        """The rows from which each key's winner, as of a version, is to be picked."""
-        return self.snapshots.scan(list(self._parts(through).values()))
+    def size(self, since: int = 0) -> int:
+        """The bytes of the parts that hold the changes after a version."""
+        return self._size(self._parts(since))
 
-    def read(self) -> DataFrame:
-        return newest_per_key(self.candidates(), self.keys, self.order)
+    def read(self, since: int = 0) -> DataFrame:
+        """Each key's row. With `since`, keys that no later version has touched may be left out."""
+        rows = self._rows(self._parts())
+        touched = rows.join(self._rows(self._parts(since)), self._keys, "left_semi") if since else rows
+        return newest_per_key(touched, self._keys, self._order)
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Write a batch's own winners and return them."""
-        changes = self._changes_after(self.snapshots.folders(through=batch_id))
-        return changes.write(batch_id + 1, newest_per_key(rows, self.keys, self.order))
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Write a batch's own winners."""
+        changes = self._changes_after(self._layer_log.folders(through=batch_id))
+        changes.write(batch_id + 1, newest_per_key(rows, self._keys, self._order))
 
     def compact(self, min_pending: int) -> bool:
-        """Fold the changes into a new snapshot if there are enough of them, and say whether that was so."""
-        pending = self._changes_after(self.snapshots.folders()).folders()
-        if len(pending) < min_pending:
+        """Fold the changes into a new layer if there are enough of them, and say whether that was so."""
+        layers = self._layers()
+        folded = self._changes_after(layers).folders()
+        if len(folded) < min_pending:
             return False
-        self.snapshots.write(max(pending), self.read())
+        while layers and self._size(folded) >= REWRITE_SHARE * files.size(self._spark, layers[max(layers)]):
+            folded.update([layers.popitem()])
+        with publishing(self._spark, self._layer_log.root, max(folded)) as folder:
+            newest_per_key(self._rows(folded), self._keys, self._order).write.parquet(folder)
+            files.mark(self._spark, folder, f"{_BUILDS_ON}{max(layers, default=0)}")
         return True

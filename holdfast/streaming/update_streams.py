@@ -13,17 +13,18 @@ from holdfast.functions.risk import PROBABILITY
 from holdfast.operators import running_totals, updates
 from holdfast.operators.keys import hot_keys, lookup
 from holdfast.operators.store import Store
-from holdfast.operators.updates import RECENCY
-from holdfast.schema import ATTRIBUTES, KEY, SCHEMAS, STORE_TABLES, typed_columns
+from holdfast.schema import ATTRIBUTES, KEY, RECORD_COLUMNS, SCHEMAS, typed_columns
 from holdfast.scoring.customers import score_customers
-from holdfast.session import checkpoint, materialize, output_folder, run_together, spread
-from holdfast.sources.model_files import load_logistic
+from holdfast.session import materialize, output_folder, releases_scratch, run_together, spread
+from holdfast.sources import files
+from holdfast.sources.model_files import load_served
 from holdfast.sources.store import read_store, write_store
 from holdfast.sources.tables import stream_table
 from holdfast.sources.versions import newest_version, publishing
 from holdfast.streaming.deliveries import first_deliveries
+from holdfast.streaming.keyed_state import newest_records
 from holdfast.streaming.runner import Pace, run
-from holdfast.streaming.tables import BatchLog, UpsertTable
+from holdfast.streaming.tables import REWRITE_SHARE, BatchLog, UpsertTable
 
 # What a stream starts from is published before the first batch's version.
 SEED_VERSION = 0
@@ -33,18 +34,22 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "customer_updates", pace.files_per_batch)
 
 
-def _winners(spark: SparkSession, root: str, attributes: tuple[str, ...]) -> UpsertTable:
-    schema = f"{KEY} string, exported_at timestamp, update_id bigint, {typed_columns(attributes)}"
-    return UpsertTable(spark, f"{root}/winners", schema, [KEY], RECENCY)
+def _winners(spark: SparkSession, root: str) -> UpsertTable:
+    schema = f"{KEY} string, exported_at timestamp, update_id bigint, {typed_columns(ATTRIBUTES)}"
+    return UpsertTable(spark, f"{root}/winners", schema, [KEY], updates.RECENCY)
 
 
 def _quarantine(spark: SparkSession, root: str) -> BatchLog:
     return BatchLog(spark, f"{root}/quarantine", SCHEMAS["customer_updates"])
 
 
+def _unapplied_winners(spark: SparkSession, root: str) -> DataFrame:
+    return _winners(spark, root).read(since=newest_version(spark, f"{root}/store").number)
+
+
 def read_live_store(spark: SparkSession, root: str) -> Store:
     """The four tables that `stream_updates_into_store` keeps in `root`, with every finished batch applied."""
-    return updates.upserted(read_store(spark, f"{root}/store"), _winners(spark, root, ATTRIBUTES).read())
+    return updates.upserted(read_store(spark, f"{root}/store"), _unapplied_winners(spark, root))
 
 
 def read_quarantined_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -58,18 +63,22 @@ def stream_updates_into_store(
     """Keep a copy of the store current, and return every id that is in any of its tables, with its attributes.
 
     A batch commits whole records at once, so the four tables of `read_live_store` are always in step. The plain
-    tables in ``store/`` catch up at each compaction and when the stream ends.
+    tables in ``store/`` are rewritten only when the changes have grown to a quarter of their size, so over time the
+    cost follows the updates and not the store.
     """
     root = output_folder(spark, out_dir)
-    store_dir, winners = f"{root}/store", _winners(spark, root, ATTRIBUTES)
+    store_dir, winners = f"{root}/store", _winners(spark, root)
 
     def publish(store: Store, number: int) -> None:
         with publishing(spark, store_dir, number) as folder:
             write_store(store, folder, store.buckets)
 
+    @releases_scratch
     def catch_up() -> None:
-        if winners.version() > newest_version(spark, store_dir).number:
-            publish(updates.upserted(read_store(spark, store_dir), materialize(winners.read())), winners.version())
+        plain = newest_version(spark, store_dir)
+        if winners.size(since=plain.number) >= REWRITE_SHARE * files.size(spark, plain.folder):
+            changes = materialize(_unapplied_winners(spark, root))
+            publish(updates.upserted(read_store(spark, store_dir), changes), winners.version())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -84,8 +93,7 @@ def stream_updates_into_store(
         publish(read_store(spark, data_dir), SEED_VERSION)
     run(spark, _feed(spark, data_dir, pace).writeStream.foreachBatch(apply), root, pace)
     catch_up()
-    store = read_store(spark, store_dir)
-    return updates.outer_joined([store[name] for name in STORE_TABLES])
+    return updates.merged_rows(read_store(spark, store_dir), _unapplied_winners(spark, root)).select(*RECORD_COLUMNS)
 
 
 def _totals_log(spark: SparkSession, root: str) -> BatchLog:
@@ -102,24 +110,26 @@ def stream_churn_by_contract(
 ) -> DataFrame:
     """Keep each contract's churn rate and lost revenue current, and return them.
 
-    A batch takes its customers' former records out of the totals and puts the new ones in.
+    The stream's state holds each customer's record. A batch takes its own customers' former records out of the
+    totals and puts the new ones in, and reads nothing else.
     """
     root = output_folder(spark, out_dir)
-    winners, totals = _winners(spark, root, running_totals.ATTRIBUTES), _totals_log(spark, root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        # Version `batch_id` is the state before this batch, even if a stopped run got further.
-        incoming = winners.upsert(batch_id, updates.typed_updates(batch, running_totals.ATTRIBUTES))
-        changes = running_totals.replacements(winners.candidates(through=batch_id), incoming)
-        totals.write(batch_id + 1, running_totals.adjusted(totals.last(through=batch_id), changes))
-        winners.compact(pace.batches_per_compaction)
-
+    attributes, totals = running_totals.ATTRIBUTES, _totals_log(spark, root)
+    stored = BatchLog(spark, f"{root}/stored_records", typed_columns((KEY, *attributes)))
     if not totals.folders():
-        # Read back without a time or an update id, a stored record loses to any update.
-        stored = read_store(spark, data_dir).joined("accounts", "churn_status")
-        seed = winners.snapshots.write(SEED_VERSION, stored.select(KEY, *running_totals.ATTRIBUTES))
-        totals.write(SEED_VERSION, running_totals.adjusted(totals.last(), seed.withColumn("sign", F.lit(1))))
-    run(spark, _feed(spark, data_dir, pace).writeStream.foreachBatch(apply), root, pace)
+        records = read_store(spark, data_dir).joined("accounts", "churn_status").select(KEY, *attributes)
+        seed = stored.write(SEED_VERSION, records).withColumn("sign", F.lit(1))
+        totals.write(SEED_VERSION, running_totals.adjusted(totals.last(), seed))
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        # Version `batch_id` holds the totals before this batch, even if a stopped run got further.
+        before = totals.last(through=batch_id)
+        totals.write(batch_id + 1, running_totals.adjusted(before, running_totals.replacements(changes)))
+
+    feed = updates.typed_updates(_feed(spark, data_dir, pace), attributes)
+    recency = [F.unix_micros("exported_at"), F.col("update_id")]
+    changes = newest_records(stored.stream(SEED_VERSION), feed, KEY, recency, attributes)
+    run(spark, changes.writeStream.foreachBatch(apply), root, pace)
     return read_contract_figures(spark, root)
 
 
@@ -130,28 +140,41 @@ def alert_log(spark: SparkSession, root: str) -> BatchLog:
 
 
 def stream_high_risk_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
+    model_name: str | None = None,
 ) -> DataFrame:
     """Alert once for each update that makes an active customer high risk who was not so in the store.
 
-    The stored customers' levels are fixed at the first start. Returns all alerts so far.
+    The stored customers' levels are fixed at the first start and kept in the stream's state, where a batch looks
+    up its own customers alone. Returns all alerts so far.
     """
     root = output_folder(spark, out_dir)
-    bundle, alerts = load_logistic(spark, model_dir or data_dir), alert_log(spark, root)
+    bundle, alerts = load_served(spark, model_dir or data_dir, model_name), alert_log(spark, root)
     stored_levels = BatchLog(spark, f"{root}/stored_levels", f"{KEY} string, previous_level string")
     if not stored_levels.folders():
         scored = score_customers(spread(read_store(spark, data_dir).unlabelled(), KEY), bundle)
         stored_levels.write(SEED_VERSION, scored.select(KEY, risk.risk_level().alias("previous_level")))
-    levels = stored_levels.last()
 
+    @releases_scratch
     def apply(batch: DataFrame, batch_id: int) -> None:
-        risky = checkpoint(batch)
-        with_level = lookup(risky, levels, KEY, "update_id", hot_keys(risky, KEY))
+        batch = materialize(batch)
+        risky = batch.where("update_id IS NOT NULL").drop("previous_level")
+        own_levels = batch.where("update_id IS NULL").select(KEY, "previous_level")
+        with_level = lookup(risky, own_levels, KEY, "update_id", hot_keys(risky, KEY))
         raised = with_level.where(~F.col("previous_level").eqNullSafe("High")).withColumns(risk.shown_score())
         alerts.write(batch_id + 1, raised.select("update_id", KEY, "previous_level", PROBABILITY))
 
     active = updates.typed_updates(_feed(spark, data_dir, pace)).where(~customer.churned())
-    # Only the few high-risk updates reach the state that remembers which were seen.
+    # Only the few high-risk updates reach the state that remembers which were seen, or ask for a level.
     high_risk = score_customers(active, bundle, "update_id").where(F.col(PROBABILITY) >= risk.HIGH_RISK)
-    run(spark, first_deliveries(high_risk, "update_id").writeStream.foreachBatch(apply), root, pace)
+    asking = high_risk.withColumn("previous_level", F.lit(None).cast("string"))
+    unranked = [F.lit(None).cast("long")]
+    levels = newest_records(stored_levels.stream(SEED_VERSION), asking, KEY, unranked, ["previous_level"])
+    new_updates, their_levels = first_deliveries(high_risk, "update_id"), levels.select(KEY, "before.previous_level")
+    both = new_updates.unionByName(their_levels, allowMissingColumns=True)
+    run(spark, both.writeStream.foreachBatch(apply), root, pace)
     return alerts.read()

@@ -15,6 +15,7 @@ from holdfast.scoring.answers import QUARANTINED
 from holdfast.session import small_frame
 from holdfast.sources.responses import read_responses
 from holdfast.sources.store import read_store
+from holdfast.sources.versions import versions
 from holdfast.streaming import update_streams
 from holdfast.streaming.deliveries import thinned
 from holdfast.streaming.runner import Pace
@@ -80,16 +81,45 @@ def test_the_four_tables_stay_complete_and_in_step(spark, odd_dir, tmp_path, out
     assert update_streams.read_quarantined_updates(spark, out_dir).count() == 3
 
 
-def test_an_upsert_table_keeps_earlier_versions_readable_after_compaction(spark, out_dir):
-    schema = "key string, time int"
-    table = UpsertTable(spark, out_dir, schema, ["key"], ["time"])
-    compacted = []
-    for batch_id, rows in enumerate([[("a", 5), ("a", 1)], [("a", 3), ("b", 1)], [("b", 2)]]):
+def test_an_upsert_table_folds_small_changes_without_rewriting_a_large_layer(spark, out_dir):
+    schema, many = "key string, time int", [(f"key {no}", no) for no in range(20_000)]
+    table, compacted = UpsertTable(spark, out_dir, schema, ["key"], ["time"]), []
+    batches = [[("a", 5), ("a", 1), *many], [("b", 1)], [("a", 3)], [("b", 2)], [("c", 1)], [("b", 0)], [("d", 1)]]
+    for batch_id, rows in enumerate(batches):
         table.upsert(batch_id, small_frame(spark, rows, schema))
         compacted.append(table.compact(2))
-    assert (compacted, table.version()) == ([False, True, False], 3)
-    assert sorted(table.read().collect()) == [("a", 5), ("b", 2)]
-    assert table.candidates(through=1).collect() == [("a", 5)]
+    assert (compacted, table.version()) == ([False, True] * 3 + [False], 7)
+    assert sorted(table.read(since=2).collect()) == [("a", 5), ("b", 2), ("c", 1), ("d", 1)]
+    assert sorted(table.read().collect()) == sorted([*table.read(since=2).collect(), *many])
+    layers = versions(spark, f"{out_dir}/snapshots")
+    assert [spark.read.parquet(layer.folder).count() for layer in layers] == [20_002, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("name", "base"),
+    [
+        ("stream_updates_into_store", "store"),
+        ("stream_churn_by_contract", "stored_records"),
+        ("stream_high_risk_alerts", "stored_levels"),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_rewrites_the_customer_base(spark, medium_dir, tmp_path, out_dir, name, base):
+    data_dir = copy_tables(medium_dir, tmp_path / "data", (*STORE_TABLES, *MODEL_TABLES))
+    feed, arrivals = pq.read_table(f"{medium_dir}/customer_updates.parquet"), Path(data_dir, "customer_updates.parquet")
+    arrivals.mkdir()
+    pq.write_table(feed[:-100], arrivals / "1.parquet")
+    JOBS[name](spark, data_dir, out_dir)
+
+    # For the length of the batch, the stream's copy of the base is made unreadable.
+    contents = {file: file.read_bytes() for file in Path(out_dir, base).rglob("part-*")}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    pq.write_table(feed[-100:], arrivals / "2.parquet")
+    result = JOBS[name](spark, data_dir, out_dir)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert contents and set(Path(out_dir, base).rglob("part-*")) == set(contents)
+    assert_same_rows(result, defined_result(name, medium_dir))
 
 
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, odd_dir, tmp_path, out_dir):
