@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.questions import QUESTIONS, Answers, answer, find_question
-from holdfast.session import map_together, output_folder
+from holdfast.session import map_together, output_folder, releases_scratch
 from holdfast.sources.store import read_store
 from holdfast.sources.tables import write_csv
 from holdfast.sources.versions import publishing
 
 
+@releases_scratch
 def business_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, names: Sequence[str] | None = None
 ) -> DataFrame:

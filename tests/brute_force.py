@@ -80,3 +80,30 @@ def shapley_values(nodes: list[dict], row: dict[str, float]) -> dict[str, float]
 def strongest(contributions, count: int = 3) -> list[int]:
     """The positions of the largest contributions by magnitude."""
     return sorted(range(len(contributions)), key=lambda no: -round(abs(contributions[no]), 9))[:count]
+
+
+def shapley_by_leaf(tree, points: np.ndarray) -> np.ndarray:
+    """A trained tree's Shapley values from the weights of the definition, with coalitions summed by their size."""
+    shares, pending = np.zeros(points.shape), [(0, {})]
+    while pending:
+        node, path = pending.pop()
+        if (feature := tree.feature[node]) >= 0:
+            passes, fraction = path.get(feature, (True, 1.0))
+            goes_left = points[:, feature] <= tree.threshold[node]
+            for child, goes in ((tree.left[node], goes_left), (tree.right[node], ~goes_left)):
+                narrowed = (passes & goes, fraction * tree.cover[child] / tree.cover[node])
+                pending.append((child, path | {feature: narrowed}))
+        elif tree.value[node]:
+            # by_size[s, f] sums the leaf's worth over the coalitions of s features that leave out feature f.
+            count = len(path)
+            by_size = np.zeros((count, count, len(points)))
+            by_size[:1] = 1
+            for no, (passes, fraction) in enumerate(path.values()):
+                grown = by_size * fraction
+                grown[1:] += by_size[:-1] * passes
+                grown[:, no] = by_size[:, no]
+                by_size = grown
+            weighted = np.tensordot([1 / (count * math.comb(count - 1, size)) for size in range(count)], by_size, 1)
+            for others, (feature, (passes, fraction)) in zip(weighted, path.items()):
+                shares[:, feature] += tree.value[node] * (passes - fraction) * others
+    return shares

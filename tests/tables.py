@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import ADD_ONS, KEY, RECORD_COLUMNS, ROW_SCHEMA, SCHEMAS, STORE_TABLES
-from holdfast.session import small_frame
+from holdfast.session import scratch_root, small_frame
 from holdfast.sources.versions import current_folder
 
 MODEL_TABLES = ("saved_models", "model_features", "model_trees")
@@ -103,6 +103,10 @@ def published(spark: SparkSession, root: str) -> Path:
     return Path(current_folder(spark, root, "output"))
 
 
+def scratch_entries(spark: SparkSession) -> set[str]:
+    return {entry.name for entry in Path(scratch_root(spark).removeprefix("file:")).iterdir()}
+
+
 def csv_rows(folder: Path, name: str) -> list[dict]:
     """The rows of a CSV report, in order."""
     rows = []
