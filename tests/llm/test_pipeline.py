@@ -1,12 +1,11 @@
-from pathlib import Path
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from holdfast.session import materialize, scratch_root
+from holdfast.session import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
+from tests.tables import scratch_entries
 
 ITEM = prose(500, 16)
 CLEAN = [(1000 + no, prose(1000 + no, 100 + no)) for no in range(60)]
@@ -59,10 +58,9 @@ def test_all_stages_but_the_last_keep_the_columns(after):
 
 
 def test_a_run_is_its_stages_in_order_and_leaves_only_its_result(spark, corpus_dir, after):
-    scratch = Path(scratch_root(spark).removeprefix("file:"))
-    before = set(scratch.iterdir())
+    before = scratch_entries(spark)
     assert in_any_order(corpus_pipeline.run(spark, corpus_dir).collect()) == in_any_order(after["packing"].collect())
-    assert len(set(scratch.iterdir()) - before) == 1
+    assert len(scratch_entries(spark) - before) == 1
 
 
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
