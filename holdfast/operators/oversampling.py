@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.hashing import dealt, order_key, uniform
 from holdfast.operators.hash_order import with_position
-from holdfast.operators.keys import hot_keys, lookup
 from holdfast.operators.neighbors import EXACT, nearest_others
+from holdfast.operators.skew import salted_join
 from holdfast.schema import LABEL, SEED
 from holdfast.session import materialize, small_frame
 
 NEIGHBOR_COUNT = 5
-# A row that is drawn more often than this is looked up in several tasks.
+# So many synthetic rows fit into one task even if they all need the same real row.
 LANE_ROWS = 50_000
 SYNTHETIC_SCHEMA = (
     f"synthetic_no bigint, {LABEL} int, base_id string, neighbor_id string, gap double, features array<double>"
@@ -89,13 +89,12 @@ def synthetic_rows(
         return small_frame(training.sparkSession, [], SYNTHETIC_SCHEMA)
     pairs = _drawn_pairs(minority_neighbors(training, sizes, width, recall), sizes, seed)
     # Many copies of one row share the same few neighbours, which makes those ids hot.
-    hot = {"base": {}, "neighbor": {}}
-    if sizes.shortfall > lane_rows:
-        pairs = materialize(pairs)
-        hot = {end: hot_keys(pairs, f"{end}_id", lane_rows) for end in hot}
+    may_be_hot = sizes.shortfall > lane_rows
+    drawn = pairs = materialize(pairs) if may_be_hot else pairs
     minority = training.where(F.col(LABEL) == sizes.minority).select("row_id", "features")
-    for end, hot_ids in hot.items():
-        pairs = lookup(pairs, minority.toDF(f"{end}_id", end), f"{end}_id", "synthetic_no", hot_ids)
+    for end in ("base", "neighbor"):
+        key, ends = [f"{end}_id"], minority.toDF(f"{end}_id", end)
+        pairs = salted_join(pairs, ends, key, "synthetic_no", counted=drawn) if may_be_hot else pairs.join(ends, key)
     between = F.zip_with("base", "neighbor", lambda start, end: start + F.col("gap") * (end - start))
     return pairs.withColumn("gap", uniform("synthetic_no", f"{seed}|gap")).select(
         "synthetic_no", F.lit(sizes.minority).alias(LABEL), "base_id", "neighbor_id", "gap", between.alias("features")

@@ -16,15 +16,23 @@ MAX_HOT_KEYS = 10_000
 COUNT_EVERY = 16
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """``facts.join(table, keys, how)`` for a table with few rows per key, as an inner or a left join.
 
     The facts of a hot key are dealt over lanes by their `row_id` column, and the key's table rows are copied to each
-    lane. `facts` is read twice, so it should be cheap to compute.
+    lane. Keys are sized in a further pass over `facts`, or over `counted` if that has them more cheaply.
     """
     most_lanes = LANES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(
-        facts.where(F.pmod(F.xxhash64(row_id, *keys), F.lit(COUNT_EVERY)) == 0)
+        (facts if counted is None else counted)
+        .where(F.pmod(F.xxhash64(row_id, *keys), F.lit(COUNT_EVERY)) == 0)
         .groupBy(F.xxhash64(*keys).alias("hot_key"))
         .agg((F.count("*") * COUNT_EVERY).alias("rows"))
         .where(F.col("rows") > LANE_ROWS)

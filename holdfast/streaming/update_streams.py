@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import customer, risk
 from holdfast.functions.risk import PROBABILITY
 from holdfast.operators import running_totals, updates
-from holdfast.operators.keys import hot_keys, lookup
+from holdfast.operators.skew import salted_join
 from holdfast.operators.store import Store
 from holdfast.schema import ATTRIBUTES, KEY, RECORD_COLUMNS, SCHEMAS, typed_columns
 from holdfast.scoring.customers import score_customers
@@ -164,7 +164,7 @@ def stream_high_risk_alerts(
         batch = materialize(batch)
         risky = batch.where("update_id IS NOT NULL").drop("previous_level")
         own_levels = batch.where("update_id IS NULL").select(KEY, "previous_level")
-        with_level = lookup(risky, own_levels, KEY, "update_id", hot_keys(risky, KEY))
+        with_level = salted_join(risky, own_levels, [KEY], "update_id", "left")
         raised = with_level.where(~F.col("previous_level").eqNullSafe("High")).withColumns(risk.shown_score())
         alerts.write(batch_id + 1, raised.select("update_id", KEY, "previous_level", PROBABILITY))
 

@@ -1,9 +1,11 @@
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.keys import hot_keys, lookup, newest_per_key, with_previous, with_rank
+from holdfast.operators.keys import newest_per_key, with_previous, with_rank
+from holdfast.operators.skew import salted_join
 from holdfast.session import session_settings, small_frame
 from tests.compare import assert_same_rows
 
@@ -26,15 +28,13 @@ def test_newest_per_key_takes_null_for_oldest_and_keeps_null_values(spark):
     assert sorted(newest.collect()) == [("a", 1, 2, None), ("b", None, 2, "y")]
 
 
-def test_lookup_equals_a_left_join_and_splits_the_hot_keys(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_keys(spark, how):
     facts = skewed_facts(spark)
     table = small_frame(spark, [("hot", -1), *((f"k{no}", no) for no in range(200))], "key string, value int")
-    assert hot_keys(facts, "key") == {"hot": 3, None: 2}
-    hot = hot_keys(facts, "key", lane_rows=100)
-    assert hot == {"hot": 30, None: 15}
     with session_settings(spark, AS_ON_LARGE_TABLES):
-        joined = lookup(facts, table, "key", "id", hot)
-        assert_same_rows(joined, facts.join(table, "key", "left"))
+        joined = salted_join(facts, table, ["key"], "id", how)
+        assert_same_rows(joined, facts.join(table, "key", how))
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
