@@ -2,7 +2,8 @@
 
 Three steps keep large groups linear. Documents with equal sets are represented by one. Each representative is then
 tried against a single leader, which joins most groups of near copies. Only the buckets that still hold different
-components are searched in full, and only across components, so no bucket is capped and no candidate is dropped.
+components are searched in full, and only across components. No bucket is capped: a document leaves one only if it
+provably has no partner there.
 """
 
 from __future__ import annotations
@@ -11,11 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.dedup.components import connected_components
+from holdfast.llm.dedup.crowds import thinned_crowds
 from holdfast.llm.dedup.sketches import MinHashSettings, sketch
 from holdfast.llm.dedup.verification import links_across_sides
 from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
+# A bucket with more documents than this outside its largest component is thinned out before it is searched.
+CROWD_ROWS = 256
+
 
 def _with_representatives(sketches: DataFrame) -> DataFrame:
     """Each row's doc_id and n_shingles, with the least doc_id that has the same set, unless the set is empty."""
@@ -56,10 +61,8 @@ def _with_component(rows: DataFrame, node: str, row_id: str, stars: DataFrame) -
     return joined.withColumn("component_id", F.coalesce("component_id", node))
 
 
-def _contested_groups(buckets: DataFrame, stars: DataFrame) -> DataFrame:
-    """A group for each bucket that holds several components, with the largest of them as its main side."""
-    rows = _with_component(buckets.drop("leader"), "doc_id", "bucket", stars)
-    rows = materialize(rows.withColumnsRenamed({"bucket": "group", "component_id": "side"}))
+def _contested(rows: DataFrame) -> DataFrame:
+    """The members of the groups that have several sides, with the largest as the group's main side."""
     sizes = (
         rows.groupBy("group", "side")
         .count()
@@ -73,6 +76,19 @@ def _contested_groups(buckets: DataFrame, stars: DataFrame) -> DataFrame:
     return salted_join(rows, sizes.where("other_rows > 0"), ["group"], "doc_id")
 
 
+def _links_across_components(
+    buckets: DataFrame, stars: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHashSettings
+) -> DataFrame:
+    """Search each bucket that holds several components, as a group with a side for each of them."""
+    rows = _with_component(buckets.drop("leader"), "doc_id", "bucket", stars)
+    rows = materialize(rows.withColumnsRenamed({"bucket": "group", "component_id": "side"}))
+    members, is_crowd = materialize(_contested(rows)), F.col("other_rows") > CROWD_ROWS
+    if not (crowds := members.where(is_crowd).select(rows.columns)).isEmpty():
+        thinned = materialize(thinned_crowds(crowds, sketches, texts, settings))
+        members = members.where(~is_crowd).unionByName(_contested(thinned))
+    return links_across_sides(members, sketches, texts, settings)
+
+
 @releases_scratch
 def near_duplicate_groups(documents: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of `min_percent` or more, and group the linked.
@@ -92,7 +108,7 @@ def near_duplicate_groups(documents: DataFrame, settings: MinHashSettings = MinH
     candidates = materialize(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
 
     stars = connected_components(links_across_sides(_leader_groups(buckets), representatives, candidates, settings))
-    further = links_across_sides(_contested_groups(buckets, stars), representatives, candidates, settings)
+    further = _links_across_components(buckets, stars, representatives, candidates, settings)
     stars = connected_components(stars.unionByName(further))
 
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")

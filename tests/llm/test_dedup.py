@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 
 from holdfast.llm import jobs
-from holdfast.llm.dedup import verification
+from holdfast.llm.dedup import minhash, verification
 from holdfast.llm.dedup.components import connected_components
+from holdfast.llm.dedup.crowds import ALOOF_SIDE, thinned_crowds
 from holdfast.llm.dedup.minhash import drop_near_duplicates, near_duplicate_groups
-from holdfast.llm.dedup.sketches import MinHashSettings, parities, shingle_sets, signatures
+from holdfast.llm.dedup.sketches import MinHashSettings, parities, shingle_sets, signatures, sketch
 from holdfast.llm.definitions import NEAR_DUPLICATES_SQL
 from holdfast.session import small_frame
 from tests.compare import assert_same_rows
@@ -83,11 +84,21 @@ def test_star_steps_find_the_components_of_paths_hubs_and_tangles(spark):
 @pytest.mark.parametrize(("size", "block_rows"), [(2, 256), (5, 8)])
 def test_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, size, block_rows):
     monkeypatch.setattr(verification, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(minhash, "CROWD_ROWS", block_rows)
     rows = hard_corpus()
     found = near_duplicate_groups(documents(spark, rows), MinHashSettings(shingle_words=size))
     assert sorted(found.collect()) == brute_force(rows, size)
 
 
+def test_of_a_crowd_that_shares_boilerplate_only_possible_partners_keep_their_sides(spark):
+    boilerplate, settings = words(1, 100), MinHashSettings()
+    own_parts = [*(words(100 + no, 15 if no < 300 else 30) for no in range(500)), words(100, 14)]
+    texts = documents(spark, [(no, " ".join(boilerplate + own)) for no, own in enumerate(own_parts)])
+    crowd = texts.selectExpr("doc_id", "doc_id AS side", "7 AS group")
+    sides = dict(thinned_crowds(crowd, sketch(texts, settings), texts, settings).drop("group").collect())
+    assert sides == dict.fromkeys(range(300), ALOOF_SIDE) | {0: 0, 500: 500}
+
+
 def test_odd_rows_are_linked_only_by_words_and_ids(odd_documents):
     least = {100: -5}
     expected = [(no, len(shingles(text, 5)), least.get(no, no), no not in least) for no, text in ODD_ROWS]
