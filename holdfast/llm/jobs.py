@@ -5,22 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.chat.conversations import format_conversations, link_quotations
 from holdfast.llm.decontamination.overlaps import find_overlaps
 from holdfast.llm.dedup.minhash import near_duplicate_groups
 from holdfast.llm.dedup.sketches import MinHashSettings
 from holdfast.llm.language_id.identification import identify_languages
 from holdfast.llm.language_model.scoring import score_documents
+from holdfast.llm.licenses.scan import scan_licenses
 from holdfast.llm.quality.decision_list import judge_by_rules, learn_decision_list
 from holdfast.llm.quality.rule_ensemble import fit_rule_ensemble, score_quality
 from holdfast.llm.support.tables import in_fold, read_text_table
 from holdfast.llm.tokens.counting import count_tokens
-from holdfast.llm.tokens.packing import cut_pieces, place_pieces
+from holdfast.llm.tokens.packing import assemble_sequences, cut_pieces, pack_documents, place_pieces
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents")
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of each row of the table ``files``, stated by itself or inherited from a directory above it."""
+    return scan_licenses(read_text_table(spark, data_dir, "files"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``conversations`` as training text, in reply order and without quotations."""
+    return format_conversations(link_quotations(read_text_table(spark, data_dir, "conversations")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a benchmark item, and how many items that is, with a digest of them."""
     overlaps = find_overlaps(_documents(spark, data_dir), read_text_table(spark, data_dir, "benchmark"))
@@ -69,6 +81,11 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of all documents as padded sequences of 2,048, with the documents that each holds."""
+    return assemble_sequences(pack_documents(_documents(spark, data_dir)))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language and whether it is too far to trust, learned from three quarters of them."""
     languages = identify_languages(_documents(spark, data_dir), held_out=in_fold(4, 2))

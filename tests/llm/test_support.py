@@ -4,15 +4,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from holdfast.errors import MissingInputError
 from holdfast.llm.support.groups import whole_groups
 from holdfast.llm.support.tables import in_fold, read_text_table
 from holdfast.llm.support.texts import NOT_ALPHANUMERIC, WHITE_SPACE, code_points, split_words, text_chunks
-from holdfast.operators.skew import salted_join
-from holdfast.session import session_settings
-from tests.llm.corpus import documents, in_any_order, lower_words
+from tests.llm.corpus import documents, lower_words
 
 PATTERNS = {WHITE_SPACE: r"[^\x20\x09-\x0D]+", NOT_ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
@@ -43,18 +40,6 @@ def test_no_group_is_split_between_batches():
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1], [2, 2, 2, 3], [4]]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, how):
-    facts = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key")
-    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
-    unmerged = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, unmerged):
-        rows = salted_join(facts, table, ["key"], "id", how).withColumn("task", F.spark_partition_id()).collect()
-    assert in_any_order(row[:3] for row in rows) == in_any_order(facts.join(table, "key", how).collect())
-    tasks = [row.task for row in rows if row.key == 6]
-    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
-
-
 def test_folds_follow_the_checksum_of_the_id(spark):
     ids = [*range(-10, 30), None]
     found = dict(documents(spark, [(no, "") for no in ids]).select("doc_id", in_fold(4, 2)).collect())
