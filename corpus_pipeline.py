@@ -6,6 +6,8 @@ than its own stage. The cheap filters come first, which leaves less for the stag
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.decontamination.overlaps import remove_overlaps
@@ -14,7 +16,7 @@ from holdfast.llm.quality.decision_list import filter_by_rules, learn_decision_l
 from holdfast.llm.quality.rule_ensemble import filter_by_score, fit_rule_ensemble
 from holdfast.llm.support.tables import read_text_table
 from holdfast.llm.tokens.packing import pack_documents
-from holdfast.session import materialize, release, releases_scratch
+from holdfast.session import build_session, materialize, release, releases_scratch
 
 
 def _examples(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -82,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(result)
         release(previous)
     return docs
+
+
+@releases_scratch
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()
