@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Scores are held within this range, so that a softmax needs no pass to find its maximum.
-MAX_SCORE = 30.0
+# Scores are held within so many bits, so that a softmax needs no pass to find its maximum.
+MAX_SCORE_BITS = 43.0
+# Powers of two cost half as much as those of e. The factor goes into small weight matrices, not into all scores.
+BITS_PER_NAT = 1 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,7 @@ class NetworkShape:
 
 class _Attended(NamedTuple):
     inputs: np.ndarray
-    queries: np.ndarray
-    keys: np.ndarray
+    probes: np.ndarray
     values: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -66,8 +67,8 @@ def _rows(array: np.ndarray) -> np.ndarray:
     return array.reshape(-1, array.shape[-1])
 
 
-def _exponentials(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores), out=scores)
+def _powers(bits: np.ndarray) -> np.ndarray:
+    return np.exp2(bits.clip(-MAX_SCORE_BITS, MAX_SCORE_BITS, out=bits), out=bits)
 
 
 def _row_sums(array: np.ndarray) -> np.ndarray:
@@ -83,32 +84,42 @@ class Network:
         self._distances = np.subtract.outer(np.arange(shape.window), np.arange(shape.window))
         self._embedding_cells = np.arange(shape.symbols * shape.width).reshape(shape.symbols, shape.width)
 
-    def _attend(self, symbols: np.ndarray) -> _Attended:
-        inputs = self._parts["embedding"].take(symbols, axis=0)
-        queries, keys, values = (inputs @ self._parts[name] for name in ("query", "key", "value"))
-        attention = _exponentials(queries @ (keys.mT / math.sqrt(self._shape.width)))
+    def _affinity(self) -> np.ndarray:
+        """Scaled queries times keys is inputs times this matrix times inputs, which saves projecting the keys."""
+        return self._parts["query"] @ self._parts["key"].T / math.sqrt(self._shape.width)
+
+    def _attend(self, symbols: np.ndarray, first_place: int = 0) -> _Attended:
+        """Let the places from `first_place` on attend to themselves and all before them."""
+        inputs, distances = self._parts["embedding"].take(symbols, axis=0), self._distances[first_place:]
+        probes, values = inputs[:, first_place:] @ (BITS_PER_NAT * self._affinity()), inputs @ self._parts["value"]
+        attention = _powers(probes @ np.ascontiguousarray(inputs.mT))
         # The causal mask and the learned bias for each distance are one factor.
-        attention *= np.exp(self._parts["distance_bias"])[self._distances] * (self._distances >= 0)
+        attention *= np.exp(self._parts["distance_bias"])[distances] * (distances >= 0)
         attention *= 1 / _row_sums(attention)
-        return _Attended(inputs, queries, keys, values, attention, attention @ values)
+        return _Attended(inputs, probes, values, attention, attention @ values)
 
     def _head(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hidden layer, and each class's odds as two factors: one per token and one from the class's bias."""
-        hidden = (states @ self._parts["hidden"]).clip(0, np.inf)
-        return hidden, _exponentials(hidden @ self._parts["output"]), np.exp(self._parts["class_bias"])
+        hidden = states @ self._parts["hidden"]
+        odds = _powers(hidden.clip(0, np.inf, out=hidden) @ (BITS_PER_NAT * self._parts["output"]))
+        return hidden, odds, np.exp(self._parts["class_bias"])
 
     def log_probabilities(self, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For windows of symbols, the natural log of the probability that each is followed by the given class."""
-        attended = self._attend(symbols)
-        _, odds, prior = self._head(attended.inputs + attended.context)
-        chosen = odds.take(np.arange(classes.size) * len(prior) + classes.ravel()) * prior[classes.ravel()]
+        """For windows of symbols, the natural log of the probability that each is followed by the given class.
+
+        If `classes` has fewer columns, they are those of the last places, and the places before are context only.
+        """
+        first_place, wanted = symbols.shape[1] - classes.shape[1], classes.ravel()
+        attended = self._attend(symbols, first_place)
+        _, odds, prior = self._head(attended.inputs[:, first_place:] + attended.context)
+        chosen = odds.take(np.arange(0, odds.size, len(prior)) + wanted) * prior.take(wanted)
         return np.log(chosen / (_rows(odds) @ prior)).reshape(classes.shape)
 
     def gradient(self, symbols: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative `log_probabilities` at the `counted` places."""
         flat = np.zeros_like(self.weights)
         parts, slopes = self._parts, self._shape.named(flat)
-        inputs, queries, keys, values, attention, context = self._attend(symbols)
+        inputs, probes, values, attention, context = self._attend(symbols)
         states = inputs + context
         hidden, d_scores, prior = self._head(states)
 
@@ -119,7 +130,7 @@ class Network:
 
         shares = (counted.ravel() / np.count_nonzero(counted)).astype(flat.dtype)
         _rows(d_scores)[:] *= np.einsum("t,c->tc", shares / (_rows(d_scores) @ prior), prior)
-        d_scores.ravel()[np.arange(classes.size) * len(prior) + classes.ravel()] -= shares
+        d_scores.ravel()[np.arange(0, d_scores.size, len(prior)) + classes.ravel()] -= shares
         slopes["class_bias"][:] = np.ones_like(shares) @ _rows(d_scores)
         d_hidden = through("output", hidden, d_scores)
         d_hidden *= hidden > 0
@@ -129,9 +140,11 @@ class Network:
         d_affinities -= _row_sums(d_states * context)
         d_affinities *= attention
         slopes["distance_bias"][:] = np.bincount(np.abs(self._distances).ravel(), d_affinities.sum(axis=0).ravel())
-        d_affinities /= math.sqrt(self._shape.width)
         d_inputs = d_states + through("value", inputs, attention.mT @ d_states)
-        d_inputs += through("query", inputs, d_affinities @ keys)
-        d_inputs += through("key", inputs, d_affinities.mT @ queries)
+        d_probes = d_affinities @ inputs
+        d_affinity = _rows(inputs).T @ _rows(d_probes) / math.sqrt(self._shape.width)
+        slopes["query"][:], slopes["key"][:] = d_affinity @ parts["key"], d_affinity.T @ parts["query"]
+        d_inputs += d_probes @ np.ascontiguousarray(self._affinity().T)
+        d_inputs += d_affinities.mT @ np.multiply(probes, 1 / BITS_PER_NAT, out=probes)
         np.add.at(slopes["embedding"].ravel(), self._embedding_cells.take(symbols, axis=0).ravel(), d_inputs.ravel())
         return flat

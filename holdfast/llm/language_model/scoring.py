@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +19,40 @@ from holdfast.llm.language_model.training import AttentionModel, IdColumn, Train
 from holdfast.llm.language_model.word_counts import CHUNK_BYTES, SMOOTHING, WordCounts
 from holdfast.llm.support.ragged import Ragged
 from holdfast.llm.support.tables import whole_text
-from holdfast.llm.support.texts import split_words, text_chunks
+from holdfast.llm.support.texts import places_among, split_words, text_chunks
 from holdfast.llm.tokens.files import PIECE_MODEL, tokenizer_file
-from holdfast.llm.tokens.memo import WordMemo
 from holdfast.llm.tokens.pieces import PieceEncoder
 from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
 
 # How many of the most frequent words tasks look up on their own. The others are joined, with the same result.
 MAX_HEAD_WORDS = 2**19
+HEAD_BLOCK_WORDS = 2**15
 ENCODED_SCHEMA = "doc_id long, held_out boolean, n_words long, head_log double, tail_words array<binary>, ids binary"
 
 
 def _encode(texts: DataFrame, head: pa.Table, encoder: PieceEncoder) -> DataFrame:
-    """Each text's subword ids, the summed log counts of its words in the `head`, and a list of its other words."""
+    """Each text's subword ids, the summed log counts of its words in the `head`, and a list of its other words.
+
+    The words of the head are encoded once for all tasks.
+    """
 
     def subwords(words: pa.Array) -> Ragged:
         return encoder.encode_pre_tokens(pc.binary_replace_slice(words, 0, 0, " "))
 
+    head_words = head["word"].cast(pa.large_binary()).combine_chunks()
+    head_logs = np.append(np.log10(head["count"].to_numpy() + SMOOTHING), 0.0)
+    blocks = (head_words[start : start + HEAD_BLOCK_WORDS] for start in range(0, len(head) + 1, HEAD_BLOCK_WORDS))
+    head_ids = reduce(Ragged.followed_by, map(subwords, blocks))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, head_words = WordMemo(subwords), head["word"].cast(pa.large_binary())
-        head_logs = np.append(np.log10(head["count"].to_numpy() + SMOOTHING), 0.0)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             words = split_words(chunk["text"])
-            places = pc.index_in(words.vocabulary, value_set=head_words).fill_null(-1).to_numpy()
-            tail = words.codes.where((places < 0)[words.codes.values])
+            places = places_among(words.vocabulary, head_words)
+            in_tail = places < 0
+            tail = words.codes.where(in_tail[words.codes.values])
+            head_first = head_ids.take(places[~in_tail]).followed_by(subwords(words.vocabulary.filter(in_tail)))
+            word_ids = head_first.take(np.argsort(np.argsort(in_tail, kind="stable")))
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
@@ -50,7 +60,7 @@ def _encode(texts: DataFrame, head: pa.Table, encoder: PieceEncoder) -> DataFram
                     "n_words": words.codes.lengths,
                     "head_log": Ragged(head_logs[places][words.codes.values], words.codes.bounds).sums(),
                     "tail_words": to_lists(tail.lengths, words.vocabulary.take(tail.values).cast(pa.binary())),
-                    "ids": IdColumn(encoder.size).pack(memo.ids(words)),
+                    "ids": IdColumn(encoder.size).pack(words.codes.substituted(word_ids)),
                 }
             )
 

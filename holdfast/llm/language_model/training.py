@@ -88,8 +88,10 @@ class AttentionModel:
         shape, targets = self.settings.shape, self.vocabulary.targets(ids)
         symbols, classes, counted = self.vocabulary.windows(targets, shape.window, self.settings.overlap)
         network, rows = Network(shape, self.weights), max(BATCH_TOKENS // shape.window, 1)
-        batches = (slice(start, start + rows) for start in range(0, len(symbols), rows))
-        of_classes = np.concatenate([network.log_probabilities(symbols[batch], classes[batch]) for batch in batches])
+        of_classes, opens_text = np.zeros(classes.shape, self.weights.dtype), counted[:, 0]
+        for windows, first in ((np.flatnonzero(opens_text), 0), (np.flatnonzero(~opens_text), self.settings.overlap)):
+            for batch in (windows[start : start + rows] for start in range(0, len(windows), rows)):
+                of_classes[batch, first:] = network.log_probabilities(symbols[batch], classes[batch, first:])
         return Ragged(of_classes[counted] + self.vocabulary.log_shares.take(targets.values), targets.bounds)
 
     def trained_on(self, chunks: Iterator[Ragged]) -> tuple[np.ndarray, int]:

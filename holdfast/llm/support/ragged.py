@@ -17,7 +17,9 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start to below start + length, one range after the other."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    numbers = np.repeat(starts - bounds[:-1], lengths)
+    numbers += np.arange(bounds[-1])
+    return numbers
 
 
 def first_of_run(ordered: np.ndarray) -> np.ndarray:

@@ -71,6 +71,14 @@ def distinct_words(words: pa.LargeBinaryArray, text_bounds: np.ndarray) -> Words
     return Words(encoded.dictionary, Ragged(encoded.indices.to_numpy(), text_bounds))
 
 
+def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each of some distinct words among the known ones, or -1. Only the first, fewer, are indexed."""
+    found = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def word_edges(content: bytes, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The offsets at which the words of a text start and end."""
     marks = bytes(code not in separators for code in range(256))

@@ -6,10 +6,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from holdfast.llm.support.ragged import Ragged
-from holdfast.llm.support.texts import Words
+from holdfast.llm.support.texts import Words, places_among
 
 MAX_MEMO_BYTES = 48 * 2**20
 
@@ -28,9 +27,7 @@ class WordMemo:
         """For each text, the ids of its words one after the other."""
         if self._words.nbytes + self._ids.values.nbytes + self._ids.bounds.nbytes > MAX_MEMO_BYTES:
             self._forget()
-        met_again = pc.index_in(self._words, value_set=words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1)
-        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+        places = places_among(words.vocabulary, self._words)
         new_words = words.vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
