@@ -19,11 +19,11 @@ from holdfast.llm.language_model.training import AttentionModel, IdColumn, Train
 from holdfast.llm.language_model.word_counts import CHUNK_BYTES, SMOOTHING, WordCounts
 from holdfast.llm.support.ragged import Ragged
 from holdfast.llm.support.tables import whole_text
-from holdfast.llm.support.texts import places_among, split_words, text_chunks
+from holdfast.llm.support.texts import SMALL_BATCHES, places_among, split_words, text_chunks
 from holdfast.llm.tokens.files import PIECE_MODEL, tokenizer_file
 from holdfast.llm.tokens.pieces import PieceEncoder
 from holdfast.operators.skew import salted_join
-from holdfast.session import materialize, releases_scratch
+from holdfast.session import materialize, releases_scratch, session_settings
 
 # How many of the most frequent words tasks look up on their own. The others are joined, with the same result.
 MAX_HEAD_WORDS = 2**19
@@ -88,6 +88,20 @@ def _model_scores(encoded: DataFrame, model: AttentionModel, column: IdColumn) -
     return encoded.mapInArrow(score, encoded.drop("ids").withColumn("score", F.lit(None).cast("double")).schema)
 
 
+def _report(scored: DataFrame, counts: WordCounts) -> DataFrame:
+    n_tokens = F.col("n_words") + 1
+    log_counts = F.col("head_log") + F.coalesce("tail_log", F.lit(0)) + math.log10(counts.ends + SMOOTHING)
+    return scored.select(
+        "doc_id",
+        "held_out",
+        n_tokens.alias("n_tokens"),
+        (F.col("n_words") + min(counts.ends, 1) - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (log_counts - n_tokens * counts.log_total()).alias("base_score"),
+        "score",
+    )
+
+
 @releases_scratch
 def score_documents(
     documents: DataFrame,
@@ -108,22 +122,10 @@ def score_documents(
     """
     texts = documents.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), whole_text())
     encoder = PieceEncoder(tokenizer_file(tokenizer))
-    counts = WordCounts.of(texts.where("NOT held_out"), max_head_words)
     numbered = {"row_no": F.monotonically_increasing_id(), "draw": uniform("doc_id", "training round")}
-    encoded = materialize(_encode(texts, counts.head, encoder).withColumns(numbered))
-    model = training.train(encoded.where("NOT held_out"), encoder.starts_word, settings)
-
-    scored = _model_scores(encoded.drop("tail_words", "draw"), model, IdColumn(encoder.size))
-    n_tokens = F.col("n_words") + 1
-    log_counts = F.col("head_log") + F.coalesce("tail_log", F.lit(0)) + math.log10(counts.ends + SMOOTHING)
-    return materialize(
-        scored.join(_tail_sums(encoded, counts.tail), "row_no", "left").select(
-            "doc_id",
-            "held_out",
-            n_tokens.alias("n_tokens"),
-            (F.col("n_words") + min(counts.ends, 1) - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
-            F.lit(counts.tokens).cast("long").alias("train_tokens"),
-            (log_counts - n_tokens * counts.log_total()).alias("base_score"),
-            "score",
-        )
-    )
+    with session_settings(documents.sparkSession, SMALL_BATCHES):
+        counts = WordCounts.of(texts.where("NOT held_out"), max_head_words)
+        encoded = materialize(_encode(texts, counts.head, encoder).withColumns(numbered))
+        model = training.train(encoded.where("NOT held_out"), encoder.starts_word, settings)
+        scored = _model_scores(encoded.drop("tail_words", "draw"), model, IdColumn(encoder.size))
+        return materialize(_report(scored.join(_tail_sums(encoded, counts.tail), "row_no", "left"), counts))

@@ -17,26 +17,29 @@ from holdfast.session import materialize
 
 CHUNK_BYTES = 4 * 2**20
 # A task sums its own counts before the shuffle, whenever it has gathered so many bytes of them.
-PARTIAL_COUNT_BYTES = 32 * 2**20
+PARTIAL_COUNT_BYTES = 10 * 2**20
 # Longer words stay out of the head, which thus has a bound in bytes.
 MAX_HEAD_WORD_BYTES = 64
 SMOOTHING = 0.1
 
 
-def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return pa.table({"word": totals["word"], "count": totals["count_sum"]}).to_batches()
+def _summed(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.concat_batches(counts)
+    words = rows["word"].dictionary_encode()
+    totals = np.bincount(words.indices.to_numpy(), rows["count"].to_numpy())
+    return pa.record_batch({"word": words.dictionary, "count": totals.astype(np.int64)})
+
 
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gathered = []
     for chunk in text_chunks(batches, CHUNK_BYTES):
         vocabulary, codes = split_words(chunk["text"])
-        gathered.append(pa.table({"word": vocabulary.cast(pa.binary()), "count": np.bincount(codes.values)}))
-        if sum(table.nbytes for table in gathered) > PARTIAL_COUNT_BYTES:
-            yield from summed(gathered)
+        gathered.append(pa.record_batch({"word": vocabulary.cast(pa.binary()), "count": np.bincount(codes.values)}))
+        if sum(counts.nbytes for counts in gathered) > PARTIAL_COUNT_BYTES:
+            yield _summed(gathered)
             gathered = []
     if gathered:
-        yield from summed(gathered)
+        yield _summed(gathered)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,8 @@ from holdfast.llm.support.ragged import Ragged, bounds_of
 # The two sets of bytes that separate words. Characters beyond ASCII always belong to a word.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+# Spark's usual batches of long texts take several copies of 64 MB per task, outside the JVM's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 class Words(NamedTuple):
