@@ -1,4 +1,4 @@
-"""The rounds of the neighbour join: searching at home, visiting other regions, and merging what is found."""
+"""The waves of the neighbour join: searching at home, visiting other regions, and merging what is found."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ from holdfast.session import materialize, releases_scratch
 EXACT = 1.0
 APPROXIMATE = 0.9
 
-# Which of a query's other regions, by distance, it visits in each round.
-ROUNDS = (slice(0, 4), slice(4, math.inf))
+# Which of a query's other regions, by distance, it visits in each wave.
+WAVES = (slice(0, 4), slice(4, math.inf))
 # An approximate join cuts even a small set into so many regions, so that it behaves alike at every size.
 MIN_APPROXIMATE_REGIONS = 8
 
@@ -78,7 +78,7 @@ class _Search:
         # The slack is spent once: within a query's own province, or else on its first visits.
         lists = self._in_own_regions(materialize(with_region(queries, regions.tree)), regions, are_provinces, slack)
         settled, slack = [], 0.0 if are_provinces else slack
-        for turns in ROUNDS:
+        for turns in WAVES:
             routed, slack = materialize(with_visits(lists, regions.tree, self.k, turns, slack)), 0.0
             settled.append(routed.where(F.size("visits") == 0).drop("visits"))
             visits = routed.select(*QUERY_COLUMNS, F.explode("visits").alias("region"))

@@ -34,7 +34,7 @@ def _regions_within(tree: BoxTree, queries: np.ndarray, reach: np.ndarray) -> tu
 def with_visits(lists: DataFrame, tree: BoxTree, k: int, turns: slice, slack: float) -> DataFrame:
     """Tighten each query's ``reach``, and add as ``visits`` the regions within it whose places by distance are `turns`.
 
-    As a reach only shrinks, a region keeps its place from one round to the next. `slack` is the average number of
+    As a reach only shrinks, a region keeps its place from one wave to the next. `slack` is the average number of
     neighbours per query that may be left wrong.
     """
 
