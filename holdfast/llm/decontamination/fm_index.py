@@ -15,7 +15,7 @@ NO_SYMBOL = -1
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, for a text that ends in its only 0.
 
-    Prefix doubling, in which each round sorts only the suffixes that are still tied.
+    Prefix doubling, in which each pass sorts only the suffixes that are still tied.
     """
     count, bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
     sorted_length = min(63 // bits, count)

@@ -125,7 +125,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, settings: SearchSe
     input row, also repeated ones and those without an id: doc_id, n_words, spans and item_ids (sorted text). A span
     is a longest run of hit words, with its start and exclusive end in words and in UTF-8 bytes, counted from 0.
     Null and empty texts have no words, in documents and items alike. An item without an id hits words but is not
-    listed, and a repeated id is listed once. An empty benchmark hits nothing. Other columns are ignored.
+    listed, and a repeated id is listed once. An empty benchmark hits nothing, and no documents give no rows. A text
+    longer than a shard is indexed whole, on its own. Other columns are ignored.
     """
     return _search(documents.select("doc_id", "text"), benchmark, settings, ["doc_id"])
 

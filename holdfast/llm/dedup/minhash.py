@@ -94,10 +94,10 @@ def near_duplicate_groups(documents: DataFrame, settings: MinHashSettings = MinH
     """Link documents whose shingle sets have a Jaccard similarity of `min_percent` or more, and group the linked.
 
     Returns for each input row doc_id, n_shingles, component_id (the least doc_id that links lead to) and kept (doc_id
-    is the component_id). Every link is confirmed on the full sets of whole texts. A null text, or one without words,
-    has an empty set and is linked with nothing. So is a row without a doc_id, whose component_id is null and which
+    is the component_id). Every link is confirmed on the full sets, however long the texts. A null or wordless
+    text has an empty set and no links. So is a row without a doc_id, whose component_id is null and which
     is kept. Repeated rows get the same result each; an id is not meant to have two texts, and then links through
-    either. Other columns are ignored, and an empty table gives no rows.
+    either. Other columns are ignored, and an empty table gives no rows. A pair exactly at the threshold is linked.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(sketch(texts, settings))

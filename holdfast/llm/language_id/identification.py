@@ -49,6 +49,7 @@ def identify_languages(
 
     A null text, one without a letter, and any text if there are no examples, is 'und' with a score of 0 and rejected.
     Repeated rows and rows without an id are classified like any other. Other columns are ignored.
+    A very long text counts with all its n-grams, and an empty table gives no rows.
     """
     held_out = held_out.eqNullSafe(True)
     known_lang = F.when(~held_out, F.col("lang")).alias("lang")

@@ -118,11 +118,12 @@ def score_documents(
 
     A null or empty text is its end alone. Repeated rows and rows without an id are learned from and scored like any
     other, and other columns are ignored. Without training documents no token is known and the model is uniform.
+    A very long text is scored whole, equally frequent subwords are ranked by id, and an empty table gives no rows.
     Weights are averaged over tasks, so the model's score varies slightly with how the input is split into files.
     """
     texts = documents.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), whole_text())
     encoder = PieceEncoder(tokenizer_file(tokenizer))
-    numbered = {"row_no": F.monotonically_increasing_id(), "draw": uniform("doc_id", "training round")}
+    numbered = {"row_no": F.monotonically_increasing_id(), "draw": uniform("doc_id", "training phase")}
     with session_settings(documents.sparkSession, SMALL_BATCHES):
         counts = WordCounts.of(texts.where("NOT held_out"), max_head_words)
         encoded = materialize(_encode(texts, counts.head, encoder).withColumns(numbered))

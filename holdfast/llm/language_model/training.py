@@ -1,8 +1,8 @@
 """Training the attention model on every subword of the training documents, by local steps and weight averaging.
 
-Documents are dealt to a few rounds by a hash. In a round, every task starts from the same weights and runs Adam
-over its own documents, and Spark averages the results. The first rounds are small and bring the tasks to a common
-solution. Together the rounds are one pass over the whole corpus, and a lost task is simply run again.
+Documents are dealt to a few phases by a hash. In a phase, every task starts from the same weights and runs Adam
+over its own documents, and Spark averages the results. The first phases are small and bring the tasks to a common
+solution. Together the phases are one pass over the whole corpus, and a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from holdfast.llm.support.texts import binary_array, byte_sequences, text_chunks
 
 CHUNK_BYTES = 2 * 2**20
 BATCH_TOKENS = 2048
-# Where each round's share of the documents starts and ends.
-ROUND_EDGES = (0.0, 0.03, 0.2, 1.0)
+# Where each phase's share of the documents starts and ends.
+PHASE_EDGES = (0.0, 0.03, 0.2, 1.0)
 # Tasks are merged until each has about so many tokens, as an average of very short runs learns little.
 MIN_TASK_TOKENS = 1_000_000
 
@@ -131,7 +131,7 @@ def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSetting
     counts = sum_over_tasks(encoded.select("ids"), count_subwords, size + 1)
     vocabulary = Vocabulary.of(counts, starts_word, settings.shape)
     model = AttentionModel(settings, vocabulary, settings.shape.initial_weights(vocabulary.class_shares, settings.seed))
-    for start, end in pairwise(ROUND_EDGES):
+    for start, end in pairwise(PHASE_EDGES):
         rows = encoded.where((F.col("draw") >= start) & (F.col("draw") < end)).select("ids")
         model = after_round(model, rows.coalesce(max(round(counts.sum() * (end - start) / MIN_TASK_TOKENS), 1)))
     return model

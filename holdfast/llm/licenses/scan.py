@@ -78,6 +78,7 @@ def scan_licenses(
 
     A null or empty text states nothing. A row without a repo or a path neither inherits nor passes on. Repeated rows
     and rows without an id are each reported, other columns are ignored, and an empty table gives no rows.
+    A very long text is searched whole. Of two licences with equal evidence in one file, the last by name counts.
     """
     described = materialize(_described(files))
     stated = _stated_licenses(described, templates, min_similarity)

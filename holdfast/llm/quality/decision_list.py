@@ -123,6 +123,7 @@ def judge_by_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
     Null and empty texts have no words and fail the base. A value equal to a threshold is not above it. Repeated rows
     and rows without an id are judged like any other, and other columns are ignored.
+    A very long text is measured whole, and an empty table gives no rows.
     """
     return text_statistics(documents, F.col("doc_id")).select(
         F.col("carried").alias("doc_id"),

@@ -105,6 +105,7 @@ def score_quality(documents: DataFrame, model: RuleEnsemble, keep_from: float =
 
     The score depends on the whole text alone. A null text scores like an empty one. Repeated rows and rows without
     an id are scored like any other, and other columns are ignored.
+    A very long text is measured whole, and an empty table gives no rows.
     """
     statistics = text_statistics(documents, F.col("doc_id"))
     scores = statistics.select(F.col("carried").alias("doc_id"), model.score().alias("score"))

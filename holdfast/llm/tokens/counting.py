@@ -22,6 +22,7 @@ def count_tokens(documents: DataFrame, tokenizer: str = PIECE_MODEL, limit: int
     Returns doc_id, n_bytes (UTF-8), n_tokens and over_limit (n_tokens > `limit`) for each input row, also for
     repeated rows and null ids. A null or empty text has no bytes and no tokens. No begin or end token is added,
     strings such as ``<s>`` are ordinary text, and equally ranked pairs merge from the left. Other columns are ignored.
+    A very long text is counted whole, and an empty table gives no rows.
     """
     encoder = PieceEncoder(tokenizer_file(tokenizer))
 

@@ -12,10 +12,10 @@ import pandas as pd
 from holdfast.llm.support.ragged import Ragged, bounds_of
 
 NO_MERGE = 2**22
-# A sequence takes one round per merge. Longer ones are merged from a heap, with the same result, as the rounds
+# A sequence takes one sweep per merge. Longer ones are merged from a heap, with the same result, as the sweeps
 # would cost the square of their length.
 PLACE_BITS = 8
-MAX_ROUND_SYMBOLS = 2**PLACE_BITS
+MAX_SWEEP_SYMBOLS = 2**PLACE_BITS
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -46,15 +46,15 @@ class MergeTable:
     def merge(self, sequences: Ragged) -> np.ndarray:
         """For each first symbol of a finished token that token, and -1 for the symbols merged into it."""
         survivors, lengths = sequences.values.astype(np.int32), sequences.lengths
-        in_rounds = (lengths > 1) & (lengths <= MAX_ROUND_SYMBOLS)
-        self._merge_in_rounds(survivors, np.flatnonzero(np.repeat(in_rounds, lengths)), lengths[in_rounds])
-        for number in np.flatnonzero(lengths > MAX_ROUND_SYMBOLS):
+        in_sweeps = (lengths > 1) & (lengths <= MAX_SWEEP_SYMBOLS)
+        self._merge_in_sweeps(survivors, np.flatnonzero(np.repeat(in_sweeps, lengths)), lengths[in_sweeps])
+        for number in np.flatnonzero(lengths > MAX_SWEEP_SYMBOLS):
             start, end = sequences.bounds[number : number + 2]
             survivors[start:end] = self._merged_from_heap(survivors[start:end].tolist())
         return survivors
 
-    def _merge_in_rounds(self, symbols: np.ndarray, live: np.ndarray, lengths: np.ndarray) -> None:
-        """In each round, every sequence applies its lowest-ranked pair. Those that have none leave the arrays.
+    def _merge_in_sweeps(self, symbols: np.ndarray, live: np.ndarray, lengths: np.ndarray) -> None:
+        """In each sweep, every sequence applies its lowest-ranked pair. Those that have none leave the arrays.
 
         `live` holds the places in `symbols` of what is left of the unfinished sequences, and `entries` the table
         entry of the pair that starts at each.
@@ -67,7 +67,7 @@ class MergeTable:
             places = np.arange(len(live), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
             lowest = np.minimum.reduceat((self._ranks[entries] << PLACE_BITS) | places, starts)
             unfinished = lowest < NO_MERGE << PLACE_BITS
-            place = lowest[unfinished] & (MAX_ROUND_SYMBOLS - 1)
+            place = lowest[unfinished] & (MAX_SWEEP_SYMBOLS - 1)
             at = starts[unfinished] + place
             symbols[live[at]], symbols[live[at + 1]] = self._results[entries[at]], -1
 
