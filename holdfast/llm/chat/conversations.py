@@ -15,46 +15,39 @@ UNKNOWN_ROLE = "unknown"
 MAX_PART_MESSAGES = 256
 
 
-def _digest(*columns: Column | str) -> Column:
-    """A 128-bit key of some named values, in which null is a value like any other."""
-    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
-
-
 def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with its keys and its lines."""
-    columns = ("conv_id", "turn", "role", "text")
-    return (
-        messages.select(*columns)
-        .distinct()
-        .select(
-            *columns[:-1],
-            _digest(F.col("conv_id").alias("conversation")).alias("conversation"),
-            _digest(*columns).alias("message_id"),
-            F.col("turn").isNull().alias("is_undated"),
-            leveled_lines(F.col("text")).alias("lines"),
-        )
-    )
+    """Each row with its own text in place of the whole, and the length and hash of its passages at every level."""
 
+    def described(level: Column) -> Column:
+        def figures(passage: Column) -> Column:
+            return F.struct(level.alias("level"), F.length(passage).alias("chars"), F.xxhash64(passage).alias("hash"))
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """A row per message, quote level and passage, with the passage's length and a key of it within its conversation."""
-    return (
-        parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-        .withColumn("passage", F.explode(passages_at(F.col("lines"), F.col("level"))))
-        .select(*ORDER, "level", F.length("passage").alias("chars"), _digest("conv_id", "passage").alias("key"))
+        return F.transform(passages_at(F.col("lines"), level), figures)
+
+    return messages.select("conv_id", "turn", "role", "text", leveled_lines(F.col("text")).alias("lines")).select(
+        "conv_id",
+        "turn",
+        "role",
+        own_text(F.col("lines")).alias("text"),
+        F.col("turn").isNull().alias("is_undated"),
+        F.xxhash64("role", "text").alias("content_hash"),
+        F.monotonically_increasing_id().alias("message_no"),
+        F.flatten(F.transform(F.array_distinct("lines.level"), described)).alias("passages"),
     )
 
 
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each message that quotes an earlier one: the one that it quotes most at its outermost level."""
-    order = F.struct(*ORDER)
-    originals = passages.where("level = 0").groupBy("key").agg(F.min(order).alias("original"))
+    # Inside a struct, a null id joins like any other.
+    passages = parsed.select(*ORDER, F.struct("conv_id").alias("conversation"), F.inline("passages"))
+    order, key = F.struct(*ORDER), ["conversation", "hash"]
+    originals = passages.where("level = 0").groupBy(key).agg(F.min(order).alias("original"))
     return (
-        salted_join(passages.where("level > 0"), originals, ["key"], "message_id")
+        salted_join(passages.where("level > 0"), originals, key, "message_no")
         .where(F.col("original") < order)
-        .groupBy("message_id", "level", "original")
+        .groupBy("message_no", "level", "original")
         .agg(F.sum("chars").alias("chars"))
-        .groupBy("message_id")
+        .groupBy("message_no")
         .agg(F.max(F.struct(-F.col("level"), "chars", "original"))["original"].alias("parent"))
     )
 
@@ -70,18 +63,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Identical rows count once. Messages without a turn come last, and equal turns are ordered by a digest of the row.
     Of two equally quoted messages the later is the parent. Rows without a conv_id are one conversation. A message
     that is null, empty or only quotation stays, with an empty text. Other columns are ignored.
+    A very long message is parsed whole, and an empty table gives no rows.
     """
     parsed = materialize(_parsed(messages))
-    parents = _parents(materialize(_passages(parsed))).withColumn("parent_id", F.col("parent.message_id"))
-    unquoted = parsed.withColumn("text", own_text(F.col("lines"))).drop("lines")
-    linked = materialize(unquoted.join(parents, "message_id", "left"))
-    return linked.join(reply_positions(linked), "message_id").select(
+    content = parsed.drop("message_no", "passages").columns
+    distinct = parsed.groupBy(content).agg(F.min("message_no").alias("message_no"))
+    parents = _parents(parsed).withColumn("parent_no", F.col("parent.message_no"))
+    linked = materialize(distinct.join(parents, "message_no", "left"))
+    return linked.join(reply_positions(linked), "message_no").select(
         "conv_id",
         "position",
         "turn",
         "role",
         "text",
-        F.col("parent_id").isNotNull().alias("is_reply"),
+        F.col("parent_no").isNotNull().alias("is_reply"),
         F.col("parent.turn").alias("reply_to"),
     )
 

@@ -2,8 +2,8 @@
 
 A walk around a reply tree enters and leaves every message once, and each step's predecessor follows from the
 message's parent, previous sibling and last reply alone (Tarjan and Vishkin, 1985). Pointer doubling then counts the
-messages entered before each step. That takes log2 of the longest conversation in rounds. Every join matches one row
-to one row, and short conversations drop out of the rounds as soon as they are done.
+messages entered before each step. That takes log2 of the longest conversation in passes. Every join matches one row
+to one row, and short conversations drop out of the passes as soon as they are done.
 """
 
 from __future__ import annotations
@@ -17,30 +17,35 @@ from holdfast.functions.columns import stacked
 from holdfast.operators.keys import with_previous
 from holdfast.session import materialize
 
-# The columns that put the messages of a conversation in order of time.
-ORDER = ["is_undated", "turn", "message_id"]
+# The columns that put the messages of a conversation in order of time. The last is a unique long from 0.
+ORDER = ["is_undated", "turn", "content_hash", "message_no"]
 # A step of the walk, the earlier step that it points to, and the messages entered after that one up to itself.
 STEP_COLUMNS = ["step", "before", "entered"]
+# Step 2n enters message n, and the step after it leaves the message.
+ENTERS = "step % 2 = 0"
 
 
-def _step(message_id: Column, enters: bool) -> Column:
-    return F.when(message_id.isNotNull(), F.struct(message_id.alias("message_id"), F.lit(enters).alias("enters")))
+def _enter(message_no: str) -> Column:
+    return 2 * F.col(message_no)
+
+
+def _leave(message_no: str) -> Column:
+    return 2 * F.col(message_no) + 1
 
 
 def _walk(messages: DataFrame) -> DataFrame:
-    siblings = messages.select("parent_id", *ORDER, F.coalesce("parent_id", "conversation").alias("family"))
+    siblings = messages.select(*ORDER, F.struct("conv_id", "parent_no").alias("family"))
     last_replies = (
-        messages.where("parent_id IS NOT NULL")
-        .groupBy(F.col("parent_id").alias("message_id"))
-        .agg(F.max(F.struct(*ORDER))["message_id"].alias("last_reply"))
+        messages.where("parent_no IS NOT NULL")
+        .groupBy(F.col("parent_no").alias("message_no"))
+        .agg(F.max(F.struct(*ORDER))["message_no"].alias("last_reply"))
     )
-    enter, leave = (_step(F.col("message_id"), enters) for enters in (True, False))
-    before_entering = F.coalesce(_step(F.col("previous.message_id"), False), _step(F.col("parent_id"), True))
-    before_leaving = F.coalesce(_step(F.col("last_reply"), False), enter)
+    entering = (_enter("message_no"), F.coalesce(_leave("previous.message_no"), _enter("family.parent_no")), 1)
+    leaving = (_leave("message_no"), F.coalesce(_leave("last_reply"), _enter("message_no")), 0)
     return (
-        with_previous(siblings, "family", ORDER, ["message_id"])
-        .join(last_replies, "message_id", "left")
-        .select(stacked(STEP_COLUMNS, [(enter, before_entering, 1), (leave, before_leaving, 0)]))
+        with_previous(siblings, "family", ORDER, ["message_no"])
+        .join(last_replies, "message_no", "left")
+        .select(stacked(STEP_COLUMNS, [entering, leaving]))
         .withColumn("entered", F.col("entered").cast("long"))
     )
 
@@ -56,14 +61,14 @@ def _doubled(steps: DataFrame) -> DataFrame:
 
 
 def reply_positions(messages: DataFrame) -> DataFrame:
-    """Each message_id's ``position`` from 0: a message comes before its replies, and those come in order of time.
+    """Each message_no's ``position`` from 0: a message comes before its replies, and those come in order of time.
 
-    `messages` has the ORDER columns, a ``conversation`` key and a ``parent_id``, which is null or an earlier message.
+    `messages` has the ORDER columns, conv_id and ``parent_no``, which is null or that of an earlier message.
     """
     steps, finished = materialize(_walk(messages)), []
-    while not steps.where("step.enters AND before IS NOT NULL").isEmpty():
+    while not steps.where(f"{ENTERS} AND before IS NOT NULL").isEmpty():
         doubled = materialize(_doubled(steps))
         finished.append(doubled.where("done").drop("done"))
         steps = doubled.where("NOT done").drop("done")
-    entering = reduce(DataFrame.union, finished, steps).where("step.enters")
-    return entering.select("step.message_id", (F.col("entered") - 1).alias("position"))
+    entering = reduce(DataFrame.union, finished, steps).where(ENTERS)
+    return entering.select(F.shiftright("step", 1).alias("message_no"), (F.col("entered") - 1).alias("position"))
