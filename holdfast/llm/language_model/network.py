@@ -39,9 +39,10 @@ class NetworkShape:
 
     def named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the parts of a flat array of weights or gradients."""
-        layout = self.layout()
-        parts = np.split(flat, np.cumsum(list(map(math.prod, layout.values())))[:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(layout.items(), parts)}
+        parts, start = {}, 0
+        for name, shape in self.layout().items():
+            parts[name] = flat[start : (start := start + math.prod(shape))].reshape(shape)
+        return parts
 
     def initial_weights(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
         """Weights that predict the `class_shares` whatever the context, and attend more to nearer tokens."""
@@ -56,10 +57,10 @@ class NetworkShape:
 
 class _Attended(NamedTuple):
     inputs: np.ndarray
+    input_columns: np.ndarray
     probes: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    mixed: np.ndarray  # the inputs averaged by attention, which the value weights then project
 
 
 def _rows(array: np.ndarray) -> np.ndarray:
@@ -91,12 +92,12 @@ class Network:
     def _attend(self, symbols: np.ndarray, first_place: int = 0) -> _Attended:
         """Let the places from `first_place` on attend to themselves and all before them."""
         inputs, distances = self._parts["embedding"].take(symbols, axis=0), self._distances[first_place:]
-        probes, values = inputs[:, first_place:] @ (BITS_PER_NAT * self._affinity()), inputs @ self._parts["value"]
-        attention = _powers(probes @ np.ascontiguousarray(inputs.mT))
+        probes, columns = inputs[:, first_place:] @ (BITS_PER_NAT * self._affinity()), np.ascontiguousarray(inputs.mT)
+        attention = _powers(probes @ columns)
         # The causal mask and the learned bias for each distance are one factor.
         attention *= np.exp(self._parts["distance_bias"])[distances] * (distances >= 0)
         attention *= 1 / _row_sums(attention)
-        return _Attended(inputs, probes, values, attention, attention @ values)
+        return _Attended(inputs, columns, probes, attention, attention @ inputs)
 
     def _head(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The hidden layer, and each class's odds as two factors: one per token and one from the class's bias."""
@@ -111,7 +112,7 @@ class Network:
         """
         first_place, wanted = symbols.shape[1] - classes.shape[1], classes.ravel()
         attended = self._attend(symbols, first_place)
-        _, odds, prior = self._head(attended.inputs[:, first_place:] + attended.context)
+        _, odds, prior = self._head(attended.inputs[:, first_place:] + attended.mixed @ self._parts["value"])
         chosen = odds.take(np.arange(0, odds.size, len(prior)) + wanted) * prior.take(wanted)
         return np.log(chosen / (_rows(odds) @ prior)).reshape(classes.shape)
 
@@ -119,28 +120,29 @@ class Network:
         """The gradient of the mean negative `log_probabilities` at the `counted` places."""
         flat = np.zeros_like(self.weights)
         parts, slopes = self._parts, self._shape.named(flat)
-        inputs, probes, values, attention, context = self._attend(symbols)
-        states = inputs + context
+        inputs, input_columns, probes, attention, mixed = self._attend(symbols)
+        states = inputs + mixed @ parts["value"]
         hidden, d_scores, prior = self._head(states)
 
-        def through(name: str, before: np.ndarray, d_after: np.ndarray) -> np.ndarray:
-            """Back through ``after = before @ weights``."""
-            slopes[name][:] = (before.mT @ d_after).sum(axis=0)
-            return d_after @ np.ascontiguousarray(parts[name].T)
+        def through(name: str, before: np.ndarray, d_after: np.ndarray, scale: np.ndarray | int = 1) -> np.ndarray:
+            """Back through ``after = before @ weights``, given a gradient whose columns still lack their `scale`."""
+            slopes[name][:] = (before.mT @ d_after).sum(axis=0) * scale
+            return d_after @ np.ascontiguousarray((parts[name] * scale).T)
 
-        shares = (counted.ravel() / np.count_nonzero(counted)).astype(flat.dtype)
-        _rows(d_scores)[:] *= np.einsum("t,c->tc", shares / (_rows(d_scores) @ prior), prior)
-        d_scores.ravel()[np.arange(0, d_scores.size, len(prior)) + classes.ravel()] -= shares
-        slopes["class_bias"][:] = np.ones_like(shares) @ _rows(d_scores)
-        d_hidden = through("output", hidden, d_scores)
+        shares, wanted = (counted.ravel() / np.count_nonzero(counted)).astype(flat.dtype), classes.ravel()
+        d_scores *= (shares / (_rows(d_scores) @ prior)).reshape(*classes.shape, 1)
+        d_scores.ravel()[np.arange(0, d_scores.size, len(prior)) + wanted] -= shares / prior.take(wanted)
+        slopes["class_bias"][:] = np.ones_like(shares) @ _rows(d_scores) * prior
+        d_hidden = through("output", hidden, d_scores, prior)
         d_hidden *= hidden > 0
         d_states = through("hidden", states, d_hidden)
 
-        d_affinities = d_states @ np.ascontiguousarray(values.mT)
-        d_affinities -= _row_sums(d_states * context)
+        d_mixed = through("value", mixed, d_states)
+        d_affinities = d_mixed @ input_columns
+        d_affinities -= _row_sums(np.multiply(mixed, d_mixed, out=mixed))
         d_affinities *= attention
         slopes["distance_bias"][:] = np.bincount(np.abs(self._distances).ravel(), d_affinities.sum(axis=0).ravel())
-        d_inputs = d_states + through("value", inputs, attention.mT @ d_states)
+        d_inputs = np.add(d_states, attention.mT @ d_mixed, out=d_states)
         d_probes = d_affinities @ inputs
         d_affinity = _rows(inputs).T @ _rows(d_probes) / math.sqrt(self._shape.width)
         slopes["query"][:], slopes["key"][:] = d_affinity @ parts["key"], d_affinity.T @ parts["query"]
