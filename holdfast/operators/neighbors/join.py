@@ -87,6 +87,7 @@ class _Search:
         return reduce(DataFrame.union, settled, lists)
 
 
+@releases_scratch
 def _join(queries: DataFrame, points: DataFrame, k: int, width: int, slack: float, limits: Limits | None) -> DataFrame:
     limits, point_count = limits or Limits.of(points.sparkSession), points.count()
     region_points = limits.task_rows(limits.region_points, max(width, 1))

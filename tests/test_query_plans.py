@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.catalog import JOBS
+from holdfast.functions.columns import constant_array
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.operators import requests, updates
 from holdfast.plans.explanation import publish_explanations
@@ -74,6 +75,10 @@ def test_importance_and_reasons_come_from_one_pass_of_shapley_values(spark, smal
     assert rows_explained.value == vectors.count()
 
 
+def test_a_constant_array_is_parsed_once_and_not_per_row(spark, plan_of):
+    assert "[a,b]" in plan_of(spark.range(2).select(constant_array("ab", "string")[F.col("id")].alias("letter")))
+
+
 def test_a_bucketed_store_is_joined_without_a_shuffle_and_stays_so(spark, odd_dir, tmp_path, plan_of):
     loaded, merged, streamed = (str(tmp_path / name) for name in ("it's loaded", "merged", "streamed"))
     JOBS["load_customer_store"](spark, odd_dir, loaded, buckets=3)

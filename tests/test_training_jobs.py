@@ -75,6 +75,7 @@ def test_a_search_publishes_its_best_candidate(spark, medium_dir, out_dir, logis
     rows = sorted(job(spark, medium_dir, out_dir).collect())
     assert [row.candidate_no for row in rows] == list(range(1, count + 1))
     assert all(len(row.fold_f1) == 3 and row.mean_f1 == pytest.approx(np.mean(row.fold_f1)) for row in rows)
+    assert job is training.tune_logistic_regression or len({tuple(row.fold_f1) for row in rows}) == count
     best = max(rows, key=lambda row: row.mean_f1)
     assert [row for row in rows if row.is_best] == [row for row in rows if row.test_f1 is not None] == [best]
     assert best.test_roc_auc > logistic_auc - 0.03
