@@ -16,6 +16,7 @@ from holdfast.llm.quality.decision_list import (
 )
 from holdfast.llm.quality.rule_ensemble import RuleEnsemble, filter_by_score, fit_rule_ensemble, score_quality
 from holdfast.llm.quality.rules import Condition, Rule, labelled_statistics
+from holdfast.llm.quality.statistics import RATIOS, text_statistics
 from holdfast.session import small_frame
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -51,6 +52,14 @@ def test_counts_of_a_text_worked_out_by_hand(spark):
     assert row == (1, 14, 16, 4, 1, 12, True, False, "too short or too repetitive")
 
 
+def test_ratios_of_a_text_worked_out_by_hand(spark):
+    texts = documents(spark, [(1, "Él 42! \nÉl 42! \n\nso # so"), (2, None)])
+    assert sorted(text_statistics(texts, texts.doc_id).select("carried", *RATIOS).collect()) == [
+        (1, 3 / 15, 1 / 7, 2 / 15, 4 / 15, 0, 4 / 7, 1 / 3, 2 / 3, 15 / 7, 7 / 3),
+        (2, *[0] * len(RATIOS)),
+    ]
+
+
 def test_covering_recovers_conjunctions_from_noisy_labels():
     draw = np.random.default_rng(0)
     statistics = dict(zip("abcd", draw.random((4, 6000))))
