@@ -20,7 +20,7 @@ from holdfast.functions.columns import let
 from holdfast.llm.decontamination.fm_index import NO_SYMBOL, FmIndex
 from holdfast.llm.decontamination.phrases import Phrases, benchmark_blocks
 from holdfast.llm.support.ragged import Ragged, ranges
-from holdfast.llm.support.texts import NOT_ALPHANUMERIC, Words, as_bytes, split_words, text_chunks, word_edges
+from holdfast.llm.support.texts import NOT_ALPHANUMERIC, Words, as_bytes, split_words, text_chunks, thrifty, word_edges
 from holdfast.session import materialize, release, releases_scratch
 
 # In a shard's index, this symbol ends each document, and words are numbered from the next one on.
@@ -100,7 +100,7 @@ def _search_block(rows: DataFrame, phrases: Phrases, shard_bytes: int, carried:
             yield pa.record_batch({name: shard[name] for name in names} | _search_shard(shard, phrases))
 
     item_ids = F.sort_array(F.array_compact(F.array_union("item_ids", "new_item_ids"))).alias("item_ids")
-    return rows.mapInArrow(search, schema).select(*carried, "n_words", "spans", item_ids)
+    return rows.mapInArrow(thrifty(search), schema).select(*carried, "n_words", "spans", item_ids)
 
 
 @releases_scratch

@@ -15,8 +15,9 @@ from holdfast.llm.dedup.components import connected_components
 from holdfast.llm.dedup.crowds import thinned_crowds
 from holdfast.llm.dedup.sketches import MinHashSettings, sketch
 from holdfast.llm.dedup.verification import links_across_sides
+from holdfast.llm.support.texts import SMALL_BATCHES
 from holdfast.operators.skew import salted_join
-from holdfast.session import materialize, releases_scratch
+from holdfast.session import materialize, releases_scratch, session_settings
 
 # A bucket with more documents than this outside its largest component is thinned out before it is searched.
 CROWD_ROWS = 256
@@ -94,13 +95,16 @@ def near_duplicate_groups(documents: DataFrame, settings: MinHashSettings = MinH
     """Link documents whose shingle sets have a Jaccard similarity of `min_percent` or more, and group the linked.
 
     Returns for each input row doc_id, n_shingles, component_id (the least doc_id that links lead to) and kept (doc_id
-    is the component_id). Every link is confirmed on the full sets, however long the texts. A null or wordless
-    text has an empty set and no links. So is a row without a doc_id, whose component_id is null and which
-    is kept. Repeated rows get the same result each; an id is not meant to have two texts, and then links through
-    either. Other columns are ignored, and an empty table gives no rows. A pair exactly at the threshold is linked.
+    is the component_id). Every link is confirmed on the full sets, however long the texts, and a pair exactly at the
+    threshold is linked.
+
+    A null text, or one without words, has an empty set and no links. Nor has a row without a doc_id, which is kept
+    with a null component_id. Repeated rows get the same result each; an id is not meant to have two texts, and then
+    links through either. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialize(sketch(texts, settings))
+    with session_settings(documents.sparkSession, SMALL_BATCHES):
+        sketches = materialize(sketch(texts, settings))
     rows = materialize(_with_representatives(sketches))
     representatives = sketches.join(rows.where("doc_id = representative"), "doc_id", "left_semi")
     representatives = materialize(representatives.dropDuplicates(["doc_id", "digest"]))

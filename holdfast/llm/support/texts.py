@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from holdfast.llm.support.ragged import Ragged, bounds_of
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # The two sets of bytes that separate words. Characters beyond ASCII always belong to a word.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -35,6 +37,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str =
             start = end
 
 
+def thrifty(step: BatchStep) -> BatchStep:
+    """Make a step hand freed memory back to the system, as its Python worker lives on through later stages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in step(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text in UTF-8, where null is empty."""
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

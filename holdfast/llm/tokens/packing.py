@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.support.ragged import ranges
 from holdfast.llm.support.tables import whole_text
-from holdfast.llm.support.texts import binary_array, text_chunks
+from holdfast.llm.support.texts import SMALL_BATCHES, binary_array, text_chunks, thrifty
 from holdfast.llm.tokens.files import WORD_MODEL, tokenizer_file
 from holdfast.llm.tokens.first_fit import TournamentTree
 from holdfast.llm.tokens.json_tokenizer import JsonTokenizer
-from holdfast.session import materialize
+from holdfast.session import materialize, session_settings
 
 CHUNK_BYTES = 4 * 2**20
 ID_TYPE = np.dtype("<u4")
@@ -66,7 +66,7 @@ def cut_pieces(documents: DataFrame, settings: PackingSettings = PackingSettings
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(thrifty(cut), "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
@@ -76,17 +76,21 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
     the longest piece goes first, ties by doc_id and start, into the first sequence with room. A sequence's pieces
     follow each other without gaps from offset 0. Sequence ids are unique but not consecutive.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(math.ceil(pieces.count() / settings.group_pieces), 1)
-    group = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens", F.lit(settings.seed)), F.lit(groups))
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        stored = materialize(pieces.select(F.monotonically_increasing_id().alias("no"), F.struct("*").alias("piece")))
+    groups = max(math.ceil(stored.count() / settings.group_pieces), 1)
+    group = F.pmod(F.xxhash64("doc_id", "start", "length", F.lit(settings.seed)), F.lit(groups))
 
     def first_fit_decreasing(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows, bins = rows.sort_by(LONGEST_FIRST), TournamentTree(rows.num_rows, settings.sequence_tokens)
         numbers, offsets = np.array([bins.place(length) for length in rows["length"].to_pylist()], np.int64).T
-        return rows.append_column("sequence_id", [numbers * groups + key[0].as_py()]).append_column("offset", [offsets])
+        return pa.table({"no": rows["no"], "sequence_id": numbers * groups + key[0].as_py(), "offset": offsets})
 
-    schema = pieces.withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
-    return pieces.groupBy(group).applyInArrow(first_fit_decreasing, schema)
+    # Only lengths are packed. The ids join their places afterwards, without crossing to Python again.
+    sizes = stored.select("no", "piece.doc_id", "piece.start", "piece.length")
+    places = sizes.groupBy(group).applyInArrow(first_fit_decreasing, "no long, sequence_id long, offset long")
+    placed = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(places, "no").select(placed.alias("piece")).select("piece.*")
 
 
 def pack_documents(documents: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
