@@ -27,6 +27,10 @@ class NetworkShape:
     hidden: int = 32
     classes: int = 48
 
+    def __post_init__(self) -> None:
+        if self.symbols < self.classes:
+            raise ValueError("Every class needs a symbol, so there cannot be fewer symbols than classes.")
+
     def layout(self) -> dict[str, tuple[int, ...]]:
         return {
             "embedding": (self.symbols, self.width),

@@ -92,7 +92,7 @@ class AttentionModel:
         for windows, first in ((np.flatnonzero(opens_text), 0), (np.flatnonzero(~opens_text), self.settings.overlap)):
             for batch in (windows[start : start + rows] for start in range(0, len(windows), rows)):
                 of_classes[batch, first:] = network.log_probabilities(symbols[batch], classes[batch, first:])
-        return Ragged(of_classes[counted] + self.vocabulary.log_shares.take(targets.values), targets.bounds)
+        return Ragged(of_classes[counted] + self.vocabulary.log_shares(targets), targets.bounds)
 
     def trained_on(self, chunks: Iterator[Ragged]) -> tuple[np.ndarray, int]:
         """The weights after one pass over some chunks of texts in shuffled windows, and the tokens seen."""
@@ -120,7 +120,11 @@ def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSetting
     def count_subwords(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum((np.bincount(ids.closed_with(size).values) for ids in chunks(batches)), np.zeros(size + 1))
 
-    def after_round(model: AttentionModel, rows: DataFrame) -> AttentionModel:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        by_chunk = (vocabulary.pair_counts(vocabulary.targets(ids)) for ids in chunks(batches))
+        return sum(by_chunk, np.zeros(vocabulary.symbol_shares.size, np.int64))
+
+    def after_phase(model: AttentionModel, rows: DataFrame) -> AttentionModel:
         def weighted_by_tokens(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             weights, tokens = model.trained_on(chunks(batches))
             return np.append(weights, 1.0) * tokens
@@ -133,5 +137,6 @@ def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSetting
     model = AttentionModel(settings, vocabulary, settings.shape.initial_weights(vocabulary.class_shares, settings.seed))
     for start, end in pairwise(PHASE_EDGES):
         rows = encoded.where((F.col("draw") >= start) & (F.col("draw") < end)).select("ids")
-        model = after_round(model, rows.coalesce(max(round(counts.sum() * (end - start) / MIN_TASK_TOKENS), 1)))
-    return model
+        model = after_phase(model, rows.coalesce(max(round(counts.sum() * (end - start) / MIN_TASK_TOKENS), 1)))
+    pair_counts = sum_over_tasks(encoded.select("ids"), count_pairs, vocabulary.symbol_shares.size)
+    return AttentionModel(settings, vocabulary.with_pairs(pair_counts), model.weights)

@@ -1,8 +1,9 @@
 """How subword ids enter and leave the network.
 
 A softmax over all subwords would cost hundreds of times more than the attention layer. So the network predicts a
-subword's class, and the subword's share of its class comes from corpus counts (Goodman, 2001). Frequent subwords
-have classes of their own. The product is a proper distribution over all subwords and the end of the text.
+subword's class (Goodman, 2001). A class is made of symbols, and a symbol of one frequent or many rare subwords. The
+symbol's share of its class after the symbol before it, and the subword's share of its symbol, come from corpus counts.
+The product of the three is a proper distribution over all subwords and the end of the text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from holdfast.llm.language_model.network import NetworkShape
 from holdfast.llm.support.ragged import Ragged, ranges
 
 SMOOTHING = 0.1
+# After each symbol, a class's overall shares weigh as much as so many counted pairs.
+PRIOR_PAIRS = 10
 
 
 def _even_classes(falling_counts: np.ndarray, classes: int) -> np.ndarray:
@@ -40,24 +43,49 @@ class Vocabulary(NamedTuple):
 
     symbols: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray  # the natural log of a subword's share of its class
+    subword_shares: np.ndarray  # a subword's share of its symbol
+    symbol_shares: np.ndarray  # by the symbol before and a symbol, the latter's share of its class
     class_shares: np.ndarray  # by class, its share of all tokens
 
     @classmethod
     def of(cls, counts: np.ndarray, starts_word: np.ndarray, shape: NetworkShape) -> Vocabulary:
         """Subwords that start a word never share a class with those that go on with one. Ties go to the lower id.
 
-        Three quarters of the input symbols belong to the most frequent subwords, and the others share the rest.
+        The most frequent subwords are symbols of their own, and the others share one symbol per class. Until
+        `with_pairs`, a symbol's share of its class is the same after every symbol.
         """
         counts, starts_word = counts + SMOOTHING, np.append(starts_word, True)
         order, classes, half = np.argsort(-counts, kind="stable"), np.empty(len(counts), np.int16), shape.classes // 2
         starting, continuing = order[starts_word[order]], order[~starts_word[order]]
         classes[starting] = _even_classes(counts[starting], half)
         classes[continuing] = half + _even_classes(counts[continuing], shape.classes - half)
-        ranks, own = np.argsort(order), 3 * shape.symbols // 4
-        symbols = np.where(ranks < own, ranks, own + ranks % (shape.symbols - own)).astype(np.int32)
+        ranks, own = np.argsort(order), shape.symbols - shape.classes
+        symbols = np.where(ranks < own, shape.classes + ranks, classes).astype(np.int32)
         class_counts = np.bincount(classes, counts)
-        return cls(symbols, classes, np.log(counts / class_counts[classes]), class_counts / counts.sum())
+        subword_shares = np.float32(counts / np.bincount(symbols, counts)[symbols])
+        overall = np.float32(np.bincount(symbols, counts / class_counts[classes], shape.symbols))
+        return cls(symbols, classes, subword_shares, np.tile(overall, (shape.symbols, 1)), class_counts / counts.sum())
+
+    def _pair_cells(self, targets: Ragged) -> np.ndarray:
+        """For each target, the place of its symbol and the one before in the flattened `symbol_shares`."""
+        symbols = self.symbols.take(targets.values)
+        return np.roll(symbols, 1) * len(self.symbol_shares) + symbols
+
+    def pair_counts(self, targets: Ragged) -> np.ndarray:
+        """How often each symbol follows each other, in the order of the flattened `symbol_shares`."""
+        return np.bincount(self._pair_cells(targets), minlength=self.symbol_shares.size)
+
+    def with_pairs(self, pair_counts: np.ndarray) -> Vocabulary:
+        """Let a symbol's share of its class depend on the symbol before it, by the corpus's `pair_counts`."""
+        pairs, symbol_classes = pair_counts.reshape(self.symbol_shares.shape), np.zeros(len(self.symbol_shares), int)
+        symbol_classes[self.symbols] = self.classes
+        by_class = pairs @ np.eye(len(self.class_shares))[symbol_classes]
+        shares = (pairs + PRIOR_PAIRS * self.symbol_shares) / (by_class[:, symbol_classes] + PRIOR_PAIRS)
+        return self._replace(symbol_shares=np.ascontiguousarray(shares, np.float32))
+
+    def log_shares(self, targets: Ragged) -> np.ndarray:
+        """For each target, the natural log of its share of its class."""
+        return np.log(self.symbol_shares.take(self._pair_cells(targets)) * self.subword_shares.take(targets.values))
 
     def targets(self, ids: Ragged) -> Ragged:
         """What is predicted of each text: its ids, then its end."""

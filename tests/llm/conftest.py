@@ -1,9 +1,17 @@
+import os
+
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """About 10,000 documents, which is enough to judge a language model by."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture
 def odd_documents(spark):
     return with_clashing_columns(documents(spark, ODD_ROWS))

@@ -11,7 +11,7 @@ from holdfast.llm.definitions import WORD_COUNT_SCORES_SQL
 from holdfast.llm.language_model.network import Network, NetworkShape
 from holdfast.llm.language_model.scoring import score_documents
 from holdfast.llm.language_model.training import AttentionModel, TrainingSettings
-from holdfast.llm.language_model.vocabulary import Vocabulary
+from holdfast.llm.language_model.vocabulary import PRIOR_PAIRS, Vocabulary
 from holdfast.llm.support.ragged import Ragged, bounds_of
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower_words, run_sql
@@ -32,7 +32,10 @@ def untrained_model(shape=SHAPE):
 def random_model():
     """A model with fewer classes than subwords, whose every weight matters."""
     model = untrained_model(NetworkShape(window=8, symbols=8, width=4, hidden=5, classes=4))
-    return AttentionModel(model.settings, model.vocabulary, np.random.default_rng(2).normal(0, 0.5, len(model.weights)))
+    draw, vocabulary = np.random.default_rng(2), model.vocabulary
+    weights = draw.normal(0, 0.5, len(model.weights))
+    pair_counts = vocabulary.pair_counts(vocabulary.targets(ragged(draw.integers(SUBWORDS, size=(9, 9)).tolist())))
+    return AttentionModel(model.settings, vocabulary.with_pairs(pair_counts), weights)
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
@@ -69,6 +72,20 @@ def test_overlapping_windows_count_each_token_once_after_its_context():
     assert symbols[1, :3].tolist() == symbols[0, -3:].tolist()
 
 
+def test_shares_within_a_class_follow_the_symbol_before():
+    # Subwords 0 and 1 and the end are one class, and subwords 2 and 3 the other.
+    vocabulary = Vocabulary.of(np.ones(5), np.arange(4) < 2, NetworkShape(symbols=7, classes=2))
+    pair_counts = vocabulary.pair_counts(vocabulary.targets(ragged([[0, 2]] * 30)))
+    found = vocabulary.with_pairs(pair_counts).log_shares(vocabulary.targets(ragged([[0, 2], [0, 3], [1, 2]])))
+    seen, unseen = ((count + PRIOR_PAIRS / 2) / (30 + PRIOR_PAIRS) for count in (30, 0))
+    np.testing.assert_allclose(np.exp(found[1::3]), [seen, unseen, 1 / 2], rtol=1e-6)
+
+
+def test_a_network_needs_a_symbol_for_every_class():
+    with pytest.raises(ValueError, match="fewer symbols"):
+        NetworkShape(symbols=4, classes=6)
+
+
 def test_attention_learns_what_the_previous_token_cannot_tell():
     draw = random.Random(4)
     texts = [[first, 9, 10, first] for first in draw.choices(range(4), k=30_000)]
@@ -107,6 +124,12 @@ def test_held_out_texts_score_better_than_their_words_shuffled(spark):
         assert found[-no].score < found[no].base_score < found[no].score
 
 
+def test_held_out_prose_is_likelier_under_the_model_than_under_word_counts(spark, large_dir):
+    held_out = jobs.language_model_scores(spark, large_dir).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
+
+
 def test_an_empty_table_has_no_scores(no_documents):
     assert score_documents(no_documents, F.lit(False)).collect() == []
 
