@@ -131,21 +131,24 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, settings: SearchSe
     return _search(documents.select("doc_id", "text"), benchmark, settings, ["doc_id"])
 
 
-def _without_spans(text: Column, spans: Column) -> Column:
-    """The stretches of a text around its spans, joined by line breaks."""
+def _without_spans(text: Column, spans: Column, replacement: str) -> Column:
+    """The stretches of a text around its spans, joined by the `replacement`."""
 
     def cut(content: Column) -> Column:
         starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("long"))
         ends = F.array_append(spans["start_byte"], F.length(content).cast("long"))
         return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
 
-    return F.array_join(let(text.cast("binary"), cut), "\n")
+    return F.array_join(let(text.cast("binary"), cut), replacement)
 
 
 def remove_overlaps(
-    documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
+    documents: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings(), replacement: str = "\n"
 ) -> DataFrame:
-    """The documents with each span of `find_overlaps` replaced by a line break. Those left without a word go.
+    """The documents with the `replacement` in place of each span of `find_overlaps`. Those that had no other word go.
+
+    Texts are searched once. The words on both sides of a cut become neighbours, and stay even if they then spell an
+    item. A replacement with a word that no item has, such as " … ", keeps them apart.
 
     Where a text changes, n_chars follows it if there is such a column. Everything else stays as it is, including
     null and empty texts, repeated rows and columns of any name.
@@ -154,7 +157,7 @@ def remove_overlaps(
     found = _search(documents.select("text", others), benchmark, settings, ["text", "row"])
     spans, is_hit = F.col("spans"), F.size("spans") > 0
     is_all_hit = F.exists(spans, lambda span: span["end_word"] - span["start_word"] == F.col("n_words"))
-    text = F.when(is_hit, _without_spans(F.col("text"), spans)).otherwise(F.col("text"))
+    text = F.when(is_hit, _without_spans(F.col("text"), spans, replacement)).otherwise(F.col("text"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
