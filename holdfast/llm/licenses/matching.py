@@ -11,7 +11,7 @@ from holdfast.functions.columns import constant_array, let, stacked
 
 Templates = Mapping[str, Sequence[str]]
 
-# Words of which a paragraph needs one to be compared at all.
+# Words that locate a notice. A part of a text that has one is called legal.
 LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights\W+reserved|redistribut|warrant|public\W+domain|creative\W+commons"
 # A line break before a line that is empty but for comment marks.
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
@@ -24,20 +24,43 @@ MAX_BROADCAST_CHARS = 4 * 2**20
 OWN_LENGTH = -1
 
 
-def legal_passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared of a text, wherever it stands: each legal line, each legal paragraph, and all these together.
+def _legal(parts: Column) -> Column:
+    return F.filter(parts, lambda part: part.rlike(LEGAL_WORDS))
+
+
+def _notices(paragraphs: Column) -> Column:
+    """Each notice, all notices together, and the unbroken stretch from the first legal paragraph to the last.
 
-    A licence file is taken whole in place of the last.
+    A notice runs from a legal paragraph to a legal paragraph, across single clauses that have no legal word. It keeps
+    a header apart from the code below it, where a legal word further down draws all that code into the stretch.
     """
 
-    def legal_parts(separator: str) -> Column:
-        return F.filter(F.split(text, separator), lambda part: part.rlike(LEGAL_WORDS))
+    def stretch(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(paragraphs, first + 1, last - first + 1), "\n")
+
+    def around(places: Column) -> Column:
+        firsts = F.filter(places, lambda place, no: F.coalesce(place - F.get(places, no - 1) > 2, F.lit(True)))
+        lasts = F.filter(places, lambda place, no: F.coalesce(F.get(places, no + 1) - place > 2, F.lit(True)))
+        whole = stretch(F.array_min(places), F.array_max(places))
+        notices = F.zip_with(firsts, lasts, stretch)
+        return let(notices, lambda each: F.concat(each, F.array(F.array_join(each, "\n"), whole)))
+
+    places = F.transform(paragraphs, lambda paragraph, place: F.when(paragraph.rlike(LEGAL_WORDS), place))
+    return let(F.array_compact(places), around)
+
+
+def legal_passages(text: Column, is_license_file: Column) -> Column:
+    """What is compared of a text, wherever it stands: each legal line and paragraph, and the notices around them.
+
+    A licence file is also taken whole.
+    """
 
     def passages(paragraphs: Column) -> Column:
-        together = F.when(is_license_file, text).otherwise(F.array_join(paragraphs, "\n"))
-        return F.array_union(F.array_append(paragraphs, together), legal_parts("\n"))
+        parts = F.array_union(_legal(paragraphs), _legal(F.split(text, "\n")))
+        whole = F.array(F.when(is_license_file, text))
+        return F.array_compact(F.array_distinct(F.concat(parts, _notices(paragraphs), whole)))
 
-    return F.when(is_license_file | text.rlike(LEGAL_WORDS), let(legal_parts(PARAGRAPH_BREAK), passages))
+    return F.when(is_license_file | text.rlike(LEGAL_WORDS), let(F.split(text, PARAGRAPH_BREAK), passages))
 
 
 def _term_weights(texts: DataFrame, text: str, *keys: str) -> DataFrame:

@@ -68,6 +68,21 @@ def test_every_wording_is_recognised_as_a_header_and_as_a_licence_file(spark, pl
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans_behind(found))
 
 
+def test_a_bsd_header_keeps_the_clause_that_names_its_holder(spark):
+    # The holders and the code below their headers are made up for the test.
+    two, three = WORDINGS["BSD-2-Clause"][0], WORDINGS["BSD-3-Clause"][0]
+    named = [three.replace("the copyright holder", holder) for holder in ("the author", "Example Widgets Ltd.")]
+    code = "\n\n".join(f"value{no} = step{no}(value{no - 1})" for no in range(5000))
+    cases = [
+        (name, f"{commented(HOLDER + header)}\n\n{below}")
+        for name, header in [("BSD-2-Clause", two), *(("BSD-3-Clause", header) for header in named)]
+        for below in ("print('hello')", f"{code}\n\nprint(license)")
+    ]
+    cases.append(("BSD-3-Clause", named[0].replace("promote\n", "promote\n\n")))
+    found = sorted(scanned(spark, [(no, "r", "main.py", text) for no, (_, text) in enumerate(cases)]).collect())
+    assert [row.license for row in found] == [name for name, _ in cases]
+
+
 def test_files_inherit_from_the_nearest_directory_of_their_own_repo(spark):
     gpl = "This work is licensed under the GNU General Public Licence, version 3."
     expected = {
