@@ -15,6 +15,8 @@ Templates = Mapping[str, Sequence[str]]
 LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights\W+reserved|redistribut|warrant|public\W+domain|creative\W+commons"
 # A line break before a line that is empty but for comment marks.
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*\n"
+# The end of a sentence, which the full stop in "v. 2.0" is not.
+SENTENCE_BREAK = r"""(?<=[.!?])(?<!\bv\.)["')\]]*\s+|[。！？]"""
 # Parts that differ between copies of one notice: addresses, and the statement of who holds the copyright.
 VARIABLE_PARTS = r"https?://\S+|copyright[ \t]*(?:\(c\)|©|\d{4})[^\n]*?(?=all rights|licen[cs]|released|\n|$)"
 WORD = r"\p{L}+|\d+(?:\.\d+)?"
@@ -28,6 +30,10 @@ def _legal(parts: Column) -> Column:
     return F.filter(parts, lambda part: part.rlike(LEGAL_WORDS))
 
 
+def _with_sentences(parts: Column) -> Column:
+    return F.concat(parts, _legal(F.flatten(F.transform(parts, lambda part: F.split(part, SENTENCE_BREAK)))))
+
+
 def _notices(paragraphs: Column) -> Column:
     """Each notice, all notices together, and the unbroken stretch from the first legal paragraph to the last.
 
@@ -50,13 +56,13 @@ def _notices(paragraphs: Column) -> Column:
 
 
 def legal_passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared of a text, wherever it stands: each legal line and paragraph, and the notices around them.
+    """What is compared of a text, wherever it stands: each legal sentence, line and paragraph, and its `_notices`.
 
     A licence file is also taken whole.
     """
 
     def passages(paragraphs: Column) -> Column:
-        parts = F.array_union(_legal(paragraphs), _legal(F.split(text, "\n")))
+        parts = let(F.array_union(_legal(paragraphs), _legal(F.split(text, "\n"))), _with_sentences)
         whole = F.array(F.when(is_license_file, text))
         return F.array_compact(F.array_distinct(F.concat(parts, _notices(paragraphs), whole)))
 

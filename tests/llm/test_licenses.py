@@ -83,6 +83,19 @@ def test_a_bsd_header_keeps_the_clause_that_names_its_holder(spark):
     assert [row.license for row in found] == [name for name, _ in cases]
 
 
+def test_a_notice_is_found_however_long_its_line_is(spark):
+    filler = " ".join(f"Step {no} follows." for no in range(300))
+    notices = {
+        "Released under the MIT License.": "MIT",
+        "Released under the\nMIT License.": "MIT",
+        "(Licensed under CC BY-NC 4.0.)": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    }
+    rows = [(no, "r", "notes.txt", f"{filler} {notice} {filler}") for no, notice in enumerate(notices)]
+    found = sorted(scanned(spark, [*rows, (9, "r", "car.txt", f"{filler} Bring your licence. {filler}")]).collect())
+    assert [(row.license, row.similarity) for row in found] == [*((name, 1) for name in notices.values()), (None, None)]
+
+
 def test_files_inherit_from_the_nearest_directory_of_their_own_repo(spark):
     gpl = "This work is licensed under the GNU General Public Licence, version 3."
     expected = {
