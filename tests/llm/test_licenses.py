@@ -3,6 +3,7 @@ import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, in_any_order, prose, with_clashing_column
 
 # The holder is made up for the test.
 HOLDER = "Copyright (c) 2019-2024 Example Widgets Ltd. and contributors.\nAll rights reserved.\n"
+OFFICIAL_TEXTS = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, rows):
@@ -96,6 +98,20 @@ def test_a_notice_is_found_however_long_its_line_is(spark):
     assert [(row.license, row.similarity) for row in found] == [*((name, 1) for name in notices.values()), (None, None)]
 
 
+@pytest.mark.skipif(not (OFFICIAL_TEXTS / "CC0-1.0").exists(), reason="needs the licence texts that Debian installs")
+def test_official_texts_are_recognised_and_passed_on(spark):
+    names = {
+        **{name: name for name in ("CC0-1.0", "Apache-2.0", "MPL-2.0", "LGPL-2.1")},
+        **{name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")},
+        **dict.fromkeys(("Artistic", "GFDL-1.3"), "unknown"),
+        "BSD": "BSD-3-Clause",
+    }
+    rows = [(0, file, "LICENSE", (OFFICIAL_TEXTS / file).read_text()) for file in names]
+    found = scanned(spark, [*rows, *((1, file, "main.py", "x = 1") for file in names)]).collect()
+    for origin in ("license file", "directory"):
+        assert {row.repo: row.license for row in found if row.origin == origin} == names
+
+
 def test_files_inherit_from_the_nearest_directory_of_their_own_repo(spark):
     gpl = "This work is licensed under the GNU General Public Licence, version 3."
     expected = {
