@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.arrays import to_lists
 from holdfast.functions.hashing import uniform
 from holdfast.llm.language_model import training
+from holdfast.llm.language_model.pair_counts import count_pairs, tail_gains
 from holdfast.llm.language_model.training import AttentionModel, IdColumn, TrainingSettings
 from holdfast.llm.language_model.word_counts import CHUNK_BYTES, SMOOTHING, WordCounts
 from holdfast.llm.support.ragged import Ragged
@@ -27,6 +29,8 @@ from holdfast.session import materialize, releases_scratch, session_settings
 
 # How many of the most frequent words tasks look up on their own. The others are joined, with the same result.
 MAX_HEAD_WORDS = 2**19
+# The same for pairs of subwords.
+MAX_HEAD_PAIRS = 2**19
 HEAD_BLOCK_WORDS = 2**15
 ENCODED_SCHEMA = "doc_id long, held_out boolean, n_words long, head_log double, tail_words array<binary>, ids binary"
 
@@ -98,7 +102,7 @@ def _report(scored: DataFrame, counts: WordCounts) -> DataFrame:
         (F.col("n_words") + min(counts.ends, 1) - F.coalesce("n_unknown", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         (log_counts - n_tokens * counts.log_total()).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("tail_gain", F.lit(0)) / math.log(10)).alias("score"),
     )
 
 
@@ -109,6 +113,7 @@ def score_documents(
     tokenizer: str = PIECE_MODEL,
     settings: TrainingSettings = TrainingSettings(),
     max_head_words: int = MAX_HEAD_WORDS,
+    max_head_pairs: int = MAX_HEAD_PAIRS,
 ) -> DataFrame:
     """Learn from all documents for which `held_out` is not true, then score every whole text.
 
@@ -127,6 +132,9 @@ def score_documents(
     with session_settings(documents.sparkSession, SMALL_BATCHES):
         counts = WordCounts.of(texts.where("NOT held_out"), max_head_words)
         encoded = materialize(_encode(texts, counts.head, encoder).withColumns(numbered))
-        model = training.train(encoded.where("NOT held_out"), encoder.starts_word, settings)
-        scored = _model_scores(encoded.drop("tail_words", "draw"), model, IdColumn(encoder.size))
+        learned, column = encoded.where("NOT held_out"), IdColumn(encoder.size)
+        model = training.train(learned, encoder.starts_word, settings)
+        vocabulary, tail = count_pairs(learned, model.vocabulary, column, max_head_pairs)
+        scored = _model_scores(encoded.drop("tail_words", "draw"), replace(model, vocabulary=vocabulary), column)
+        scored = scored.join(tail_gains(encoded, vocabulary, column, tail), "row_no", "left")
         return materialize(_report(scored.join(_tail_sums(encoded, counts.tail), "row_no", "left"), counts))

@@ -77,7 +77,7 @@ class Adam:
 
 @dataclass(frozen=True, eq=False)
 class AttentionModel:
-    """A trained model. Its size depends on the settings and the tokenizer alone."""
+    """A trained model. Its size depends on the settings, the tokenizer and the bounded head of pairs alone."""
 
     settings: TrainingSettings
     vocabulary: Vocabulary
@@ -108,7 +108,7 @@ class AttentionModel:
 
 
 def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSettings) -> AttentionModel:
-    """Learn from all rows of `encoded`: ``ids`` as an `IdColumn`, and a ``draw`` from 0 to below 1.
+    """Train the network on all rows of `encoded`: ``ids`` as an `IdColumn`, and a ``draw`` from 0 to below 1.
 
     `starts_word` says for each subword id whether it opens a word. Without rows, the model is uniform.
     """
@@ -120,10 +120,6 @@ def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSetting
     def count_subwords(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum((np.bincount(ids.closed_with(size).values) for ids in chunks(batches)), np.zeros(size + 1))
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        by_chunk = (vocabulary.pair_counts(vocabulary.targets(ids)) for ids in chunks(batches))
-        return sum(by_chunk, np.zeros(vocabulary.symbol_shares.size, np.int64))
-
     def after_phase(model: AttentionModel, rows: DataFrame) -> AttentionModel:
         def weighted_by_tokens(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             weights, tokens = model.trained_on(chunks(batches))
@@ -138,5 +134,4 @@ def train(encoded: DataFrame, starts_word: np.ndarray, settings: TrainingSetting
     for start, end in pairwise(PHASE_EDGES):
         rows = encoded.where((F.col("draw") >= start) & (F.col("draw") < end)).select("ids")
         model = after_phase(model, rows.coalesce(max(round(counts.sum() * (end - start) / MIN_TASK_TOKENS), 1)))
-    pair_counts = sum_over_tasks(encoded.select("ids"), count_pairs, vocabulary.symbol_shares.size)
-    return AttentionModel(settings, vocabulary.with_pairs(pair_counts), model.weights)
+    return model

@@ -1,9 +1,9 @@
 """How subword ids enter and leave the network.
 
 A softmax over all subwords would cost hundreds of times more than the attention layer. So the network predicts a
-subword's class (Goodman, 2001). A class is made of symbols, and a symbol of one frequent or many rare subwords. The
-symbol's share of its class after the symbol before it, and the subword's share of its symbol, come from corpus counts.
-The product of the three is a proper distribution over all subwords and the end of the text.
+subword's class (Goodman, 2001). It reads symbols, each of one frequent or many rare subwords. A subword's share of
+its class after the subword before it comes from corpus counts, in which every subword stands for itself.
+The product of the two is a proper distribution over all subwords and the end of the text.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from holdfast.llm.language_model.network import NetworkShape
 from holdfast.llm.support.ragged import Ragged, ranges
 
 SMOOTHING = 0.1
-# After each symbol, a class's overall shares weigh as much as so many counted pairs.
+# After each subword, a class's overall shares weigh as much as so many counted pairs.
 PRIOR_PAIRS = 10
 
 
@@ -43,16 +45,18 @@ class Vocabulary(NamedTuple):
 
     symbols: np.ndarray
     classes: np.ndarray
-    subword_shares: np.ndarray  # a subword's share of its symbol
-    symbol_shares: np.ndarray  # by the symbol before and a symbol, the latter's share of its class
+    subword_shares: np.ndarray  # a subword's overall share of its class
     class_shares: np.ndarray  # by class, its share of all tokens
+    class_counts: np.ndarray  # by `class_cells`, how often a class follows a subword
+    head_pairs: np.ndarray = np.zeros(0, np.int64)
+    head_gains: np.ndarray = np.zeros(1)  # the `gains` of the head's pairs, and then 0 for any other
 
     @classmethod
     def of(cls, counts: np.ndarray, starts_word: np.ndarray, shape: NetworkShape) -> Vocabulary:
         """Subwords that start a word never share a class with those that go on with one. Ties go to the lower id.
 
         The most frequent subwords are symbols of their own, and the others share one symbol per class. Until
-        `with_pairs`, a symbol's share of its class is the same after every symbol.
+        `with_pairs`, a subword's share of its class is the same after every subword.
         """
         counts, starts_word = counts + SMOOTHING, np.append(starts_word, True)
         order, classes, half = np.argsort(-counts, kind="stable"), np.empty(len(counts), np.int16), shape.classes // 2
@@ -62,30 +66,48 @@ class Vocabulary(NamedTuple):
         ranks, own = np.argsort(order), shape.symbols - shape.classes
         symbols = np.where(ranks < own, shape.classes + ranks, classes).astype(np.int32)
         class_counts = np.bincount(classes, counts)
-        subword_shares = np.float32(counts / np.bincount(symbols, counts)[symbols])
-        overall = np.float32(np.bincount(symbols, counts / class_counts[classes], shape.symbols))
-        return cls(symbols, classes, subword_shares, np.tile(overall, (shape.symbols, 1)), class_counts / counts.sum())
-
-    def _pair_cells(self, targets: Ragged) -> np.ndarray:
-        """For each target, the place of its symbol and the one before in the flattened `symbol_shares`."""
-        symbols = self.symbols.take(targets.values)
-        return np.roll(symbols, 1) * len(self.symbol_shares) + symbols
-
-    def pair_counts(self, targets: Ragged) -> np.ndarray:
-        """How often each symbol follows each other, in the order of the flattened `symbol_shares`."""
-        return np.bincount(self._pair_cells(targets), minlength=self.symbol_shares.size)
-
-    def with_pairs(self, pair_counts: np.ndarray) -> Vocabulary:
-        """Let a symbol's share of its class depend on the symbol before it, by the corpus's `pair_counts`."""
-        pairs, symbol_classes = pair_counts.reshape(self.symbol_shares.shape), np.zeros(len(self.symbol_shares), int)
-        symbol_classes[self.symbols] = self.classes
-        by_class = pairs @ np.eye(len(self.class_shares))[symbol_classes]
-        shares = (pairs + PRIOR_PAIRS * self.symbol_shares) / (by_class[:, symbol_classes] + PRIOR_PAIRS)
-        return self._replace(symbol_shares=np.ascontiguousarray(shares, np.float32))
+        no_pairs = np.zeros(len(counts) * shape.classes, np.uint8)
+        return cls(symbols, classes, counts / class_counts[classes], class_counts / counts.sum(), no_pairs)
+
+    def pairs(self, targets: Ragged) -> np.ndarray:
+        """For each target, one number for its id and the id before it."""
+        return np.roll(targets.values, 1).astype(np.int64) * len(self.classes) + targets.values
+
+    def pair_counts(self, targets: Ragged) -> pa.RecordBatch:
+        """How often each subword follows each other, as (pair, count) of those that occur."""
+        return pa.record_batch(list(np.unique(self.pairs(targets), return_counts=True)), ["pair", "count"])
+
+    def class_cells(self, pairs: np.ndarray) -> np.ndarray:
+        """For each pair, one number for its first subword and the class of its second."""
+        before, ids = np.divmod(pairs, len(self.classes))
+        return before * len(self.class_shares) + self.classes.take(ids)
+
+    def gains(self, pair_counts: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """For each (pair, count), what the count adds to the natural log of the share that an unseen pair has."""
+        overall = self.subword_shares.take(pair_counts["pair"].to_numpy() % len(self.classes))
+        return np.log1p(pair_counts["count"].to_numpy() / (PRIOR_PAIRS * overall))
+
+    def with_pairs(self, head: pa.RecordBatch | pa.Table, class_counts: np.ndarray | None = None) -> Vocabulary:
+        """Let a subword's share of its class depend on the subword before it, by the corpus's `pair_counts`.
+
+        If `head` is only a part of these, `class_counts` are those of all, and the caller adds the others' `gains`.
+        """
+        pairs = head["pair"].to_numpy()
+        if class_counts is None:
+            class_counts = np.bincount(self.class_cells(pairs), head["count"].to_numpy(), len(self.class_counts))
+        gains = np.append(self.gains(head), 0.0)
+        return self._replace(class_counts=np.float32(class_counts), head_pairs=pairs, head_gains=gains)
+
+    def head_places(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's place in the head, or -1."""
+        return pc.index_in(pairs, pa.array(self.head_pairs)).fill_null(-1).to_numpy()
 
     def log_shares(self, targets: Ragged) -> np.ndarray:
-        """For each target, the natural log of its share of its class."""
-        return np.log(self.symbol_shares.take(self._pair_cells(targets)) * self.subword_shares.take(targets.values))
+        """For each target, the natural log of its share of its class, without the gain of a pair outside the head."""
+        pairs = self.pairs(targets)
+        totals = self.class_counts.take(self.class_cells(pairs)) + PRIOR_PAIRS
+        unseen = np.log(PRIOR_PAIRS * self.subword_shares.take(targets.values) / totals)
+        return unseen + self.head_gains.take(self.head_places(pairs))
 
     def targets(self, ids: Ragged) -> Ragged:
         """What is predicted of each text: its ids, then its end."""

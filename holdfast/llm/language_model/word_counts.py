@@ -9,7 +9,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.llm.support.texts import split_words, text_chunks
@@ -42,6 +42,20 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _summed(gathered)
 
 
+def count_bands(counts: DataFrame) -> list[Row]:
+    """At most 250 rows: a table's entries in falling bands of counts that differ by a fifth."""
+    bands = counts.groupBy(F.floor(4 * F.log2("count"))).agg(
+        F.min("count").alias("least"), F.count("*").alias("entries"), F.sum("count").alias("tokens")
+    )
+    return sorted(bands.collect(), reverse=True)
+
+
+def least_head_count(bands: list[Row], max_entries: int) -> int:
+    """The count from which entries belong to a head of whole `count_bands` and at most `max_entries`."""
+    so_far = accumulate(band.entries for band in bands)
+    return min((band.least for band, entries in zip(bands, so_far) if entries <= max_entries), default=2**62)
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """How often each token occurs. A text's tokens are its words, with A to Z in lower case, and then one end.
@@ -59,13 +73,8 @@ class WordCounts:
     def of(cls, texts: DataFrame, max_head_words: int) -> WordCounts:
         partial = texts.select("text").mapInArrow(_partial_counts, "word binary, count long")
         counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-        # At most 250 rows: the words in bands of counts that differ by a fifth.
-        bands = counts.groupBy(F.floor(4 * F.log2("count"))).agg(
-            F.min("count").alias("least"), F.count("*").alias("words"), F.sum("count").alias("tokens")
-        )
-        bands = sorted(bands.collect(), reverse=True)
-        words_so_far = accumulate(band.words for band in bands)
-        least = min((band.least for band, words in zip(bands, words_so_far) if words <= max_head_words), default=2**62)
+        bands = count_bands(counts)
+        least = least_head_count(bands, max_head_words)
         in_head = (F.col("count") >= least) & (F.length("word") <= MAX_HEAD_WORD_BYTES)
         ends = texts.count()
         return cls(
@@ -73,7 +82,7 @@ class WordCounts:
             tail=counts.where(~in_head),
             ends=ends,
             tokens=ends + sum(band.tokens for band in bands),
-            distinct_tokens=(ends > 0) + sum(band.words for band in bands),
+            distinct_tokens=(ends > 0) + sum(band.entries for band in bands),
         )
 
     def log_total(self) -> float:

@@ -14,7 +14,7 @@ from holdfast.llm.language_model.training import AttentionModel, TrainingSetting
 from holdfast.llm.language_model.vocabulary import PRIOR_PAIRS, Vocabulary
 from holdfast.llm.support.ragged import Ragged, bounds_of
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower_words, run_sql
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, lower_words, prose, run_sql
 
 SHAPE = NetworkShape(window=8, symbols=16, width=8, hidden=12, classes=12)
 SUBWORDS = 11
@@ -81,6 +81,20 @@ def test_shares_within_a_class_follow_the_symbol_before():
     np.testing.assert_allclose(np.exp(found[1::3]), [seen, unseen, 1 / 2], rtol=1e-6)
 
 
+def test_rare_subwords_that_share_a_symbol_keep_their_own_pairs():
+    vocabulary = Vocabulary.of(np.ones(5), np.arange(4) < 2, NetworkShape(symbols=2, classes=2))
+    pair_counts = vocabulary.pair_counts(vocabulary.targets(ragged([[0, 2], [1, 3]] * 30)))
+    found = vocabulary.with_pairs(pair_counts).log_shares(vocabulary.targets(ragged([[0, 2], [0, 3], [1, 2], [1, 3]])))
+    seen, unseen = ((count + PRIOR_PAIRS / 2) / (30 + PRIOR_PAIRS) for count in (30, 0))
+    np.testing.assert_allclose(np.exp(found[1::3]), [seen, unseen, unseen, seen], rtol=1e-6)
+
+
+def test_joined_pairs_score_like_those_that_tasks_hold(spark):
+    texts = documents(spark, [(no, prose(no % 7, 40)) for no in range(20)]).coalesce(1)
+    held, joined = (score_documents(texts, F.col("doc_id") % 7 == 0, max_head_pairs=most) for most in (2**19, 30))
+    assert [row.score for row in sorted(joined.collect())] == pytest.approx([r.score for r in sorted(held.collect())])
+
+
 def test_a_network_needs_a_symbol_for_every_class():
     with pytest.raises(ValueError, match="fewer symbols"):
         NetworkShape(symbols=4, classes=6)
