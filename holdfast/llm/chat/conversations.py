@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.chat.quotes import leveled_lines, own_text, passages_at
+from holdfast.llm.chat.quotes import MIN_PASSAGE_CHARS, leveled_lines, own_text, passages_at
 from holdfast.llm.chat.reply_order import ORDER, reply_positions
 from holdfast.operators.skew import salted_join
 from holdfast.session import materialize, releases_scratch
@@ -41,7 +41,13 @@ def _parents(parsed: DataFrame) -> DataFrame:
     # Inside a struct, a null id joins like any other.
     passages = parsed.select(*ORDER, F.struct("conv_id").alias("conversation"), F.inline("passages"))
     order, key = F.struct(*ORDER), ["conversation", "hash"]
-    originals = passages.where("level = 0").groupBy(key).agg(F.min(order).alias("original"))
+    first, last = F.min(order), F.max(order)
+    is_unique = first.dropFields("message_no") == last.dropFields("message_no")
+    originals = (
+        passages.where("level = 0")
+        .groupBy(key)
+        .agg(F.when(is_unique | (F.min("chars") >= MIN_PASSAGE_CHARS), first).alias("original"))
+    )
     return (
         salted_join(passages.where("level > 0"), originals, key, "message_no")
         .where(F.col("original") < order)
@@ -60,6 +66,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     conv_id, position, turn, role, text, is_reply and reply_to, the turn of the quoted message. Replies follow the
     message that they quote, depth first; messages that quote none, and replies to the same one, go by turn.
 
+    A quotation as short as "Thanks!" is linked if it is the whole own text of just one message of its conversation.
+
     Identical rows count once. Messages without a turn come last, and equal turns are ordered by a digest of the row.
     Of two equally quoted messages the later is the parent. Rows without a conv_id are one conversation. A message
     that is null, empty or only quotation stays, with an empty text. Other columns are ignored.

@@ -13,7 +13,7 @@ ATTRIBUTION = r"(?im)^.*(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n(?
 CODE_FENCE = r"\n(?=```)"
 SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t]*\n"
 OUTER_BLANKS = r"\A\s*\n|(?<!\s)\s++\z"
-# A shorter passage, such as "Thanks!", says nothing about where it comes from.
+# A shorter passage, such as "Thanks!", says where it comes from only if it is all of one message and of no other.
 MIN_PASSAGE_CHARS = 12
 
 
@@ -42,9 +42,10 @@ def own_text(lines: Column) -> Column:
 
 
 def passages_at(lines: Column, level: Column) -> Column:
-    """The distinct sentences and lines at one level, as lower-case words with single spaces.
+    """The distinct sentences, lines and whole text at one level, as lower-case words with single spaces.
 
     Sentences match where a quotation was wrapped anew, and lines where it was trimmed within a sentence.
+    The whole text is kept however short it is, so that a message of short lines matches where it is quoted in full.
     """
 
     def normalised(part: Column) -> Column:
@@ -52,7 +53,8 @@ def passages_at(lines: Column, level: Column) -> Column:
 
     def passages(text: Column) -> Column:
         parts = F.transform(F.array_union(F.split(text, SENTENCE_BREAK), F.split(text, "\n")), normalised)
-        return F.array_distinct(F.filter(parts, lambda part: F.length(part) >= MIN_PASSAGE_CHARS))
+        whole = F.array_remove(F.array(normalised(text)), "")
+        return F.array_union(F.filter(parts, lambda part: F.length(part) >= MIN_PASSAGE_CHARS), whole)
 
     at_level = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]).otherwise(""))
     return let(F.array_join(at_level, "\n"), passages)

@@ -50,6 +50,23 @@ def test_a_thread_worked_out_by_hand(spark, plans_behind):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans_behind(format_conversations(found)))
 
 
+def test_a_message_of_short_lines_is_linked_where_it_is_quoted_in_full(spark):
+    answer = f"{quoted('Which day suits you best?')}\nNot Monday.\nTry Friday."
+    thread = [
+        ("Which day suits you best?", None),
+        (answer, 0),
+        (f"{quoted(answer)}\nAt noon?", 1),
+        ("> Not Monday. Try\n> Friday.\nFine.", 1),
+        ("> At noon?\nFine.", 2),
+        ("> Fine.\nTwo of you said that.", None),
+        ("...", None),
+        ("> ?!\nThat has no words.", None),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, _) in enumerate(thread)]
+    found = sorted(linked(spark, [*rows, rows[2]]).select("turn", "reply_to").collect())
+    assert [row.reply_to for row in found] == [parent for _, parent in thread]
+
+
 def test_random_reply_trees_are_recovered_from_nested_quotations(spark):
     draw, rows, expected = random.Random(1), [], []
     trees = [[None, *range(19)], [None, *[0] * 29], *([None] for _ in range(12))]
