@@ -1,7 +1,13 @@
-"""Each key's newest record in a stream's own state, so that a batch touches only the keys that it has."""
+"""Each key's newest record in a stream's own state, so that a batch touches only the state around its own keys.
+
+Spark calls Python once per group of the state, at a cost far above that of a record. So keys are hashed into a fixed
+number of buckets, and a group is a bucket with the records of all its keys.
+"""
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -10,6 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from holdfast.functions.hashing import dealt
+
+# A stream's checkpoint holds only for the number that it was started with.
+STATE_BUCKETS = 4096
 _SORTABLE_CHARS = 17
 
 
@@ -41,24 +51,26 @@ def newest_records(
 
     seed_mark = _SORTABLE_CHARS * len(order)
 
-    def advance(group: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, arrived = state.get[0] if state.exists else "", ""
-        for text in (text for part in rows for text in part["entry"].tolist()):
-            if text[seed_mark] == "1":
-                before = max(before, text)
-            else:
-                arrived = max(arrived, text)
-        state.update((max(before, arrived),))
-        if arrived:
-            yield pd.DataFrame({"key": group, "before": [before or None], "after": state.get[:1]})
+    def advance(bucket: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, arrived = dict(json.loads(zlib.decompress(state.get[0]))) if state.exists else {}, {}
+        for part in rows:
+            for name, text in zip(part["key"].tolist(), part["entry"].tolist()):
+                newest = held if text[seed_mark] == "1" else arrived
+                newest[name] = max(newest.get(name, ""), text)
+        changed = [(name, held.get(name), max(held.get(name, ""), text)) for name, text in arrived.items()]
+        held.update((name, after) for name, _, after in changed)
+        state.update((zlib.compress(json.dumps(list(held.items())).encode(), zlib.Z_BEST_SPEED),))
+        if changed:
+            yield pd.DataFrame(changed, columns=["key", "before", "after"])
 
     seeded = seed.select(F.col(key).alias("key"), entry([F.lit(None).cast("long")] * len(order), True))
     entries = arrivals.select(F.col(key).alias("key"), entry(order, False))
     changes = (
         seeded.union(entries.mapInArrow(_newest_in_batch, "key string, entry string"))
-        .groupBy("key")
+        .withColumn("bucket", dealt("key", "state", STATE_BUCKETS))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            advance, "key string, before string, after string", "entry string", "append", GroupStateTimeout.NoTimeout
+            advance, "key string, before string, after string", "held binary", "append", GroupStateTimeout.NoTimeout
         )
     )
     schema = seed.select(*values).schema
