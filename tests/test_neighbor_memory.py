@@ -19,3 +19,10 @@ def peak_bytes(work):
 def test_indexing_a_cell_does_not_copy_its_points():
     points = np.random.default_rng(1).normal(size=(60_000, 50))
     assert peak_bytes(lambda: CellSearch(points, 5)) < points.nbytes
+
+
+def test_tied_pairs_do_not_each_hold_a_vector():
+    cell, queries = CellSearch(np.eye(200), 5), np.zeros((500, 200))
+    assert peak_bytes(lambda: cell.nearest(queries, np.full(500, np.inf))) < 50 * 2**20
+    _, point, distance = cell.nearest(queries, np.full(500, np.inf))
+    assert (point.tolist(), set(distance)) == (list(range(5)) * 500, {1.0})
