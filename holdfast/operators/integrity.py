@@ -21,7 +21,9 @@ def _ids_by_table(store: Store, tables: Iterable[str]) -> DataFrame:
 def orphans(store: Store) -> DataFrame:
     """The account, service and churn rows whose id is not that of a customer."""
     children = _ids_by_table(store, (table for table in STORE_TABLES if table != "customers"))
-    return children.join(store["customers"], KEY, "left_anti").select("table_name", KEY)
+    children, customers = store.for_join(children, store["customers"].select(KEY, F.lit(True).alias("known")))
+    # Spark would move an anti join below the partitioning, and sort the customers once per table.
+    return children.join(customers, KEY, "left").where(F.col("known").isNull()).select("table_name", KEY)
 
 
 def coverage(store: Store) -> DataFrame:
