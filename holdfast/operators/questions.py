@@ -112,11 +112,11 @@ MEASURES = {
 
 
 def _facts(store: Store, tables: Sequence[str], how: str) -> DataFrame:
-    facts = store["churn_status"]
+    sides = [store["churn_status"]]
     for table in tables:
         derived = {"num_addon_services": customer.add_on_count()} if table == "services" else {}
-        facts = facts.join(store[table].withColumns({f"in_{table}": F.lit(True), **derived}), KEY, how)
-    return facts
+        sides.append(store[table].withColumns({f"in_{table}": F.lit(True), **derived}))
+    return reduce(lambda left, right: left.join(right, KEY, how), store.for_join(*sides))
 
 
 def _ordered(rows: DataFrame, question: Question) -> DataFrame:

@@ -19,3 +19,10 @@ def test_orphans_are_found_by_one_join_in_many_partitions(spark, odd_dir):
     orphans = JOBS["foreign_key_orphans"](spark, odd_dir)
     assert orphans.rdd.getNumPartitions() == 23
     assert_same_rows(orphans, defined_result("foreign_key_orphans", odd_dir))
+
+
+def test_a_question_joins_in_many_partitions(spark, odd_dir, capsys):
+    answer = JOBS["churn_by_addon_count"](spark, odd_dir)
+    answer.explain()
+    assert capsys.readouterr().out.count(", 23), REPARTITION_BY_NUM") == 2
+    assert_same_rows(answer, defined_result("churn_by_addon_count", odd_dir))
