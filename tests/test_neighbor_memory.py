@@ -3,7 +3,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from holdfast.arrays import to_vectors
+from holdfast.operators.neighbors import task
 from holdfast.operators.neighbors.cell_search import CellSearch
 
 
@@ -26,3 +29,24 @@ def test_tied_pairs_do_not_each_hold_a_vector():
     assert peak_bytes(lambda: cell.nearest(queries, np.full(500, np.inf))) < 50 * 2**20
     _, point, distance = cell.nearest(queries, np.full(500, np.inf))
     assert (point.tolist(), set(distance)) == (list(range(5)) * 500, {1.0})
+
+
+def task_batch(side, first_id, vectors):
+    ids = np.arange(first_id, first_id + len(vectors), dtype=np.int32)
+    columns = {"row_id": [f"{no:06d}" for no in ids], "churn_binary": ids % 2, "features": to_vectors(vectors)}
+    return pa.record_batch(columns | {"reach": np.full(len(ids), np.inf), "side": np.full(len(ids), side)})
+
+
+def test_a_task_answers_its_queries_before_it_has_read_them_all(monkeypatch):
+    monkeypatch.setattr(task, "HELD_QUERIES", 100)
+    points, nearest, waiting = np.random.default_rng(2).normal(size=(50, 3)), [], []
+
+    def arriving():
+        yield from (task_batch(0, 0, points[:20]), task_batch(0, 20, points[20:]))
+        for first_id in range(0, 1000, 50):
+            waiting.append(first_id + 50 - len(nearest))
+            yield task_batch(1, first_id, points)
+
+    for lists in task._nearest_in_region(arriving(), 2, 3):
+        nearest += [int(own[0]["row_id"]) for own in lists["neighbors"].to_pylist()]
+    assert (nearest, max(waiting)) == (list(range(50)) * 20, 100)
