@@ -1,13 +1,17 @@
 """What a task of the neighbour join holds in memory beside its input."""
 
+import re
 import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from holdfast.arrays import to_vectors
-from holdfast.operators.neighbors import task
+from holdfast.operators.neighbors import join, task
 from holdfast.operators.neighbors.cell_search import CellSearch
+from holdfast.plans import preparation
+from holdfast.session import materialize, session_settings
 
 
 def peak_bytes(work):
@@ -50,3 +54,24 @@ def test_a_task_answers_its_queries_before_it_has_read_them_all(monkeypatch):
     for lists in task._nearest_in_region(arriving(), 2, 3):
         nearest += [int(own[0]["row_id"]) for own in lists["neighbors"].to_pylist()]
     assert (nearest, max(waiting)) == (list(range(50)) * 20, 100)
+
+
+@pytest.fixture
+def python_steps(spark, monkeypatch, capsys):
+    """The number of Python steps behind each table that a search of several regions stores."""
+    counts = []
+
+    def counting(frame):
+        frame.explain()
+        counts.append(len(re.findall(r"\w+InArrow|ArrowEvalPython", capsys.readouterr().out)))
+        return materialize(frame)
+
+    monkeypatch.setattr(join, "materialize", counting)
+    with session_settings(spark, {"spark.holdfast.neighbors.region_points": "50"}):
+        yield counts
+
+
+def test_searching_at_home_and_routing_share_a_python_process(spark, small_dir, python_steps):
+    preparation.prepare_training_data(spark, small_dir)
+    _, at_home, _ = python_steps
+    assert at_home == 1
