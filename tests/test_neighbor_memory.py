@@ -9,7 +9,9 @@ import pytest
 
 from holdfast.arrays import to_vectors
 from holdfast.operators.neighbors import join, task
+from holdfast.operators.neighbors.box_tree import BoxTree
 from holdfast.operators.neighbors.cell_search import CellSearch
+from holdfast.operators.neighbors.routing import Router
 from holdfast.plans import preparation
 from holdfast.session import materialize, session_settings
 
@@ -75,3 +77,15 @@ def test_searching_at_home_and_routing_share_a_python_process(spark, small_dir,
     preparation.prepare_training_data(spark, small_dir)
     _, at_home, _ = python_steps
     assert at_home == 1
+
+
+def test_routing_does_not_rank_every_region_for_a_whole_batch_at_once():
+    tree, points, routed = BoxTree(3), np.random.default_rng(3).normal(size=(10_000, 3)), []
+    tree.grow(points[:300], 1)
+    corners = points[np.argsort(tree.leaf_of(points[:300]))]
+    tree.set_boxes(corners, corners)
+    lists = list(task._nearest_in_region([task_batch(1, 0, points)], 15, 3))
+    assert peak_bytes(lambda: routed.extend(Router(tree, 15, slice(0, 4), 1.5).route(lists))) < 60 * 2**20
+    distances = ((points[:, None] - corners) ** 2).sum(axis=2)
+    distances[np.arange(len(points)), tree.leaf_of(points)] = np.inf
+    assert routed[0]["visits"].to_pylist() == distances.argsort(axis=1)[:, :4].tolist()
